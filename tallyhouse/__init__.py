@@ -1,0 +1,24 @@
+"""Reconcile a shop's orders with their payments and refunds on Spark, and flag what looks wrong."""
+
+from tallyhouse.books import Books
+from tallyhouse.feeds import FEEDS, ORDERS, PAYMENTS, REFUNDS, InputError
+from tallyhouse.options import OptionError, RunOptions, Thresholds
+from tallyhouse.plans.outputs import MissingOutputs, RunFolder
+from tallyhouse.plans.run import reconcile
+from tallyhouse.session import get_session
+
+__all__ = [
+    "FEEDS",
+    "ORDERS",
+    "PAYMENTS",
+    "REFUNDS",
+    "Books",
+    "InputError",
+    "MissingOutputs",
+    "OptionError",
+    "RunFolder",
+    "RunOptions",
+    "Thresholds",
+    "get_session",
+    "reconcile",
+]

@@ -71,6 +71,25 @@ def orphan_transactions(books: Books) -> DataFrame:
     return lookup_join(entries, books.order_ids(), "order_id", "left_anti", busy)
 
 
+def overstated_payments(books: Books) -> DataFrame:
+    """Order ids whose ``success_sum`` differs from the sum of their currently successful payments.
+
+    The job adds every distinct successful row. A payment that was exported twice thus counts twice,
+    and one that was reversed or corrected later still counts as first exported.
+    """
+    sides = stack(
+        successful(books.payments).select("order_id", F.col("paid_amount").alias("counted")),
+        successful(books.current(PAYMENTS)).select("order_id", "paid_amount"),
+    )
+    counted, standing = money_sum("counted"), money_sum("paid_amount")
+    orders = sides.groupBy("order_id").agg(
+        counted.alias("success_sum"),
+        standing.alias("standing_sum"),
+        (counted - standing).alias("overstated"),
+    )
+    return orders.where(F.col("overstated") != 0)
+
+
 def control_totals(books: Books) -> DataFrame:
     """Bridge the money in the raw exports to the money in the daily summary.
 

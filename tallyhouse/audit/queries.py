@@ -23,6 +23,11 @@ def orphan_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return quality.orphan_transactions(Books.in_folder(spark, folder))
 
 
+def overstated_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders credited with money that was reversed, corrected or merely exported again."""
+    return quality.overstated_payments(Books.in_folder(spark, folder))
+
+
 def control_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Every loss and double count between the raw money and the reported money."""
     return quality.control_totals(Books.in_folder(spark, folder))

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from tallyhouse.books import Books
 from tallyhouse.functions.money import FENCE, money_sum, ratio
 from tallyhouse.operators import rules
-from tallyhouse.operators.cleaning import stack
 from tallyhouse.operators.fences import QUARTILES, amount_fences, tukey_fences
 from tallyhouse.operators.scans import running_sum, scan_groups
+from tallyhouse.operators.summaries import aggregate_shared
 from tallyhouse.options import Thresholds
 from tallyhouse.storage.scratch import stage
 
@@ -27,24 +27,19 @@ _PEELING_SCHEMA = (
 
 def hour_profile(checked: DataFrame) -> DataFrame:
     """Orders, money and the share with a standing flag, for each of the week's 168 hours."""
-    orders = checked.dropna(subset="order_datetime").select(
-        "weekday",
-        F.hour("order_datetime").alias("hour"),
-        "order_amount",
-        rules.any_flag(rules.STANDING_FLAGS).alias("flagged"),
+    hours = aggregate_shared(
+        checked,
+        {"weekday": F.col("weekday"), "hour": F.hour("order_datetime")},
+        F.count("*").alias("order_rows"),
+        money_sum("order_amount").alias("amount_sum"),
+        F.count_if(rules.any_flag(rules.STANDING_FLAGS)).alias("flagged_rows"),
     )
     every_hour = checked.sparkSession.range(0, 7 * 24, numPartitions=1).select(
         F.floor(F.col("id") / 24).cast("int").alias("weekday"),
         (F.col("id") % 24).cast("int").alias("hour"),
     )
-    order_rows, flagged_rows = F.count("flagged"), F.count_if("flagged")
-    hours = stack(orders, every_hour).groupBy("weekday", "hour")
-    return hours.agg(
-        order_rows.alias("order_rows"),
-        money_sum("order_amount").alias("amount_sum"),
-        flagged_rows.alias("flagged_rows"),
-        ratio(flagged_rows, order_rows).alias("flagged_share"),
-    )
+    week = every_hour.join(hours, ["weekday", "hour"], "left").fillna(0)
+    return week.withColumn("flagged_share", ratio(F.col("flagged_rows"), F.col("order_rows")))
 
 
 def flag_overlap(checked: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 SUCCESS = "SUCCESS"
 FAILED = "FAILED"
+REVERSED = "REVERSED"
 
 
 class InputError(ValueError):

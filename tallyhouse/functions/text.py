@@ -22,8 +22,9 @@ _FULL_PRECISION = {
 
 def parse_time(text: Column) -> Column:
     """Read ``DD-MM-YYYY HH:MM``, padding optional, as a wall-clock time."""
-    year_first = F.regexp_replace(text, DAY_FIRST_TIME, "$3-$2-$1 $4")
-    return F.when(text.rlike(DAY_FIRST_TIME), year_first.try_cast("timestamp_ntz"))
+    # Any other text matches the second alternative, whose empty groups leave no time to cast.
+    year_first = F.regexp_replace(text, rf"{DAY_FIRST_TIME}|(?s)\A.*", "$3-$2-$1 $4")
+    return year_first.try_cast("timestamp_ntz")
 
 
 def parse_amount(text: Column) -> Column:

@@ -5,8 +5,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.books import Books
@@ -15,7 +13,7 @@ from tallyhouse.incremental.current import CurrentRecords
 from tallyhouse.incremental.history import StatusHistory
 from tallyhouse.incremental.restatement import PublishedSummary, flag_changes
 from tallyhouse.incremental.view import IncrementalView
-from tallyhouse.options import DELIVERY_CUTS, HALF_YEAR, REPORT_YEAR
+from tallyhouse.options import DELIVERY_CUTS, HALF_YEAR, MIDSUMMER
 from tallyhouse.storage.scratch import new_folder
 
 
@@ -63,7 +61,7 @@ def backfill_daily_summary(spark: SparkSession, folder: str, state: str | None =
     books = Books.in_folder(spark, folder)
     summary = PublishedSummary(spark, state or new_folder(spark, "daily-summary"))
     summary.publish(books.exported(before=HALF_YEAR))
-    summary.restate(books, date(REPORT_YEAR, 6, 15), date(REPORT_YEAR, 7, 15))
+    summary.restate(books, MIDSUMMER.earliest.date(), MIDSUMMER.latest.date())
     return summary.read()
 
 

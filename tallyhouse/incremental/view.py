@@ -19,15 +19,8 @@ from tallyhouse.session import concurrently
 from tallyhouse.storage.tables import Journal, KeyedTable
 
 _ROW_KEY = "row_key BINARY"
-_VIEW_SCHEMA = ", ".join(
-    [
-        _ROW_KEY,
-        ORDERS.clean_schema,
-        TOTALS_SCHEMA,
-        "weekday INT",
-        *(f"{flag} BOOLEAN" for flag in rules.FLAGS),
-    ]
-)
+_FLAGS_SCHEMA = ", ".join(f"{flag} BOOLEAN" for flag in rules.FLAGS)
+_VIEW_SCHEMA = f"{_ROW_KEY}, {ORDERS.clean_schema}, {TOTALS_SCHEMA}, weekday INT, {_FLAGS_SCHEMA}"
 _FENCES_SCHEMA = f"lower_fence {FENCE}, upper_fence {FENCE}"
 
 
@@ -35,8 +28,9 @@ class IncrementalView:
     """After each delivery, the stored view equals a full run over everything delivered so far.
 
     A delivery rewrites only the rows of the orders that it names, and of those whose amount the
-    moving fences have passed. Old exports are not read again: totals and amount counts are added to.
-    Use the same options for the life of a folder.
+    moving fences have passed. Old exports are not read again: totals and amount counts are added
+    to. Each table takes in whatever was recorded since its own last commit, so a merge may stop
+    between any two of them. Use the same options for the life of a folder.
     """
 
     def __init__(self, spark: SparkSession, folder: str, options: RunOptions = EVERY_RULE) -> None:
@@ -55,8 +49,7 @@ class IncrementalView:
 
     def merge(self, delivery: Books) -> None:
         """Take in a delivery. Rows seen before are ignored, so repeating one has no effect."""
-        self.resume()
-        number = self._view.next_commit()
+        number = self._deliveries()
 
         def record(feed: Feed) -> None:
             self._rows[feed].append(number, self._unseen(delivery, feed))
@@ -66,48 +59,55 @@ class IncrementalView:
 
     def resume(self) -> None:
         """Bring the view up to the recorded rows. This finishes a merge that was stopped."""
-        number = self._view.next_commit()
-        if all(journal.next_commit() <= number for journal in self._rows.values()):
+        pending = (journal.read(since=self._view.next_commit()) for journal in self._rows.values())
+        named = stack(*(rows.select("order_id") for rows in pending))
+        if named.isEmpty():
             return
+        number = self._deliveries() - 1
         steps = (self._add_to_totals, self._move_fences)
         concurrently(self._spark, lambda step: step(number), steps)
-        self._refresh_view(number)
+        self._refresh_view(number, named)
 
     def read(self) -> DataFrame:
         return self._view.read().drop("row_key")
 
+    def _deliveries(self) -> int:
+        return max(journal.next_commit() for journal in self._rows.values())
+
     def _unseen(self, delivery: Books, feed: Feed) -> DataFrame:
         rows = fingerprinted(delivery.cleaned(feed), feed)
         if feed is ORDERS:
             rows = within_dates(rows, self._options.earliest, self._options.latest)
-        # Copies share their export time, so Parquet statistics rule out all other stored files.
         first, last = delivery.raw(feed).agg(F.min("exported_at"), F.max("exported_at")).first()
         if first is None:
             return rows
-        stored = self._rows[feed].read().where(F.col("exported_at").between(moment(first), moment(last)))
-        return rows.join(stored.select("row_key"), "row_key", "left_anti")
+        # Copies share their export time, so Parquet statistics rule out all other stored files.
+        same_period = F.col("exported_at").between(moment(first), moment(last))
+        stored = self._rows[feed].read().where(same_period).select("row_key")
+        return rows.join(stored, "row_key", "left_anti")
 
     def _add_to_totals(self, number: int) -> None:
-        payments, refunds = (self._rows[feed].read_commit(number) for feed in (PAYMENTS, REFUNDS))
+        since = self._totals.next_commit()
+        payments, refunds = (self._rows[feed].read(since) for feed in (PAYMENTS, REFUNDS))
         added = order_totals(successful(payments), refunds)
         stored = self._totals.read(matching=added.select("order_id"))
         self._totals.upsert(number, merge_totals(stack(stored, added)))
 
     def _move_fences(self, number: int) -> None:
-        added = self._rows[ORDERS].read_commit(number)
+        added = self._rows[ORDERS].read(since=self._amounts.next_commit())
         self._amounts.append(number, added.groupBy("order_amount").count())
         width = self._options.thresholds.fence_width
         fences = amount_fences(self._amounts.read(), width, weight="count")
         self._fences.append(number, fences.select("fences.*"))
 
-    def _refresh_view(self, number: int) -> None:
+    def _refresh_view(self, number: int, named: DataFrame) -> None:
         orders = self._rows[ORDERS].read()
-        before, now = self._fences_at(number - 1), self._fences_at(number)
+        before, now = self._fences_at(self._view.next_commit() - 1), self._fences_at(number)
         passed = orders.where(rules.outlier_amount(before) != rules.outlier_amount(now))
-        delivered = (journal.read_commit(number) for journal in self._rows.values())
-        affected = stack(*(rows.select("order_id") for rows in (passed, *delivered))).distinct()
+        affected = stack(named, passed.select("order_id")).distinct()
         view = with_totals(
-            lookup_join(orders, affected, "order_id", "left_semi"), self._totals.read(matching=affected)
+            lookup_join(orders, affected, "order_id", "left_semi"),
+            self._totals.read(matching=affected),
         )
         self._view.upsert(number, rules.apply_rules(view, now, self._options))
 

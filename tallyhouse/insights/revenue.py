@@ -19,9 +19,10 @@ from tallyhouse.operators.cleaning import stack
 from tallyhouse.operators.fences import QUARTILES, outside, tukey_fences
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.quantiles import exact_quantiles
-from tallyhouse.operators.summaries import per_order_date, revenue_measures
+from tallyhouse.operators.summaries import aggregate_shared, per_order_date, revenue_measures
 from tallyhouse.operators.totals import join_totals, payment_totals
 
+_LEVELS = ["month_channel", "month", "channel", "total"]
 _WAIT_PERCENTILES = {
     "p50_minutes": Decimal("0.5"),
     "p90_minutes": Decimal("0.9"),
@@ -35,27 +36,22 @@ def rollup(checked: DataFrame) -> DataFrame:
     ``level`` tells a subtotal from a null channel. Subtotals are added up from the finest level, so
     order rows are aggregated only once.
     """
-    cells = (
-        checked.dropna(subset="order_datetime")
-        .groupBy(month_of("order_datetime").alias("month"), tidy_label("channel").alias("channel"))
-        .agg(
-            *revenue_measures(),
-            F.count_if(rules.any_flag(rules.STANDING_FLAGS)).alias("flagged_rows"),
-        )
-    )
+    cells = aggregate_shared(
+        checked,
+        {"month": month_of("order_datetime")},
+        *revenue_measures(),
+        F.count_if(rules.any_flag(rules.STANDING_FLAGS)).alias("flagged_rows"),
+        also_by=[tidy_label("channel").alias("channel")],
+    ).dropna(subset="month")
     measures = cells.columns[2:]
-    # A row of zeros without a month makes sure of a grand total; no other level keeps it.
+    # A row of zeros makes sure of a grand total; no other level keeps a group without orders.
     zeros = checked.sparkSession.range(0, 1, numPartitions=1).select(
         *(F.lit(0).alias(name) for name in measures)
     )
-    level = F.get(F.lit(["month_channel", "month", "channel", "total"]), F.grouping_id().cast("int"))
-    cubed = stack(cells, zeros).withColumn("is_real", F.col("month").isNotNull())
-    totals = cubed.cube("month", "channel").agg(
-        level.alias("level"),
-        F.bool_or("is_real").alias("occurs"),
-        *(F.sum(name).alias(name) for name in measures),
-    )
-    shown = totals.where(F.col("occurs") | (F.col("level") == "total"))
+    level = F.get(F.lit(_LEVELS), F.grouping_id().cast("int")).alias("level")
+    sums = (F.sum(name).alias(name) for name in measures)
+    totals = stack(cells, zeros).cube("month", "channel").agg(level, *sums)
+    shown = totals.where((F.col("orders_placed") > 0) | (F.col("level") == "total"))
     return shown.select("level", "month", "channel", *measures)
 
 

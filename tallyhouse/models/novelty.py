@@ -16,11 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.books import Books
+from tallyhouse.feeds import REVERSED
 from tallyhouse.functions.clock import HOUR, minutes_between, periods_between
 from tallyhouse.functions.money import ratio
-from tallyhouse.models.features import order_histories
 from tallyhouse.operators import rules
-from tallyhouse.operators.cleaning import is_success
+from tallyhouse.operators.cleaning import is_failure, is_success
+from tallyhouse.operators.fences import overall_fences
+from tallyhouse.operators.totals import order_totals, with_totals
+from tallyhouse.options import EVERY_RULE
 
 # Where each trait's bins begin. Bin 0 is for a missing value and bin 1 for those below all edges.
 TRAIT_EDGES = {
@@ -50,16 +53,19 @@ class _Branch(NamedTuple):
 
 
 def order_traits(books: Books) -> DataFrame:
-    """Each current order's bin for every trait."""
-    histories = order_histories(
-        books,
-        F.count("payment_id").alias("payment_rows"),
-        F.count_if(is_success()).alias("successes"),
-        F.count_if(F.col("payment_status") == "REVERSED").alias("reversals"),
-        F.count("refund_id").alias("refund_rows"),
-        periods_between(F.min("payment_datetime"), F.max("payment_datetime"), HOUR).alias("hours_paying"),
-    )
-    values = histories.fillna(0, ["payment_rows", "successes", "reversals", "refund_rows"]).withColumns(
+    """Each cleaned order row's bin for every trait, and whether any rule has ``flagged`` it."""
+    counts = {
+        "payment_rows": F.count("payment_id"),
+        "failed_attempts": F.count_if(is_failure()),
+        "successes": F.count_if(is_success()),
+        "reversals": F.count_if(F.col("payment_status") == REVERSED),
+        "refund_rows": F.count("refund_id"),
+    }
+    paying = periods_between(F.min("payment_datetime"), F.max("payment_datetime"), HOUR)
+    extra = (paying.alias("hours_paying"), *(count.alias(name) for name, count in counts.items()))
+    view = with_totals(books.orders, order_totals(books.payments, books.refunds, *extra))
+    checked = rules.apply_rules(view, overall_fences(books.orders), EVERY_RULE)
+    values = checked.fillna(0, list(counts)).withColumns(
         {
             "order_hour": F.hour("order_datetime"),
             "hours_to_export": periods_between("order_datetime", "exported_at", HOUR),
@@ -73,7 +79,7 @@ def order_traits(books: Books) -> DataFrame:
         passed = sum((F.col(trait) >= edge).cast("int") for edge in TRAIT_EDGES[trait])
         return F.coalesce(passed + 1, F.lit(0)).alias(trait)
 
-    return values.select("order_id", *map(binned, TRAIT_EDGES))
+    return values.select("order_id", rules.any_flag().alias("flagged"), *map(binned, TRAIT_EDGES))
 
 
 def fit_tree(traits: DataFrame) -> DataFrame:
@@ -90,7 +96,7 @@ def fit_tree(traits: DataFrame) -> DataFrame:
 
 
 def score_traits(traits: DataFrame, tree: DataFrame) -> DataFrame:
-    """Per order: ``surprise_bits``, minus the log of its probability, and its rarest ``pattern``."""
+    """Per row: ``surprise_bits``, minus the log of its probability, and its rarest ``pattern``."""
 
     def finding(branch: _Branch) -> Column:
         given, words = F.lit(0), _bin_words(branch.trait)
@@ -103,16 +109,19 @@ def score_traits(traits: DataFrame, tree: DataFrame) -> DataFrame:
     findings = [finding(_Branch(*row)) for row in sorted(tree.collect(), key=lambda row: row.trait)]
     return traits.select(
         "order_id",
+        "flagged",
         sum(found["bits"] for found in findings).alias("surprise_bits"),
         F.greatest(*findings)["pattern"].alias("pattern"),
     )
 
 
-def unflagged_rarities(scores: DataFrame, checked: DataFrame, deviations: float = 3) -> DataFrame:
-    """The orders that surprise far more than usual, and none of whose rows has any flag."""
+def unflagged_rarities(scores: DataFrame, deviations: float = 3) -> DataFrame:
+    """The order ids without any flagged row, but with a row that surprises far more than usual."""
     limit = scores.agg(F.avg("surprise_bits") + deviations * F.stddev_pop("surprise_bits")).scalar()
-    flagged = rules.flagged_orders(checked).select("order_id").distinct()
-    return scores.where(F.col("surprise_bits") > limit).join(flagged, "order_id", "left_anti")
+    rare = scores.where(F.col("surprise_bits") > limit)
+    rarest = rare.groupBy("order_id").agg(F.max(F.struct("surprise_bits", "pattern")).alias("row"))
+    flagged = scores.where("flagged").select("order_id").distinct()
+    return rarest.join(flagged, "order_id", "left_anti").select("order_id", "row.*")
 
 
 def _joint_counts(traits: DataFrame) -> dict[tuple[str, str], np.ndarray]:

@@ -68,10 +68,9 @@ def novel_anomaly_discovery(
     spark: SparkSession, folder: str, model_folder: str | None = None
 ) -> DataFrame:
     """Orders that no rule flags but whose history is improbable, with what makes it so."""
-    books = Books.in_folder(spark, folder)
-    traits = checkpoint(novelty.order_traits(books))
+    traits = checkpoint(novelty.order_traits(Books.in_folder(spark, folder)))
     scores = novelty.score_traits(traits, _saved(novelty.fit_tree(traits), model_folder))
-    return novelty.unflagged_rarities(scores, books.checked_orders())
+    return novelty.unflagged_rarities(scores)
 
 
 def _fit_and_score(examples: DataFrame, model_folder: str) -> DataFrame:

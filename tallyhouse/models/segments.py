@@ -31,7 +31,10 @@ def customer_habits(books: Books) -> DataFrame:
 def fit_segments(habits: DataFrame, segments: int = 4, seed: int = 0) -> PipelineModel:
     """Standardize the habits and cluster them by k-means. ``habits`` must have a row."""
     scaling = StandardScaler(withMean=True, inputCol="point", outputCol="features")
-    clustering = KMeans(k=segments, seed=seed, maxIter=200, tol=1e-3, predictionCol="segment")
+    # The default block solver fails when there are fewer distinct points than segments.
+    clustering = KMeans(
+        k=segments, seed=seed, maxIter=200, tol=1e-3, solver="row", predictionCol="segment"
+    )
     return Pipeline(stages=[scaling, clustering]).fit(_with_point(habits))
 
 

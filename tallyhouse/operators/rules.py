@@ -74,7 +74,7 @@ def invalid_amount() -> Column:
 
 
 def offhours(span: tuple[int, int] | None) -> Column:
-    """The order was placed from the span's start until before its end, going round the clock.
+    """The order was placed from the span's start until before its end, past midnight if need be.
 
     Equal ends cover the whole day. Without a span nothing is flagged.
     """

@@ -6,7 +6,7 @@ but do count in overall totals.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,9 +38,22 @@ def flag_measures(flags: Sequence[str] = FLAGS) -> list[Column]:
     return [F.count_if(flag).alias(flag) for flag in flags]
 
 
+def aggregate_shared(
+    view: DataFrame, keys: Mapping[str, Column], *measures: Column, also_by: Sequence[Column] = ()
+) -> DataFrame:
+    """Group by ``keys`` and ``also_by``, such that later filters on ``keys`` are not pushed down.
+
+    Pushed down, such a filter would reach the view's orders but not those of its fences. The two
+    could then not share one scan and shuffle, which costs far more than the filter saves.
+    """
+    grouped = view.groupBy(*also_by, *(key.alias(f"_{name}") for name, key in keys.items()))
+    restated = (F.max(key).alias(name) for name, key in keys.items())
+    return grouped.agg(*restated, *measures).drop(*(f"_{name}" for name in keys))
+
+
 def per_order_date(view: DataFrame, *measures: Column) -> DataFrame:
     """The measures per order ``date``; undated orders form the row whose date is null."""
-    return view.groupBy(day_of("order_datetime").alias("date")).agg(*measures)
+    return aggregate_shared(view, {"date": day_of("order_datetime")}, *measures)
 
 
 def in_date_order(days: DataFrame) -> DataFrame:

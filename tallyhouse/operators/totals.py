@@ -25,8 +25,10 @@ TOTALS_SCHEMA = (
 def payment_measures() -> list[Column]:
     """Aggregates over an order's payments. Rows that did not succeed add nothing to them."""
     success = is_success()
-    # The struct keeps a null gateway, which counts as one and which a bare set would drop.
-    gateways = F.sort_array(F.collect_set(F.when(success, F.struct("gateway")))["gateway"])
+    named = F.sort_array(F.collect_set(F.when(success, F.col("gateway"))))
+    # A null gateway counts as one, but a set leaves it out.
+    has_unnamed = F.bool_or(success & F.col("gateway").isNull())
+    gateways = F.when(has_unnamed, F.concat(F.array(F.lit(None)), named)).otherwise(named)
     return [
         money_sum("paid_amount", success).alias("success_sum"),
         F.min(F.when(success, F.col("payment_datetime"))).alias("first_success_time"),

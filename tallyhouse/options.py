@@ -98,7 +98,8 @@ NIGHT_HOURS = "21:00-09:00"
 STANDING_RULES = RunOptions()
 EVERY_RULE = RunOptions(offhours=NIGHT_HOURS, weekend=True)
 
-# Defaults of the ready-made queries: the year they report on, and where they cut it into deliveries.
+# Defaults of the ready-made queries: their year, its cuts into deliveries, and a sample date range.
 REPORT_YEAR = 2025
 HALF_YEAR = date(REPORT_YEAR, 7, 1)
 DELIVERY_CUTS = (HALF_YEAR, date(REPORT_YEAR, 12, 1))
+MIDSUMMER = RunOptions(date_from=f"{REPORT_YEAR}-06-15", date_to=f"{REPORT_YEAR}-07-15")

@@ -25,14 +25,13 @@ def load_clean_tables(spark: SparkSession, books: Books, output_folder: str) ->
 
 
 def _load(books: Books, feed: Feed, output_folder: str) -> DataFrame:
+    def save(rows: DataFrame, prefix: str) -> DataFrame:
+        return store(rows, f"{output_folder}/{prefix}_{feed.kind}.parquet", replace=True)
+
     raw = books.raw(feed)
-    clean = store(books.cleaned(feed), f"{output_folder}/clean_{feed.kind}.parquet", "overwrite")
+    clean = save(books.cleaned(feed), "clean")
     dropped = parse_values(raw, feed).where(~has_keys(feed)).distinct()
-    keyless = store(
-        dropped.withColumn("drop_reason", drop_reason(feed)),
-        f"{output_folder}/keyless_{feed.kind}.parquet",
-        "overwrite",
-    )
+    keyless = save(dropped.withColumn("drop_reason", drop_reason(feed)), "keyless")
     raw_rows, keyless_count = (rows.agg(F.count("*")).scalar() for rows in (raw, keyless))
     saved = clean.agg(
         F.count("*").alias("clean_rows"),

@@ -11,9 +11,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.books import Books
-from tallyhouse.feeds import FEEDS
 from tallyhouse.operators.rules import FLAGS
-from tallyhouse.options import EVERY_RULE, NIGHT_HOURS, STANDING_RULES, RunOptions
+from tallyhouse.options import EVERY_RULE, MIDSUMMER, NIGHT_HOURS, STANDING_RULES, RunOptions
 from tallyhouse.plans import inspection, load
 from tallyhouse.plans.outputs import RunFolder
 from tallyhouse.plans.requests import run_requests
@@ -24,7 +23,6 @@ from tallyhouse.sources.uploads import Intake
 from tallyhouse.storage.scratch import new_folder
 from tallyhouse.storage.typed_text import write_csv
 
-MIDSUMMER = RunOptions(date_from="2025-06-15", date_to="2025-07-15")
 MIDSUMMER_EVERY_RULE = replace(MIDSUMMER, offhours=NIGHT_HOURS, weekend=True)
 
 

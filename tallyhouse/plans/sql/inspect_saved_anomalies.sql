@@ -1,7 +1 @@
-SELECT flag, flagged_rows, saved_rows
-FROM (
-    UNPIVOT (
-        SELECT count(*) AS saved_rows, coalesce(count_if(COLUMNS('^anomaly_')), 0)::BIGINT
-        FROM flagged_orders
-    ) ON * EXCLUDE (saved_rows) INTO NAME flag VALUE flagged_rows
-)
+SELECT flag, flagged_rows, (SELECT count(*) FROM flagged_orders) AS saved_rows FROM flag_totals

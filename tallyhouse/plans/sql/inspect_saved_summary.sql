@@ -1,19 +1,7 @@
-WITH figures AS (
-    UNPIVOT (SELECT COLUMNS(* EXCLUDE (date))::DOUBLE FROM reconcile_default_run) ON *
-), names AS (
-    UNPIVOT (SELECT count(COLUMNS(* EXCLUDE (date))) FROM reconcile_default_run)
-    ON * INTO NAME name VALUE day_count
-)
+-- A default run has the two optional rules off, which makes every statistic of their counts 0.
 SELECT
-    name AS column_name,
+    column_name,
     day_count,
-    avg(value) AS mean,
-    stddev_samp(value) AS std,
-    min(value) AS minimum,
-    quantile_cont(value, 0.25) AS p25,
-    quantile_cont(value, 0.5) AS p50,
-    quantile_cont(value, 0.75) AS p75,
-    max(value) AS maximum
-FROM names
-LEFT JOIN figures USING (name)
-GROUP BY ALL
+    COLUMNS(* EXCLUDE (column_name, day_count))
+        * (column_name NOT IN ('anomaly_offhours', 'anomaly_weekend'))::INT
+FROM describe_daily

@@ -14,6 +14,9 @@ class SharedPath:
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._system = self._path.getFileSystem(settings)
 
+    def __str__(self) -> str:
+        return self._path.toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -26,6 +29,12 @@ class SharedPath:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
+    def check_replaceable(self) -> None:
+        """Raise ``FileExistsError`` if this path holds anything but files that Spark wrote."""
+        foreign = [name for name in self.child_names() if not name.startswith(("part-", "_", "."))]
+        if foreign:
+            raise FileExistsError(f"Will not replace {self}: {foreign[0]} is not a job output")
+
     def write_text(self, text: str) -> None:
         stream = self._system.create(self._path, True)
         try:

@@ -12,6 +12,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.storage.files import SharedPath
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -48,9 +50,11 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     return store(rows, new_folder(rows.sparkSession, label))
 
 
-def store(rows: DataFrame, path: str, mode: str = "error") -> DataFrame:
-    """Write ``rows`` as a Parquet table and return that table."""
-    rows.write.parquet(path, mode)
+def store(rows: DataFrame, path: str, replace: bool = False) -> DataFrame:
+    """Write ``rows`` as a new Parquet table, or in place of an earlier one, and return that table."""
+    if replace:
+        SharedPath(rows.sparkSession, path).check_replaceable()
+    rows.write.parquet(path, "overwrite" if replace else "error")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -1,83 +1,63 @@
 """Parquet tables that take one numbered commit per delivery or micro-batch.
 
-A commit is a folder of its own that counts only once a marker is written into it. A stop at any
-point therefore leaves the earlier table readable, repeating a commit does nothing, and no file is
-ever changed or removed. A table has one writer at a time.
+A commit is a folder of its own that counts only once its name is listed under ``_commits``. A stop
+at any point therefore leaves the earlier table readable, repeating a commit does nothing, and no
+file is ever changed or removed. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.operators.joins import lookup_join
 from tallyhouse.storage.files import SharedPath
 
-_MARKER = "_COMMITTED"
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
-
-
-class _Commit(NamedTuple):
-    number: int
-    form: str
-    path: str
-
 
 class Journal:
     """An append-only table."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
-        self.spark = spark
-        self.path = path
+        self._spark = spark
+        self._path = path
         self.schema = StructType.fromDDL(schema)
 
     def next_commit(self) -> int:
         """The number after the last finished commit; 0 for a new table."""
-        return next((commit.number + 1 for commit in self._commits_newest_first()), 0)
+        return max(self._folders(), default=-1) + 1
 
     def append(self, number: int, rows: DataFrame) -> bool:
-        """Add ``rows`` as commit ``number``. If it is already finished, only return False."""
-        is_new = number >= self.next_commit()
-        if is_new:
-            self._write(number, _CHANGES, rows)
-        return is_new
-
-    def supersede(self, number: int, rows: DataFrame) -> None:
-        """Let ``rows`` stand in for all commits up to and including ``number``."""
-        self._write(number, _SNAPSHOT, rows)
+        """Add ``rows`` as commit ``number``. If that is already finished, only return False."""
+        if number < self.next_commit():
+            return False
+        folder = f"{number:010d}-{uuid.uuid4().hex}"
+        typed = (F.col(field.name).cast(field.dataType) for field in self.schema)
+        rows.select(*typed).write.parquet(f"{self._path}/{folder}")
+        SharedPath(self._spark, f"{self._path}/_commits/{folder}").write_text("")
+        return True
 
     def read(self, since: int = 0, before: int | None = None) -> DataFrame:
         """The rows of the commits in a half-open range of numbers."""
-        paths = []
-        for commit in self._commits_newest_first():
-            if commit.number < since:
-                break
-            if before is None or commit.number < before:
-                paths.append(commit.path)
-                if commit.form == _SNAPSHOT:
-                    break
+        paths = [
+            f"{self._path}/{folder}"
+            for number, folder in self._folders().items()
+            if number >= since and (before is None or number < before)
+        ]
         if not paths:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+            # The limit tells the optimizer that there are no rows, so joins with them fall away.
+            return self._spark.createDataFrame([], self.schema).limit(0)
+        return self._spark.read.schema(self.schema).parquet(*paths)
 
     def read_commit(self, number: int) -> DataFrame:
         return self.read(since=number, before=number + 1)
 
-    def _write(self, number: int, form: str, rows: DataFrame) -> None:
-        folder = f"{self.path}/{number:010d}-{form}-{uuid.uuid4().hex}"
-        typed = (F.col(field.name).cast(field.dataType) for field in self.schema)
-        rows.select(*typed).write.parquet(folder)
-        SharedPath(self.spark, f"{folder}/{_MARKER}").write_text("")
-
-    def _commits_newest_first(self) -> Iterator[_Commit]:
-        for name in reversed(SharedPath(self.spark, self.path).child_names()):
-            if SharedPath(self.spark, f"{self.path}/{name}/{_MARKER}").exists():
-                number, form, _ = name.split("-")
-                yield _Commit(int(number), form, f"{self.path}/{name}")
+    def _folders(self) -> dict[int, str]:
+        names = SharedPath(self._spark, f"{self._path}/_commits").child_names()
+        return {int(name.partition("-")[0]): name for name in names}
 
 
 class KeyedTable:
@@ -94,29 +74,33 @@ class KeyedTable:
         path: str,
         schema: str,
         key: Sequence[str],
-        snapshot_every: int = 48,
+        snapshot_every: int = 96,
     ) -> None:
-        self._changes = Journal(spark, path, f"{schema}, _removed BOOLEAN, _commit BIGINT")
+        stored = f"{schema}, _removed BOOLEAN, _commit BIGINT"
+        self._changes = Journal(spark, f"{path}/changes", stored)
+        self._snapshots = Journal(spark, f"{path}/snapshots", stored)
         self._snapshot_every = snapshot_every
-        self.columns = self._changes.schema.names[:-2]
+        self._columns = self._changes.schema.names[:-2]
+        self._values = [name for name in self._columns if name not in key]
         self.key = list(key)
 
     def next_commit(self) -> int:
         return self._changes.next_commit()
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
+    def read(self, matching: DataFrame | None = None, busy: Sequence = ()) -> DataFrame:
         """The table as it is now; later commits do not change the returned DataFrame.
 
-        ``matching`` holds values of some key columns. Only their rows are read, and they are picked
-        before versions are compared, so the rest of the table is not shuffled for that.
+        ``matching`` holds values of some key columns. Only their rows are returned, and they are
+        picked before versions are compared. ``busy`` is the hint of ``lookup_join``.
         """
-        changes = self._changes.read()
+        unfolded = self._snapshots.next_commit()
+        rows = self._snapshots.read_commit(unfolded - 1).union(self._changes.read(since=unfolded))
         if matching is not None:
-            changes = changes.join(matching, matching.columns, "left_semi")
-        values = [name for name in self.columns if name not in self.key]
-        newest = F.max_by(F.struct(*values, "_removed"), "_commit").alias("newest")
-        rows = changes.groupBy(*self.key).agg(newest).select(*self.key, "newest.*")
-        return rows.where(~F.col("_removed")).select(*self.columns)
+            rows = lookup_join(rows, matching, matching.columns, "left_semi", busy)
+        if self.next_commit() > max(unfolded, 1):
+            newest = F.max_by(F.struct(*self._values, "_removed"), "_commit").alias("newest")
+            rows = rows.groupBy(*self.key).agg(newest).select(*self.key, "newest.*")
+        return rows.where(~F.col("_removed")).select(*self._columns)
 
     def upsert(self, number: int, rows: DataFrame) -> bool:
         """As commit ``number``, insert ``rows`` or replace the rows that have their keys."""
@@ -127,8 +111,7 @@ class KeyedTable:
 
         Keys that only ``old`` has are removed, and rows that are the same in both are not written.
         """
-        values = [name for name in self.columns if name not in self.key]
-        row = F.struct(*values)
+        row = F.struct(*self._values)
         sides = old.select(*self.key, row.alias("old")).unionByName(
             new.select(*self.key, row.alias("new")), allowMissingColumns=True
         )
@@ -141,7 +124,7 @@ class KeyedTable:
 
     def _commit(self, number: int, changes: DataFrame) -> bool:
         is_new = self._changes.append(number, changes.withColumn("_commit", F.lit(number)))
-        if is_new and (number + 1) % self._snapshot_every == 0:
+        if is_new and number + 1 - self._snapshots.next_commit() >= self._snapshot_every:
             folded = self.read().withColumns({"_removed": F.lit(False), "_commit": F.lit(number)})
-            self._changes.supersede(number, folded)
+            self._snapshots.append(number, folded)
         return is_new

@@ -30,6 +30,7 @@ _NESTED = (ArrayType, MapType, StructType)
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write or replace a CSV output. Lists become JSON text; null and empty text are both empty."""
+    SharedPath(rows.sparkSession, path).check_replaceable()
     text = rows.select(*(_encode(field).alias(field.name) for field in rows.schema))
     # A lone carriage return is not quoted otherwise, and most readers would end the record there.
     has_text = any(kind == "string" for _, kind in rows.dtypes)
@@ -50,6 +51,7 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def write_json(rows: DataFrame, path: str) -> None:
     """Write or replace a JSON Lines output. Missing values are kept as JSON nulls."""
+    SharedPath(rows.sparkSession, path).check_replaceable()
     rows.write.json(path, mode="overwrite", ignoreNullFields=False)
     _schema_file(rows.sparkSession, path).write_text(rows.schema.json())
 

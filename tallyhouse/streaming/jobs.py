@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyhouse.books import Books
+from tallyhouse.feeds import FEEDS, Feed
 from tallyhouse.session import temporary_settings
+from tallyhouse.streaming.arrivals import Landing
 
 # State lives off the heap and is checkpointed by its changes, unless the session says otherwise.
 _STATE_SETTINGS = {
@@ -15,6 +19,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
@@ -44,43 +49,44 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result as of the last finished batch."""
 
-    @abstractmethod
-    def _rows(self) -> DataFrame:
-        """The stream to store."""
-
     @abstractmethod
     def _writer(self) -> DataStreamWriter:
-        """How to store it."""
+        """The stream with its sink."""
 
 
-class AppendingJob(StreamJob):
-    """A job whose rows are final when they appear, so that Spark's file sink can store them."""
+class FeedJob(StreamJob):
+    """A streaming job over some ``feeds`` of a landing folder."""
 
-    partition_columns: tuple[str, ...] = ()
+    feeds: tuple[Feed, ...] = FEEDS
 
-    def _writer(self) -> DataStreamWriter:
-        writer = self._rows().writeStream.format("parquet").option("path", f"{self.folder}/rows")
-        return writer.partitionBy(*self.partition_columns)
+    def __init__(self, landing: Landing, folder: str) -> None:
+        super().__init__(landing.spark, folder)
+        self.landing = landing
 
-    def _stored(self) -> DataFrame:
-        return self.spark.read.schema(self._rows().schema).parquet(f"{self.folder}/rows")
+    def replay(self, deliveries: Iterable[Books]) -> DataFrame:
+        """Work through archived deliveries: land one, catch up, stop, and resume with the next."""
+        for delivery in deliveries:
+            self.landing.receive(delivery, self.feeds)
+            self.catch_up()
+        return self.result()
 
 
-class UpdatingJob(StreamJob):
-    """A job whose stored rows change, which takes one table commit per micro-batch."""
+def commit_batches(
+    rows: DataFrame,
+    record: Callable[[int, DataFrame], bool],
+    derive: Callable[[int], None] | None = None,
+) -> DataStreamWriter:
+    """A sink for results that change, which makes one table commit per micro-batch.
 
-    def _writer(self) -> DataStreamWriter:
-        return self._rows().writeStream.outputMode("update").foreachBatch(self._take_batch)
+    ``record`` commits a batch under its number and says whether that commit was new. ``derive`` then
+    updates further tables from the recorded rows, under the same number.
+    """
 
-    def _take_batch(self, batch: DataFrame, number: int) -> None:
-        if not self._record(batch, number):
-            # The batch is being repeated after a stop. It must still run for its state to be saved.
+    def take(batch: DataFrame, number: int) -> None:
+        if not record(number, batch):
+            # The batch is repeated after a stop. It must still run for Spark to save its state.
             batch.write.format("noop").mode("append").save()
-        self._derive(number)
-
-    @abstractmethod
-    def _record(self, batch: DataFrame, number: int) -> bool:
-        """Store the batch as a commit, and say whether that commit was new."""
+        if derive:
+            derive(number)
 
-    def _derive(self, number: int) -> None:
-        """Update any further table from the recorded batch."""
+    return rows.writeStream.outputMode("update").foreachBatch(take)

@@ -4,20 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.feeds import FEEDS, ORDERS, PAYMENTS, REFUNDS
+from tallyhouse.feeds import ORDERS, PAYMENTS, REFUNDS
 from tallyhouse.functions.clock import HOUR, day_of, duration, period_number
 from tallyhouse.functions.money import money_sum
 from tallyhouse.operators import rules
 from tallyhouse.operators.cleaning import is_failure, is_success, stack
 from tallyhouse.operators.fences import amount_fences, fence_literal
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import busy_keys, lookup_join
 from tallyhouse.operators.summaries import SUMMARY_SCHEMA
 from tallyhouse.operators.totals import payment_measures, refund_measures
 from tallyhouse.options import EVERY_RULE, RunOptions
 from tallyhouse.storage.tables import Journal, KeyedTable
 from tallyhouse.streaming.arrivals import Landing
-from tallyhouse.streaming.jobs import AppendingJob, UpdatingJob
+from tallyhouse.streaming.jobs import FeedJob, commit_batches
 
 PAYMENT_DUE = HOUR
 
@@ -36,7 +37,7 @@ _EVENT_SCHEMA = (
 _ALERT_SCHEMA = "order_id BIGINT, order_datetime TIMESTAMP_NTZ, failed_attempts BIGINT"
 
 
-class OrderScreening(AppendingJob):
+class OrderScreening(FeedJob):
     """Alert on new orders at once, by the rules that need no payments.
 
     Quartiles cannot be known in advance, so ``save_fences`` fixes them from earlier orders first.
@@ -45,8 +46,7 @@ class OrderScreening(AppendingJob):
     feeds = (ORDERS,)
 
     def __init__(self, landing: Landing, folder: str, options: RunOptions = EVERY_RULE) -> None:
-        super().__init__(landing.spark, folder)
-        self.landing = landing
+        super().__init__(landing, folder)
         self._options = options
 
     def save_fences(self, earlier_orders: DataFrame) -> None:
@@ -55,9 +55,12 @@ class OrderScreening(AppendingJob):
         fences.select("fences.*").write.parquet(f"{self.folder}/fences")
 
     def result(self) -> DataFrame:
-        return self._stored()
+        return self.spark.read.schema(self._alerts().schema).parquet(f"{self.folder}/alerts")
 
-    def _rows(self) -> DataFrame:
+    def _writer(self) -> DataStreamWriter:
+        return self._alerts().writeStream.format("parquet").option("path", f"{self.folder}/alerts")
+
+    def _alerts(self) -> DataFrame:
         fences = fence_literal(self.spark.read.parquet(f"{self.folder}/fences").first())
         rule = rules.rule_columns(fences, self._options)
         flags = {
@@ -71,24 +74,21 @@ class OrderScreening(AppendingJob):
         return self.landing.first_seen(screened.where(rules.any_flag(list(flags)))).drop("row_key")
 
 
-class OrderState(UpdatingJob):
+class OrderState(FeedJob):
     """Hold each order id's totals and money flags, and store the changed orders after each batch.
 
     An id may have any number of order rows, yet its state has a fixed size: some row breaks a rule
     exactly when the smallest or largest amount, a missing one, or the earliest time does.
     """
 
-    feeds = FEEDS
-
     def __init__(self, landing: Landing, folder: str) -> None:
-        super().__init__(landing.spark, folder)
-        self.landing = landing
+        super().__init__(landing, folder)
         self._orders = KeyedTable(self.spark, f"{folder}/orders", _STATE_SCHEMA, ["order_id"])
 
     def result(self) -> DataFrame:
         return self._orders.read()
 
-    def _rows(self) -> DataFrame:
+    def _writer(self) -> DataStreamWriter:
         state = (
             _orders_and_money(self.landing)
             .groupBy("order_id")
@@ -101,45 +101,38 @@ class OrderState(UpdatingJob):
                 *payment_measures(),
                 *refund_measures(),
             )
+            .withColumn("gateway_count", F.coalesce(F.array_size("gateways_used"), F.lit(0)))
         )
-        differs = rules.payment_mismatch(amount="smallest") | rules.payment_mismatch(amount="largest")
-        priced_rows = F.col("priced_rows")
-        return state.withColumns(
-            {
-                "gateway_count": F.coalesce(F.array_size("gateways_used"), F.lit(0)),
-                rules.PAYMENT_MISMATCH: (priced_rows < F.col("order_rows")) | (priced_rows > 0) & differs,
-                rules.OVER_REFUND: rules.over_refund("smallest"),
-                rules.LATE_REFUND: rules.late_refund(),
-                rules.MULTIGATEWAY: (F.col("order_rows") > 0) & rules.multigateway(),
-            }
+        mismatch = (
+            (F.col("priced_rows") < F.col("order_rows"))
+            | rules.payment_mismatch(amount="smallest")
+            | rules.payment_mismatch(amount="largest")
         )
+        broken = (mismatch, rules.over_refund("smallest"), rules.late_refund(), rules.multigateway())
+        is_known = F.col("order_rows") > 0
+        flags = {flag: is_known & rule for flag, rule in zip(_MONEY_FLAGS, broken)}
+        return commit_batches(state.withColumns(flags), self._orders.upsert)
 
-    def _record(self, batch: DataFrame, number: int) -> bool:
-        return self._orders.upsert(number, batch)
 
-
-class DailySummary(UpdatingJob):
+class DailySummary(FeedJob):
     """Keep the daily summary current by adding only what each batch changes.
 
     A new order row brings all money of its order id to its date, and new money goes to the dates of
     the rows that came before. Money whose order has not come yet waits among the stored postings.
     """
 
-    feeds = FEEDS
-
     def __init__(self, landing: Landing, folder: str) -> None:
-        super().__init__(landing.spark, folder)
-        self.landing = landing
+        super().__init__(landing, folder)
         self._postings = Journal(self.spark, f"{folder}/postings", _POSTING_SCHEMA)
         self._days = KeyedTable(self.spark, f"{folder}/days", SUMMARY_SCHEMA, ["date"])
 
     def result(self) -> DataFrame:
         return self._days.read().orderBy("date")
 
-    def _rows(self) -> DataFrame:
-        return _orders_and_money(self.landing)
+    def _writer(self) -> DataStreamWriter:
+        return commit_batches(_orders_and_money(self.landing), self._record, self._add_to_days)
 
-    def _record(self, batch: DataFrame, number: int) -> bool:
+    def _record(self, number: int, batch: DataFrame) -> bool:
         postings = batch.groupBy("order_id", day_of("order_datetime").alias("date")).agg(
             F.count("order_datetime").alias("order_rows"),
             money_sum("paid_amount", is_success()).alias("paid"),
@@ -147,19 +140,19 @@ class DailySummary(UpdatingJob):
         )
         return self._postings.append(number, postings)
 
-    def _derive(self, number: int) -> None:
+    def _add_to_days(self, number: int) -> None:
         arrived = self._postings.read_commit(number)
         touched = arrived.select("order_id").distinct()
-        earlier = self._postings.read(before=number).join(touched, "order_id", "left_semi")
+        earlier = lookup_join(self._postings.read(before=number), touched, "order_id", "left_semi")
         postings = stack(arrived.withColumn("is_new", F.lit(True)), earlier)
-        is_new, rows = F.col("is_new"), F.col("order_rows")
+        is_new, rows, sides = F.col("is_new"), F.col("order_rows"), ("paid", "refunded")
         money = postings.groupBy("order_id").agg(
-            *(money_sum(side).alias(f"all_{side}") for side in ("paid", "refunded")),
-            *(money_sum(side, is_new).alias(f"new_{side}") for side in ("paid", "refunded")),
+            *(money_sum(side).alias(f"all_{side}") for side in sides),
+            *(money_sum(side, is_new).alias(f"new_{side}") for side in sides),
         )
         paid, refunded = (
             rows * F.when(is_new, F.col(f"all_{side}")).otherwise(F.col(f"new_{side}"))
-            for side in ("paid", "refunded")
+            for side in sides
         )
         additions = lookup_join(postings.where(rows > 0), money, "order_id").select(
             "date",
@@ -172,18 +165,17 @@ class DailySummary(UpdatingJob):
         self._days.upsert(number, stack(self._days.read(), additions).groupBy("date").agg(*sums))
 
 
-class UnpaidOrders(UpdatingJob):
+class UnpaidOrders(FeedJob):
     """Keep an alert open for each order time that no successful payment follows within an hour.
 
     Only the rows' own times decide, so a timely payment that arrives late withdraws its alert. A
-    stream-to-stream join cannot withdraw a row, hence the stored events. Copies change nothing here.
+    stream-to-stream join cannot withdraw a row, hence the stored events. Copies change nothing.
     """
 
     feeds = (ORDERS, PAYMENTS)
 
     def __init__(self, landing: Landing, folder: str) -> None:
-        super().__init__(landing.spark, folder)
-        self.landing = landing
+        super().__init__(landing, folder)
         self._events = Journal(self.spark, f"{folder}/events", _EVENT_SCHEMA)
         self._alerts = KeyedTable(
             self.spark, f"{folder}/alerts", _ALERT_SCHEMA, ["order_id", "order_datetime"]
@@ -192,32 +184,33 @@ class UnpaidOrders(UpdatingJob):
     def result(self) -> DataFrame:
         return self._alerts.read()
 
-    def _rows(self) -> DataFrame:
+    def _writer(self) -> DataStreamWriter:
         payments = self.landing.keyed(PAYMENTS).where(is_success() | is_failure())
-        return stack(self.landing.keyed(ORDERS), payments)
+        events = stack(self.landing.keyed(ORDERS), payments).select(*self._events.schema.names)
+        return commit_batches(events, self._record, self._judge_again)
 
-    def _record(self, batch: DataFrame, number: int) -> bool:
-        return self._events.append(number, batch.select(*self._events.schema.names).distinct())
+    def _record(self, number: int, batch: DataFrame) -> bool:
+        return self._events.append(number, batch.distinct())
 
-    def _derive(self, number: int) -> None:
+    def _judge_again(self, number: int) -> None:
         arrived = self._events.read_commit(number)
-        still_open = self._alerts.read(matching=arrived.select("order_id").distinct())
+        busy = busy_keys(arrived, "order_id")
+        still_open = self._alerts.read(arrived.select("order_id").distinct(), busy)
         to_judge = stack(arrived, still_open).select(*self._alerts.key).dropna().distinct()
         payments = self._events.read().dropna(subset="payment_datetime").drop("order_datetime")
-        self._alerts.replace(number, still_open, unpaid_within_hour(to_judge, payments))
+        self._alerts.replace(number, still_open, _unpaid_in_time(to_judge, payments, busy))
 
 
-def unpaid_within_hour(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """The distinct ``(order_id, order_datetime)`` without a timely success, and their failures.
+def _unpaid_in_time(orders: DataFrame, payments: DataFrame, busy: list) -> DataFrame:
+    """The ``(order_id, order_datetime)`` without a timely success, and their failed attempts.
 
-    Joining on the clock hour as well spreads a busy order, and lets a payment meet only the order
-    times of two hours.
+    Joining on the clock hour as well lets a payment meet only the order times of two hours.
     """
     hour = period_number("order_datetime", PAYMENT_DUE)
     periods = orders.withColumn("hour", F.explode(F.array(hour, hour + 1)))
     attempts = payments.withColumn("hour", period_number("payment_datetime", PAYMENT_DUE))
     wait = F.col("payment_datetime") - F.col("order_datetime")
-    timely = lookup_join(attempts, periods, ["order_id", "hour"]).where(
+    timely = lookup_join(attempts, periods, ["order_id", "hour"], busy=busy).where(
         wait.between(duration(0), duration(PAYMENT_DUE))
     )
     judged = (

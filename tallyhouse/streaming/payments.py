@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.feeds import PAYMENTS
-from tallyhouse.functions.clock import MINUTE, duration
+from tallyhouse.functions.clock import MINUTE, duration, period_number
 from tallyhouse.functions.money import money_sum
 from tallyhouse.operators.cleaning import drop_reason, has_keys, is_failure, is_success, stack
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import busy_keys, lookup_join
 from tallyhouse.operators.scans import running_max, scan_groups
+from tallyhouse.storage.scratch import checkpoint
 from tallyhouse.storage.tables import Journal, KeyedTable
 from tallyhouse.streaming.arrivals import Landing
-from tallyhouse.streaming.jobs import AppendingJob, UpdatingJob
+from tallyhouse.streaming.jobs import FeedJob, commit_batches
 
 OUTAGE_ATTEMPTS = 5
 SESSION_GAP = 30 * MINUTE
@@ -28,29 +30,29 @@ _SESSION_SCHEMA = (
 _SESSION_SUMS = ("payment_rows", "failed_rows", "success_rows", "success_sum")
 
 
-class CleanPayments(AppendingJob):
+class CleanPayments(FeedJob):
     """Append each distinct payment row once, and set those without ids aside."""
 
     feeds = (PAYMENTS,)
-    partition_columns = ("has_ids",)
-
-    def __init__(self, landing: Landing, folder: str) -> None:
-        super().__init__(landing.spark, folder)
-        self.landing = landing
 
     def result(self) -> DataFrame:
-        return self._stored().where("has_ids").drop("has_ids")
+        return self._stored(has_ids=True)
 
     def set_aside(self) -> DataFrame:
-        keyless = self._stored().where("NOT has_ids").drop("has_ids")
-        return keyless.withColumn("drop_reason", drop_reason(PAYMENTS))
+        return self._stored(has_ids=False).withColumn("drop_reason", drop_reason(PAYMENTS))
+
+    def _stored(self, has_ids: bool) -> DataFrame:
+        reader = self.spark.read.schema(f"{PAYMENTS.clean_schema}, has_ids BOOLEAN")
+        rows = reader.parquet(f"{self.folder}/payments")
+        return rows.where(F.col("has_ids") == has_ids).drop("has_ids")
 
-    def _rows(self) -> DataFrame:
-        rows = self.landing.first_seen(self.landing.parsed(PAYMENTS))
-        return rows.drop("kind", "row_key").withColumn("has_ids", has_keys(PAYMENTS))
+    def _writer(self) -> DataStreamWriter:
+        rows = self.landing.first_seen(self.landing.parsed(PAYMENTS)).drop("kind", "row_key")
+        writer = rows.withColumn("has_ids", has_keys(PAYMENTS)).writeStream.partitionBy("has_ids")
+        return writer.format("parquet").option("path", f"{self.folder}/payments")
 
 
-class GatewayFailures(UpdatingJob):
+class GatewayFailures(FeedJob):
     """Count each gateway's successes and failures over an hour that slides by quarters.
 
     Old windows stay open so that late rows count; they number about 35,000 per gateway and year.
@@ -59,8 +61,7 @@ class GatewayFailures(UpdatingJob):
     feeds = (PAYMENTS,)
 
     def __init__(self, landing: Landing, folder: str) -> None:
-        super().__init__(landing.spark, folder)
-        self.landing = landing
+        super().__init__(landing, folder)
         self._windows = KeyedTable(
             self.spark, f"{folder}/windows", _WINDOW_SCHEMA, ["gateway", "window_start"]
         )
@@ -68,24 +69,24 @@ class GatewayFailures(UpdatingJob):
     def result(self) -> DataFrame:
         return self._windows.read()
 
-    def _rows(self) -> DataFrame:
-        decided = self.landing.keyed(PAYMENTS).where(is_success() | is_failure())
-        attempts = self.landing.first_seen(
-            decided.select("row_key", "exported_at", "gateway", "payment_datetime", "payment_status")
+    def _writer(self) -> DataStreamWriter:
+        needed = ("row_key", "exported_at", "gateway", "payment_datetime", "payment_status")
+        decided = self.landing.keyed(PAYMENTS).where(is_success() | is_failure()).select(*needed)
+        attempts, failures = F.count("*"), F.count_if(is_failure())
+        windows = (
+            self.landing.first_seen(decided)
+            .groupBy("gateway", F.window("payment_datetime", "60 minutes", "15 minutes"))
+            .agg(
+                attempts.alias("attempts"),
+                failures.alias("failures"),
+                ((attempts >= OUTAGE_ATTEMPTS) & (failures * 2 > attempts)).alias("outage"),
+            )
+            .withColumn("window_start", F.col("window.start"))
         )
-        total, failed = F.count("*"), F.count_if(is_failure())
-        hours = attempts.groupBy("gateway", F.window("payment_datetime", "60 minutes", "15 minutes"))
-        return hours.agg(
-            total.alias("attempts"),
-            failed.alias("failures"),
-            ((total >= OUTAGE_ATTEMPTS) & (failed * 2 > total)).alias("outage"),
-        ).withColumn("window_start", F.col("window.start"))
+        return commit_batches(windows, self._windows.upsert)
 
-    def _record(self, batch: DataFrame, number: int) -> bool:
-        return self._windows.upsert(number, batch)
 
-
-class PaymentSessions(UpdatingJob):
+class PaymentSessions(FeedJob):
     """Group each order's payment rows into checkout sessions, split by gaps of over half an hour.
 
     Spark's session windows either drop late rows or emit all sessions in every batch, and keep an
@@ -95,9 +96,8 @@ class PaymentSessions(UpdatingJob):
     feeds = (PAYMENTS,)
 
     def __init__(self, landing: Landing, folder: str) -> None:
-        super().__init__(landing.spark, folder)
-        self.landing = landing
-        self._moments = Journal(self.spark, f"{folder}/moments", _SESSION_SCHEMA)
+        super().__init__(landing, folder)
+        self._pieces = Journal(self.spark, f"{folder}/pieces", _SESSION_SCHEMA)
         self._sessions = KeyedTable(
             self.spark, f"{folder}/sessions", _SESSION_SCHEMA, ["order_id", "session_start"]
         )
@@ -105,48 +105,55 @@ class PaymentSessions(UpdatingJob):
     def result(self) -> DataFrame:
         return self._sessions.read()
 
-    def _rows(self) -> DataFrame:
+    def _writer(self) -> DataStreamWriter:
         dated = self.landing.keyed(PAYMENTS).dropna(subset="payment_datetime")
-        return self.landing.first_seen(dated.drop("payment_id", "gateway", "instrument_id"))
+        rows = self.landing.first_seen(dated.drop("kind", "payment_id", "gateway", "instrument_id"))
+        return commit_batches(rows, self._record_pieces, self._merge_pieces)
 
-    def _record(self, batch: DataFrame, number: int) -> bool:
-        moments = batch.groupBy("order_id", F.col("payment_datetime").alias("session_start")).agg(
+    def _record_pieces(self, number: int, batch: DataFrame) -> bool:
+        # Rows in the same half hour of the clock are certain to share a session.
+        pieces = batch.groupBy("order_id", period_number("payment_datetime", SESSION_GAP)).agg(
+            F.min("payment_datetime").alias("session_start"),
             F.max("payment_datetime").alias("session_end"),
             F.count("*").alias("payment_rows"),
             F.count_if(is_failure()).alias("failed_rows"),
             F.count_if(is_success()).alias("success_rows"),
             money_sum("paid_amount", is_success()).alias("success_sum"),
         )
-        return self._moments.append(number, moments)
+        return self._pieces.append(number, pieces)
 
-    def _derive(self, number: int) -> None:
-        arrived = self._moments.read_commit(number)
+    def _merge_pieces(self, number: int) -> None:
+        arrived = self._pieces.read_commit(number)
+        start, end = F.col("session_start"), F.col("session_end")
         reach = arrived.groupBy("order_id").agg(
-            (F.min("session_start") - duration(SESSION_GAP)).alias("earliest"),
-            (F.max("session_end") + duration(SESSION_GAP)).alias("latest"),
+            (F.min(start) - duration(SESSION_GAP)).alias("earliest"),
+            (F.max(end) + duration(SESSION_GAP)).alias("latest"),
         )
-        stored = self._sessions.read(matching=reach.select("order_id"))
-        nearby = lookup_join(stored, reach, "order_id").where(
-            (F.col("session_end") >= F.col("earliest")) & (F.col("session_start") <= F.col("latest"))
+        busy = busy_keys(arrived, "order_id")
+        stored = self._sessions.read(reach.select("order_id"), busy)
+        nearby = checkpoint(
+            lookup_join(stored, reach, "order_id", busy=busy)
+            .where((end >= F.col("earliest")) & (start <= F.col("latest")))
+            .select(*arrived.columns)
         )
-        nearby = nearby.select(*arrived.columns)
         self._sessions.replace(number, nearby, unite_sessions(stack(nearby, arrived)))
 
 
 def unite_sessions(pieces: DataFrame) -> DataFrame:
     """Merge an order's sessions wherever they overlap or lie within the gap of each other."""
-    continues = F.col("session_start") - F.col("reached") <= duration(SESSION_GAP)
+    start = F.col("session_start")
+    continues = start - F.col("reached") <= duration(SESSION_GAP)
     labelled = scan_groups(
         _add_up(pieces, "session_start"),
         ["order_id"],
         ["session_start"],
         {"reached": running_max(F.col("session_end")).before()},
-        {"united_start": running_max(F.when(continues, None).otherwise(F.col("session_start")))},
+        {"united_start": running_max(F.when(continues, None).otherwise(start))},
     )
     return _add_up(labelled, "united_start")
 
 
 def _add_up(pieces: DataFrame, start: str) -> DataFrame:
-    return pieces.groupBy("order_id", F.col(start).alias("session_start")).agg(
-        F.max("session_end").alias("session_end"), *(F.sum(name).alias(name) for name in _SESSION_SUMS)
-    )
+    sums = (F.sum(name).alias(name) for name in _SESSION_SUMS)
+    sessions = pieces.groupBy("order_id", F.col(start).alias("session_start"))
+    return sessions.agg(F.max("session_end").alias("session_end"), *sums)

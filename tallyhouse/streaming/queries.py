@@ -17,45 +17,44 @@ from tallyhouse.sources.tables import read_table
 from tallyhouse.storage.scratch import new_folder
 from tallyhouse.streaming import orders, payments
 from tallyhouse.streaming.arrivals import Landing
-from tallyhouse.streaming.jobs import StreamJob
 from tallyhouse.streaming.workbooks import WorkbookIntake
 
 
 def stream_clean_payments(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned payments, each distinct row written exactly once as it arrives."""
-    return _replay(payments.CleanPayments(*_places(spark)), folder)
+    return payments.CleanPayments(*_places(spark)).replay(_deliveries(spark, folder))
 
 
 def stream_gateway_failures(spark: SparkSession, folder: str) -> DataFrame:
     """Each gateway's failures over a sliding hour, with likely outages marked."""
-    return _replay(payments.GatewayFailures(*_places(spark)), folder)
+    return payments.GatewayFailures(*_places(spark)).replay(_deliveries(spark, folder))
 
 
 def stream_payment_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Each order's payment attempts grouped into checkout sessions."""
-    return _replay(payments.PaymentSessions(*_places(spark)), folder)
+    return payments.PaymentSessions(*_places(spark)).replay(_deliveries(spark, folder))
 
 
 def stream_order_screening(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts on arriving orders, with the outlier fences of the first half year."""
     job = orders.OrderScreening(*_places(spark))
     job.save_fences(Books.in_folder(spark, folder).exported(before=HALF_YEAR).orders)
-    return _replay(job, folder)
+    return job.replay(_deliveries(spark, folder))
 
 
 def stream_order_state(spark: SparkSession, folder: str) -> DataFrame:
     """Each order id's running totals and money flags."""
-    return _replay(orders.OrderState(*_places(spark)), folder)
+    return orders.OrderState(*_places(spark)).replay(_deliveries(spark, folder))
 
 
 def stream_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The daily revenue summary, kept current from all three feeds."""
-    return _replay(orders.DailySummary(*_places(spark)), folder)
+    return orders.DailySummary(*_places(spark)).replay(_deliveries(spark, folder))
 
 
 def stream_unpaid_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The open alerts on orders that were not paid within an hour."""
-    return _replay(orders.UnpaidOrders(*_places(spark)), folder)
+    return orders.UnpaidOrders(*_places(spark)).replay(_deliveries(spark, folder))
 
 
 def stream_workbook_intake(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,8 +74,5 @@ def _places(spark: SparkSession) -> tuple[Landing, str]:
     return landing, new_folder(spark, "stream")
 
 
-def _replay(job: StreamJob, folder: str) -> DataFrame:
-    for delivery in Books.in_folder(job.spark, folder).deliveries(DELIVERY_CUTS):
-        job.landing.receive(delivery, job.feeds)
-        job.catch_up()
-    return job.result()
+def _deliveries(spark: SparkSession, folder: str) -> list[Books]:
+    return Books.in_folder(spark, folder).deliveries(DELIVERY_CUTS)

@@ -4,17 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.feeds import FEEDS, ORDERS, Feed
 from tallyhouse.functions.money import money_sum
 from tallyhouse.functions.text import fingerprint
 from tallyhouse.operators.cleaning import stack
+from tallyhouse.session import concurrently
 from tallyhouse.sources.inputs import as_uploads
 from tallyhouse.sources.uploads import Intake, rejection_reason, typed_columns
 from tallyhouse.storage.files import SharedPath
 from tallyhouse.storage.tables import Journal
-from tallyhouse.streaming.jobs import UpdatingJob
+from tallyhouse.streaming.jobs import StreamJob, commit_batches
 
+_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 _ROW_SCHEMA = (
     "record_id STRING, order_id STRING, customer_id STRING, event_time TIMESTAMP_NTZ, "
     "amount DECIMAL(18,4), payment_status STRING, gateway STRING, remark STRING"
@@ -26,14 +29,15 @@ def watch_workbooks(spark: SparkSession, inbox: str) -> DataFrame:
     """A stream of the ``.xlsx`` files that appear in ``orders``, ``payments`` and ``refunds``."""
 
     def watch(feed: Feed) -> DataFrame:
-        SharedPath(spark, f"{inbox}/{feed.kind}").make_folder()
-        reader = spark.readStream.format("binaryFile").option("pathGlobFilter", "*.xlsx")
-        return as_uploads(reader.schema("path STRING, content BINARY").load(f"{inbox}/{feed.kind}"), feed)
+        folder = f"{inbox}/{feed.kind}"
+        SharedPath(spark, folder).make_folder()
+        files = spark.readStream.load(folder, "binaryFile", _FILE_SCHEMA, pathGlobFilter="*.xlsx")
+        return as_uploads(files, feed)
 
     return stack(*map(watch, FEEDS))
 
 
-class WorkbookIntake(UpdatingJob):
+class WorkbookIntake(StreamJob):
     """Add the cleaned rows of each new workbook to one table per kind, unless already stored.
 
     ``uploads`` is a stream of ``file_path``, ``kind`` and ``content``, such as ``watch_workbooks``.
@@ -75,19 +79,21 @@ class WorkbookIntake(UpdatingJob):
             )
         )
 
-    def _rows(self) -> DataFrame:
+    def _writer(self) -> DataStreamWriter:
         records = Intake.of_workbooks(self._uploads).records
         reason = rejection_reason().alias("reason")
-        return records.select("file_path", "kind", "part", reason, *typed_columns())
+        scans = records.select("file_path", "kind", "part", reason, *typed_columns())
+        return commit_batches(scans, self._scans.append, self._store_new_rows)
 
-    def _record(self, batch: DataFrame, number: int) -> bool:
-        return self._scans.append(number, batch)
-
-    def _derive(self, number: int) -> None:
+    def _store_new_rows(self, number: int) -> None:
         scanned = self._scans.read_commit(number)
-        for feed, table in self._tables.items():
+
+        def store(feed: Feed) -> None:
+            table = self._tables[feed]
             columns = table.schema.names[1:]
             ids = ["order_id"] if feed is ORDERS else ["order_id", "record_id"]
             rows = scanned.where(F.col("kind") == feed.kind).select(*columns).dropna(subset=ids)
             keyed = rows.distinct().withColumn("row_key", fingerprint(columns))
             table.append(number, keyed.join(table.read().select("row_key"), "row_key", "left_anti"))
+
+        concurrently(self.spark, store, FEEDS)

@@ -1,11 +1,13 @@
-"""Comparing results, and running the SQL statements on DuckDB."""
+"""Helpers: the SQL statements on DuckDB, comparing results, reading plans and staging a crash."""
 
 from __future__ import annotations
 
 import math
 import os
 from collections.abc import Iterable
+from contextlib import AbstractContextManager
 from decimal import Decimal
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.feeds import FEEDS
 from tallyhouse.statements import statement
+from tallyhouse.storage.files import SharedPath
 
 
 def sample_folder(scale: str) -> str:
@@ -73,3 +76,42 @@ def _layout(fields: Iterable[pa.Field]) -> list:
         return _layout(kind) if pa.types.is_struct(kind) else str(kind)
 
     return [(field.name, describe(field.type)) for field in fields]
+
+
+def executed_plan(frame: DataFrame) -> str:
+    """Run a query and return the plan that adaptive execution ended up with."""
+    frame.collect()
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    kept, skipped_depth = [], None
+    for line in plan.splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        if skipped_depth is not None and depth >= skipped_depth:
+            continue
+        skipped_depth = depth if "== Initial Plan ==" in line else None
+        kept.append(line)
+    return "\n".join(kept)
+
+
+def smallest_connected(edges: Iterable[tuple]) -> dict:
+    """For each node of a graph, the smallest node that it is connected to."""
+    groups: dict[object, set] = {}
+    for a, b in edges:
+        united = groups.get(a, {a}) | groups.get(b, {b})
+        groups.update(dict.fromkeys(united, united))
+    return {node: min(group) for node, group in groups.items()}
+
+
+class Stop(Exception):
+    """A made-up crash."""
+
+
+def stop_before_commit(table: str) -> AbstractContextManager:
+    """Crash once a table's files are written, just before their commit would count."""
+    write_text = SharedPath.write_text
+
+    def write_or_stop(file: SharedPath, text: str) -> None:
+        if f"/{table}/" in str(file):
+            raise Stop(table)
+        write_text(file, text)
+
+    return patch.object(SharedPath, "write_text", write_or_stop)
