@@ -28,7 +28,7 @@ def unreadable_values(books: Books) -> DataFrame:
         )
         return books.raw(feed).select(*failed).unpivot([], list(parsers), "column_name", "text")
 
-    texts = stack(*map(failures, FEEDS)).dropna(subset="text").groupBy("column_name", "text").count()
+    texts = stack(*map(failures, FEEDS)).dropna().groupBy("column_name", "text").count()
     shape = F.regexp_replace(F.regexp_replace("text", "[0-9]+", "9"), "[A-Za-z]+", "a")
     return texts.groupBy("column_name", shape.alias("shape")).agg(
         F.sum("count").alias("row_count"),

@@ -8,7 +8,8 @@ WITH distinct_rows AS (
 ), classed AS (
     SELECT *, own_id IS NOT NULL AND order_id IS NOT NULL AS keyed
     FROM distinct_rows
-    LEFT JOIN (SELECT order_id, count(order_datetime) AS k FROM clean_orders GROUP BY 1) USING (order_id)
+    LEFT JOIN (SELECT order_id, count(order_datetime) AS k FROM clean_orders GROUP BY 1)
+        USING (order_id)
 ), reported AS (
     SELECT 'payments' AS kind, coalesce(sum(payments_success_sum), 0) AS reported_sum
     FROM daily_summary

@@ -1,6 +1,9 @@
 WITH flags AS (
     SELECT flag
-    FROM (UNPIVOT (SELECT count(COLUMNS('^anomaly_')) FROM detect_anomalies) ON * INTO NAME flag VALUE n)
+    FROM (
+        UNPIVOT (SELECT count(COLUMNS('^anomaly_')) FROM detect_anomalies)
+        ON * INTO NAME flag VALUE n
+    )
 ), counts AS (
     SELECT
         a.flag AS flag_a,

@@ -13,9 +13,11 @@ WITH RECURSIVE passes AS (
         SELECT
             *,
             len(a) - 1 AS top,
-            a[top // 4 + 1] + (a[(top + 3) // 4 + 1] - a[top // 4 + 1]) * (top % 4)::INT * 0.25 AS q1,
+            a[top // 4 + 1]
+                + (a[(top + 3) // 4 + 1] - a[top // 4 + 1]) * (top % 4)::INT * 0.25 AS q1,
             a[3 * top // 4 + 1]
-                + (a[(3 * top + 3) // 4 + 1] - a[3 * top // 4 + 1]) * (3 * top % 4)::INT * 0.25 AS q3,
+                + (a[(3 * top + 3) // 4 + 1] - a[3 * top // 4 + 1]) * (3 * top % 4)::INT * 0.25
+                AS q3,
             (q1 - 1.5 * (q3 - q1))::DECIMAL(28, 7) AS low,
             (q3 + 1.5 * (q3 - q1))::DECIMAL(28, 7) AS high
         FROM passes

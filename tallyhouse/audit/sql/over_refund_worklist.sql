@@ -2,7 +2,8 @@ WITH running AS (
     SELECT
         order_id,
         refund_datetime,
-        sum(coalesce(refund_amount, 0)) OVER (PARTITION BY order_id ORDER BY refund_datetime) AS so_far
+        sum(coalesce(refund_amount, 0)) OVER (PARTITION BY order_id ORDER BY refund_datetime)
+            AS so_far
     FROM clean_refunds
     WHERE refund_datetime IS NOT NULL
 )

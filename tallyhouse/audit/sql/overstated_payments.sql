@@ -1,4 +1,8 @@
-SELECT order_id, success_sum, coalesce(standing, 0) AS standing_sum, success_sum - standing_sum AS overstated
+SELECT
+    order_id,
+    success_sum,
+    coalesce(standing, 0) AS standing_sum,
+    success_sum - standing_sum AS overstated
 FROM payment_totals
 LEFT JOIN (
     SELECT order_id, sum(paid_amount) AS standing

@@ -5,14 +5,16 @@ WITH units AS (
         (10 ** (4 - places))::BIGINT AS step,
         list_transform(
             [(order_amount::DECIMAL(28, 4) * 10000)::HUGEINT, (success_sum * 10000)::HUGEINT],
-            lambda u: sign(u) * ((abs(u) + step // 2) // step - (abs(u) % (2 * step) = step // 2)::INT)
+            lambda u: sign(u)
+                * ((abs(u) + step // 2) // step - (abs(u) % (2 * step) = step // 2)::INT)
         ) AS sides
     FROM order_view, range(4) AS tried(places)
 )
 SELECT
     'anomaly_payment_mismatch' AS flag,
     t::DECIMAL(4, 1) AS threshold,
-    (SELECT count(*) FROM units WHERE places = t AND sides[1] IS DISTINCT FROM sides[2]) AS flagged_rows
+    (SELECT count(*) FROM units WHERE places = t AND sides[1] IS DISTINCT FROM sides[2])
+        AS flagged_rows
 FROM range(4) AS tried(t)
 UNION ALL
 SELECT 'anomaly_late_refund', t::DECIMAL(4, 1), (

@@ -1,6 +1,7 @@
 SELECT
     date,
-    row_number() OVER (PARTITION BY date ORDER BY exposure DESC, order_id, order_amount)::INT AS row_no,
+    row_number() OVER (PARTITION BY date ORDER BY exposure DESC, order_id, order_amount)::INT
+        AS row_no,
     order_id, order_amount, success_sum, refund_sum, exposure
 FROM (
     SELECT

@@ -7,9 +7,11 @@ WITH times AS (
     UNION ALL SELECT 'paid_amount', paid_amount FROM raw_payments
     UNION ALL SELECT 'refund_amount', refund_amount FROM raw_refunds
 ), failed AS (
-    SELECT column_name, text FROM times LEFT JOIN readable_times USING (text) WHERE value IS NULL
+    SELECT column_name, text FROM times LEFT JOIN readable_times USING (text)
+    WHERE value IS NULL
     UNION ALL
-    SELECT column_name, text FROM amounts LEFT JOIN readable_amounts USING (text) WHERE value IS NULL
+    SELECT column_name, text FROM amounts LEFT JOIN readable_amounts USING (text)
+    WHERE value IS NULL
 )
 SELECT
     column_name,

@@ -70,21 +70,21 @@ def threshold_sweep(
 ) -> DataFrame:
     """How many order rows each tunable rule would flag at each threshold, in one pass."""
     q1, q3 = F.col("quartiles.q1"), F.col("quartiles.q3")
-    trials = [
-        *((rules.PAYMENT_MISMATCH, places, rules.payment_mismatch(places)) for places in money_places),
-        *((rules.LATE_REFUND, days, rules.late_refund(days)) for days in refund_days),
-        *(
-            (rules.OUTLIER_AMOUNT, width, rules.outlier_amount(tukey_fences(q1, q3, width)))
-            for width in fence_widths
-        ),
-    ]
+    trials = {
+        rules.PAYMENT_MISMATCH: {places: rules.payment_mismatch(places) for places in money_places},
+        rules.LATE_REFUND: {days: rules.late_refund(days) for days in refund_days},
+        rules.OUTLIER_AMOUNT: {
+            width: rules.outlier_amount(tukey_fences(q1, q3, width)) for width in fence_widths
+        },
+    }
     outcomes = (
         F.struct(
             F.lit(flag).alias("flag"),
             F.lit(threshold).cast("decimal(4,1)").alias("threshold"),
             F.count_if(raised).alias("flagged_rows"),
         )
-        for flag, threshold, raised in trials
+        for flag, variants in trials.items()
+        for threshold, raised in variants.items()
     )
     quartiles = amount_fences(books.orders).select(F.struct("q1", "q3")).scalar()
     view = books.order_view().withColumn("quartiles", quartiles)

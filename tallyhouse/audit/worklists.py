@@ -17,7 +17,7 @@ from tallyhouse.operators.totals import order_totals, with_totals
 
 
 def payment_mismatches(books: Books) -> DataFrame:
-    """Mismatched order rows with their gap, its cause, and money held back by a misspelled status."""
+    """Mismatched order rows: the gap, its cause, and money held back by a misspelled status."""
     misspelled = F.col("payment_status").rlike(rf"(?i)\A *{SUCCESS} *\z") & ~is_success()
     attempts = books.payments.groupBy("order_id").agg(
         money_sum("paid_amount", is_success()).alias("success_sum"),
@@ -53,7 +53,7 @@ def over_refunds(books: Books) -> DataFrame:
     totals = order_totals(
         successful(books.payments), books.refunds, F.count("refund_id").alias("refund_rows")
     )
-    refunded = totals.where(F.col("refund_rows") > 0).select("order_id", "success_sum", "refund_sum")
+    refunded = totals.where("refund_rows > 0").select("order_id", "success_sum", "refund_sum")
     cases = (
         lookup_join(books.orders.select("order_id", "order_amount"), refunded, "order_id")
         .withColumns(
@@ -117,7 +117,7 @@ def late_refunds(books: Books) -> DataFrame:
 
 
 def negative_entries(books: Books) -> DataFrame:
-    """Single negative payments and refunds. ``masked`` ones hide in a total that is not negative."""
+    """Negative payments and refunds. ``masked`` ones hide in a total that is not negative."""
     entries = stack(
         as_entries(successful(books.payments), PAYMENTS), as_entries(books.refunds, REFUNDS)
     )
@@ -155,9 +155,10 @@ def audit_sample(checked: DataFrame, size: int = 25, seed: int = 0) -> DataFrame
     Each id draws a lot from a hash, and the lowest lots win. The sample thus depends only on the
     seed and the population, and each map task passes on no more than ``size`` ids per flag.
     """
-    members = checked.select(F.explode(rules.raised_flags()).alias("flag"), "order_id").distinct()
+    members = rules.by_raised_flag(checked).select("flag", "order_id").distinct()
     populations = members.groupBy("flag").agg(F.count("*").alias("population"))
-    by_lot = Window.partitionBy("flag").orderBy(F.xxhash64(F.lit(seed), "flag", "order_id"), "order_id")
+    lot = F.xxhash64(F.lit(seed), "flag", "order_id")
+    by_lot = Window.partitionBy("flag").orderBy(lot, "order_id")
     drawn = members.select("flag", F.row_number().over(by_lot).alias("draw_no"), "order_id")
     weight = F.col("population") / F.least("population", F.lit(size))
     # There is one population per flag, eight at most.

@@ -8,6 +8,7 @@ from functools import cache, cached_property
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.feeds import ORDERS, PAYMENTS, REFUNDS, Feed
 from tallyhouse.functions.clock import in_period
@@ -33,9 +34,14 @@ class Books:
 
     @classmethod
     def of(cls, orders: DataFrame, payments: DataFrame, refunds: DataFrame) -> Books:
-        """Books over three raw DataFrames from any source."""
+        """Books over three raw DataFrames. If any has text order ids, all are matched as text."""
         frames = {ORDERS: orders, PAYMENTS: payments, REFUNDS: refunds}
-        return cls(lambda feed: frames[feed])
+        for feed, raw in frames.items():
+            feed.check(raw)
+        if any(("order_id", "string") in raw.dtypes for raw in frames.values()):
+            as_text = F.col("order_id").cast("string")
+            frames = {feed: raw.withColumn("order_id", as_text) for feed, raw in frames.items()}
+        return cls(frames.get)
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> Books:

@@ -57,7 +57,7 @@ def _parser() -> argparse.ArgumentParser:
     query.set_defaults(action=_query)
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("folder")
-    query.add_argument("--save", metavar="PATH", help="write a new Parquet table instead of showing")
+    query.add_argument("--save", metavar="PATH", help="write the rows as a new Parquet table")
     return parser
 
 

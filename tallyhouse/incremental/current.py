@@ -24,7 +24,8 @@ class CurrentRecords:
         delivered = require_keys(parse_values(delivery, self._feed), self._feed)
         stored = self._table.read(matching=delivered.select(own_id).distinct())
         contenders = stack(
-            stored.withColumn("is_stored", F.lit(True)), delivered.withColumn("is_stored", F.lit(False))
+            stored.withColumn("is_stored", F.lit(True)),
+            delivered.withColumn("is_stored", F.lit(False)),
         )
         # The stored row wins a tie, so that a repeated delivery writes nothing.
         rank = F.struct(version_rank(stored, self._feed).alias("version"), "is_stored")

@@ -26,7 +26,9 @@ def upsert_current_orders(spark: SparkSession, folder: str, state: str | None =
     return orders.read()
 
 
-def upsert_current_payments(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+def upsert_current_payments(
+    spark: SparkSession, folder: str, state: str | None = None
+) -> DataFrame:
     """The latest status of each payment, after three deliveries of which the second comes last."""
     first, second, third = Books.in_folder(spark, folder).deliveries(DELIVERY_CUTS)
     payments = CurrentRecords(spark, state or new_folder(spark, "current-payments"), PAYMENTS)

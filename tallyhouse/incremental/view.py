@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.books import Books
 from tallyhouse.feeds import FEEDS, ORDERS, PAYMENTS, REFUNDS, Feed
-from tallyhouse.functions.clock import moment
+from tallyhouse.functions.clock import day_of
 from tallyhouse.functions.money import AMOUNT, FENCE
 from tallyhouse.operators import rules
 from tallyhouse.operators.cleaning import fingerprinted, stack, successful, within_dates
@@ -18,9 +18,11 @@ from tallyhouse.options import EVERY_RULE, RunOptions
 from tallyhouse.session import concurrently
 from tallyhouse.storage.tables import Journal, KeyedTable
 
-_ROW_KEY = "row_key BINARY"
+_ROW_MARKS = "row_key BINARY, export_day DATE"
 _FLAGS_SCHEMA = ", ".join(f"{flag} BOOLEAN" for flag in rules.FLAGS)
-_VIEW_SCHEMA = f"{_ROW_KEY}, {ORDERS.clean_schema}, {TOTALS_SCHEMA}, weekday INT, {_FLAGS_SCHEMA}"
+_VIEW_SCHEMA = (
+    f"row_key BINARY, {ORDERS.clean_schema}, {TOTALS_SCHEMA}, weekday INT, {_FLAGS_SCHEMA}"
+)
 _FENCES_SCHEMA = f"lower_fence {FENCE}, upper_fence {FENCE}"
 
 
@@ -37,7 +39,7 @@ class IncrementalView:
         self._spark = spark
         self._options = options
         self._rows = {
-            feed: Journal(spark, f"{folder}/{feed.kind}", f"{_ROW_KEY}, {feed.clean_schema}")
+            feed: Journal(spark, f"{folder}/{feed.kind}", f"{_ROW_MARKS}, {feed.clean_schema}")
             for feed in FEEDS
         }
         self._amounts = Journal(spark, f"{folder}/amounts", f"order_amount {AMOUNT}, count BIGINT")
@@ -75,16 +77,15 @@ class IncrementalView:
         return max(journal.next_commit() for journal in self._rows.values())
 
     def _unseen(self, delivery: Books, feed: Feed) -> DataFrame:
-        rows = fingerprinted(delivery.cleaned(feed), feed)
+        day = day_of("exported_at")
+        rows = fingerprinted(delivery.cleaned(feed), feed).withColumn("export_day", day)
         if feed is ORDERS:
             rows = within_dates(rows, self._options.earliest, self._options.latest)
-        first, last = delivery.raw(feed).agg(F.min("exported_at"), F.max("exported_at")).first()
-        if first is None:
-            return rows
         # Copies share their export time, so Parquet statistics rule out all other stored files.
-        same_period = F.col("exported_at").between(moment(first), moment(last))
-        stored = self._rows[feed].read().where(same_period).select("row_key")
-        return rows.join(stored, "row_key", "left_anti")
+        # Spark consults them for dates, but not for times without a zone.
+        first, last = delivery.raw(feed).agg(F.min(day), F.max(day)).first()
+        stored = self._rows[feed].read().where(F.col("export_day").between(first, last))
+        return rows.join(stored.select("row_key"), "row_key", "left_anti")
 
     def _add_to_totals(self, number: int) -> None:
         since = self._totals.next_commit()

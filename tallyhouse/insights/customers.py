@@ -1,4 +1,4 @@
-"""Behaviour per customer. A guest account may hold a third of all orders and is treated like any."""
+"""Behaviour per customer. A guest account with a third of all orders is treated like any."""
 
 from __future__ import annotations
 
@@ -39,9 +39,9 @@ def amount_outliers(books: Books, least_orders: int = 8) -> DataFrame:
     """Order rows outside the exact fences of their own customer's amounts."""
     amounts = stage(books.orders.select("order_id", "customer_id", "order_amount"), "amounts")
     known = amounts.dropna()
-    own_fences = amount_fences(known, by=["customer_id"]).where(F.col("amount_count") >= least_orders)
-    judged = lookup_join(known, own_fences, "customer_id", busy=books.busy(ORDERS, "customer_id"))
-    return judged.where(rules.outlier_amount(F.col("fences"))).select(
+    regulars = amount_fences(known, by=["customer_id"]).where(F.col("amount_count") >= least_orders)
+    fenced = lookup_join(known, regulars, "customer_id", busy=books.busy(ORDERS, "customer_id"))
+    return fenced.where(rules.outlier_amount(F.col("fences"))).select(
         *amounts.columns,
         F.col("amount_count").alias("customer_rows"),
         "fences.*",
@@ -53,7 +53,7 @@ def order_bursts(books: Books, minutes: int = 60, least_orders: int = 4) -> Data
     """Current orders that are one of many by their customer within the preceding minutes.
 
     Orders are counted per minute first, and the sliding window runs on slices of a day. A slice's
-    last hour is copied into the next, so a window partition has at most 1,500 rows for any customer.
+    last hour is copied into the next, so no window partition has more than 1,500 rows.
     """
     orders = (
         books.current(ORDERS)
@@ -73,5 +73,6 @@ def order_bursts(books: Books, minutes: int = 60, least_orders: int = 4) -> Data
         .withColumn("recent_amount", F.sum("amount").over(recent))
         .where((F.col("slice") == own_slice) & (F.col("recent_orders") >= least_orders))
     )
-    in_bursts = lookup_join(orders, bursts, ["customer_id", "minute"])
-    return in_bursts.select("order_id", "customer_id", "order_datetime", "recent_orders", "recent_amount")
+    return lookup_join(orders, bursts, ["customer_id", "minute"]).select(
+        "order_id", "customer_id", "order_datetime", "recent_orders", "recent_amount"
+    )

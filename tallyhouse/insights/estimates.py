@@ -30,11 +30,11 @@ def amount_fences(orders: DataFrame) -> DataFrame:
     """
     amounts = checkpoint(orders.select("order_amount").dropna())
     sketch = F.kll_sketch_agg_bigint(to_units(F.col("order_amount")), _KLL_SIZE)
-    quartiles = F.when(F.count("*") > 0, F.kll_sketch_get_quantile_bigint(sketch, F.lit([0.25, 0.75])))
+    quartiles = F.kll_sketch_get_quantile_bigint(sketch, F.lit([0.25, 0.75]))
     # The sketch is randomized, so it is read once and its answer fixed for all that follows.
     q1, q3 = (
         F.lit(None if units is None else Decimal(units) / UNITS_PER_WHOLE).cast(AMOUNT)
-        for units in amounts.agg(quartiles).first()[0] or (None, None)
+        for units in amounts.agg(F.when(F.count("*") > 0, quartiles)).first()[0] or (None, None)
     )
     fences = tukey_fences(q1, q3)
     return amounts.agg(
@@ -50,7 +50,7 @@ def amount_fences(orders: DataFrame) -> DataFrame:
 def daily_customer_sketches(checked: DataFrame) -> DataFrame:
     """Per date and flag: the flagged rows that have a customer, and a sketch of those customers."""
     is_counted = F.col("order_datetime").isNotNull() & F.col("customer_id").isNotNull()
-    raised = checked.withColumn("flag", F.explode(F.when(is_counted, rules.raised_flags())))
+    raised = rules.by_raised_flag(checked, only_if=is_counted)
     return raised.groupBy(day_of("order_datetime").alias("date"), "flag").agg(
         F.count("*").alias("flagged_rows"),
         F.hll_sketch_agg("customer_id", _HLL_BITS).alias("customers"),
@@ -88,8 +88,8 @@ def export_delay(books: Books) -> DataFrame:
     entries = stack(*(as_entries(books.cleaned(feed), feed, "exported_at") for feed in FEEDS))
     delay = minutes_between("event_time", "exported_at")
     percentiles = F.percentile_approx(delay, [0.5, 0.95, 0.99], _DELAY_ACCURACY)
-    months = entries.dropna(subset="event_time").groupBy("kind", month_of("exported_at").alias("month"))
-    return months.agg(
+    dated = entries.dropna(subset="event_time")
+    return dated.groupBy("kind", month_of("exported_at").alias("month")).agg(
         F.count("*").alias("row_count"),
         percentiles[0].alias("p50_minutes"),
         percentiles[1].alias("p95_minutes"),

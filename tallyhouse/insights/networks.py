@@ -1,7 +1,13 @@
-"""Customers connected through the cards and wallets they pay with."""
+"""Customers connected through the cards and wallets they pay with.
+
+A customer uses an instrument if an order row of theirs and a payment made with it, of any status,
+share an order id.
+"""
 
 from __future__ import annotations
 
+from dataclasses import dataclass, replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,38 +20,30 @@ from tallyhouse.operators.joins import busy_keys, lookup_join
 from tallyhouse.operators.totals import refund_totals, with_totals
 from tallyhouse.storage.scratch import stage
 
+CUSTOMER, INSTRUMENT = "customer_id", "instrument_id"
+_FEED_OF = {CUSTOMER: ORDERS, INSTRUMENT: PAYMENTS}
+# An order id with more customers than this, and more instruments, is never expanded into pairs.
+CROWD_SIZE = 16
+
 
 def over_refunded_customers(books: Books) -> DataFrame:
     """Every customer, and whether any of their order rows is ``over_refunded``."""
-    smallest = books.parsed(ORDERS).groupBy("order_id", "customer_id").agg(
-        F.min("order_amount").alias("order_amount")
+    smallest = (
+        books.parsed(ORDERS)
+        .dropna(subset=CUSTOMER)
+        .groupBy("order_id", CUSTOMER)
+        .agg(F.min("order_amount").alias("order_amount"))
     )
-    view = with_totals(smallest.dropna(subset="customer_id"), refund_totals(books.refunds))
-    return view.groupBy("customer_id").agg(F.bool_or(rules.over_refund()).alias("over_refunded"))
+    view = with_totals(smallest, refund_totals(books.refunds))
+    return view.groupBy(CUSTOMER).agg(F.bool_or(rules.over_refund()).alias("over_refunded"))
 
 
 def linked_customers(books: Books) -> DataFrame:
-    """Each customer's group: everyone reachable through shared instruments, by chains of any length.
-
-    The users of an instrument are tied to its smallest user and not to each other, so an instrument
-    with a million users makes a million links.
-    """
-    buyers, uses = _buyers(books), _instrument_uses(books)
-    first_buyer = buyers.groupBy("order_id").agg(F.min("customer_id").alias("customer_id"))
-    users = stage(_users(uses, first_buyer, books), "instrument-users")
-    first_user = users.groupBy("instrument_id").agg(F.min("customer_id").alias("other"))
-    via_instrument = lookup_join(users, first_user, "instrument_id", busy=busy_keys(users, "instrument_id"))
-    # The several buyers of one order all use its instruments, so they too are tied to the smallest.
-    paid_orders = first_buyer.join(uses.select("order_id").distinct(), "order_id", "left_semi")
-    via_order = lookup_join(buyers, paid_orders.withColumnRenamed("customer_id", "other"), "order_id")
-
-    components = connected_components(stack(via_instrument, via_order).select("customer_id", "other"))
-    members = stage(
-        over_refunded_customers(books)
-        .join(components, F.col("customer_id") == F.col("node"), "left")
-        .select("customer_id", F.coalesce("component", "customer_id").alias("group_id"), "over_refunded"),
-        "group-members",
-    )
+    """Each customer's group: all who are reachable through shared instruments, by any chain."""
+    components = connected_components(_customer_links(books)).withColumnRenamed("node", CUSTOMER)
+    group_id = F.coalesce("component", CUSTOMER).alias("group_id")
+    grouped = over_refunded_customers(books).join(components, CUSTOMER, "left")
+    members = stage(grouped.select(CUSTOMER, group_id, "over_refunded"), "group-members")
     groups = members.groupBy("group_id").agg(
         F.count("*").alias("group_size"), F.count_if("over_refunded").alias("over_refund_customers")
     )
@@ -53,56 +51,120 @@ def linked_customers(books: Books) -> DataFrame:
     return lookup_join(members.drop("over_refunded"), groups, "group_id", busy=busy)
 
 
+def _customer_links(books: Books) -> DataFrame:
+    """Enough links to connect all who share an instrument, but no more than there are rows.
+
+    The buyers of a paid order are tied to the smallest of them, and that one to the smallest such
+    buyer of each of the order's instruments.
+    """
+    buyers, uses = _sides(books).values()
+    first_buyer = buyers.groupBy("order_id").agg(F.min(CUSTOMER).alias("first_buyer"))
+    paid = lookup_join(uses, first_buyer, "order_id", busy=books.busy(PAYMENTS, "order_id"))
+    paid = stage(paid, "paid-orders")
+    first_user = paid.groupBy(INSTRUMENT).agg(F.min("first_buyer").alias(CUSTOMER))
+    links = stack(
+        lookup_join(buyers, paid.drop(INSTRUMENT).distinct(), "order_id"),
+        lookup_join(paid, first_user, INSTRUMENT, busy=busy_keys(paid, INSTRUMENT)),
+    )
+    return links.select(CUSTOMER, "first_buyer")
+
+
 def risk_spread(books: Books, steps: int = 10) -> DataFrame:
-    """Spread suspicion from over-refunded customers, whose base risk is 1, to those linked to them.
+    """Spread suspicion from over-refunded customers, whose base risk is 1, along the links.
 
     In each step an instrument takes the mean risk of its users, and a customer then takes half the
     base plus half the mean of their instruments. An instrument with one user only reflects that
     user, so just the shared instruments take part, and a customer who has none keeps the base.
     """
-    customers = stage(over_refunded_customers(books), "customers")
-    users = stage(_users(_instrument_uses(books), _buyers(books), books), "instrument-users")
-    busy = {column: busy_keys(users, column) for column in users.columns}
-    is_shared = users.groupBy("instrument_id").count().where(F.col("count") > 1)
-    shared = stage(
-        lookup_join(users, is_shared, "instrument_id", "left_semi", busy["instrument_id"]), "shared"
-    )
-    base = F.col("over_refunded").cast("double")
-    linked = stage(
-        shared.groupBy("customer_id")
-        .agg(F.count("*").alias("shared"))
-        .join(users.groupBy("customer_id").agg(F.count("*").alias("instruments")), "customer_id")
-        .join(customers, "customer_id")
-        .withColumn("risk", base),
-        "risk",
-    )
-    for _ in range(steps):
-        linked = stage(_spread_once(linked, shared, busy), "risk")
-    spread = customers.join(linked.select("customer_id", "risk"), "customer_id", "left")
-    return spread.withColumn("risk", F.coalesce("risk", base))
-
-
-def _spread_once(linked: DataFrame, shared: DataFrame, busy: dict[str, list]) -> DataFrame:
-    risks = linked.select("customer_id", "risk")
-    sent = lookup_join(shared, risks, "customer_id", busy=busy["customer_id"])
-    values = sent.groupBy("instrument_id").agg(F.avg("risk").alias("value"))
-    returned = lookup_join(shared, values, "instrument_id", busy=busy["instrument_id"])
-    received = returned.groupBy("customer_id").agg(F.sum("value").alias("received"))
-    reflected = (F.col("instruments") - F.col("shared")) * F.col("risk")
-    mean = (F.col("received") + reflected) / F.col("instruments")
-    risk = (F.col("over_refunded").cast("double") + mean) / 2
-    return linked.join(received, "customer_id").withColumn("risk", risk).drop("received")
+    base, total, count = F.col("over_refunded").cast("double"), F.col("total"), F.col("count")
+    customers = stage(over_refunded_customers(books).withColumn("value", base), "customers")
+    shared, unshared = _Usage.of(books).split_off_unshared()
 
+    linked = customers.join(unshared, CUSTOMER, "left").fillna(0, "unshared")
+    mean = (total + F.col("unshared") * F.col("value")) / (count + F.col("unshared"))
+    for _ in range(steps):
+        means = shared.pass_on(linked, CUSTOMER, INSTRUMENT).withColumn("value", total / count)
+        received = linked.join(shared.pass_on(means, INSTRUMENT, CUSTOMER), CUSTOMER)
+        linked = stage(received.withColumn("value", (base + mean) / 2).drop(total, count), "risk")
 
-def _buyers(books: Books) -> DataFrame:
-    return books.parsed(ORDERS).select("order_id", "customer_id").dropna().distinct()
+    risks = linked.select(CUSTOMER, F.col("value").alias("risk"))
+    spread = customers.join(risks, CUSTOMER, "left")
+    return spread.select(CUSTOMER, "over_refunded", F.coalesce("risk", base).alias("risk"))
 
 
-def _instrument_uses(books: Books) -> DataFrame:
-    return books.parsed(PAYMENTS).select("order_id", "instrument_id").dropna().distinct()
+@dataclass(frozen=True)
+class _Usage:
+    """Which customers use which instruments, with each such pair counted once.
 
+    Most are listed in ``pairs``. A crowded order would give too many, so its customers and its
+    instruments are sorted into ``crowds``, named by all the crowded orders that they are on. Two
+    crowds that share an order appear in ``crowd_pairs``, and all their members use each other.
+    """
 
-def _users(uses: DataFrame, buyers: DataFrame, books: Books) -> DataFrame:
-    """The distinct ``(customer_id, instrument_id)`` that meet on an order."""
-    met = lookup_join(uses, buyers, "order_id", busy=books.busy(PAYMENTS, "order_id"))
-    return met.select("customer_id", "instrument_id").distinct()
+    pairs: DataFrame
+    busy: dict[str, list]
+    crowds: dict[str, DataFrame] | None = None
+    crowd_pairs: DataFrame | None = None
+
+    @classmethod
+    def of(cls, books: Books) -> _Usage:
+        sides = _sides(books)
+        many_buyers, many_instruments = (
+            side.groupBy("order_id").count().where(F.col("count") > CROWD_SIZE).select("order_id")
+            for side in sides.values()
+        )
+        crowded = stage(many_buyers.join(many_instruments, "order_id"), "crowded-orders")
+        few_buyers = lookup_join(sides[CUSTOMER], crowded, "order_id", "left_anti")
+        busy_orders = books.busy(PAYMENTS, "order_id")
+        pairs = lookup_join(sides[INSTRUMENT], few_buyers, "order_id", busy=busy_orders)
+        usage = cls(pairs, {name: books.busy(feed, name) for name, feed in _FEED_OF.items()})
+        if not crowded.isEmpty():
+            usage = usage._with_crowds(sides, crowded)
+        return replace(usage, pairs=stage(usage.pairs.select(*sides).distinct(), "usage"))
+
+    def _with_crowds(self, sides: dict[str, DataFrame], crowded: DataFrame) -> _Usage:
+        pairs, crowds, on_orders = self.pairs, {}, []
+        for name, side in sides.items():
+            crowd = F.sort_array(F.collect_list("order_id")).alias(_crowd(name))
+            members = lookup_join(side, crowded, "order_id", "left_semi").groupBy(name).agg(crowd)
+            crowds[name] = stage(members, "crowds")
+            pairs = lookup_join(pairs, crowds[name], name, "left", self.busy[name])
+            distinct_crowds = crowds[name].drop(name).distinct()
+            on_orders.append(distinct_crowds.withColumn("order_id", F.explode(_crowd(name))))
+        crowd_pairs = on_orders[0].join(on_orders[1], "order_id").drop("order_id").distinct()
+        is_implied = F.arrays_overlap(*map(_crowd, sides)).eqNullSafe(True)
+        return _Usage(pairs.where(~is_implied), self.busy, crowds, stage(crowd_pairs, "crowds"))
+
+    def split_off_unshared(self) -> tuple[_Usage, DataFrame]:
+        """The usage without instruments that have one user, and how many of those each user has."""
+        users = self.pairs.groupBy(INSTRUMENT).agg(F.count("*"), F.min(CUSTOMER))
+        sole = users.toDF(INSTRUMENT, "users", CUSTOMER).where(F.col("users") == 1)
+        if self.crowds:
+            sole = sole.join(self.crowds[INSTRUMENT], INSTRUMENT, "left_anti")
+        rest = lookup_join(self.pairs, sole, INSTRUMENT, "left_anti", self.busy[INSTRUMENT])
+        unshared = sole.groupBy(CUSTOMER).agg(F.count("*").alias("unshared"))
+        return replace(self, pairs=stage(rest, "usage")), unshared
+
+    def pass_on(self, values: DataFrame, source: str, target: str) -> DataFrame:
+        """For each ``target`` id: the ``total`` and ``count`` of its ``source`` ids' ``value``."""
+        sums = (F.sum("total").alias("total"), F.sum("count").alias("count"))
+        sent = values.select(source, F.col("value").alias("total"), F.lit(1).alias("count"))
+        received = lookup_join(self.pairs, sent, source, busy=self.busy[source])
+        if self.crowds:
+            pooled = self.crowds[source].join(sent, source).groupBy(_crowd(source)).agg(*sums)
+            crossed = lookup_join(self.crowd_pairs, pooled, _crowd(source))
+            per_crowd = crossed.groupBy(_crowd(target)).agg(*sums)
+            received = stack(received, lookup_join(self.crowds[target], per_crowd, _crowd(target)))
+        return received.groupBy(target).agg(*sums)
+
+
+def _crowd(side: str) -> str:
+    return f"{side}_crowd"
+
+
+def _sides(books: Books) -> dict[str, DataFrame]:
+    """The distinct customers of each order id, and its distinct instruments."""
+    return {
+        name: books.parsed(feed).select("order_id", name).dropna().distinct()
+        for name, feed in _FEED_OF.items()
+    }

@@ -56,12 +56,12 @@ def rollup(checked: DataFrame) -> DataFrame:
 
 
 def unusual_days(view: DataFrame, year: int, history_days: int = 28) -> DataFrame:
-    """Every day of a year with running revenue figures, judged by the fences of the days before."""
+    """Every day of a year with running revenue figures, against the fences of the days before."""
     revenue = per_order_date(view, *revenue_measures())
     days = calendar(view.sparkSession, date(year, 1, 1), date(year, 12, 31))
-    series = days.join(revenue, "date", "left").select("date", or_zero("net_revenue").alias("net_revenue"))
+    series = days.join(revenue, "date", "left").withColumn("net_revenue", or_zero("net_revenue"))
 
-    # The calendar bounds this window. The narrower decimal leaves room for the fences' extra places.
+    # The calendar bounds this window. A narrower decimal leaves room for the fences' places.
     in_order = Window.partitionBy(F.year("date")).orderBy("date")
     value = F.col("net_revenue").cast("decimal(25,4)")
     history = F.sort_array(F.collect_list(value).over(in_order.rowsBetween(-history_days, -1)))
@@ -102,7 +102,8 @@ def time_to_payment(books: Books) -> DataFrame:
         rows_where(wait < 0).alias("early_rows"),
         rows_where(wait >= 0).alias("timed_rows"),
     )
-    percentiles = exact_quantiles(waits, F.when(wait >= 0, wait), _WAIT_PERCENTILES, ["month"], "count")
+    timed = F.when(wait >= 0, wait)
+    percentiles = exact_quantiles(waits, timed, _WAIT_PERCENTILES, ["month"], "count")
     as_floats = (F.col(name).cast("double") for name in _WAIT_PERCENTILES)
     return counts.join(percentiles.select("month", *as_floats), "month", "left")
 

@@ -1,5 +1,8 @@
 WITH sorted AS (
-    SELECT customer_id, list(order_amount::DECIMAL(28, 4) ORDER BY order_amount) AS a, count(*) - 1 AS top
+    SELECT
+        customer_id,
+        list(order_amount::DECIMAL(28, 4) ORDER BY order_amount) AS a,
+        count(*) - 1 AS top
     FROM clean_orders
     WHERE order_amount IS NOT NULL
     GROUP BY customer_id
@@ -15,7 +18,9 @@ WITH sorted AS (
         (q3 + 1.5 * (q3 - q1))::DECIMAL(28, 7) AS upper_fence
     FROM sorted
 )
-SELECT order_id, customer_id, order_amount, customer_rows, lower_fence, upper_fence, anomaly_outlier_amount
+SELECT
+    order_id, customer_id, order_amount, customer_rows,
+    lower_fence, upper_fence, anomaly_outlier_amount
 FROM detect_anomalies
 JOIN limits USING (customer_id)
 WHERE order_amount NOT BETWEEN lower_fence AND upper_fence

@@ -13,5 +13,6 @@ WITH cells AS (
 SELECT
     *,
     successes / attempts AS success_rate,
-    success_sum::DOUBLE / nullif(sum(success_sum) OVER (PARTITION BY month), 0)::DOUBLE AS money_share
+    success_sum::DOUBLE / nullif(sum(success_sum) OVER (PARTITION BY month), 0)::DOUBLE
+        AS money_share
 FROM cells

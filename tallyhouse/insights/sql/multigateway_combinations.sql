@@ -2,8 +2,8 @@ WITH paired AS (
     SELECT
         gateways_used[i] AS gateway_a,
         gateways_used[j] AS gateway_b,
-        if(anomaly_payment_mismatch AND success_sum > order_amount, success_sum - order_amount, NULL)
-            AS surplus
+        success_sum - order_amount AS gap,
+        if(anomaly_payment_mismatch AND gap > 0, gap, NULL) AS surplus
     FROM detect_anomalies,
         unnest(generate_series(1, len(gateways_used))) AS firsts(i),
         unnest(generate_series(i + 1, len(gateways_used))) AS seconds(j)

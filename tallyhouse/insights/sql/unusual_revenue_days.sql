@@ -8,7 +8,8 @@ WITH series AS (
         sum(net_revenue) OVER (ORDER BY date ROWS 6 PRECEDING) AS week_sum,
         sum(net_revenue) OVER (ORDER BY date) AS year_to_date,
         list_sort(
-            list(net_revenue::DECIMAL(24, 4)) OVER (ORDER BY date ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING)
+            list(net_revenue::DECIMAL(24, 4))
+                OVER (ORDER BY date ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING)
         ) AS a,
         if(len(a) = 28, a[7] + 0.75 * (a[8] - a[7]), NULL) AS q1,
         if(len(a) = 28, a[21] + 0.25 * (a[22] - a[21]), NULL) AS q3

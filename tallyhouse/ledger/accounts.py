@@ -107,7 +107,8 @@ def refund_allocation(books: Books) -> DataFrame:
 
 def _of_refunded_orders(payments: DataFrame, books: Books) -> DataFrame:
     refunded = books.parsed(REFUNDS).select("order_id").distinct()
-    return lookup_join(payments, refunded, "order_id", "left_semi", books.busy(PAYMENTS, "order_id"))
+    busy = books.busy(PAYMENTS, "order_id")
+    return lookup_join(payments, refunded, "order_id", "left_semi", busy)
 
 
 def double_charges(books: Books, within_minutes: int = 10) -> DataFrame:
@@ -128,7 +129,9 @@ def _quick_repeats(rows: DataFrame, feed: Feed, within_minutes: int) -> DataFram
         .select(own_id, "order_id", time, amount)
         .distinct()
     )
-    paired = scan_groups(entries, ["order_id", amount], [time, own_id], {"last": previous(own_id, time)})
+    paired = scan_groups(
+        entries, ["order_id", amount], [time, own_id], {"last": previous(own_id, time)}
+    )
     last = F.col("last")
     is_quick = F.col(time) - last[time] <= duration(within_minutes * MINUTE)
     return paired.where(is_quick & (last[own_id] != F.col(own_id))).select(

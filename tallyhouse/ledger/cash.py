@@ -55,7 +55,7 @@ def receivables_ageing(books: Books, year: int) -> DataFrame:
     )
     outstanding = F.col("order_amount") - or_zero(F.get("paid", "month_no"))
     age = periods_between("order_datetime", "cut_off", DAY)
-    bucket = F.when(age <= 7, "0-7").when(age <= 30, "8-30").when(age <= 90, "31-90").otherwise("91+")
+    bucket = F.when(age > 90, "91+").when(age > 30, "31-90").when(age > 7, "8-30").otherwise("0-7")
     return (
         month_ends.where((F.col("order_datetime") < F.col("cut_off")) & (outstanding >= CENT))
         .groupBy(F.add_months(F.lit(months[0]), "month_no").alias("month"), bucket.alias("bucket"))

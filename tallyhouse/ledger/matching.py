@@ -30,16 +30,18 @@ FIRST_PAYMENT_WITHIN = DAY
 LAST_INSTALMENT_WITHIN = 45 * DAY
 
 
-def stray_payments(books: Books) -> DataFrame:
+def stray_payments(books: Books, *extra: str) -> DataFrame:
     """Successful, dated, positive payments for unknown orders: the earliest row of each id."""
-    details = ("payment_datetime", "paid_amount", "order_id", "instrument_id")
-    payments = successful(books.parsed(PAYMENTS)).where(
-        F.col("payment_datetime").isNotNull() & (F.col("paid_amount") > 0)
+    details = ("payment_datetime", "paid_amount", "order_id", *extra)
+    payments = (
+        successful(books.parsed(PAYMENTS))
+        .where(F.col("payment_datetime").isNotNull() & (F.col("paid_amount") > 0))
+        .select("payment_id", *details)
+        .distinct()
     )
-    payments = payments.select("payment_id", *(name for name in details if name in payments.columns))
     busy = books.busy(PAYMENTS, "order_id")
     strays = lookup_join(payments, books.order_ids(), "order_id", "left_anti", busy)
-    earliest = F.min(F.struct(*payments.columns[1:])).alias("earliest")
+    earliest = F.min(F.struct(*details)).alias("earliest")
     return strays.groupBy("payment_id").agg(earliest).select("payment_id", "earliest.*")
 
 
@@ -58,29 +60,24 @@ def payment_candidates(books: Books) -> DataFrame:
     is its number of candidates.
     """
     opens, pays, expires = range(3)
-    placed = F.col("order_datetime")
-    arrivals = unpaid_orders(books).groupBy("order_amount", "order_datetime").agg(
-        F.count("*").alias("orders"), F.min("order_id").alias("order_id")
-    )
-
-    def event(time: Column, phase: int, change: Column, order_id: Column) -> Column:
-        return F.struct(
-            time.alias("time"), F.lit(phase).alias("phase"), change.alias("change"), order_id.alias("order_id")
-        )
-
-    lifetime = F.array(
-        event(placed, opens, F.col("orders"), F.col("order_id")),
-        event(placed + duration(FIRST_PAYMENT_WITHIN), expires, -F.col("orders"), F.lit(None)),
+    arrivals = (
+        unpaid_orders(books)
+        .groupBy(F.col("order_amount").alias("paid_amount"), "order_datetime")
+        .agg(F.count("*").alias("orders"), F.min("order_id").alias("order_id"))
+        .withColumn("phase", F.explode(F.lit([opens, expires])))
     )
+    is_opening, placed = F.col("phase") == opens, F.col("order_datetime")
+    order_events = {
+        "time": F.when(is_opening, placed).otherwise(placed + duration(FIRST_PAYMENT_WITHIN)),
+        "change": F.when(is_opening, F.col("orders")).otherwise(-F.col("orders")),
+    }
+    payment_events = {"time": F.col("payment_datetime"), "phase": F.lit(pays), "change": F.lit(0)}
     timeline = stack(
-        arrivals.select(F.col("order_amount").alias("paid_amount"), F.inline(lifetime)),
-        stray_payments(books).select(
-            "payment_id", "paid_amount", F.col("payment_datetime").alias("time"), F.lit(pays).alias("phase")
-        ),
-    )
+        arrivals.withColumns(order_events), stray_payments(books).withColumns(payment_events)
+    ).select("paid_amount", "time", "phase", "change", "order_id", "payment_id")
     scans = {
-        "open": running_sum(F.coalesce("change", F.lit(0))),
-        "newest": latest(F.when(F.col("phase") == opens, F.struct("order_id", "time"))),
+        "open": running_sum(F.col("change")),
+        "newest": latest(F.when(is_opening, F.struct("order_id", "time"))),
     }
     scanned = scan_groups(timeline, ["paid_amount"], ["time", "phase", "payment_id"], scans)
     best = F.when(F.col("open") > 0, F.col("newest"))
@@ -117,8 +114,8 @@ def split_settlements(books: Books) -> DataFrame:
         All payments that quote one unknown order id, the first within a day of an order that is
         short of exactly their sum.
     ``same_payer``
-        An unbroken stretch of one customer's short orders and of stray payments from that customer's
-        instruments, which nets to zero within 45 days.
+        An unbroken stretch of one customer's short orders and of stray payments from that
+        customer's instruments, which nets to zero within 45 days.
 
     There is one row per member, with a payment's amount or an order's shortfall. Sets have no size
     limit and never share a member. A single full payment for a single order is left to
@@ -136,8 +133,9 @@ def split_settlements(books: Books) -> DataFrame:
         F.count_if(~is_payment).alias("order_count"),
         ((F.count("*") > 2) | F.bool_or("partly_paid")).alias("is_split"),
     )
-    listed = members.select("settlement_id", "evidence", "kind", "record_id", "event_time", "amount")
-    return lookup_join(listed, sets.where("is_split").drop("is_split"), "settlement_id")
+    shown = ("settlement_id", "evidence", "kind", "record_id", "event_time", "amount")
+    splits = sets.where("is_split").drop("is_split")
+    return lookup_join(members.select(*shown), splits, "settlement_id")
 
 
 def _short_orders(books: Books) -> DataFrame:
@@ -159,7 +157,7 @@ def _owned_strays(books: Books) -> DataFrame:
         .groupBy("instrument_id")
         .agg(F.max(F.struct("count", "customer_id"))["customer_id"].alias("customer_id"))
     )
-    strays = as_entries(stray_payments(books), PAYMENTS, "instrument_id")
+    strays = as_entries(stray_payments(books, "instrument_id"), PAYMENTS, "instrument_id")
     return lookup_join(strays, owners, "instrument_id", "left").drop("instrument_id")
 
 
@@ -171,7 +169,8 @@ def _settle_by_quoted_id(orders: DataFrame, payments: DataFrame) -> DataFrame:
     )
     # A quoted id is by definition no known order's, so one lookup serves both kinds of member.
     both_ids = F.explode(F.array("order_id", "opener.record_id")).alias("order_id")
-    settled = _closest_pairs(orders, bundles).select(F.col("record_id").alias("settlement_id"), both_ids)
+    pairs = _closest_pairs(orders, bundles)
+    settled = pairs.select(F.col("record_id").alias("settlement_id"), both_ids)
     members = lookup_join(stack(orders, payments), settled, "order_id")
     return members.withColumn("evidence", F.lit("same_order_id"))
 
@@ -204,7 +203,8 @@ def _closest_pairs(orders: DataFrame, payments: DataFrame) -> DataFrame:
     opening and payments closing: the closest pair is always adjacent, and removing adjacent pairs
     ends alike in any sequence. The time limit only cuts off the pairs that would be taken last.
     """
-    timeline = _balanced_stretches(stack(orders, payments), "amount", F.lit(1), FIRST_PAYMENT_WITHIN)
+    entries = stack(orders, payments)
+    timeline = _balanced_stretches(entries, "amount", F.lit(1), FIRST_PAYMENT_WITHIN)
     return timeline.dropna(subset="opener")
 
 

@@ -13,8 +13,12 @@ WITH owed AS (
 )
 SELECT
     month,
-    CASE WHEN age <= 7 THEN '0-7' WHEN age <= 30 THEN '8-30' WHEN age <= 90 THEN '31-90' ELSE '91+' END
-        AS bucket,
+    CASE
+        WHEN age <= 7 THEN '0-7'
+        WHEN age <= 30 THEN '8-30'
+        WHEN age <= 90 THEN '31-90'
+        ELSE '91+'
+    END AS bucket,
     count(*) AS open_orders,
     sum(outstanding) AS outstanding_sum
 FROM owed

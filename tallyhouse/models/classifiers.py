@@ -138,7 +138,7 @@ def _with_customer_history(orders: DataFrame) -> DataFrame:
         .groupBy("customer_id", F.col("time").alias("order_datetime"))
         .agg(F.count_if(~is_refund).alias("orders"), F.count_if(is_refund).alias("refunds"))
     )
-    # An order's own row has no counts, so it sorts before the changes of its minute and misses them.
+    # An order's own row has no counts, so it sorts before the changes of its own minute.
     return scan_groups(
         stack(orders, changes),
         ["customer_id"],
@@ -151,4 +151,5 @@ def _with_customer_history(orders: DataFrame) -> DataFrame:
 
 
 def _inputs(*values: Column) -> Column:
-    return F.array(*(F.coalesce(value.cast("double"), F.lit(0.0)) for value in values)).alias("inputs")
+    numbers = (F.coalesce(value.cast("double"), F.lit(0.0)) for value in values)
+    return F.array(*numbers).alias("inputs")

@@ -11,10 +11,10 @@ from tallyhouse.operators.cleaning import is_failure
 from tallyhouse.operators.totals import fill_missing_totals, order_totals
 
 
-def order_histories(books: Books, *extra: Column) -> DataFrame:
-    """One row per current order, with its totals, ``failed_attempts`` and any ``extra`` aggregates."""
+def order_histories(books: Books) -> DataFrame:
+    """One row per current order, with its totals and its number of ``failed_attempts``."""
     failed = F.count_if(is_failure()).alias("failed_attempts")
-    totals = order_totals(books.payments, books.refunds, failed, *extra)
+    totals = order_totals(books.payments, books.refunds, failed)
     histories = fill_missing_totals(books.current(ORDERS).join(totals, "order_id", "left"))
     return histories.fillna(0, "failed_attempts")
 

@@ -12,12 +12,14 @@ from tallyhouse.functions.money import ratio
 from tallyhouse.operators.summaries import per_order_date
 
 
-def forecast_volume(orders: DataFrame, learn_from: date, forecast_from: date, last_day: date) -> DataFrame:
+def forecast_volume(
+    orders: DataFrame, learn_from: date, forecast_from: date, last_day: date
+) -> DataFrame:
     """Forecast each day from ``forecast_from`` through ``last_day`` from the days before.
 
     A day's forecast is its weekday's usual volume times a linear trend. Sale days and outages would
-    distort both, so days that are more than a factor of two off, for their week and weekday, are not
-    learned from. ``baseline`` is the plain mean to beat, and ``orders_placed`` the true volume.
+    distort both, so days more than a factor of two off, for their week and weekday, are not learned
+    from. ``baseline`` is the plain mean to beat, and ``orders_placed`` the true volume.
     """
     counts = per_order_date(orders, F.count("*").alias("orders_placed"))
     days = calendar(orders.sparkSession, learn_from, last_day).join(counts, "date", "left")
@@ -26,17 +28,16 @@ def forecast_volume(orders: DataFrame, learn_from: date, forecast_from: date, la
     whole, weekday = Window.partitionBy(), Window.partitionBy(F.weekday("date"))
     week = Window.partitionBy(F.floor(F.col("day_no") / 7))
     is_past = F.col("date") < forecast_from
-    seen, usual, expected = F.col("seen"), F.col("usual"), F.col("expected")
+    seen, level, expected, usual = map(F.col, ("seen", "level", "expected", "usual"))
     growth = ratio(usual, F.col("rhythm"))
-    trend = F.regr_intercept(growth, "day_no").over(whole) + F.col("day_no") * F.regr_slope(
-        growth, "day_no"
-    ).over(whole)
+    slope = F.regr_slope(growth, "day_no").over(whole)
+    trend = F.regr_intercept(growth, "day_no").over(whole) + slope * F.col("day_no")
     fitted = (
         days.fillna(0, "orders_placed")
         .withColumn("seen", F.when(is_past, F.col("orders_placed")))
         .withColumn("baseline", F.avg(seen).over(whole))
         .withColumn("level", F.median(seen).over(week))
-        .withColumn("expected", F.col("level") * F.median(ratio(seen, F.col("level"))).over(weekday))
+        .withColumn("expected", level * F.median(ratio(seen, level)).over(weekday))
         .withColumn("usual", F.when(seen.between(expected / 2 - 1, expected * 2 + 1), seen))
         .withColumn("rhythm", F.avg(usual).over(weekday))
         .withColumn("forecast", F.coalesce(F.col("rhythm") * trend, "baseline"))

@@ -74,12 +74,7 @@ def order_traits(books: Books) -> DataFrame:
             "hours_to_refund": periods_between("order_datetime", "first_refund_time", HOUR),
         }
     )
-
-    def binned(trait: str) -> Column:
-        passed = sum((F.col(trait) >= edge).cast("int") for edge in TRAIT_EDGES[trait])
-        return F.coalesce(passed + 1, F.lit(0)).alias(trait)
-
-    return values.select("order_id", rules.any_flag().alias("flagged"), *map(binned, TRAIT_EDGES))
+    return values.select("order_id", rules.any_flag().alias("flagged"), *map(_bin_of, TRAIT_EDGES))
 
 
 def fit_tree(traits: DataFrame) -> DataFrame:
@@ -101,7 +96,8 @@ def score_traits(traits: DataFrame, tree: DataFrame) -> DataFrame:
     def finding(branch: _Branch) -> Column:
         given, words = F.lit(0), _bin_words(branch.trait)
         if branch.parent:
-            given, words = F.col(branch.parent), F.concat_ws(" with ", words, _bin_words(branch.parent))
+            given = F.col(branch.parent)
+            words = F.concat_ws(" with ", words, _bin_words(branch.parent))
         table = np.array(branch.bits)
         bits = F.lit(table.ravel())[given * table.shape[1] + F.col(branch.trait)]
         return F.struct(bits.alias("bits"), words.alias("pattern"))
@@ -124,6 +120,12 @@ def unflagged_rarities(scores: DataFrame, deviations: float = 3) -> DataFrame:
     return rarest.join(flagged, "order_id", "left_anti").select("order_id", "row.*")
 
 
+def _bin_of(trait: str) -> Column:
+    value = F.col(trait)
+    passed = F.filter(F.lit(list(TRAIT_EDGES[trait])), lambda edge: edge <= value)
+    return F.when(value.isNull(), 0).otherwise(F.size(passed) + 1).alias(trait)
+
+
 def _joint_counts(traits: DataFrame) -> dict[tuple[str, str], np.ndarray]:
     """The table of counts for each two traits: a few thousand cells, whatever the data's size."""
     pairs = list(combinations(TRAIT_EDGES, 2))

@@ -28,7 +28,7 @@ def order_points(books: Books) -> DataFrame:
 
 
 def fit_gaussian(points: DataFrame) -> DataFrame:
-    """One row: ``mean`` and ``covariance``, whose diagonal is raised a little to keep it invertible."""
+    """One row: ``mean`` and ``covariance``, its diagonal raised a little to be invertible."""
     rows = (F.array(*(F.covar_pop(a, b) + _RIDGE * (a == b) for b in AXES)) for a in AXES)
     return points.agg(F.array(*map(F.avg, AXES)).alias("mean"), F.array(*rows).alias("covariance"))
 

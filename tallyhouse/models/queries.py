@@ -29,9 +29,10 @@ def review_triage_model(
 def refund_propensity_model(
     spark: SparkSession, folder: str, model_folder: str | None = None
 ) -> DataFrame:
-    """Each dated order's chance of a refund within thirty days, learned from orders before September.
+    """Each dated order's chance of a refund within thirty days.
 
-    October and November are held out; the month between lets every training label mature.
+    It is learned from the orders before September. October and November are held out; the month
+    between lets every training label mature.
     """
     held_out = date(REPORT_YEAR, 10, 1), date(REPORT_YEAR, 12, 1)
     books = Books.in_folder(spark, folder)
@@ -48,7 +49,9 @@ def multivariate_outlier_scores(
     return outliers.score_points(points, _saved(outliers.fit_gaussian(points), model_folder))
 
 
-def customer_segments(spark: SparkSession, folder: str, model_folder: str | None = None) -> DataFrame:
+def customer_segments(
+    spark: SparkSession, folder: str, model_folder: str | None = None
+) -> DataFrame:
     """Each customer's habits and peer group, one of four."""
     habits = checkpoint(segments.customer_habits(Books.in_folder(spark, folder)))
     if habits.isEmpty():

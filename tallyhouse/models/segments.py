@@ -15,7 +15,7 @@ from tallyhouse.feeds import ORDERS, REFUNDS
 
 def customer_habits(books: Books) -> DataFrame:
     """Per customer, over current orders of positive amount: count, mean and refunded share."""
-    orders = books.current(ORDERS).where(F.col("customer_id").isNotNull() & (F.col("order_amount") > 0))
+    orders = books.current(ORDERS).dropna(subset="customer_id").where(F.col("order_amount") > 0)
     refunded = books.parsed(REFUNDS).select("order_id", F.lit(True).alias("refunded")).distinct()
     return (
         orders.join(refunded, "order_id", "left")

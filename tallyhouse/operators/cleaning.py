@@ -67,7 +67,7 @@ def fingerprinted(rows: DataFrame, feed: Feed) -> DataFrame:
 
 
 def is_within(earliest: datetime | None, latest: datetime | None) -> Column:
-    """Whether an order is timed within the bounds, both included. Any bound rules out undated ones."""
+    """Whether an order lies within the bounds, both included. Any bound rules out undated ones."""
     within = F.lit(True)
     if earliest:
         within &= F.col("order_datetime") >= moment(earliest)
@@ -76,7 +76,9 @@ def is_within(earliest: datetime | None, latest: datetime | None) -> Column:
     return within
 
 
-def within_dates(orders: DataFrame, earliest: datetime | None, latest: datetime | None) -> DataFrame:
+def within_dates(
+    orders: DataFrame, earliest: datetime | None, latest: datetime | None
+) -> DataFrame:
     return orders.where(is_within(earliest, latest))
 
 

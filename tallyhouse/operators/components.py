@@ -36,8 +36,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("parent")
     ).where(F.col("node") != F.col("parent"))
     while True:
-        merged = links.distinct().mapInPandas(_merge_links, links.schema)
-        links = stage(merged.distinct(), "components")
+        # Sorted, a task that is run again merges the same links and so emits the same stars.
+        ordered = links.distinct().sortWithinPartitions("parent", "node")
+        links = stage(ordered.mapInPandas(_merge_links, links.schema).distinct(), "components")
         if _forms_stars(links):
             return links.withColumnRenamed("parent", "component")
         links = _small_star(stage(_large_star(links).distinct(), "components"))

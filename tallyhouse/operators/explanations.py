@@ -95,22 +95,20 @@ def _fill(template: str, facts: dict[str, Column]) -> Column:
     return F.concat(*parts)
 
 
-def _entries() -> Column:
-    """One slot per explanation: its filled-in wording if the flag is raised, else null."""
+def _entries() -> list[tuple[Column, Column]]:
+    """Each explanation's flag, and its wording filled in for the row."""
     facts = _facts()
-    return F.array(
-        *(
-            F.when(
-                F.col(wording.flag),
-                F.struct(
-                    F.lit(wording.reason).alias("reason"),
-                    _fill(wording.evidence, facts).alias("evidence"),
-                    F.lit(wording.suggested_action).alias("suggested_action"),
-                ),
-            )
-            for wording in EXPLANATIONS
+    return [
+        (
+            F.col(wording.flag),
+            F.struct(
+                F.lit(wording.reason).alias("reason"),
+                _fill(wording.evidence, facts).alias("evidence"),
+                F.lit(wording.suggested_action).alias("suggested_action"),
+            ),
         )
-    )
+        for wording in EXPLANATIONS
+    ]
 
 
 def _customer(checked: DataFrame) -> Column:
@@ -120,7 +118,8 @@ def _customer(checked: DataFrame) -> Column:
 
 def flag_reasons(checked: DataFrame) -> DataFrame:
     """One row per raised flag, with the number of its reason, the reason and the evidence."""
-    slots = checked.select("order_id", _customer(checked), F.posexplode(_entries()))
+    entries = F.array(*(F.when(raised, entry) for raised, entry in _entries()))
+    slots = checked.select("order_id", _customer(checked), F.posexplode(entries))
     return slots.where(F.col("col").isNotNull()).select(
         "order_id",
         "customer_id",
@@ -132,6 +131,8 @@ def flag_reasons(checked: DataFrame) -> DataFrame:
 
 def order_details(checked: DataFrame) -> DataFrame:
     """One record per flagged order row, with an ``anomalies`` entry for each of its flags."""
+    # Joining lists of one or no entry stays in generated code, which filtering a list would not.
+    lists = (F.when(raised, F.array(entry)).otherwise(F.array()) for raised, entry in _entries())
     return rules.flagged_orders(checked).select(
-        "order_id", _customer(checked), F.array_compact(_entries()).alias("anomalies")
+        "order_id", _customer(checked), F.concat(*lists).alias("anomalies")
     )

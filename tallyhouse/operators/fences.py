@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import FENCE, UNITS_PER_WHOLE, to_units
 from tallyhouse.operators.quantiles import exact_quantiles
 from tallyhouse.options import Thresholds
+from tallyhouse.storage.scratch import checkpoint
 
 QUARTILES = {"q1": Decimal("0.25"), "q3": Decimal("0.75")}
 
@@ -55,7 +56,8 @@ def overall_fences(orders: DataFrame, width: Decimal = Thresholds.fence_width) -
 
 def settled_fences(orders: DataFrame, width: Decimal = Thresholds.fence_width) -> Column:
     """The same fences as a constant, computed now, for when several actions will need them."""
-    return fence_literal(amount_fences(orders, width).first().fences)
+    counts = checkpoint(orders.groupBy("order_amount").count())
+    return fence_literal(amount_fences(counts, width, weight="count").first().fences)
 
 
 def fence_literal(fences: Row | None) -> Column:

@@ -51,14 +51,14 @@ def lookup_join(
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    row_salt = lookup_salt = F.hash(*keys)
+    # Always 0, but not visibly so: the optimizer would drop a literal from the join key.
+    row_salt = lookup_salt = F.hash(*keys) % 1
     if busy:
         salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
         is_busy = F.col(keys[0]).isin(list(busy))
         scattered = F.pmod(F.hash(*map(column_named, rows.columns)), F.lit(salts))
-        every_salt = F.sequence(F.lit(0), F.lit(salts - 1))
-        lookup_salt = F.explode(F.when(is_busy, every_salt).otherwise(F.array(lookup_salt)))
-        row_salt = F.when(is_busy, scattered).otherwise(row_salt)
+        row_salt = F.when(is_busy, scattered).otherwise(0)
+        lookup_salt = F.explode(F.sequence(F.lit(0), F.when(is_busy, salts - 1).otherwise(0)))
     joined = rows.withColumn("_salt", row_salt).join(
         lookup.withColumn("_salt", lookup_salt), [*keys, "_salt"], how
     )

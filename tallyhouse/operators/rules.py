@@ -120,9 +120,10 @@ def flag_count(flags: Sequence[str] = FLAGS) -> Column:
     return reduce(add, (F.col(flag).cast("int") for flag in flags))
 
 
-def raised_flags() -> Column:
-    """The names of a row's true flags, as an array."""
-    return F.array_compact(F.array(*(F.when(F.col(flag), flag) for flag in FLAGS)))
+def by_raised_flag(checked: DataFrame, only_if: Column | bool = True) -> DataFrame:
+    """Each row that meets ``only_if`` once for every flag that it raises, named in ``flag``."""
+    names = F.array(*(F.when(F.col(flag) & only_if, flag) for flag in FLAGS))
+    return checked.withColumn("flag", F.explode(names)).dropna(subset="flag")
 
 
 def flagged_orders(checked: DataFrame) -> DataFrame:

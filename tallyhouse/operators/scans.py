@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.storage.scratch import checkpoint
 
+_FIRST_ROW = Window.unboundedPreceding
+
 
 @dataclass(frozen=True)
 class Scan:
@@ -82,54 +84,56 @@ def scan_groups(
     in no set sequence, so it should end in an id. The blocks are checkpointed at once, because
     their boundaries come from a sample and must not move between the reads that follow.
     """
-    group = F.xxhash64(*by) if by else F.lit(0)
     blocks = checkpoint(
-        rows.withColumn("_group", group)
+        rows.withColumn("_group", F.xxhash64(*by) if by else F.lit(0))
         .repartitionByRange("_group", *by, *order)
         .withColumn("_block", F.spark_partition_id())
     )
-    # Only a block's first group can have begun earlier: at most one row per partition.
-    continued = (
-        blocks.where(F.col("_block") > 0).groupBy("_block").agg(F.min("_group").alias("_group"))
-    )
+    # Only a block's first group can have begun earlier: at most one row per block.
+    first_groups = blocks.where(F.col("_block") > 0).groupBy("_block").agg(F.min("_group"))
+    continued = F.broadcast(first_groups.drop("_block").toDF("_group"))
+
+    group = ["_group", *by]
+    # Hashing blocks to tasks would give some tasks several and others none.
+    scanned = blocks.repartitionById(max(blocks.rdd.getNumPartitions(), 1), "_block")
+    crossing = blocks.join(continued, "_group", "left_semi")
     for scans in steps:
-        blocks = _scan_blocks(blocks, continued.select("_group"), ["_group", *by], order, scans)
-    return blocks.drop("_group", "_block")
+        carried = _carried_into_blocks(crossing, group, order, scans)
+        scanned = _scan_inside_blocks(scanned, carried, group, order, scans)
+        crossing = scanned.join(continued, "_group", "left_semi")
+    return scanned.drop("_group", "_block")
 
 
-def _scan_blocks(
-    blocks: DataFrame,
-    continued: DataFrame,
+def _carried_into_blocks(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], scans: Mapping[str, Scan]
+) -> DataFrame:
+    """For each group and block: the scans' results over the group's earlier blocks."""
+    summaries = (scan.summary(F.struct(*order)).alias(name) for name, scan in scans.items())
+    earlier = Window.partitionBy(*group).orderBy("_block").rowsBetween(_FIRST_ROW, -1)
+    folded = (scan.fold(F.col(name)).over(earlier).alias(name) for name, scan in scans.items())
+    return (
+        rows.groupBy(*group, "_block")
+        .agg(*summaries)
+        .select(F.struct(*group, "_block").alias("_piece"), F.struct(*folded).alias("_carried"))
+    )
+
+
+def _scan_inside_blocks(
+    rows: DataFrame,
+    carried: DataFrame,
     group: Sequence[str],
     order: Sequence[str],
     scans: Mapping[str, Scan],
 ) -> DataFrame:
-    piece = F.struct(*group, "_block")
-    earlier = Window.partitionBy(*group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    # At most two rows per partition: its first group and its last.
-    carried = (
-        blocks.join(F.broadcast(continued), "_group", "left_semi")
-        .groupBy(*group, "_block")
-        .agg(*(scan.summary(F.struct(*order)).alias(name) for name, scan in scans.items()))
-        .select(
-            piece.alias("_piece"),
-            F.struct(
-                *(scan.fold(F.col(name)).over(earlier).alias(name) for name, scan in scans.items())
-            ).alias("_carried"),
-        )
-    )
-    inside = Window.partitionBy(*group, "_block").orderBy(*order)
-    scanned = blocks.withColumns(
-        {
-            name: scan.fold(scan.value).over(
-                inside.rowsBetween(Window.unboundedPreceding, scan.last_row)
-            )
-            for name, scan in scans.items()
-        }
-    )
-    merged = {name: scan.merge(F.col(name), F.col("_carried")[name]) for name, scan in scans.items()}
+    piece = Window.partitionBy(*group, "_block").orderBy(*order)
+    inside, merged = {}, {}
+    for name, scan in scans.items():
+        inside[name] = scan.fold(scan.value).over(piece.rowsBetween(_FIRST_ROW, scan.last_row))
+        merged[name] = scan.merge(F.col(name), F.col("_carried")[name])
+    # At most two rows per block are carried: for its first group and for its last.
     return (
-        scanned.join(F.broadcast(carried), piece == F.col("_piece"), "left")
+        rows.withColumns(inside)
+        .join(F.broadcast(carried), F.struct(*group, "_block") == F.col("_piece"), "left")
         .withColumns(merged)
         .drop("_piece", "_carried")
     )

@@ -14,7 +14,8 @@ SELECT
             OR order_amount > (SELECT upper_fence FROM amount_quartiles),
         false
     ) AS anomaly_outlier_amount,
-    coalesce(order_amount <= 0 OR success_sum < 0 OR refund_sum < 0, false) AS anomaly_invalid_amount,
+    coalesce(order_amount <= 0 OR success_sum < 0 OR refund_sum < 0, false)
+        AS anomaly_invalid_amount,
     coalesce(hour(order_datetime) NOT BETWEEN 9 AND 20, false) AS anomaly_offhours,
     coalesce(isodow(order_datetime) >= 6, false) AS anomaly_weekend
 FROM order_view v

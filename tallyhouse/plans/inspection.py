@@ -31,7 +31,7 @@ def saved_flag_totals(run: RunFolder) -> DataFrame:
 
 
 def report_headline(run: RunFolder) -> DataFrame:
-    """The saved report as one flat row: counts, options, flag totals and the lengths of its lists."""
+    """The saved report as one flat row: counts, options, flag totals and list lengths."""
     counts = ("total_orders", "total_payments", "total_refunds", "filtered_orders")
     return run.overview().select(
         "metadata.run_timestamp",

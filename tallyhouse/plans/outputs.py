@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.session import concurrently
 from tallyhouse.storage.files import SharedPath
 from tallyhouse.storage.typed_text import read_csv, read_json, write_csv, write_json
 
@@ -55,8 +56,8 @@ class RunFolder:
         write_csv(flagged, f"{self.path}/{ANOMALIES}")
 
     def save_report(self, overview: DataFrame, details: DataFrame) -> None:
-        write_json(overview, f"{self.path}/{OVERVIEW}")
-        write_json(details, f"{self.path}/{DETAILS}")
+        parts = {OVERVIEW: overview, DETAILS: details}
+        concurrently(self.spark, lambda name: write_json(parts[name], f"{self.path}/{name}"), parts)
 
     def finish(self) -> None:
         self._status.write_text(_COMPLETE)

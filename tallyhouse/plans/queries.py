@@ -50,7 +50,7 @@ def reconcile_from_workbooks(
 
 
 def reconcile_from_csv(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """The job over uploaded CSV files, flagging weekend orders. Returns the saved flagged orders."""
+    """The job over uploaded CSV files, flagging weekends. Returns the saved flagged orders."""
     run = _run_uploads(spark, uploaded_csv_files(spark, folder), output, RunOptions(weekend=True))
     order = ("order_id", "customer_id", "order_datetime", "order_amount", "remark")
     return run.flagged_orders().select(*order, "success_sum", "refund_sum", *FLAGS)

@@ -42,7 +42,7 @@ def summary_rows(days: DataFrame) -> DataFrame:
 
 
 def flagged_rows(checked: DataFrame, options: RunOptions) -> DataFrame:
-    """The flagged orders as saved: each calendar flag follows the values that it was judged on."""
+    """The flagged orders as saved: each calendar flag follows the values that it rests on."""
     clock = {}
     if options.offhours_span:
         clock = {"hour": F.hour("order_datetime"), "minute": F.minute("order_datetime")}
@@ -52,7 +52,9 @@ def flagged_rows(checked: DataFrame, options: RunOptions) -> DataFrame:
     return rules.flagged_orders(checked).withColumns(clock).select(*map(column_named, first), *last)
 
 
-def overview(days: DataFrame, totals: DataFrame, options: RunOptions, run_at: datetime) -> DataFrame:
+def overview(
+    days: DataFrame, totals: DataFrame, options: RunOptions, run_at: datetime
+) -> DataFrame:
     """The report's one row, from ``day_totals`` and ``counted_totals``.
 
     Both order counts are taken after the date range. Payments and refunds count whatever their

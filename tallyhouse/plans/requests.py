@@ -87,8 +87,8 @@ def _serve(
         checked = apply_rules(view.where(is_within(*dates)), fences[dates], options)
         folder = RunFolder(spark, f"{output_folder}/run_{run_id}")
         list(save_outputs(checked, row_counts, folder, options))
-        saved = folder.overview().select("metadata.*").first()
-        return (run_id, "done", None, saved.total_orders, saved.flagged_orders, *saved.anomaly_summary)
+        saved = folder.overview().select("metadata.*", "anomaly_counts.*")
+        return (run_id, "done", None, *saved.select(*_COUNTS).first())
 
     return concurrently(spark, serve, batch)
 

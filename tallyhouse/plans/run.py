@@ -19,7 +19,7 @@ from tallyhouse.options import STANDING_RULES, RunOptions
 from tallyhouse.plans import outputs, report
 from tallyhouse.plans.outputs import RunFolder
 from tallyhouse.sources.inputs import read_feed
-from tallyhouse.storage.scratch import held
+from tallyhouse.storage.scratch import checkpoint, held
 
 log = logging.getLogger(__name__)
 
@@ -75,13 +75,13 @@ def save_outputs(
 ) -> Iterator[str]:
     """Save the three outputs of a flagged order view, yielding the name of each in turn."""
     flagged = report.flagged_rows(checked, options)
-    with held(report.day_totals(checked)) as days:
-        folder.begin()
-        folder.save_summary(report.summary_rows(days))
-        yield outputs.SUMMARY
-        folder.save_flagged_orders(flagged)
-        yield outputs.ANOMALIES
-        overview = report.overview(days, totals, options, datetime.now())
-        folder.save_report(overview, order_details(checked))
-        folder.finish()
-        yield outputs.REPORT
+    days = checkpoint(report.day_totals(checked))
+    folder.begin()
+    folder.save_summary(report.summary_rows(days))
+    yield outputs.SUMMARY
+    folder.save_flagged_orders(flagged)
+    yield outputs.ANOMALIES
+    overview = report.overview(days, totals, options, datetime.now())
+    folder.save_report(overview, order_details(checked))
+    folder.finish()
+    yield outputs.REPORT

@@ -5,10 +5,10 @@ WITH kept AS (
     WHERE order_datetime BETWEEN TIMESTAMP '2025-06-15' AND TIMESTAMP '2025-07-15'
 ), limits AS (
     SELECT quantile_cont(units, 0.25) AS q1, quantile_cont(units, 0.75) AS q3 FROM kept
-), judged AS (
+), fenced AS (
     SELECT * EXCLUDE (units) REPLACE (
-        coalesce((SELECT units NOT BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1) FROM limits), false)
-            AS anomaly_outlier_amount
+        (SELECT units NOT BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1) FROM limits)
+            IS TRUE AS anomaly_outlier_amount
     )
     FROM kept
 )
@@ -17,4 +17,4 @@ SELECT
     anomaly_payment_mismatch::INT + anomaly_over_refund::INT + anomaly_late_refund::INT
         + anomaly_multigateway::INT + anomaly_outlier_amount::INT + anomaly_invalid_amount::INT
         AS standing_count
-FROM judged
+FROM fenced

@@ -25,15 +25,15 @@ def split_records(files: DataFrame) -> DataFrame:
     content = F.col("content").cast("string")
     header = F.coalesce(_fields(F.regexp_substr(content, F.lit(_RECORD))), F.array())
     records = F.regexp_extract_all(content, F.lit(_RECORD), 0)
-    is_data = F.col("position") > 0
+    is_data = F.col("pos") > 0
     return (
         files.withColumn("header", header)
-        .select("file_path", "kind", "header", F.posexplode_outer(records).alias("position", "text"))
+        .select("file_path", "kind", "header", F.posexplode_outer(records).alias("pos", "text"))
         .select(
             "file_path",
             "kind",
             "header",
-            F.when(is_data, F.col("position") + 1).alias("row_no"),
+            F.when(is_data, F.col("pos") + 1).alias("row_no"),
             F.when(is_data, _fields(F.col("text"))).alias("cells"),
         )
     )

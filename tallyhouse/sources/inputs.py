@@ -39,14 +39,14 @@ def read_feed(
     files = spark.read.format("binaryFile").load(path)
     if file_format == "csv" and not files.where(F.col("length") > LARGEST_CSV_UPLOAD).isEmpty():
         text = read_uniform_csv(spark, path)
-        return text.select(*(unless_missing(column_named(name)).alias(name) for name in text.columns))
+        return text.withColumns({name: unless_missing(column_named(name)) for name in text.columns})
 
     take_apart = Intake.of_workbooks if file_format == "xlsx" else Intake.of_csv_files
     intake = take_apart(as_uploads(files, feed)).staged()
     intake.report_problems(problems_folder or new_folder(spark, "problems"))
     if intake.records.where(F.col("status") == ACCEPTED).isEmpty():
-        example = intake.rejected_files().first()
-        detail = f"{example.file_path} is rejected as {example.reason}" if example else "it is empty"
+        file = intake.rejected_files().first()
+        detail = f"{file.file_path} is rejected as {file.reason}" if file else "it is empty"
         raise InputError(f"No usable {feed.kind} file at {path}: {detail}")
     return intake.raw_feed(feed, keep_unknown=True)
 

@@ -30,7 +30,7 @@ def scan_workbooks(spark: SparkSession, folder: str, problems: str | None = None
 def scan_csv_files(spark: SparkSession, folder: str, problems: str | None = None) -> DataFrame:
     """Typed rows of all accepted CSV files, whatever their column order, quoting and line ends.
 
-    Rejected files and malformed records are listed in ``problems``, by default a new scratch folder.
+    Rejected files and malformed records are listed in ``problems``, by default a scratch folder.
     """
     intake = uploaded_csv_files(spark, folder).staged()
     intake.report_problems(problems or new_folder(spark, "problems"))

@@ -1,4 +1,4 @@
-"""Uploaded workbooks and CSV files: judge each file, and read the good ones by their own headers.
+"""Uploaded workbooks and CSV files: check each file, and read the good ones by their own headers.
 
 The input is a DataFrame of whole files with ``file_path``, ``kind`` and ``content``, from a table
 or from Spark's ``binaryFile`` source, batch or streaming. Files are spread over tasks, and a bad
@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.feeds import FEEDS, ORDERS, Feed, InputError
 from tallyhouse.functions.text import parse_amount, parse_time
-from tallyhouse.session import shuffle_partitions
+from tallyhouse.session import concurrently, shuffle_partitions
 from tallyhouse.sources import xlsx
 from tallyhouse.sources.delimited import split_records
 from tallyhouse.storage.scratch import stage
@@ -74,22 +74,19 @@ class Intake:
     @classmethod
     def of_workbooks(cls, files: DataFrame) -> Intake:
         """Read the first sheet of each workbook. Rows without any value are skipped."""
-        # Unpacking costs far more per byte than the scan that sized the input partitions.
-        spread = files.select("file_path", "kind", "content").repartition(
-            shuffle_partitions(files.sparkSession), "file_path"
-        )
-        sheets = spread.mapInArrow(
+        sheets = _spread(files).mapInArrow(
             xlsx.unpack_sheets, from_arrow_schema(xlsx.SHEET_SCHEMA, prefer_timestamp_ntz=True)
         )
         has_value = F.exists("cells", lambda cell: unless_missing(cell).isNotNull())
-        return cls(_judge(sheets, "xlsx", F.when(has_value, "row")))
+        return cls(_with_verdicts(sheets, "xlsx", F.when(has_value, "row")))
 
     @classmethod
     def of_csv_files(cls, files: DataFrame) -> Intake:
         """Read each CSV file. A record with more or fewer fields than its header is malformed."""
-        records = split_records(files).withColumn("times", F.lit(None).cast("array<timestamp_ntz>"))
+        no_date_cells = F.lit(None).cast("array<timestamp_ntz>")
+        records = split_records(_spread(files)).withColumn("times", no_date_cells)
         fits = F.size("cells") == F.size("header")
-        return cls(_judge(records, "csv", F.when(fits, "row").otherwise("malformed")))
+        return cls(_with_verdicts(records, "csv", F.when(fits, "row").otherwise("malformed")))
 
     def staged(self) -> Intake:
         """The same intake, unpacked once into scratch storage for several readers."""
@@ -97,13 +94,13 @@ class Intake:
 
     def rows(self) -> DataFrame:
         """The typed data rows of all accepted files, under column names common to all kinds."""
-        return self._part("row").select("file_path", "row_no", "kind", *typed_columns())
+        return with_known_columns(self._part("row"), "file_path", "row_no", "kind")
 
     def verdicts(self) -> DataFrame:
         """One row per file: its status, the columns it lacks, and its good and bad row counts."""
-        files = self.records.groupBy("file_format", "file_path", "kind", "status", "missing_columns")
+        file = ("file_format", "file_path", "kind", "status", "missing_columns")
         accepted, part = F.col("status") == ACCEPTED, F.col("part")
-        return files.agg(
+        return self.records.groupBy(*file).agg(
             F.when(accepted, F.count_if(part == "row")).alias("data_rows"),
             F.when(accepted, F.count_if(part == "malformed")).alias("malformed_rows"),
         )
@@ -117,9 +114,17 @@ class Intake:
 
     def report_problems(self, folder: str) -> None:
         """Save ``rejected_files.json`` and ``malformed_records.json`` in ``folder``."""
-        write_json(self.rejected_files(), f"{folder}/rejected_files.json")
-        write_json(self.malformed_records(), f"{folder}/malformed_records.json")
-        log.info("Rejected files and malformed records are listed in %s", folder)
+        lists = {
+            "rejected_files": self.rejected_files(),
+            "malformed_records": self.malformed_records(),
+        }
+
+        def save(name: str) -> None:
+            write_json(lists[name], f"{folder}/{name}.json")
+            if count := lists[name].count():
+                log.warning("%s/%s.json lists %d left out of the results", folder, name, count)
+
+        concurrently(self.records.sparkSession, save, lists)
 
     def raw_feed(self, feed: Feed, keep_unknown: bool = False) -> DataFrame:
         """The rows of one kind, pooled over its files, as an input for cleaning.
@@ -131,19 +136,29 @@ class Intake:
         if not keep_unknown:
             usual = ("customer_id", "remark") if feed is ORDERS else ("remark",)
             named = [name for name in KNOWN_TEXT_COLUMNS if name in (*usual, *named)]
-        columns = {name.lower(): _cell(name).alias(name) for name in feed.required}
-        columns[feed.time_column] = _time_cell(feed.time_column).alias(feed.time_column)
-        for name in named:
-            shown = _cell(name) if name in KNOWN_TEXT_COLUMNS else _shown_cell(name)
-            columns.setdefault(name.lower(), shown.alias(name))
-        return self._part("row").where(F.col("kind") == feed.kind).select(*columns.values())
+
+        def value(name: str) -> Column:
+            text, date_cell = unless_missing(_pick("cells", name)), _pick("times", name)
+            if name == feed.time_column:
+                return F.coalesce(date_cell, parse_time(text))
+            if name in (*feed.required, *KNOWN_TEXT_COLUMNS):
+                return text
+            return F.coalesce(date_cell.cast("string"), text)
+
+        # Spark ignores case in column names, so the first spelling of a name is the one kept.
+        spellings: dict[str, str] = {}
+        for name in (*feed.required, *named):
+            spellings.setdefault(name.lower(), name)
+        rows = self._part("row").where(F.col("kind") == feed.kind)
+        return rows.select(*(value(name).alias(name) for name in spellings.values()))
 
     def _part(self, part: str) -> DataFrame:
         return self.records.where(F.col("part") == part)
 
     def _header_names(self, feed: Feed) -> list[str]:
         """The column names in a kind's accepted files, leftmost first."""
-        files = self._part("file").where((F.col("kind") == feed.kind) & (F.col("status") == ACCEPTED))
+        accepted = self._part("file").where(F.col("status") == ACCEPTED)
+        files = accepted.where(F.col("kind") == feed.kind)
         names = files.select(F.posexplode("header").alias("place", "name")).where("name <> ''")
         found = names.groupBy("name").agg(F.min("place").alias("place")).orderBy("place", "name")
         rows = found.take(_MAX_COLUMNS + 1)
@@ -152,19 +167,29 @@ class Intake:
         return [row.name for row in rows]
 
 
-def typed_columns() -> list[Column]:
-    """The known columns of a data record, whatever its kind."""
-    own_id = _for_kind(lambda feed: None if feed is ORDERS else feed.id_column)
-    return [
-        _cell(own_id).alias("record_id"),
-        _cell("order_id").alias("order_id"),
-        _cell("customer_id").alias("customer_id"),
-        _time_cell(_for_kind(lambda feed: feed.time_column)).alias("event_time"),
-        parse_amount(_cell(_for_kind(lambda feed: feed.amount_column))).alias("amount"),
-        _cell("payment_status").alias("payment_status"),
-        _cell("gateway").alias("gateway"),
-        _cell("remark").alias("remark"),
-    ]
+def with_known_columns(records: DataFrame, *kept: Column | str) -> DataFrame:
+    """Each record's ``kept`` columns, then its typed values under names common to all kinds."""
+    time_column = _for_kind(lambda feed: feed.time_column)
+    header_names = {
+        "record_id": _for_kind(lambda feed: None if feed is ORDERS else feed.id_column),
+        "order_id": "order_id",
+        "customer_id": "customer_id",
+        "event_time": time_column,
+        "amount": _for_kind(lambda feed: feed.amount_column),
+        "payment_status": "payment_status",
+        "gateway": "gateway",
+        "remark": "remark",
+    }
+    # Picking first and parsing afterwards finds each cell once, however often its text is used.
+    picked = records.select(
+        *kept,
+        *(_pick("cells", source).alias(name) for name, source in header_names.items()),
+        _pick("times", time_column).alias("date_cell"),
+    )
+    values = {name: unless_missing(F.col(name)) for name in header_names}
+    values["event_time"] = F.coalesce("date_cell", parse_time(F.col("event_time")))
+    values["amount"] = parse_amount(F.col("amount"))
+    return picked.withColumns(values).drop("date_cell")
 
 
 def rejection_reason() -> Column:
@@ -172,7 +197,13 @@ def rejection_reason() -> Column:
     return F.when(F.col("status") != ACCEPTED, F.concat_ws(": ", "status", "missing_columns"))
 
 
-def _judge(records: DataFrame, file_format: str, data_part: Column) -> DataFrame:
+def _spread(files: DataFrame) -> DataFrame:
+    """Taking a file apart costs far more per byte than the scan that sized the partitions."""
+    partitions = shuffle_partitions(files.sparkSession)
+    return files.select("file_path", "kind", "content").repartition(partitions, "file_path")
+
+
+def _with_verdicts(records: DataFrame, file_format: str, data_part: Column) -> DataFrame:
     """Give every record its file's verdict, and keep only the file's own row of a rejected one."""
     lacking = F.array_except(_for_kind(lambda feed: sorted(feed.required)), "header")
     status = (
@@ -189,22 +220,10 @@ def _judge(records: DataFrame, file_format: str, data_part: Column) -> DataFrame
 
 
 def _for_kind(value_of: Callable[[Feed], object]) -> Column:
-    return F.coalesce(*(F.when(F.col("kind") == feed.kind, F.lit(value_of(feed))) for feed in FEEDS))
-
-
-def _place(name: Column | str) -> Column:
-    """Where the first column of that name lies in the record's header; -1 if it has none."""
-    return (F.array_position("header", name) - 1).cast("int")
-
-
-def _cell(name: Column | str) -> Column:
-    return unless_missing(F.get("cells", _place(name)))
-
-
-def _time_cell(name: Column | str) -> Column:
-    return F.coalesce(F.get("times", _place(name)), parse_time(F.get("cells", _place(name))))
+    kind = F.col("kind")
+    return F.coalesce(*(F.when(kind == feed.kind, F.lit(value_of(feed))) for feed in FEEDS))
 
 
-def _shown_cell(name: str) -> Column:
-    """A cell as its reader saw it: a date as date text rather than as a count of days."""
-    return F.coalesce(F.get("times", _place(name)).cast("string"), _cell(name))
+def _pick(values: str, name: Column | str) -> Column:
+    """The entry under the first column of that name in the record's header, if there is one."""
+    return F.get(values, (F.array_position("header", name) - 1).cast("int"))

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 class SharedPath:
-    """A file or folder, reached through the session's Hadoop file systems. It can delete nothing."""
+    """A file or folder on one of the session's Hadoop file systems."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._jvm = spark._jvm

@@ -12,9 +12,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.session import is_single_machine, temporary_settings
 from tallyhouse.storage.files import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Without this, adaptive execution may neither split nor merge the partitions of a cached result.
+_ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -22,7 +25,7 @@ def scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        if not is_single_machine(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tallyhouse-")
     if not context.getCheckpointDir():
@@ -51,7 +54,7 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
 
 
 def store(rows: DataFrame, path: str, replace: bool = False) -> DataFrame:
-    """Write ``rows`` as a new Parquet table, or in place of an earlier one, and return that table."""
+    """Write ``rows`` as a new Parquet table, or in place of an earlier one, and return it."""
     if replace:
         SharedPath(rows.sparkSession, path).check_replaceable()
     rows.write.parquet(path, "overwrite" if replace else "error")
@@ -61,7 +64,8 @@ def store(rows: DataFrame, path: str, replace: bool = False) -> DataFrame:
 @contextmanager
 def held(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the actions in a ``with`` block. Lost parts are rebuilt from lineage."""
-    rows.persist()
+    with temporary_settings(rows.sparkSession, _ADAPTIVE_CACHE):
+        rows.persist()
     try:
         yield rows
     finally:

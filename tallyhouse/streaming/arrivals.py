@@ -20,14 +20,14 @@ from tallyhouse.storage.files import SharedPath
 class Landing:
     """A folder whose subfolders ``orders``, ``payments`` and ``refunds`` receive Parquet exports.
 
-    No job drops a row for its own time, which may be months old or missing. What must be remembered
-    is which rows were seen, at 32 bytes each.
+    No job drops a row for its own time, which may be months old or missing. What must be
+    remembered is which rows were seen, at 32 bytes each.
 
     Attributes:
-        horizon: how long to remember them, such as ``"7 days"``, measured in ``exported_at``. Copies
-            share their export time, so this bounds the state without changing any result, provided
-            that no export lands more than the horizon behind the newest of its feed. Such an export
-            would be ignored. ``None`` remembers for ever and allows any order.
+        horizon: how long to remember them, such as ``"7 days"``, measured in ``exported_at``.
+            Copies share their export time, so this bounds the state without changing any result,
+            provided that no export lands more than the horizon behind the newest of its feed. Such
+            an export would be ignored. ``None`` remembers for ever and allows any order.
     """
 
     spark: SparkSession
@@ -60,12 +60,23 @@ class Landing:
         They need only keep ``row_key`` and ``exported_at``; whatever is filtered out or dropped
         beforehand is neither shuffled nor remembered.
         """
+        thinned = list(map(_thin_out_copies, streams))
         if self.horizon is None:
-            return stack(*streams).dropDuplicates(["row_key"])
+            return stack(*thinned).dropDuplicates(["row_key"])
         # A watermark needs a zoned time after 1970. Each feed gets its own, and the slowest counts.
         arrival = F.timestamp_seconds(F.greatest(period_number("exported_at", 1), F.lit(DAY)))
         marked = (
             rows.withColumn("arrival", arrival).withWatermark("arrival", self.horizon)
-            for rows in streams
+            for rows in thinned
         )
         return stack(*marked).dropDuplicates(["row_key", "arrival"]).drop("arrival")
+
+
+def _thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies within each Arrow batch.
+
+    Unlike its batch form, streaming deduplication combines nothing before its shuffle, so a flood
+    of one row would all reach one task.
+    """
+    is_copy = F.pandas_udf(lambda keys: keys.duplicated(), "boolean").asNondeterministic()
+    return rows.where(~is_copy("row_key"))

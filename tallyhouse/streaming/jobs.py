@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.books import Books
 from tallyhouse.feeds import FEEDS, Feed
-from tallyhouse.session import temporary_settings
+from tallyhouse.session import SHUFFLE_PARTITIONS, shuffle_partitions, temporary_settings
 from tallyhouse.streaming.arrivals import Landing
 
 # State lives off the heap and is checkpointed by its changes, unless the session says otherwise.
@@ -38,6 +38,7 @@ class StreamJob(ABC):
         """Start the query, for example with ``processingTime="1 minute"``."""
         writer = self._writer().option("checkpointLocation", f"{self.folder}/checkpoint")
         settings = {name: self.spark.conf.get(name, ours) for name, ours in _STATE_SETTINGS.items()}
+        settings[SHUFFLE_PARTITIONS] = str(shuffle_partitions(self.spark))
         with temporary_settings(self.spark, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -78,8 +79,8 @@ def commit_batches(
 ) -> DataStreamWriter:
     """A sink for results that change, which makes one table commit per micro-batch.
 
-    ``record`` commits a batch under its number and says whether that commit was new. ``derive`` then
-    updates further tables from the recorded rows, under the same number.
+    ``record`` commits a batch under its number and says whether that commit was new. ``derive``
+    then updates further tables from the recorded rows, under the same number.
     """
 
     def take(batch: DataFrame, number: int) -> None:

@@ -108,9 +108,9 @@ class OrderState(FeedJob):
             | rules.payment_mismatch(amount="smallest")
             | rules.payment_mismatch(amount="largest")
         )
-        broken = (mismatch, rules.over_refund("smallest"), rules.late_refund(), rules.multigateway())
+        tests = (mismatch, rules.over_refund("smallest"), rules.late_refund(), rules.multigateway())
         is_known = F.col("order_rows") > 0
-        flags = {flag: is_known & rule for flag, rule in zip(_MONEY_FLAGS, broken)}
+        flags = {flag: is_known & rule for flag, rule in zip(_MONEY_FLAGS, tests)}
         return commit_batches(state.withColumns(flags), self._orders.upsert)
 
 
@@ -187,18 +187,18 @@ class UnpaidOrders(FeedJob):
     def _writer(self) -> DataStreamWriter:
         payments = self.landing.keyed(PAYMENTS).where(is_success() | is_failure())
         events = stack(self.landing.keyed(ORDERS), payments).select(*self._events.schema.names)
-        return commit_batches(events, self._record, self._judge_again)
+        return commit_batches(events, self._record, self._revise_alerts)
 
     def _record(self, number: int, batch: DataFrame) -> bool:
         return self._events.append(number, batch.distinct())
 
-    def _judge_again(self, number: int) -> None:
+    def _revise_alerts(self, number: int) -> None:
         arrived = self._events.read_commit(number)
         busy = busy_keys(arrived, "order_id")
         still_open = self._alerts.read(arrived.select("order_id").distinct(), busy)
-        to_judge = stack(arrived, still_open).select(*self._alerts.key).dropna().distinct()
+        undecided = stack(arrived, still_open).select(*self._alerts.key).dropna().distinct()
         payments = self._events.read().dropna(subset="payment_datetime").drop("order_datetime")
-        self._alerts.replace(number, still_open, _unpaid_in_time(to_judge, payments, busy))
+        self._alerts.replace(number, still_open, _unpaid_in_time(undecided, payments, busy))
 
 
 def _unpaid_in_time(orders: DataFrame, payments: DataFrame, busy: list) -> DataFrame:
@@ -213,7 +213,7 @@ def _unpaid_in_time(orders: DataFrame, payments: DataFrame, busy: list) -> DataF
     timely = lookup_join(attempts, periods, ["order_id", "hour"], busy=busy).where(
         wait.between(duration(0), duration(PAYMENT_DUE))
     )
-    judged = (
+    outcomes = (
         stack(orders, timely)
         .groupBy("order_id", "order_datetime")
         .agg(
@@ -221,7 +221,7 @@ def _unpaid_in_time(orders: DataFrame, payments: DataFrame, busy: list) -> DataF
             F.count_distinct(F.when(is_failure(), F.col("payment_id"))).alias("failed_attempts"),
         )
     )
-    return judged.where(F.col("successes") == 0).drop("successes")
+    return outcomes.where(F.col("successes") == 0).drop("successes")
 
 
 def _orders_and_money(landing: Landing) -> DataFrame:

@@ -4,7 +4,9 @@ WITH gaps AS (
     WHERE payment_datetime IS NOT NULL
     WINDOW w AS (PARTITION BY order_id ORDER BY payment_datetime)
 ), numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY order_id ORDER BY payment_datetime) AS session
+    SELECT
+        *,
+        count(*) FILTER (opens) OVER (PARTITION BY order_id ORDER BY payment_datetime) AS session
     FROM gaps
 )
 SELECT

@@ -12,7 +12,7 @@ from tallyhouse.functions.text import fingerprint
 from tallyhouse.operators.cleaning import stack
 from tallyhouse.session import concurrently
 from tallyhouse.sources.inputs import as_uploads
-from tallyhouse.sources.uploads import Intake, rejection_reason, typed_columns
+from tallyhouse.sources.uploads import Intake, rejection_reason, with_known_columns
 from tallyhouse.storage.files import SharedPath
 from tallyhouse.storage.tables import Journal
 from tallyhouse.streaming.jobs import StreamJob, commit_batches
@@ -59,7 +59,7 @@ class WorkbookIntake(StreamJob):
         return self._scans.read().dropna(subset="reason").select("file_path", "kind", "reason")
 
     def result(self) -> DataFrame:
-        """Per kind: files accepted and rejected, rows read and stored, their money and latest time."""
+        """Per kind: files accepted and rejected, rows read and stored, their sum and last time."""
         scans = self._scans.read().select("kind", "part", "reason")
         stored = (
             self.table(feed).withColumns({"kind": F.lit(feed.kind), "part": F.lit("stored")})
@@ -82,7 +82,7 @@ class WorkbookIntake(StreamJob):
     def _writer(self) -> DataStreamWriter:
         records = Intake.of_workbooks(self._uploads).records
         reason = rejection_reason().alias("reason")
-        scans = records.select("file_path", "kind", "part", reason, *typed_columns())
+        scans = with_known_columns(records, "file_path", "kind", "part", reason)
         return commit_batches(scans, self._scans.append, self._store_new_rows)
 
     def _store_new_rows(self, number: int) -> None:

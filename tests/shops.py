@@ -25,7 +25,9 @@ def at(minutes: float = 0, days: float = 0, start: datetime = datetime(2025, 6,
     return (start + timedelta(days=days, minutes=minutes)).strftime("%d-%m-%Y %H:%M")
 
 
-def order(order_id, amount="100", time=at(), customer=1, channel="web", note=None, exported=EXPORTED):
+def order(
+    order_id, amount="100", time=at(), customer=1, channel="web", note=None, exported=EXPORTED
+):
     return order_id, customer, time, amount, channel, note, exported
 
 
@@ -102,6 +104,9 @@ def awkward_rows(seed: int, size: int = 300) -> tuple[list, list, list]:
     def key(count, busy=False):
         return maybe(1 if busy and draw.random() < 1 / 3 else draw.randrange(-2, count))
 
+    def amount():
+        return any_of(amounts)
+
     def time():
         if draw.random() < 0.05:
             return any_of(["31-02-2025 10:00", "2025-06-15 10:00", ""])
@@ -116,7 +121,7 @@ def awkward_rows(seed: int, size: int = 300) -> tuple[list, list, list]:
     gateways = ["A", "A", "A", "B", "b ", "Ö", ""]
     orders = rows(
         size,
-        lambda: (key(size), key(40, True), time(), any_of(amounts), any_of(channels), any_of(notes)),
+        lambda: (key(size), key(40, True), time(), amount(), any_of(channels), any_of(notes)),
     )
     payments = rows(
         2 * size,
@@ -124,14 +129,14 @@ def awkward_rows(seed: int, size: int = 300) -> tuple[list, list, list]:
             key(size),
             key(size, True),
             time(),
-            any_of(amounts),
+            amount(),
             any_of(statuses),
             any_of(gateways),
             key(size, True),
         ),
     )
-    refunds = rows(size, lambda: (key(size), key(size, True), time(), any_of(amounts), any_of(notes)))
-    busy_order = [order(1, amount, at(start=starts[2])) for amount in ("20", "900", None)]
+    refunds = rows(size, lambda: (key(size), key(size, True), time(), amount(), any_of(notes)))
+    busy_order = [order(1, price, at(start=starts[2])) for price in ("20", "900", None)]
     return orders + busy_order, payments, refunds
 
 

@@ -1,12 +1,15 @@
-"""Assemble made-up ``.xlsx`` files for tests."""
+"""Assemble made-up ``.xlsx`` files for tests, and read the sample ones a second way."""
 
 from __future__ import annotations
 
+import html
 import io
+import re
 from collections.abc import Sequence
+from datetime import datetime, timedelta
 from string import ascii_uppercase
 from xml.sax.saxutils import escape
-from zipfile import ZIP_DEFLATED, ZipFile
+from zipfile import ZIP_DEFLATED, ZipFile, is_zipfile
 
 _MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 _LINK = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -66,3 +69,36 @@ def workbook(rows: str, shared_strings: str = "", from_1904: bool = False) -> by
         for name, text in parts.items():
             archive.writestr(name, text)
     return content.getvalue()
+
+
+def read_naively(content: bytes) -> tuple[dict, dict]:
+    """The header and the numbered rows of a sample workbook, each by column letter.
+
+    This leans on how those files are written: styles 1 and 2 are dates, and the first link is the
+    first tab.
+    """
+    if not is_zipfile(io.BytesIO(content)):
+        return {}, {}
+    with ZipFile(io.BytesIO(content)) as archive:
+        parts = {name.split("/")[-1]: archive.read(name).decode() for name in archive.namelist()}
+
+    def text_of(xml: str) -> str:
+        return html.unescape(re.sub("<f>.*?</f>|<.*?>", "", xml))
+
+    shared = re.findall("<si>(.*?)</si>", parts.get("sharedStrings.xml", ""), re.DOTALL)
+    from_1904 = 'date1904="1"' in parts["workbook.xml"]
+    epoch = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
+    sheet = parts[re.search(r"sheet\d\.xml", parts["workbook.xml.rels"])[0]]
+    rows: dict[int, dict] = {}
+    cells = re.findall(r'<c r="(\D+)(\d+)"([^/>]*)>(.*?)</c>', sheet, re.DOTALL)
+    for letter, number, marks, body in cells:
+        value = text_of(body)
+        if 't="s"' in marks:
+            value = text_of(shared[int(value)])
+        elif re.search('s="[12]"', marks):
+            value = epoch + timedelta(seconds=round(float(value) * 86_400))
+        elif "t=" not in marks and float(value).is_integer():
+            value = f"{float(value):.0f}"
+        if 't="e"' not in marks:
+            rows.setdefault(int(number), {})[letter] = value
+    return rows.pop(1), rows

@@ -1,4 +1,4 @@
-"""The skew-proof join, scan, quantile and graph search give plain answers, and do spread the work."""
+"""The skew-proof join, scan, quantile and graph search give plain answers and spread the work."""
 
 import random
 from decimal import Decimal
@@ -41,7 +41,8 @@ def test_only_dominant_keys_are_busy(lopsided):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("busy", [(), (7, 18, 19, -1)])
 def test_lookup_join_equals_a_plain_join(spark, lopsided, how, busy):
-    lookup = spark.createDataFrame([(7, "a"), (7, "b"), (18, "c"), (None, "d")], "key LONG, x STRING")
+    # The narrower key type must not matter.
+    lookup = spark.createDataFrame([(7, 1), (7, 2), (18, 3), (None, 4)], "key INT, found INT")
     assert_same_rows(
         rows_of(lookup_join(lopsided, lookup, "key", how, busy)),
         rows_of(lopsided.join(lookup, "key", how)),
@@ -100,7 +101,7 @@ def test_scans_equal_plain_windows(spark, lopsided, by):
 def test_a_scan_cuts_a_large_group(spark, lopsided):
     with temporary_settings(spark, {"spark.sql.shuffle.partitions": "32"}):
         scanned = scans.scan_groups(lopsided, ["key"], ["id"], {"number": scans.running_count()})
-        assert largest_share(scanned.where("number > 0")) < 0.25
+        assert largest_share(scanned.where("number > 0")) < 0.07
 
 
 def test_quantiles_equal_sorting(spark):
@@ -111,7 +112,7 @@ def test_quantiles_equal_sorting(spark):
         "equal": [-4] * 9,
         "dense": [draw.randrange(-20, 20) for _ in range(500)],
         "wide": [draw.randrange(-(2**bits), 2**bits) for bits in range(1, 63) for _ in range(3)],
-        "cell edges": [sign * 2**bits + d for sign in (1, -1) for bits in (21, 42) for d in (-1, 0)],
+        "cell edges": [edge - step for edge in (-(2**42), 0, 2**21, 2**42) for step in (0, 1)],
         "extremes": [-(2**63), 2**63 - 1],
     }
     fractions = {f"p{percent}": Decimal(percent) / 100 for percent in (0, 25, 50, 75, 99, 100)}

@@ -30,7 +30,8 @@ def assert_near_rank(estimate, ordered, fraction, error):
 
 
 def raised_flags(folder):
-    return [(flag, row) for row in stated_rows("flagged_orders", folder) for flag in FLAGS if row[flag]]
+    rows = stated_rows("flagged_orders", folder)
+    return [(flag, row) for row in rows for flag in FLAGS if row[flag]]
 
 
 def test_amount_fences(spark, shop):
@@ -105,4 +106,5 @@ def test_the_audit_sample_favours_neither_small_ids_nor_repeated_ones(spark):
     all_flags = dict.fromkeys(FLAGS, F.lit(True))
     sample = audit_sample(small_ids_repeated.withColumns(all_flags)).collect()
     assert 70 < sum(row.order_id < 1000 for row in sample) < 130
-    assert sorted(sample) == sorted(audit_sample(ids.repartition(7).withColumns(all_flags)).collect())
+    reshuffled = audit_sample(ids.repartition(7).withColumns(all_flags)).collect()
+    assert sorted(reshuffled) == sorted(sample)

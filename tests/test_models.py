@@ -22,18 +22,21 @@ def ranking_accuracy(rows, label):
     """The chance that a random true row outscores a random false one, ties counting half."""
     truth = rows[label].astype(bool)
     positives, negatives = truth.sum(), (~truth).sum()
-    return (rows.score.rank()[truth].sum() - positives * (positives + 1) / 2) / positives / negatives
+    wins = rows.score.rank()[truth].sum() - positives * (positives + 1) / 2
+    return wins / (positives * negatives)
 
 
 def test_triage_ranks_held_out_reviews(spark, medium_shop):
     scored = queries.review_triage_model(spark, medium_shop).toPandas()
-    assert sorted(scored.order_id) == sorted(set(stated("clean_orders", medium_shop)[0].to_pylist()))
+    known = stated("clean_orders", medium_shop)["order_id"].unique().to_pylist()
+    assert sorted(scored.order_id) == sorted(known)
     assert scored.score.between(0, 1).all()
     assert ranking_accuracy(scored[scored.split == "test"], "label") >= 0.72
 
 
 def test_triage_does_not_learn_from_held_out_reviews(spark, small_shop, tmp_path):
-    books, reviews = Books.in_folder(spark, small_shop), read_table(spark, small_shop, "order_reviews")
+    books = Books.in_folder(spark, small_shop)
+    reviews = read_table(spark, small_shop, "order_reviews")
     held_out = F.col("reviewed_at").cast("date") >= OCTOBER
     swapped = reviews.where(held_out).replace({"confirmed": "cleared", "cleared": "confirmed"})
 
@@ -83,7 +86,8 @@ def test_refund_propensity_ranks_held_out_orders(spark, medium_shop):
 
 def test_refund_inputs_know_only_the_past(spark, as_on_a_cluster):
     orders = [order(1), order(2, time=at(days=30)), order(3, time=at(1, days=30))]
-    orders += [order(4, customer=None), order(5, time=at(days=130), customer=2), order(6, time=None)]
+    orders += [order(4, customer=None), order(5, time=at(days=130), customer=2)]
+    orders += [order(6, time=None)]
     refunds = [refund(1, 1, time=at(days=30)), refund(2, 3, time=at(2, days=60))]
     refunds += [refund(3, 4, time=at(-1)), refund(4, 5, time=at(days=130))]
 
@@ -145,19 +149,20 @@ def test_segments_are_tight_and_can_be_assigned_again(spark, tmp_path, scale):
     assert (distances.argmin(axis=1) == rows.segment).mean() >= 0.98
     assert distances[rows.index, rows.segment].sum() <= 0.6 * (points**2).sum()
 
-    again = segments.assign_segments(assigned.drop("segment"), PipelineModel.load(f"{tmp_path}/model"))
+    saved = PipelineModel.load(f"{tmp_path}/model")
+    again = segments.assign_segments(assigned.drop("segment"), saved)
     assert sorted(again.collect()) == sorted(assigned.collect())
 
 
 def test_habits_count_current_positive_orders(spark):
     newer = datetime(2025, 8, 1)
     orders = [order(1, "99"), order(1, "10", exported=newer), order(2, "20"), order(3, "0")]
-    books = books_of(spark, [*orders, order(4, customer=None)], refunds=[refund(1, 2), refund(2, 2)])
+    books = books_of(spark, [*orders, order(4, customer=None)], [], [refund(1, 2), refund(2, 2)])
     assert segments.customer_habits(books).collect() == [(1, 2, 15, 0.5)]
 
 
 def test_the_forecast_beats_the_mean_without_seeing_its_days(spark, medium_shop):
-    days = queries.daily_order_forecast(spark, medium_shop).toPandas().set_index("date").sort_index()
+    days = queries.daily_order_forecast(spark, medium_shop).toPandas().set_index("date")
     volume = stated("daily_summary", medium_shop).to_pandas().set_index("date").orders_placed
     period = date(2025, 1, 1), date(2025, 12, 1), date(2025, 12, 31)
     learned = volume[(volume.index >= period[0]) & (volume.index < period[1])]
@@ -167,8 +172,8 @@ def test_the_forecast_beats_the_mean_without_seeing_its_days(spark, medium_shop)
     assert errors.forecast <= 0.9 * errors.baseline
 
     earlier = Books.in_folder(spark, medium_shop).orders.where(F.month("order_datetime") < 12)
-    blind = forecast.forecast_volume(earlier, *period).toPandas().sort_values("date")
-    assert list(blind.forecast) == pytest.approx(list(days.forecast))
+    blind = forecast.forecast_volume(earlier, *period).toPandas().set_index("date")
+    assert list(blind.forecast[days.index]) == pytest.approx(list(days.forecast))
 
 
 def test_a_rare_combination_of_common_values_is_discovered(spark, tmp_path):

@@ -1,15 +1,30 @@
 """Customer groups and risk against plain Python on the same links."""
 
+import random
 from collections import Counter, defaultdict
 from statistics import fmean
 
 import pytest
 
 from tallyhouse.insights import queries
+from tallyhouse.insights.networks import CROWD_SIZE
+from tests.shops import awkward_rows, order, payment, write_shop
 from tests.support import assert_same_rows, rows_of, smallest_connected, stated_rows
 
 
-@pytest.fixture(params=["awkward_shop", "medium_shop"])
+@pytest.fixture(scope="module")
+def pooled_shop(tmp_path_factory):
+    """Three order ids each have many customers and many instruments, which partly overlap."""
+    draw = random.Random(8)
+    orders, payments, refunds = awkward_rows(seed=2)
+    for order_id in (1, 2, 3):
+        customers, cards = (draw.sample(range(20, 90), 2 * CROWD_SIZE) for _ in range(2))
+        orders += [order(order_id, "1000000", customer=customer) for customer in customers]
+        payments += [payment(card, order_id, instrument=card) for card in cards]
+    return write_shop(tmp_path_factory.mktemp("pooled"), orders, payments, refunds)
+
+
+@pytest.fixture(params=["pooled_shop", "medium_shop"])
 def shop(request):
     return request.getfixturevalue(request.param)
 
@@ -32,7 +47,7 @@ def links(folder):
 
 def test_linked_customers(spark, shop):
     customers, (users, _) = over_refunded(shop), links(shop)
-    linked = smallest_connected((sharers[0], user) for sharers in users.values() for user in sharers)
+    linked = smallest_connected((ids[0], user) for ids in users.values() for user in ids)
     group = {customer: linked.get(customer, customer) for customer in customers}
     sizes = Counter(group.values())
     offenders = Counter(group[customer] for customer, flagged in customers.items() if flagged)

@@ -47,6 +47,13 @@ def test_typed_input_passes_through(spark):
     ]
 
 
+def test_numeric_order_ids_match_the_same_ids_as_text(spark):
+    books = books_of(spark, [order(7)], [payment(1, 7)])
+    orders, payments, refunds = map(books.raw, FEEDS)
+    as_text = payments.withColumn("order_id", F.explode(F.lit(["7", "07", "K-7"])))
+    assert Books.of(orders, as_text, refunds).order_view().first().success_sum == 100
+
+
 def test_missing_columns_are_named(books):
     with pytest.raises(InputError, match="orders input lacks .*: order_amount, order_id"):
         clean(books.raw(ORDERS).drop("order_id", "order_amount"), ORDERS)
@@ -86,7 +93,8 @@ def test_offhours_include_their_start_but_not_their_end(books, span, count):
 
 
 def test_a_bare_end_date_keeps_only_its_midnight(books):
-    kept = {row.order_id for row in books.checked_orders(RunOptions(date_to="2025-06-07")).collect()}
+    checked = books.checked_orders(RunOptions(date_to="2025-06-07"))
+    kept = {row.order_id for row in checked.collect()}
     assert "O08" in kept and not kept & {"O09", "O12"}
 
 

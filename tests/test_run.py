@@ -7,7 +7,8 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse import FEEDS, Books, InputError, MissingOutputs, RunFolder, RunOptions, cli, reconcile
+from tallyhouse import FEEDS, Books, InputError, MissingOutputs, RunFolder, RunOptions, reconcile
+from tallyhouse.cli import main
 from tallyhouse.operators import rules, summaries
 from tallyhouse.operators.explanations import order_details
 from tallyhouse.options import EVERY_RULE
@@ -24,7 +25,8 @@ FLAG_TOTALS = {flag: len(orders) for flag, orders in worked_example.FLAGGED.item
 
 
 def json_lines(folder):
-    return [json.loads(line) for part in folder.glob("part-*") for line in part.read_text().splitlines()]
+    parts = (part.read_text() for part in folder.glob("part-*"))
+    return [json.loads(line) for part in parts for line in part.splitlines()]
 
 
 def csv_rows(part):
@@ -76,33 +78,34 @@ def test_every_input_format_gives_the_worked_example(spark, tmp_path, file_forma
             frame.write.parquet(str(path))
     inputs = [f"--{feed.kind}={path}" for feed, path in zip(FEEDS, paths)]
     options = [f"--outdir={tmp_path}/out", "--offhours=21:00-09:00", "--weekend"]
-    assert cli.main(["run", *inputs, *options]) == 0
+    assert main(["run", *inputs, *options]) == 0
     saved = RunFolder(spark, f"{tmp_path}/out").summary()
     assert list(map(tuple, saved.collect())) == worked_example.DAILY_REPORT
 
 
 def test_the_command_line_shows_a_run_or_says_what_is_wrong(spark, tmp_path, capsys):
-    assert cli.main(["inspect", f"--outdir={tmp_path}"]) == 1
+    assert main(["inspect", f"--outdir={tmp_path}"]) == 1
     assert "run the reconciliation into it first" in capsys.readouterr().err
-    assert cli.main(["run", "--orders=a", "--payments=b", "--refunds=c", "--offhours=night"]) == 1
+    assert main(["run", "--orders=a", "--payments=b", "--refunds=c", "--offhours=night"]) == 1
     assert "offhours must be" in capsys.readouterr().err
 
     reconcile(spark, *worked_example.frames(spark), str(tmp_path))
-    assert cli.main(["inspect", f"--outdir={tmp_path}"]) == 0
+    assert main(["inspect", f"--outdir={tmp_path}"]) == 0
     shown = capsys.readouterr().out
     assert all(text in shown for text in ("2025-06-02", "O02", "net_revenue", "saved_rows"))
 
 
 def test_the_command_line_lists_and_runs_queries(spark, small_shop, tmp_path, capsys):
-    assert cli.main(["list"]) == 0
+    assert main(["list"]) == 0
     assert "refund_totals" in capsys.readouterr().out
-    assert cli.main(["query", "refund_totals", small_shop, f"--save={tmp_path}/totals"]) == 0
+    assert main(["query", "refund_totals", small_shop, f"--save={tmp_path}/totals"]) == 0
     saved = spark.read.parquet(f"{tmp_path}/totals")
     assert_same_rows(rows_of(saved), stated_rows("refund_totals", small_shop))
 
 
 def test_a_stopped_rerun_is_not_readable_until_repeated(spark, tmp_path):
-    frames, last_day = worked_example.frames(spark), RunOptions(date_from="2025-06-07", weekend=True)
+    frames = worked_example.frames(spark)
+    last_day = RunOptions(date_from="2025-06-07", weekend=True)
     run = reconcile(spark, *frames, str(tmp_path), EVERY_RULE)
     (tmp_path / "notes.txt").write_text("kept")
     stopped = reconcile_stepwise(Books.of(*frames), run, last_day)
@@ -184,7 +187,8 @@ def books_from_scan(rows):
 def test_the_workbook_job_reconciles_the_scanned_rows(spark, medium_shop):
     books = books_from_scan(scans.scan_workbooks(spark, medium_shop))
     expected = summaries.daily_report(books.checked_orders(RunOptions(offhours="21:00-09:00")))
-    assert_same_rows(rows_of(queries.reconcile_from_workbooks(spark, medium_shop)), rows_of(expected))
+    saved = queries.reconcile_from_workbooks(spark, medium_shop)
+    assert_same_rows(rows_of(saved), rows_of(expected))
 
 
 def test_the_csv_job_reconciles_the_scanned_rows(spark, medium_shop):

@@ -114,8 +114,8 @@ def test_a_watched_folder_gives_each_row_once(spark, tmp_path):
 def test_the_workbook_stream_stores_what_a_batch_scan_would(spark, medium_shop):
     files = uploaded_workbooks(spark, medium_shop).verdicts().collect()
     scanned = scan_workbooks(spark, medium_shop).drop("file_path", "row_no")
-    has_ids = F.col("order_id").isNotNull() & (F.col("record_id").isNotNull() | (F.col("kind") == "orders"))
-    cleaned = scanned.where(has_ids).distinct().collect()
+    has_own_id = F.col("record_id").isNotNull() | (F.col("kind") == "orders")
+    cleaned = scanned.where(has_own_id).dropna(subset="order_id").distinct().collect()
     results = queries.stream_workbook_intake(spark, medium_shop).collect()
     assert len(results) == 3
     for result in results:

@@ -4,8 +4,9 @@ import csv
 import io
 import random
 from collections import Counter
+from contextlib import suppress
 from datetime import datetime
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,9 +15,9 @@ from pyspark.sql import functions as F
 from tallyhouse import FEEDS, ORDERS, InputError
 from tallyhouse.sources import inputs, queries
 from tallyhouse.sources.delimited import split_records
-from tallyhouse.sources.uploads import MISSING_MARKERS, Intake
+from tallyhouse.sources.uploads import KNOWN_TEXT_COLUMNS, MISSING_MARKERS, Intake
 from tallyhouse.storage.typed_text import read_json
-from tests.spreadsheets import text_rows, workbook
+from tests.spreadsheets import read_naively, text_rows, workbook
 from tests.support import assert_same_rows, rows_of
 
 HEADER = ["order_id", "order_datetime", "order_amount", "remark"]
@@ -30,13 +31,23 @@ def order_files(spark, files):
 
 def scanned(intake):
     rows = intake.rows().orderBy("file_path", "row_no")
-    return list(map(tuple, rows.select("row_no", "order_id", "event_time", "amount", "remark").collect()))
+    return rows.select("row_no", "order_id", "event_time", "amount", "remark").collect()
 
 
 def verdicts(intake):
     return {row.file_path: row[3:] for row in intake.verdicts().collect()}
 
 
+def typed_in_python(time, amount):
+    values = {"event_time": time if isinstance(time, datetime) else None, "amount": None}
+    with suppress(TypeError, ValueError):
+        values["event_time"] = datetime.strptime(time, "%d-%m-%Y %H:%M")
+    with suppress(TypeError, ArithmeticError):
+        if abs(Decimal(amount)) < 10**14:
+            values["amount"] = Decimal(amount).quantize(Decimal("0.0001"), ROUND_HALF_UP)
+    return values
+
+
 def python_records(content):
     return [row for row in csv.reader(io.StringIO(content.removeprefix("\ufeff"), "")) if row]
 
@@ -48,7 +59,8 @@ def test_every_kind_of_cell_is_read(spark):
     )
     rows = text_rows([[*HEADER, "order_id", "unknown"]]) + (
         '<row r="2"><c><v>2.005E+10</v></c><c s="1"><v>45810.375196759259</v></c>'
-        '<c s="3"><f>8.1*1</f><v>8.0999999999999996</v></c><c t="s"><v>2</v></c><c><v>1</v></c></row>'
+        '<c s="3"><f>8.1*1</f><v>8.0999999999999996</v></c><c t="s"><v>2</v></c>'
+        '<c><v>1</v></c></row>'
         '<row r="5"><c r="A5" t="s"><v>0</v></c><c r="B5" s="3"><v>45810.5</v></c>'
         '<c r="D5" t="str"><f>A1</f><v>from a formula</v></c></row>'
         '<row><c><v>7.0</v></c><c t="d"><v>2025-06-02T10:00:00Z</v></c><c t="e"><v>#DIV/0!</v></c>'
@@ -125,7 +137,7 @@ def test_csv_text_survives_any_quoting(spark):
     pieces = ["a", " ", ",", '"', "\\", "\n", "\r\n", "\r", "é", "🧾", "\u2028", "\ufeff"]
     files, expected = {}, {}
     for number in range(40):
-        rows = [["".join(draw.choices(pieces, k=draw.randrange(5))) for _ in "abc"] for _ in range(9)]
+        rows = [["".join(draw.choices(pieces, k=size % 5)) for _ in "abc"] for size in range(9)]
         rows.append(["long", '",' * 50_000, "x" * 100_000])
         text = io.StringIO()
         quoting, line_end = draw.choice([(csv.QUOTE_ALL, "\n"), (csv.QUOTE_MINIMAL, "\r\n")])
@@ -139,28 +151,49 @@ def test_csv_text_survives_any_quoting(spark):
 
 def test_sample_csv_files_agree_with_the_standard_library(spark, medium_shop, tmp_path):
     feeds = {feed.kind: feed for feed in FEEDS}
-    text_columns = ("order_id", "customer_id", "payment_status", "gateway", "remark")
+    text_columns = ("file_path", "order_id", "customer_id", "payment_status", "gateway", "remark")
     expected, rejected, malformed = [], set(), Counter()
     for upload in pq.read_table(f"{medium_shop}/csv_uploads.parquet").to_pylist():
         path, (header, *records) = upload["file_path"], python_records(upload["content"]) or [[]]
-        if not set(feeds[upload["kind"]].required) <= set(header):
+        feed = feeds[upload["kind"]]
+        if not set(feed.required) <= set(header):
             rejected.add(path)
             continue
         for record in records:
-            cells = {name: text for name, text in zip(header, record) if text not in MISSING_MARKERS}
             if len(record) == len(header):
-                expected.append({"file_path": path} | {name: cells.get(name) for name in text_columns})
+                values = (None if text in MISSING_MARKERS else text for text in record)
+                cells = dict(zip(header, values), file_path=path)
+                typed = typed_in_python(cells[feed.time_column], cells[feed.amount_column])
+                expected.append({name: cells.get(name) for name in text_columns} | typed)
             else:
                 malformed[path] += 1
 
     rows = queries.scan_csv_files(spark, medium_shop, str(tmp_path))
-    assert_same_rows(rows_of(rows.select("file_path", *text_columns)), expected)
+    assert_same_rows(rows_of(rows.drop("kind", "record_id")), expected)
     reported = read_json(spark, f"{tmp_path}/rejected_files.json").collect()
     assert rejected and {row.file_path for row in reported if row.reason} == rejected
     set_aside = read_json(spark, f"{tmp_path}/malformed_records.json").collect()
     assert malformed and Counter(row.file_path for row in set_aside) == malformed
 
 
+def test_sample_workbooks_agree_with_a_naive_reader(spark, medium_shop):
+    feeds = {feed.kind: feed for feed in FEEDS}
+    expected = []
+    for upload in pq.read_table(f"{medium_shop}/workbook_uploads.parquet").to_pylist():
+        feed = feeds[upload["kind"]]
+        header, rows = read_naively(upload["content"])
+        for row_no, cells in rows.items():
+            row = {header[at]: cell for at, cell in cells.items() if cell not in MISSING_MARKERS}
+            if row and set(feed.required) <= set(header.values()):
+                expected.append(
+                    {name: row.get(name) for name in ("order_id", *KNOWN_TEXT_COLUMNS)}
+                    | {"file_path": upload["file_path"], "row_no": row_no, "kind": feed.kind}
+                    | {"record_id": row.get("payment_id", row.get("refund_id"))}
+                    | typed_in_python(row.get(feed.time_column), row.get(feed.amount_column))
+                )
+    assert_same_rows(rows_of(queries.scan_workbooks(spark, medium_shop)), expected)
+
+
 def test_validation_counts_the_rows_that_the_scans_give(spark, medium_shop):
     files = queries.validate_uploads(spark, medium_shop).where(F.col("data_rows") > 0).collect()
     scans = (queries.scan_workbooks(spark, medium_shop), queries.scan_csv_files(spark, medium_shop))
@@ -170,7 +203,8 @@ def test_validation_counts_the_rows_that_the_scans_give(spark, medium_shop):
 
 def test_files_on_disk_keep_their_extra_columns(spark, tmp_path):
     dated = '<row><c><v>2</v></c><c r="E2" s="1"><v>45810</v></c></row>'
-    (tmp_path / "a.xlsx").write_bytes(workbook(text_rows([[*HEADER[:3], "v.a.t."], ["1", "", "", "20"]])))
+    taxed = text_rows([[*HEADER[:3], "v.a.t."], ["1", "", "", "20"]])
+    (tmp_path / "a.xlsx").write_bytes(workbook(taxed))
     (tmp_path / "b.xlsx").write_bytes(workbook(text_rows([[*HEADER, "shipped"]]) + dated))
     raw = inputs.read_feed(spark, ORDERS, f"{tmp_path}/*.xlsx")
     assert raw.columns == [*HEADER, "v.a.t.", "shipped"]
