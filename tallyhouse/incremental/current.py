@@ -22,7 +22,7 @@ class CurrentRecords:
         """Store the delivered rows that are new, or more current than their stored version."""
         own_id = self._feed.id_column
         delivered = require_keys(parse_values(delivery, self._feed), self._feed)
-        stored = self._table.read(matching=delivered.select(own_id).distinct())
+        stored = self._table.lookup(delivered.select(own_id).distinct())
         contenders = stack(
             stored.withColumn("is_stored", F.lit(True)),
             delivered.withColumn("is_stored", F.lit(False)),

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.feeds import PAYMENTS
 from tallyhouse.operators.cleaning import require_keys
-from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.scans import previous, running_sum, scan_groups
 from tallyhouse.storage.tables import Journal, KeyedTable
 
@@ -72,8 +71,8 @@ class StatusHistory:
         # Sightings left behind by a stopped merge are taken along with the new ones.
         pending = self._sightings.read(since=self._periods.next_commit())
         touched = pending.select("payment_id").distinct()
-        seen = lookup_join(self._sightings.read(), touched, "payment_id", "left_semi")
-        self._periods.replace(number, self._periods.read(matching=touched), status_periods(seen))
+        periods = status_periods(self._sightings.lookup(touched))
+        self._periods.replace(number, self._periods.lookup(touched), periods)
 
     def read(self) -> DataFrame:
         return self._periods.read()

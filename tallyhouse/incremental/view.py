@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.books import Books
@@ -12,7 +12,6 @@ from tallyhouse.functions.money import AMOUNT, FENCE
 from tallyhouse.operators import rules
 from tallyhouse.operators.cleaning import fingerprinted, stack, successful, within_dates
 from tallyhouse.operators.fences import amount_fences, fence_literal
-from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.totals import TOTALS_SCHEMA, merge_totals, order_totals, with_totals
 from tallyhouse.options import EVERY_RULE, RunOptions
 from tallyhouse.session import concurrently
@@ -91,26 +90,25 @@ class IncrementalView:
         since = self._totals.next_commit()
         payments, refunds = (self._rows[feed].read(since) for feed in (PAYMENTS, REFUNDS))
         added = order_totals(successful(payments), refunds)
-        stored = self._totals.read(matching=added.select("order_id"))
+        stored = self._totals.lookup(added.select("order_id"))
         self._totals.upsert(number, merge_totals(stack(stored, added)))
 
     def _move_fences(self, number: int) -> None:
-        added = self._rows[ORDERS].read(since=self._amounts.next_commit())
-        self._amounts.append(number, added.groupBy("order_amount").count())
+        since = self._amounts.next_commit()
+        added = self._rows[ORDERS].read(since).select("order_amount", F.lit(1).alias("count"))
+        counts = stack(self._amounts.read_commit(since - 1), added).groupBy("order_amount")
+        self._amounts.append(number, counts.agg(F.sum("count").alias("count")))
         width = self._options.thresholds.fence_width
-        fences = amount_fences(self._amounts.read(), width, weight="count")
+        fences = amount_fences(self._amounts.read_commit(number), width, weight="count")
         self._fences.append(number, fences.select("fences.*"))
 
     def _refresh_view(self, number: int, named: DataFrame) -> None:
-        orders = self._rows[ORDERS].read()
-        before, now = self._fences_at(self._view.next_commit() - 1), self._fences_at(number)
-        passed = orders.where(rules.outlier_amount(before) != rules.outlier_amount(now))
-        affected = stack(named, passed.select("order_id")).distinct()
-        view = with_totals(
-            lookup_join(orders, affected, "order_id", "left_semi"),
-            self._totals.read(matching=affected),
-        )
-        self._view.upsert(number, rules.apply_rules(view, now, self._options))
-
-    def _fences_at(self, number: int) -> Column:
-        return fence_literal(self._fences.read_commit(number).first())
+        commits = (self._view.next_commit() - 1, number)
+        before, now = (self._fences.read_commit(commit).first() for commit in commits)
+        if before != now:
+            was_out, is_out = (rules.outlier_amount(fence_literal(row)) for row in (before, now))
+            passed = self._rows[ORDERS].read().where(was_out != is_out)
+            named = stack(named, passed.select("order_id"))
+        affected = named.distinct()
+        view = with_totals(self._rows[ORDERS].lookup(affected), self._totals.lookup(affected))
+        self._view.upsert(number, rules.apply_rules(view, fence_literal(now), self._options))

@@ -24,7 +24,7 @@ from tallyhouse.operators.scans import (
     scan_groups,
 )
 from tallyhouse.operators.totals import payment_totals
-from tallyhouse.storage.scratch import checkpoint
+from tallyhouse.storage.scratch import checkpoint, stage
 
 FIRST_PAYMENT_WITHIN = DAY
 LAST_INSTALMENT_WITHIN = 45 * DAY
@@ -148,7 +148,15 @@ def _short_orders(books: Books) -> DataFrame:
 
 def _owned_strays(books: Books) -> DataFrame:
     """Stray payments, each with the customer who paid most orders with its instrument."""
-    uses = books.parsed(PAYMENTS).select("order_id", "instrument_id").dropna().distinct()
+    strays = as_entries(stray_payments(books, "instrument_id"), PAYMENTS, "instrument_id")
+    strays = stage(strays, "stray-payments")
+    uses = lookup_join(
+        books.parsed(PAYMENTS).select("order_id", "instrument_id").distinct(),
+        strays.select("instrument_id").distinct(),
+        "instrument_id",
+        "left_semi",
+        books.busy(PAYMENTS, "instrument_id"),
+    )
     buyers = books.current(ORDERS).select("order_id", "customer_id").dropna()
     habits = lookup_join(uses, buyers, "order_id", busy=books.busy(PAYMENTS, "order_id"))
     owners = (
@@ -157,7 +165,6 @@ def _owned_strays(books: Books) -> DataFrame:
         .groupBy("instrument_id")
         .agg(F.max(F.struct("count", "customer_id"))["customer_id"].alias("customer_id"))
     )
-    strays = as_entries(stray_payments(books, "instrument_id"), PAYMENTS, "instrument_id")
     return lookup_join(strays, owners, "instrument_id", "left").drop("instrument_id")
 
 
@@ -176,9 +183,9 @@ def _settle_by_quoted_id(orders: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def _settle_by_payer(entries: DataFrame) -> DataFrame:
-    timeline = _balanced_stretches(
-        entries.dropna(subset="customer_id"), "customer_id", F.col("amount"), LAST_INSTALMENT_WITHIN
-    )
+    payers = entries.where(F.col("kind") == PAYMENTS.kind).select("customer_id").distinct()
+    theirs = lookup_join(entries, payers, "customer_id", "left_semi")
+    timeline = _balanced_stretches(theirs, "customer_id", F.col("amount"), LAST_INSTALMENT_WITHIN)
     # Going back in time, a stretch is taken unless a later one reaches over its end.
     begins = F.col("opener.position")
     is_taken = begins.isNotNull() & F.coalesce(F.col("reached") > F.col("position"), F.lit(True))

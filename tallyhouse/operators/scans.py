@@ -15,6 +15,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.storage.scratch import checkpoint
 
 _FIRST_ROW = Window.unboundedPreceding
@@ -95,7 +96,7 @@ def scan_groups(
 
     group = ["_group", *by]
     # Hashing blocks to tasks would give some tasks several and others none.
-    scanned = blocks.repartitionById(max(blocks.rdd.getNumPartitions(), 1), "_block")
+    scanned = blocks.repartitionById(shuffle_partitions(rows.sparkSession), "_block")
     crossing = blocks.join(continued, "_group", "left_semi")
     for scans in steps:
         carried = _carried_into_blocks(crossing, group, order, scans)

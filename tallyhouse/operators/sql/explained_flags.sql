@@ -1,3 +1,4 @@
+-- Every raised flag with the report's wording for it.
 WITH wording(flag, reason_no, reason, suggested_action) AS (
     VALUES
     ('payment_mismatch', 1, 'Payment mismatch',

@@ -1,19 +1,22 @@
-"""CSV files, quoted as in RFC 4180.
+"""Uploaded CSV files, quoted as in RFC 4180.
 
 Spark's CSV reader applies one column order to all files and pads or cuts records of the wrong
 length. Uploads each have their own header, so ``split_records`` takes them apart with built-in
-string functions instead. Bulk exports with one layout go through ``read_uniform_csv``.
+string functions instead.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.session import shuffle_partitions
+
 # Possessive quantifiers keep matching linear and free of recursion, however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _RECORD = rf"(?!{_BYTE_ORDER_MARK}|\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_RECORDS_PER_RUN = 1000
 
 
 def split_records(files: DataFrame) -> DataFrame:
@@ -26,9 +29,12 @@ def split_records(files: DataFrame) -> DataFrame:
     header = F.coalesce(_fields(F.regexp_substr(content, F.lit(_RECORD))), F.array())
     records = F.regexp_extract_all(content, F.lit(_RECORD), 0)
     is_data = F.col("pos") > 0
+    # Finding the records is cheap and splitting their fields is not, so a large file is shared out.
+    run_of_records = F.floor(F.col("pos") / _RECORDS_PER_RUN)
     return (
         files.withColumn("header", header)
         .select("file_path", "kind", "header", F.posexplode_outer(records).alias("pos", "text"))
+        .repartition(shuffle_partitions(files.sparkSession), "file_path", run_of_records)
         .select(
             "file_path",
             "kind",
@@ -47,14 +53,3 @@ def _fields(record: Column) -> Column:
 def _unquote(field: Column) -> Column:
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
-
-
-def read_uniform_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
-    """Stream CSV files of any size that share one header, with every column as text.
-
-    A differing header or a record of the wrong length fails the job. Pass ``line_breaks=False`` if
-    no field holds one; Spark can then cut a large file among many tasks.
-    """
-    return spark.read.csv(
-        path, header=True, escape='"', multiLine=line_breaks, enforceSchema=False, mode="FAILFAST"
-    )

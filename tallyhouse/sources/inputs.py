@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.feeds import Feed, InputError
 from tallyhouse.functions.text import column_named
-from tallyhouse.sources.delimited import read_uniform_csv
+from tallyhouse.operators.cleaning import parse_timestamps, stack
 from tallyhouse.sources.uploads import ACCEPTED, Intake, unless_missing
 from tallyhouse.storage.scratch import new_folder
 
@@ -22,35 +25,65 @@ def read_feed(
     path: str,
     file_format: str | None = None,
     problems_folder: str | None = None,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """The raw rows of a feed from a file, a folder or a glob, extra columns included.
 
     The format is taken from the path's extension unless given. Workbooks and CSV files are read
     each by its own header; those that cannot be used are listed in ``problems_folder``, and the
-    call fails only if none can. If any CSV file exceeds ``LARGEST_CSV_UPLOAD``, the set is treated
-    as a bulk export, whose files must share one header.
+    call fails only if none can.
+
+    CSV files above ``LARGEST_CSV_UPLOAD`` count as bulk exports: they must share one header, and a
+    record of the wrong length fails the job. Pass ``line_breaks=False`` if none of their fields
+    holds one; Spark can then cut each among many tasks.
     """
     file_format = file_format or path.rstrip("/").rpartition(".")[2].lower()
     if file_format not in FORMATS:
         raise InputError(f"Cannot tell the format of {path}; give one of {', '.join(FORMATS)}")
-    if file_format == "parquet":
-        return spark.read.parquet(path)
+    try:
+        if file_format == "parquet":
+            return spark.read.parquet(path)
+        files = spark.read.format("binaryFile").load(path)
+    except AnalysisException as error:
+        raise InputError(f"Cannot open the {feed.kind} input: {error}") from error
 
-    files = spark.read.format("binaryFile").load(path)
-    if file_format == "csv" and not files.where(F.col("length") > LARGEST_CSV_UPLOAD).isEmpty():
-        text = read_uniform_csv(spark, path)
-        return text.withColumns({name: unless_missing(column_named(name)) for name in text.columns})
+    if file_format == "xlsx":
+        intake, bulk = Intake.of_workbooks(as_uploads(files, feed)), None
+    else:
+        uploads = files.where(F.col("length") <= LARGEST_CSV_UPLOAD)
+        intake = Intake.of_csv_files(as_uploads(uploads, feed))
+        bulk = _bulk_csv_rows(files, path, line_breaks)
 
-    take_apart = Intake.of_workbooks if file_format == "xlsx" else Intake.of_csv_files
-    intake = take_apart(as_uploads(files, feed)).staged()
+    intake = intake.staged()
     intake.report_problems(problems_folder or new_folder(spark, "problems"))
-    if intake.records.where(F.col("status") == ACCEPTED).isEmpty():
-        file = intake.rejected_files().first()
-        detail = f"{file.file_path} is rejected as {file.reason}" if file else "it is empty"
-        raise InputError(f"No usable {feed.kind} file at {path}: {detail}")
-    return intake.raw_feed(feed, keep_unknown=True)
+    uploaded = intake.raw_feed(feed, keep_unknown=True)
+    if bulk is None:
+        _require_usable_file(intake, feed, path)
+        return uploaded
+    feed.check(bulk)
+    return stack(uploaded, parse_timestamps(bulk, feed))
 
 
 def as_uploads(files: DataFrame, feed: Feed) -> DataFrame:
     """Rows of Spark's ``binaryFile`` source as uploads of one kind."""
     return files.select(F.col("path").alias("file_path"), F.lit(feed.kind).alias("kind"), "content")
+
+
+def _bulk_csv_rows(files: DataFrame, path: str, line_breaks: bool) -> DataFrame | None:
+    """The rows of the large CSV files under a path as text, or ``None`` if it has no such file."""
+    example = files.where(F.col("length") > LARGEST_CSV_UPLOAD).select("path").first()
+    if example is None:
+        return None
+    reader = files.sparkSession.read.options(
+        header=True, escape='"', multiLine=line_breaks, enforceSchema=False, mode="FAILFAST"
+    )
+    every_file = reader.csv(path, reader.csv(unquote(example.path)).schema)
+    text = every_file.where(F.col("_metadata.file_size") > LARGEST_CSV_UPLOAD)
+    return text.withColumns({name: unless_missing(column_named(name)) for name in text.columns})
+
+
+def _require_usable_file(intake: Intake, feed: Feed, path: str) -> None:
+    if intake.records.where(F.col("status") == ACCEPTED).isEmpty():
+        file = intake.rejected_files().first()
+        detail = f"{file.file_path} is rejected as {file.reason}" if file else "it is empty"
+        raise InputError(f"No usable {feed.kind} file at {path}: {detail}")

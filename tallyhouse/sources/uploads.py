@@ -74,17 +74,22 @@ class Intake:
     @classmethod
     def of_workbooks(cls, files: DataFrame) -> Intake:
         """Read the first sheet of each workbook. Rows without any value are skipped."""
-        sheets = _spread(files).mapInArrow(
+        # Unpacking costs far more per byte than the scan that sized the input partitions.
+        spread = files.select("file_path", "kind", "content").repartition(
+            shuffle_partitions(files.sparkSession), "file_path"
+        )
+        sheets = spread.mapInArrow(
             xlsx.unpack_sheets, from_arrow_schema(xlsx.SHEET_SCHEMA, prefer_timestamp_ntz=True)
         )
         has_value = F.exists("cells", lambda cell: unless_missing(cell).isNotNull())
-        return cls(_with_verdicts(sheets, "xlsx", F.when(has_value, "row")))
+        filled = sheets.where(F.col("row_no").isNull() | has_value)
+        return cls(_with_verdicts(filled, "xlsx", F.lit("row")))
 
     @classmethod
     def of_csv_files(cls, files: DataFrame) -> Intake:
         """Read each CSV file. A record with more or fewer fields than its header is malformed."""
         no_date_cells = F.lit(None).cast("array<timestamp_ntz>")
-        records = split_records(_spread(files)).withColumn("times", no_date_cells)
+        records = split_records(files).withColumn("times", no_date_cells)
         fits = F.size("cells") == F.size("header")
         return cls(_with_verdicts(records, "csv", F.when(fits, "row").otherwise("malformed")))
 
@@ -122,7 +127,7 @@ class Intake:
         def save(name: str) -> None:
             write_json(lists[name], f"{folder}/{name}.json")
             if count := lists[name].count():
-                log.warning("%s/%s.json lists %d left out of the results", folder, name, count)
+                log.warning("Left out %d %s; see %s", count, name.replace("_", " "), folder)
 
         concurrently(self.records.sparkSession, save, lists)
 
@@ -197,12 +202,6 @@ def rejection_reason() -> Column:
     return F.when(F.col("status") != ACCEPTED, F.concat_ws(": ", "status", "missing_columns"))
 
 
-def _spread(files: DataFrame) -> DataFrame:
-    """Taking a file apart costs far more per byte than the scan that sized the partitions."""
-    partitions = shuffle_partitions(files.sparkSession)
-    return files.select("file_path", "kind", "content").repartition(partitions, "file_path")
-
-
 def _with_verdicts(records: DataFrame, file_format: str, data_part: Column) -> DataFrame:
     """Give every record its file's verdict, and keep only the file's own row of a rejected one."""
     lacking = F.array_except(_for_kind(lambda feed: sorted(feed.required)), "header")
@@ -211,11 +210,12 @@ def _with_verdicts(records: DataFrame, file_format: str, data_part: Column) -> D
         .when(F.col("missing_columns").isNotNull(), "missing_columns")
         .otherwise(ACCEPTED)
     )
-    part = F.when(F.col("row_no").isNull(), "file").when(status == ACCEPTED, data_part)
+    is_file = F.col("row_no").isNull()
+    part = F.when(is_file, "file").otherwise(data_part)
     return (
         records.withColumn("missing_columns", F.nullif(F.array_join(lacking, ","), F.lit("")))
         .withColumns({"file_format": F.lit(file_format), "status": status, "part": part})
-        .where(F.col("part").isNotNull())
+        .where(is_file | (F.col("status") == ACCEPTED))
     )
 
 

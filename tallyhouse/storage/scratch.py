@@ -9,6 +9,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,12 +24,13 @@ _ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning":
 def scratch_root(spark: SparkSession) -> str:
     """The shared scratch folder. Only a single-machine session may leave it unset."""
     context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    in_use = context.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
     if not root:
         if not is_single_machine(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tallyhouse-")
-    if not context.getCheckpointDir():
+    if not in_use or urlparse(root).path not in in_use:
         context.setCheckpointDir(root)
     return root.rstrip("/")
 

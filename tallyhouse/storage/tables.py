@@ -9,14 +9,19 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.storage.files import SharedPath
 
+# Up to this many commits, reading a table whole is cheaper than working out what to skip.
+YOUNG_TABLE_COMMITS = 8
+
 
 class Journal:
     """An append-only table."""
@@ -55,6 +60,10 @@ class Journal:
     def read_commit(self, number: int) -> DataFrame:
         return self.read(since=number, before=number + 1)
 
+    def lookup(self, ids: DataFrame, busy: Sequence = (), before: int | None = None) -> DataFrame:
+        """The rows that have one of ``ids``, a single BIGINT column of distinct values."""
+        return _rows_of(self.read(before=before), ids, busy, self.next_commit())
+
     def _folders(self) -> dict[int, str]:
         names = SharedPath(self._spark, f"{self._path}/_commits").child_names()
         return {int(name.partition("-")[0]): name for name in names}
@@ -87,20 +96,13 @@ class KeyedTable:
     def next_commit(self) -> int:
         return self._changes.next_commit()
 
-    def read(self, matching: DataFrame | None = None, busy: Sequence = ()) -> DataFrame:
-        """The table as it is now; later commits do not change the returned DataFrame.
+    def read(self) -> DataFrame:
+        """The table as it is now; later commits do not change the returned DataFrame."""
+        return self._newest(self._versions())
 
-        ``matching`` holds values of some key columns. Only their rows are returned, and they are
-        picked before versions are compared. ``busy`` is the hint of ``lookup_join``.
-        """
-        unfolded = self._snapshots.next_commit()
-        rows = self._snapshots.read_commit(unfolded - 1).union(self._changes.read(since=unfolded))
-        if matching is not None:
-            rows = lookup_join(rows, matching, matching.columns, "left_semi", busy)
-        if self.next_commit() > max(unfolded, 1):
-            newest = F.max_by(F.struct(*self._values, "_removed"), "_commit").alias("newest")
-            rows = rows.groupBy(*self.key).agg(newest).select(*self.key, "newest.*")
-        return rows.where(~F.col("_removed")).select(*self._columns)
+    def lookup(self, ids: DataFrame, busy: Sequence = ()) -> DataFrame:
+        """The rows that have one of ``ids``, a single BIGINT key column of distinct values."""
+        return self._newest(_rows_of(self._versions(), ids, busy, self.next_commit()))
 
     def upsert(self, number: int, rows: DataFrame) -> bool:
         """As commit ``number``, insert ``rows`` or replace the rows that have their keys."""
@@ -122,9 +124,40 @@ class KeyedTable:
         removed = F.col("new").isNull().alias("_removed")
         return self._commit(number, changed.select(*self.key, "new.*", removed))
 
+    def _versions(self) -> DataFrame:
+        unfolded = self._snapshots.next_commit()
+        return self._snapshots.read_commit(unfolded - 1).union(self._changes.read(since=unfolded))
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        # A first commit or a fresh snapshot has only one version of each key.
+        if self.next_commit() > max(self._snapshots.next_commit(), 1):
+            newest = F.max_by(F.struct(*self._values, "_removed"), "_commit").alias("newest")
+            versions = versions.groupBy(*self.key).agg(newest).select(*self.key, "newest.*")
+        return versions.where(~F.col("_removed")).select(*self._columns)
+
     def _commit(self, number: int, changes: DataFrame) -> bool:
         is_new = self._changes.append(number, changes.withColumn("_commit", F.lit(number)))
         if is_new and number + 1 - self._snapshots.next_commit() >= self._snapshot_every:
             folded = self.read().withColumns({"_removed": F.lit(False), "_commit": F.lit(number)})
-            self._snapshots.append(number, folded)
+            self._snapshots.append(number, folded.repartitionByRange(*self.key))
         return is_new
+
+
+def _rows_of(stored: DataFrame, ids: DataFrame, busy: Sequence, commits: int) -> DataFrame:
+    if commits > YOUNG_TABLE_COMMITS:
+        stored = stored.where(_in_ranges_of(ids))
+    return lookup_join(stored, ids, ids.columns, "left_semi", busy)
+
+
+def _in_ranges_of(ids: DataFrame) -> Column:
+    """A filter of at most 65 ranges that cover ``ids``, by which Parquet statistics skip files.
+
+    Ids usually rise with time, and a batch names recent ones plus a few stragglers. The ranges are
+    therefore fine near its largest id and coarse far from it, so a long history is mostly skipped.
+    """
+    (name,) = ids.columns
+    value = F.col(name)
+    distance = ids.agg(F.max(value)).scalar().cast("double") - value
+    banded = ids.dropna().withColumn("band", F.floor(F.log2(distance + 1)))
+    ranges = banded.groupBy("band").agg(F.min(value), F.max(value)).collect()
+    return reduce(or_, (value.between(low, high) for _, low, high in ranges), F.lit(False))

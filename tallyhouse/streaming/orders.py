@@ -142,8 +142,7 @@ class DailySummary(FeedJob):
 
     def _add_to_days(self, number: int) -> None:
         arrived = self._postings.read_commit(number)
-        touched = arrived.select("order_id").distinct()
-        earlier = lookup_join(self._postings.read(before=number), touched, "order_id", "left_semi")
+        earlier = self._postings.lookup(arrived.select("order_id").distinct(), before=number)
         postings = stack(arrived.withColumn("is_new", F.lit(True)), earlier)
         is_new, rows, sides = F.col("is_new"), F.col("order_rows"), ("paid", "refunded")
         money = postings.groupBy("order_id").agg(
@@ -194,10 +193,11 @@ class UnpaidOrders(FeedJob):
 
     def _revise_alerts(self, number: int) -> None:
         arrived = self._events.read_commit(number)
-        busy = busy_keys(arrived, "order_id")
-        still_open = self._alerts.read(arrived.select("order_id").distinct(), busy)
+        touched, busy = arrived.select("order_id").distinct(), busy_keys(arrived, "order_id")
+        still_open = self._alerts.lookup(touched, busy)
         undecided = stack(arrived, still_open).select(*self._alerts.key).dropna().distinct()
-        payments = self._events.read().dropna(subset="payment_datetime").drop("order_datetime")
+        events = self._events.lookup(touched, busy)
+        payments = events.dropna(subset="payment_datetime").drop("order_datetime")
         self._alerts.replace(number, still_open, _unpaid_in_time(undecided, payments, busy))
 
 

@@ -130,7 +130,7 @@ class PaymentSessions(FeedJob):
             (F.max(end) + duration(SESSION_GAP)).alias("latest"),
         )
         busy = busy_keys(arrived, "order_id")
-        stored = self._sessions.read(reach.select("order_id"), busy)
+        stored = self._sessions.lookup(reach.select("order_id"), busy)
         nearby = checkpoint(
             lookup_join(stored, reach, "order_id", busy=busy)
             .where((end >= F.col("earliest")) & (start <= F.col("latest")))

@@ -94,6 +94,8 @@ class WorkbookIntake(StreamJob):
             ids = ["order_id"] if feed is ORDERS else ["order_id", "record_id"]
             rows = scanned.where(F.col("kind") == feed.kind).select(*columns).dropna(subset=ids)
             keyed = rows.distinct().withColumn("row_key", fingerprint(columns))
-            table.append(number, keyed.join(table.read().select("row_key"), "row_key", "left_anti"))
+            # In two steps, so that the small side of each join is one that Spark may broadcast.
+            known = table.read().select("row_key").join(keyed, "row_key", "left_semi")
+            table.append(number, keyed.join(known, "row_key", "left_anti"))
 
         concurrently(self.spark, store, FEEDS)

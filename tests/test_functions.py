@@ -1,4 +1,4 @@
-"""Parsing text and wall-clock arithmetic."""
+"""Parsing text and wall-clock arithmetic. The malformed texts are made up for the tests."""
 
 from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal

@@ -1,4 +1,4 @@
-"""Models are judged on held-out rows, and must not learn from them."""
+"""Models are scored on held-out rows, and must not learn from them."""
 
 import random
 from datetime import date, datetime

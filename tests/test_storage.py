@@ -9,9 +9,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyhouse.storage import scratch
-from tallyhouse.storage.tables import Journal, KeyedTable
+from tallyhouse.storage.tables import YOUNG_TABLE_COMMITS, Journal, KeyedTable
 from tallyhouse.storage.typed_text import read_csv, write_csv
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, executed_plan, rows_of
 
 SCHEMA = "name STRING, value INT"
 
@@ -52,10 +52,21 @@ def test_a_keyed_table_shows_each_keys_latest_change(spark, tmp_path, snapshot_e
     assert dict(table.read().collect()) == {"a": 1, "c": 1, "d": 2, None: None}
     table.upsert(2, rows({"b": 3, "c": 3}))
     assert dict(table.read().collect()) == {"a": 1, "b": 3, "c": 3, "d": 2, None: None}
-    assert table.read(matching=rows({"c": 0}).select("name")).collect() == [("c", 3)]
     assert dict(first.collect()) == {"a": 1, "b": 1, "c": 1, None: 1}
 
 
+def test_a_lookup_in_a_long_history_reads_only_ranges_of_its_ids(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id BIGINT, batch INT", ["id"], snapshot_every=5)
+    for batch in range(YOUNG_TABLE_COMMITS + 1):
+        overlapping = spark.range(100 * batch, 100 * batch + 150)
+        table.upsert(batch, overlapping.withColumn("batch", F.lit(batch)))
+    ids = spark.createDataFrame([[-(2**63)], [3], [820], [940], [2**63 - 1], [None]], "id BIGINT")
+    assert dict(table.lookup(ids).collect()) == {3: 0, 820: 8, 940: 8}
+    assert table.lookup(ids.limit(0)).isEmpty()
+    plan = executed_plan(table.lookup(ids.where("id BETWEEN 0 AND 1000")))
+    assert "And(GreaterThanOrEqual(id,820),LessThanOrEqual(id,820))" in plan
+
+
 def test_csv_outputs_read_back_exactly(spark, tmp_path):
     texts = ["#first", " both ", 'a,"b"', "\\", '\\"', "a\r\nb", "a\rb", "\n", "null", "🧾\0", '""']
     time, amount = datetime(2025, 3, 9, 2, 30, 0, 123456), Decimal("-0.0001")

@@ -85,6 +85,15 @@ def test_a_horizon_forgets_old_exports_but_takes_old_payments(spark, tmp_path):
     assert job.result().count() == 3
 
 
+def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, landing, tmp_path):
+    job = payments.CleanPayments(landing, f"{tmp_path}/job")
+    landing.receive(books_of(spark, payments=[payment(1, 1)] * 30_000), job.feeds)
+    query = job.start(availableNow=True)
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+    assert job.result().count() == 1
+
+
 def test_starting_a_job_leaves_the_session_settings_alone(spark, landing, tmp_path):
     before = spark.conf.getAll
     payments.CleanPayments(landing, f"{tmp_path}/job").catch_up()

@@ -18,7 +18,7 @@ from tallyhouse.sources.delimited import split_records
 from tallyhouse.sources.uploads import KNOWN_TEXT_COLUMNS, MISSING_MARKERS, Intake
 from tallyhouse.storage.typed_text import read_json
 from tests.spreadsheets import read_naively, text_rows, workbook
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, executed_plan, rows_of
 
 HEADER = ["order_id", "order_datetime", "order_amount", "remark"]
 
@@ -215,19 +215,22 @@ def test_files_on_disk_keep_their_extra_columns(spark, tmp_path):
 
 
 def test_large_csv_files_are_streamed_to_the_same_rows(spark, tmp_path, monkeypatch):
-    path = tmp_path / "orders.csv"
-    lines = ["\ufeff" + ",".join(HEADER), '007,,N/A," say ""hi"",\nC:\\"', "", "8,,1.5, x "]
-    path.write_text("\r\n".join(lines), encoding="utf-8", newline="")
-    whole = inputs.read_feed(spark, ORDERS, str(path))
-    monkeypatch.setattr(inputs, "LARGEST_CSV_UPLOAD", 10)
-    streamed = inputs.read_feed(spark, ORDERS, str(path))
-    assert streamed.inputFiles() == [path.as_uri()]
+    header = "\ufeff" + ",".join(HEADER)
+    lines = [header, '007,,N/A," say ""hi"",\nC:\\"', "", "8,2-6-2025 9:05,1, x "]
+    (tmp_path / "large one.csv").write_text("\r\n".join(lines), encoding="utf-8", newline="")
+    (tmp_path / "small.csv").write_text("order_amount,order_datetime,order_id\n5,,9")
+    whole = inputs.read_feed(spark, ORDERS, str(tmp_path), "csv")
+    monkeypatch.setattr(inputs, "LARGEST_CSV_UPLOAD", 50)
+    streamed = inputs.read_feed(spark, ORDERS, str(tmp_path), "csv")
+    assert "FileScan csv" in executed_plan(streamed) and whole.count() == 3
     assert_same_rows(rows_of(streamed), rows_of(whole))
 
 
 def test_an_input_without_a_usable_file_fails_with_its_path(spark, tmp_path):
-    (tmp_path / "orders.xlsx").write_text("Not ready yet")
-    with pytest.raises(InputError, match="orders.xlsx is rejected as unreadable"):
-        inputs.read_feed(spark, ORDERS, f"{tmp_path}/orders.xlsx")
+    (tmp_path / "export.xlsx").write_text("Not ready yet")
+    with pytest.raises(InputError, match="export.xlsx is rejected as unreadable"):
+        inputs.read_feed(spark, ORDERS, f"{tmp_path}/export.xlsx")
+    with pytest.raises(InputError, match="Cannot open the orders input.*absent.csv"):
+        inputs.read_feed(spark, ORDERS, f"{tmp_path}/absent.csv")
     with pytest.raises(InputError, match="Cannot tell the format"):
         inputs.read_feed(spark, ORDERS, str(tmp_path))
