@@ -10,7 +10,6 @@ from tallyhouse.feeds import FEEDS, PAYMENTS, REFUNDS, Feed
 from tallyhouse.functions.money import TOTAL, money_sum
 from tallyhouse.functions.text import column_named, parse_amount, parse_time
 from tallyhouse.operators.cleaning import as_entries, has_keys, parse_values, stack, successful
-from tallyhouse.operators.joins import lookup_join
 
 
 def unreadable_values(books: Books) -> DataFrame:
@@ -63,12 +62,11 @@ def _varies(name: str) -> Column:
 
 def orphan_transactions(books: Books) -> DataFrame:
     """The payments and refunds that name no known order, and so appear in no report."""
-    entries = stack(
-        as_entries(books.payments, PAYMENTS, "payment_status", "gateway"),
-        as_entries(books.refunds, REFUNDS),
+    orphans = books.orphans(PAYMENTS, REFUNDS)
+    return stack(
+        as_entries(orphans.payments, PAYMENTS, "payment_status", "gateway"),
+        as_entries(orphans.refunds, REFUNDS),
     )
-    busy = books.busy(PAYMENTS, "order_id") + books.busy(REFUNDS, "order_id")
-    return lookup_join(entries, books.order_ids(), "order_id", "left_anti", busy)
 
 
 def overstated_payments(books: Books) -> DataFrame:

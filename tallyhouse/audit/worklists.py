@@ -10,10 +10,11 @@ from tallyhouse.feeds import PAYMENTS, REFUNDS, SUCCESS
 from tallyhouse.functions.clock import DAY, day_of, periods_between
 from tallyhouse.functions.money import money_sum, or_zero
 from tallyhouse.operators import rules
-from tallyhouse.operators.cleaning import as_entries, is_success, stack, successful
+from tallyhouse.operators.cleaning import is_success, money_entries, stack
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.scans import running_min, running_sum, scan_groups
-from tallyhouse.operators.totals import order_totals, with_totals
+from tallyhouse.operators.totals import order_view, with_totals
+from tallyhouse.storage.scratch import checkpoint
 
 
 def payment_mismatches(books: Books) -> DataFrame:
@@ -50,12 +51,10 @@ def over_refunds(books: Books) -> DataFrame:
 
     ``crossed_at`` is when the dated refunds first added up to more than the amount.
     """
-    totals = order_totals(
-        successful(books.payments), books.refunds, F.count("refund_id").alias("refund_rows")
-    )
-    refunded = totals.where("refund_rows > 0").select("order_id", "success_sum", "refund_sum")
+    refunded = books.refunded()
     cases = (
-        lookup_join(books.orders.select("order_id", "order_amount"), refunded, "order_id")
+        order_view(refunded.orders, refunded.payments, books.refunds)
+        .select("order_id", "order_amount", "success_sum", "refund_sum")
         .withColumns(
             {
                 "over_amount": F.col("refund_sum") - F.col("order_amount"),
@@ -118,17 +117,16 @@ def late_refunds(books: Books) -> DataFrame:
 
 def negative_entries(books: Books) -> DataFrame:
     """Negative payments and refunds. ``masked`` ones hide in a total that is not negative."""
-    entries = stack(
-        as_entries(successful(books.payments), PAYMENTS), as_entries(books.refunds, REFUNDS)
-    )
-    totals = (
-        entries.groupBy("order_id", "kind")
-        .agg(money_sum("amount").alias("order_total"), F.min("amount").alias("lowest"))
-        .where(F.col("lowest") < 0)
-        .select("order_id", "kind", "order_total", (F.col("order_total") >= 0).alias("masked"))
+    is_negative = F.col("amount") < 0
+    with_copies = money_entries(books.parsed(PAYMENTS), books.parsed(REFUNDS))
+    affected = books.of_orders(with_copies.where(is_negative).select("order_id").distinct())
+    entries = checkpoint(money_entries(affected.payments, affected.refunds))
+    total = money_sum("amount")
+    totals = entries.groupBy("order_id", "kind").agg(
+        total.alias("order_total"), (total >= 0).alias("masked")
     )
     busy = books.busy(PAYMENTS, "order_id") + books.busy(REFUNDS, "order_id")
-    return lookup_join(entries.where(F.col("amount") < 0), totals, ["order_id", "kind"], busy=busy)
+    return lookup_join(entries.where(is_negative), totals, ["order_id", "kind"], busy=busy)
 
 
 def top_exposure_per_day(view: DataFrame, places: int = 5) -> DataFrame:

@@ -14,12 +14,13 @@ from tallyhouse.feeds import ORDERS, PAYMENTS, REFUNDS, Feed
 from tallyhouse.functions.clock import in_period
 from tallyhouse.operators import cleaning
 from tallyhouse.operators.fences import overall_fences
-from tallyhouse.operators.joins import busy_keys
+from tallyhouse.operators.joins import busy_keys, lookup_join
 from tallyhouse.operators.rules import apply_rules
 from tallyhouse.operators.totals import order_view
 from tallyhouse.operators.versions import current_versions, ranking_columns
 from tallyhouse.options import EVERY_RULE, RunOptions
 from tallyhouse.sources.tables import read_table
+from tallyhouse.storage.scratch import stage
 
 
 class Books:
@@ -31,6 +32,7 @@ class Books:
 
     def __init__(self, open_feed: Callable[[Feed], DataFrame]) -> None:
         self._open_feed = cache(open_feed)
+        self._busy_keys = cache(lambda feed, column: busy_keys(self.raw(feed), column))
 
     @classmethod
     def of(cls, orders: DataFrame, payments: DataFrame, refunds: DataFrame) -> Books:
@@ -56,6 +58,20 @@ class Books:
         """All rows, cut into consecutive deliveries at the given export times."""
         return [self.exported(since, before) for since, before in pairwise([None, *cuts, None])]
 
+    def of_orders(self, order_ids: DataFrame) -> Books:
+        """The rows of just these distinct order ids, so that only they are parsed and cleaned.
+
+        The ids are written out now. Spark thus knows their true size, and broadcasts them only if
+        they are few.
+        """
+        ids = stage(order_ids, "order-ids")
+
+        def rows_of(feed: Feed) -> DataFrame:
+            busy = self.busy(feed, "order_id")
+            return lookup_join(self.raw(feed), ids, "order_id", "left_semi", busy)
+
+        return Books(rows_of)
+
     def raw(self, feed: Feed) -> DataFrame:
         return self._open_feed(feed)
 
@@ -78,8 +94,8 @@ class Books:
         return current_versions(rows.select(feed.id_column, *ranking_columns(rows, feed)), feed)
 
     def busy(self, feed: Feed, column: str) -> list:
-        """The few values that dominate a raw column, for salting joins. Scans that column now."""
-        return busy_keys(self.raw(feed), column)
+        """The few values that dominate a raw column, to salt joins by. Scans that column once."""
+        return self._busy_keys(feed, column)
 
     @cached_property
     def orders(self) -> DataFrame:
@@ -93,9 +109,18 @@ class Books:
     def refunds(self) -> DataFrame:
         return self.cleaned(REFUNDS)
 
-    def order_ids(self) -> DataFrame:
-        """The distinct ids of the known orders."""
-        return self.parsed(ORDERS).select("order_id").distinct()
+    def order_ids(self, *feeds: Feed) -> DataFrame:
+        """The distinct order ids that the cleaned rows of these feeds name."""
+        return cleaning.stack(*(self.parsed(feed).select("order_id") for feed in feeds)).distinct()
+
+    def orphans(self, *feeds: Feed) -> Books:
+        """The rows of these feeds that name no known order."""
+        named, known = self.order_ids(*feeds), self.order_ids(ORDERS)
+        return self.of_orders(named.join(known, "order_id", "left_anti"))
+
+    def refunded(self) -> Books:
+        """The rows of the order ids that have a refund."""
+        return self.of_orders(self.order_ids(REFUNDS))
 
     def order_view(self) -> DataFrame:
         """Every cleaned order row with its payment and refund totals."""

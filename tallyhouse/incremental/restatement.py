@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.books import Books
+from tallyhouse.feeds import ORDERS
 from tallyhouse.functions.clock import day_of
 from tallyhouse.operators.cleaning import stack
 from tallyhouse.operators.rules import FLAGS
 from tallyhouse.operators.summaries import SUMMARY_SCHEMA, daily_summary
+from tallyhouse.operators.totals import order_view
 from tallyhouse.storage.tables import KeyedTable
 
 
@@ -31,7 +33,10 @@ class PublishedSummary:
 
         No stored file is touched, and only days whose figures change are written.
         """
-        view = books.order_view().where(day_of("order_datetime").between(first, last))
+        in_range = day_of("order_datetime").between(first, last)
+        order_ids = books.parsed(ORDERS).where(in_range).select("order_id").distinct()
+        affected = books.of_orders(order_ids)
+        view = order_view(books.orders.where(in_range), affected.payments, affected.refunds)
         self._days.replace(
             self._days.next_commit(),
             old=self.read().where(F.col("date").between(first, last)),

@@ -12,8 +12,7 @@ from tallyhouse.books import Books
 from tallyhouse.feeds import PAYMENTS, REFUNDS, Feed
 from tallyhouse.functions.clock import MINUTE, duration, minutes_between
 from tallyhouse.functions.money import money_sum, or_zero
-from tallyhouse.operators.cleaning import as_entries, stack, successful
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.cleaning import money_entries, stack, successful
 from tallyhouse.operators.scans import (
     latest,
     previous,
@@ -26,11 +25,9 @@ from tallyhouse.operators.scans import (
 
 def running_balance(books: Books) -> DataFrame:
     """A statement line per order and time: money in and out, the balance and its low so far."""
-    entries = stack(
-        as_entries(successful(books.payments), PAYMENTS), as_entries(books.refunds, REFUNDS)
-    )
     lines = (
-        entries.dropna(subset=["event_time", "amount"])
+        money_entries(books.payments, books.refunds)
+        .dropna(subset=["event_time", "amount"])
         .groupBy("order_id", F.col("event_time").alias("entry_time"))
         .agg(
             money_sum("amount", F.col("kind") == PAYMENTS.kind).alias("paid"),
@@ -52,14 +49,12 @@ def refund_sources(books: Books) -> DataFrame:
     Among payments at one time the largest id, amount and gateway wins.
     """
     source = ("payment_id", "payment_datetime", "paid_amount", "gateway")
-    payments = successful(books.parsed(PAYMENTS)).dropna(subset="payment_datetime")
+    payments = successful(books.refunded().parsed(PAYMENTS)).dropna(subset="payment_datetime")
     sources = payments.groupBy("order_id", F.col("payment_datetime").alias("time")).agg(
         F.max(F.struct(*source)).alias("payment")
     )
     refunds = books.refunds.select("refund_id", "order_id", "refund_datetime", "refund_amount")
-    timeline = stack(
-        refunds.withColumn("time", F.col("refund_datetime")), _of_refunded_orders(sources, books)
-    )
+    timeline = stack(refunds.withColumn("time", F.col("refund_datetime")), sources)
     # Nulls sort first: an undated refund precedes every payment, a payment the refunds of its time.
     scanned = scan_groups(
         timeline, ["order_id"], ["time", "refund_id"], {"source": latest(F.col("payment"))}
@@ -74,8 +69,7 @@ def refund_allocation(books: Books) -> DataFrame:
     the line at every end gives pieces that each lie in one refund and at most one payment, so the
     work grows with their sum, not their product. What no payment covers has a null ``payment_id``.
     """
-    payments = _of_refunded_orders(as_entries(successful(books.payments), PAYMENTS), books)
-    entries = stack(payments, as_entries(books.refunds, REFUNDS)).where(
+    entries = money_entries(books.refunded().payments, books.refunds).where(
         F.col("event_time").isNotNull() & (F.col("amount") > 0)
     )
     laid_out = scan_groups(
@@ -105,12 +99,6 @@ def refund_allocation(books: Books) -> DataFrame:
     )
 
 
-def _of_refunded_orders(payments: DataFrame, books: Books) -> DataFrame:
-    refunded = books.parsed(REFUNDS).select("order_id").distinct()
-    busy = books.busy(PAYMENTS, "order_id")
-    return lookup_join(payments, refunded, "order_id", "left_semi", busy)
-
-
 def double_charges(books: Books, within_minutes: int = 10) -> DataFrame:
     """Charges that repeat the amount of the order's previous such charge, on any gateway."""
     return _quick_repeats(successful(books.parsed(PAYMENTS)), PAYMENTS, within_minutes)

@@ -33,14 +33,9 @@ LAST_INSTALMENT_WITHIN = 45 * DAY
 def stray_payments(books: Books, *extra: str) -> DataFrame:
     """Successful, dated, positive payments for unknown orders: the earliest row of each id."""
     details = ("payment_datetime", "paid_amount", "order_id", *extra)
-    payments = (
-        successful(books.parsed(PAYMENTS))
-        .where(F.col("payment_datetime").isNotNull() & (F.col("paid_amount") > 0))
-        .select("payment_id", *details)
-        .distinct()
+    strays = successful(books.orphans(PAYMENTS).parsed(PAYMENTS)).where(
+        F.col("payment_datetime").isNotNull() & (F.col("paid_amount") > 0)
     )
-    busy = books.busy(PAYMENTS, "order_id")
-    strays = lookup_join(payments, books.order_ids(), "order_id", "left_anti", busy)
     earliest = F.min(F.struct(*details)).alias("earliest")
     return strays.groupBy("payment_id").agg(earliest).select("payment_id", "earliest.*")
 

@@ -9,7 +9,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.feeds import FAILED, SUCCESS, Feed
+from tallyhouse.feeds import FAILED, PAYMENTS, REFUNDS, SUCCESS, Feed
 from tallyhouse.functions.clock import moment
 from tallyhouse.functions.text import fingerprint, parse_amount, parse_time
 
@@ -107,6 +107,11 @@ def as_entries(rows: DataFrame, feed: Feed, *extra: Column | str) -> DataFrame:
     )
 
 
+def money_entries(payments: DataFrame, refunds: DataFrame) -> DataFrame:
+    """The successful payments and the refunds as one table of entries."""
+    return stack(as_entries(successful(payments), PAYMENTS), as_entries(refunds, REFUNDS))
+
+
 def stack(*frames: DataFrame) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

@@ -52,12 +52,13 @@ def lookup_join(
     """
     keys = [on] if isinstance(on, str) else list(on)
     # Always 0, but not visibly so: the optimizer would drop a literal from the join key.
-    row_salt = lookup_salt = F.hash(*keys) % 1
+    row_salt = lookup_salt = F.hash(*keys).bitwiseAND(0)
     if busy:
         salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
         is_busy = F.col(keys[0]).isin(list(busy))
-        scattered = F.pmod(F.hash(*map(column_named, rows.columns)), F.lit(salts))
-        row_salt = F.when(is_busy, scattered).otherwise(0)
+        # The partition number scatters exact copies too, and is the same if a task is run again.
+        scattered = F.hash(F.spark_partition_id(), *map(column_named, rows.columns))
+        row_salt = F.when(is_busy, F.pmod(scattered, F.lit(salts))).otherwise(0)
         lookup_salt = F.explode(F.sequence(F.lit(0), F.when(is_busy, salts - 1).otherwise(0)))
     joined = rows.withColumn("_salt", row_salt).join(
         lookup.withColumn("_salt", lookup_salt), [*keys, "_salt"], how
