@@ -50,7 +50,7 @@ def orphan_payment_candidates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orphan_payment_assignment(spark: SparkSession, folder: str) -> DataFrame:
-    """Those payments and unpaid orders matched one to one."""
+    """Payments with an unknown order id and unpaid orders, matched one to one."""
     return matching.payment_assignment(Books.in_folder(spark, folder))
 
 

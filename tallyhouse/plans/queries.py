@@ -11,12 +11,13 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.books import Books
+from tallyhouse.feeds import FEEDS
 from tallyhouse.operators.rules import FLAGS
 from tallyhouse.options import EVERY_RULE, MIDSUMMER, NIGHT_HOURS, STANDING_RULES, RunOptions
 from tallyhouse.plans import inspection, load
 from tallyhouse.plans.outputs import RunFolder
 from tallyhouse.plans.requests import run_requests
-from tallyhouse.plans.run import reconcile_books, reconcile_stepwise
+from tallyhouse.plans.run import reconcile, reconcile_books, reconcile_stepwise
 from tallyhouse.sources.queries import uploaded_csv_files, uploaded_workbooks
 from tallyhouse.sources.tables import read_table
 from tallyhouse.sources.uploads import Intake
@@ -110,7 +111,8 @@ def _run_folder(spark: SparkSession, output: str | None) -> RunFolder:
 
 
 def _run(spark: SparkSession, folder: str, output: str | None, options: RunOptions) -> RunFolder:
-    return reconcile_books(Books.in_folder(spark, folder), _run_folder(spark, output), options)
+    inputs = (read_table(spark, folder, feed.table) for feed in FEEDS)
+    return reconcile(spark, *inputs, output or new_folder(spark, "run"), options)
 
 
 def _run_uploads(
