@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.feeds import PAYMENTS
+from tallyhouse.incremental.intake import DeliveredRows
 from tallyhouse.operators.cleaning import require_keys
 from tallyhouse.operators.scans import previous, running_sum, scan_groups
-from tallyhouse.storage.tables import Journal, KeyedTable
+from tallyhouse.storage.tables import KeyedTable
 
+_SIGHTING = ("payment_id", "exported_at", "payment_status")
 _SIGHTING_SCHEMA = "payment_id BIGINT, exported_at TIMESTAMP_NTZ, payment_status STRING"
 _PERIOD_SCHEMA = (
     "payment_id BIGINT, period_no INT, payment_status STRING, valid_from TIMESTAMP_NTZ, "
@@ -58,7 +60,7 @@ class StatusHistory:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._sightings = Journal(spark, f"{folder}/sightings", _SIGHTING_SCHEMA)
+        self._sightings = DeliveredRows(spark, f"{folder}/sightings", _SIGHTING_SCHEMA, _SIGHTING)
         self._periods = KeyedTable(
             spark, f"{folder}/periods", _PERIOD_SCHEMA, ["payment_id", "period_no"]
         )
@@ -66,10 +68,12 @@ class StatusHistory:
     def merge(self, delivery: DataFrame) -> None:
         PAYMENTS.check(delivery)
         number = self._sightings.next_commit()
-        self._sightings.append(number, sightings(require_keys(delivery, PAYMENTS)))
+        self._sightings.record(number, sightings(require_keys(delivery, PAYMENTS)), delivery)
 
         # Sightings left behind by a stopped merge are taken along with the new ones.
         pending = self._sightings.read(since=self._periods.next_commit())
+        if pending.isEmpty():
+            return
         touched = pending.select("payment_id").distinct()
         periods = status_periods(self._sightings.lookup(touched))
         self._periods.replace(number, self._periods.lookup(touched), periods)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.books import Books
 from tallyhouse.feeds import FEEDS, ORDERS, PAYMENTS, REFUNDS, Feed
-from tallyhouse.functions.clock import day_of
 from tallyhouse.functions.money import AMOUNT, FENCE
+from tallyhouse.incremental.intake import DeliveredRows
 from tallyhouse.operators import rules
 from tallyhouse.operators.cleaning import fingerprinted, stack, successful, within_dates
 from tallyhouse.operators.fences import amount_fences, fence_literal
@@ -17,7 +17,6 @@ from tallyhouse.options import EVERY_RULE, RunOptions
 from tallyhouse.session import concurrently
 from tallyhouse.storage.tables import Journal, KeyedTable
 
-_ROW_MARKS = "row_key BINARY, export_day DATE"
 _FLAGS_SCHEMA = ", ".join(f"{flag} BOOLEAN" for flag in rules.FLAGS)
 _VIEW_SCHEMA = (
     f"row_key BINARY, {ORDERS.clean_schema}, {TOTALS_SCHEMA}, weekday INT, {_FLAGS_SCHEMA}"
@@ -38,7 +37,9 @@ class IncrementalView:
         self._spark = spark
         self._options = options
         self._rows = {
-            feed: Journal(spark, f"{folder}/{feed.kind}", f"{_ROW_MARKS}, {feed.clean_schema}")
+            feed: DeliveredRows(
+                spark, f"{folder}/{feed.kind}", f"row_key BINARY, {feed.clean_schema}", ["row_key"]
+            )
             for feed in FEEDS
         }
         self._amounts = Journal(spark, f"{folder}/amounts", f"order_amount {AMOUNT}, count BIGINT")
@@ -53,7 +54,10 @@ class IncrementalView:
         number = self._deliveries()
 
         def record(feed: Feed) -> None:
-            self._rows[feed].append(number, self._unseen(delivery, feed))
+            rows = fingerprinted(delivery.cleaned(feed), feed)
+            if feed is ORDERS:
+                rows = within_dates(rows, self._options.earliest, self._options.latest)
+            self._rows[feed].record(number, rows, delivery.raw(feed))
 
         concurrently(self._spark, record, FEEDS)
         self.resume()
@@ -75,17 +79,6 @@ class IncrementalView:
     def _deliveries(self) -> int:
         return max(journal.next_commit() for journal in self._rows.values())
 
-    def _unseen(self, delivery: Books, feed: Feed) -> DataFrame:
-        day = day_of("exported_at")
-        rows = fingerprinted(delivery.cleaned(feed), feed).withColumn("export_day", day)
-        if feed is ORDERS:
-            rows = within_dates(rows, self._options.earliest, self._options.latest)
-        # Copies share their export time, so Parquet statistics rule out all other stored files.
-        # Spark consults them for dates, but not for times without a zone.
-        first, last = delivery.raw(feed).agg(F.min(day), F.max(day)).first()
-        stored = self._rows[feed].read().where(F.col("export_day").between(first, last))
-        return rows.join(stored.select("row_key"), "row_key", "left_anti")
-
     def _add_to_totals(self, number: int) -> None:
         since = self._totals.next_commit()
         payments, refunds = (self._rows[feed].read(since) for feed in (PAYMENTS, REFUNDS))

@@ -9,6 +9,8 @@ from tallyhouse.incremental.current import CurrentRecords
 from tallyhouse.incremental.history import StatusHistory
 from tallyhouse.incremental.restatement import PublishedSummary
 from tallyhouse.incremental.view import IncrementalView
+from tallyhouse.options import HALF_YEAR
+from tallyhouse.storage import tables
 from tests.shops import at, books_of, order, overlapping_deliveries, payment
 from tests.support import Stop, assert_same_table, stated, stop_before_commit
 
@@ -41,6 +43,10 @@ def test_history_takes_late_sightings_and_survives_a_stop(spark, awkward_shop, t
     history.merge(third.raw(PAYMENTS))
     assert_same_table(history.read(), stated("payment_status_history", awkward_shop))
 
+    files = sorted((tmp_path / "periods").rglob("*"))
+    history.merge(second.raw(PAYMENTS))
+    assert sorted((tmp_path / "periods").rglob("*")) == files
+
 
 @pytest.mark.parametrize("table", ["refunds", "fences", "view"])
 def test_the_view_survives_a_stop_at_any_table(spark, awkward_shop, tmp_path, table):
@@ -56,6 +62,18 @@ def test_the_view_survives_a_stop_at_any_table(spark, awkward_shop, tmp_path, ta
     assert_same_table(view.read(), stated("detect_anomalies", awkward_shop))
 
 
+def test_the_view_is_right_after_every_delivery_of_a_long_life(
+    spark, awkward_shop, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(tables, "YOUNG_TABLE_COMMITS", 0)
+    first, second = Books.in_folder(spark, awkward_shop).deliveries([HALF_YEAR])
+    view = IncrementalView(spark, str(tmp_path))
+    view.merge(first)
+    assert_same_table(view.read(), stated("half_year_detect_anomalies", awkward_shop))
+    view.merge(second)
+    assert_same_table(view.read(), stated("detect_anomalies", awkward_shop))
+
+
 def test_moving_fences_rewrite_only_the_orders_that_they_pass(spark, tmp_path):
     view = IncrementalView(spark, str(tmp_path))
 
