@@ -1,4 +1,4 @@
-"""What cleaning and joining silently lose or count twice."""
+"""What exporting, cleaning and joining silently lose or count twice."""
 
 from __future__ import annotations
 
@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.books import Books
 from tallyhouse.feeds import FEEDS, PAYMENTS, REFUNDS, Feed
-from tallyhouse.functions.money import TOTAL, money_sum
+from tallyhouse.functions.clock import minutes_between
+from tallyhouse.functions.money import TOTAL, money_sum, ratio
 from tallyhouse.functions.text import column_named, parse_amount, parse_time
 from tallyhouse.operators.cleaning import as_entries, has_keys, parse_values, stack, successful
+from tallyhouse.operators.scans import previous, scan_groups
+from tallyhouse.storage.scratch import checkpoint
 
 
 def unreadable_values(books: Books) -> DataFrame:
@@ -60,6 +63,31 @@ def _varies(name: str) -> Column:
     return (F.min(value) != F.max(value)) | F.count(value).between(1, F.count("*") - 1)
 
 
+def export_gaps(books: Books, every_minutes: int = 15, least_rows: int = 50) -> DataFrame:
+    """Silences between a feed's exports that are too long to be chance.
+
+    A quiet feed may skip many scheduled exports and a busy one none. So a silence is measured by
+    the ``expected_rows`` that the skipped exports would have brought at the feed's average rate.
+    """
+    arrivals = (
+        books.raw(feed).select(F.lit(feed.kind).alias("kind"), "exported_at") for feed in FEEDS
+    )
+    exports = checkpoint(stack(*arrivals).groupBy("kind", "exported_at").count())
+    covered = minutes_between(F.min("exported_at"), F.max("exported_at")) + every_minutes
+    # There is one rate per feed.
+    rates = F.broadcast(exports.groupBy("kind").agg(ratio(F.sum("count"), covered).alias("rate")))
+
+    silence = minutes_between("last.exported_at", "exported_at")
+    paired = scan_groups(exports, ["kind"], ["exported_at"], {"last": previous("exported_at")})
+    gaps = paired.join(rates, "kind").select(
+        "kind",
+        F.col("last.exported_at").alias("silent_from"),
+        F.col("exported_at").alias("silent_until"),
+        ((silence - every_minutes) * F.col("rate")).alias("expected_rows"),
+    )
+    return gaps.where(F.col("expected_rows") >= least_rows)
+
+
 def orphan_transactions(books: Books) -> DataFrame:
     """The payments and refunds that name no known order, and so appear in no report."""
     orphans = books.orphans(PAYMENTS, REFUNDS)

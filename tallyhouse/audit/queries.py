@@ -18,6 +18,11 @@ def conflicting_ids(spark: SparkSession, folder: str) -> DataFrame:
     return quality.conflicting_ids(Books.in_folder(spark, folder))
 
 
+def export_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods in which a feed was silent for so long that exports are probably missing."""
+    return quality.export_gaps(Books.in_folder(spark, folder))
+
+
 def orphan_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Payments and refunds that name no known order."""
     return quality.orphan_transactions(Books.in_folder(spark, folder))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.tables import read_table
-from tallyhouse.sources.uploads import Intake
+from tallyhouse.sources.uploads import Intake, repeated_files
 from tallyhouse.storage.scratch import new_folder
 
 
@@ -41,3 +41,12 @@ def validate_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """For every uploaded file: is it readable, has it its columns, and how many rows has it?"""
     workbooks, csv_files = uploaded_workbooks(spark, folder), uploaded_csv_files(spark, folder)
     return workbooks.verdicts().unionByName(csv_files.verdicts())
+
+
+def resent_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """Uploaded files that repeat an earlier file byte for byte under another path."""
+    workbooks, csv_files = (
+        repeated_files(read_table(spark, folder, table))
+        for table in ("workbook_uploads", "csv_uploads")
+    )
+    return workbooks.unionByName(csv_files)

@@ -83,6 +83,15 @@ def test_every_input_format_gives_the_worked_example(spark, tmp_path, file_forma
     assert list(map(tuple, saved.collect())) == worked_example.DAILY_REPORT
 
 
+def test_extra_order_columns_of_any_name_reach_the_flagged_orders(spark, tmp_path):
+    orders, payments, refunds = worked_example.frames(spark)
+    extras = {name: F.lit(name) for name in ("v.a.t.", "ship to", "a`b", "date", "x_anomaly_note")}
+    saved = reconcile(spark, orders.withColumns(extras), payments, refunds, str(tmp_path))
+    flagged = saved.flagged_orders().collect()
+    assert len(flagged) == 11
+    assert all(row[name] == name for row in flagged for name in extras)
+
+
 def test_the_command_line_shows_a_run_or_says_what_is_wrong(spark, tmp_path, capsys):
     assert main(["inspect", f"--outdir={tmp_path}"]) == 1
     assert "run the reconciliation into it first" in capsys.readouterr().err

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse import FEEDS, ORDERS, InputError
 from tallyhouse.sources import inputs, queries
 from tallyhouse.sources.delimited import split_records
-from tallyhouse.sources.uploads import KNOWN_TEXT_COLUMNS, MISSING_MARKERS, Intake
+from tallyhouse.sources.uploads import KNOWN_TEXT_COLUMNS, MISSING_MARKERS, Intake, repeated_files
 from tallyhouse.storage.typed_text import read_json
 from tests.spreadsheets import read_naively, text_rows, workbook
 from tests.support import assert_same_rows, executed_plan, rows_of
@@ -201,6 +201,27 @@ def test_validation_counts_the_rows_that_the_scans_give(spark, medium_shop):
     assert found == {row.file_path: row.data_rows for row in files}
 
 
+def test_a_resent_file_points_to_the_first_with_its_bytes(spark, as_on_a_cluster):
+    early, late = datetime(2025, 1, 1), datetime(2025, 2, 1)
+    files = spark.createDataFrame(
+        [
+            ("late", "orders", late, "a"),
+            ("original", "orders", early, "a"),
+            ("same minute", "orders", early, "a"),
+            ("other kind", "refunds", late, "a"),
+            ("other bytes", "orders", late, "a "),
+            ("empty", "orders", early, ""),
+            ("empty again", "orders", late, ""),
+        ],
+        "file_path STRING, kind STRING, uploaded_at TIMESTAMP_NTZ, content STRING",
+    )
+    assert sorted(repeated_files(files).collect()) == [
+        ("orders", "empty again", late, "empty", early),
+        ("orders", "late", late, "original", early),
+        ("orders", "same minute", early, "original", early),
+    ]
+
+
 def test_files_on_disk_keep_their_extra_columns(spark, tmp_path):
     dated = '<row><c><v>2</v></c><c r="E2" s="1"><v>45810</v></c></row>'
     taxed = text_rows([[*HEADER[:3], "v.a.t."], ["1", "", "", "20"]])
