@@ -85,12 +85,13 @@ def unusual_days(view: DataFrame, year: int, history_days: int = 28) -> DataFram
 
 def time_to_payment(books: Books) -> DataFrame:
     """Per order month: exact percentiles of the minutes until the first successful payment."""
-    orders = books.orders.select("order_id", "order_datetime").dropna()
-    view = join_totals(orders, payment_totals(books.payments))
-    waits = view.groupBy(
-        month_of("order_datetime").alias("month"),
-        minutes_between("order_datetime", "first_success_time").alias("wait"),
-    ).count()
+    orders = books.orders.select("order_id", "order_datetime")
+    waits = aggregate_shared(
+        join_totals(orders, payment_totals(books.payments)),
+        {"month": month_of("order_datetime")},
+        F.count("*").alias("count"),
+        also_by=[minutes_between("order_datetime", "first_success_time").alias("wait")],
+    ).dropna(subset="month")
     wait = F.col("wait")
 
     def rows_where(condition: Column) -> Column:

@@ -43,8 +43,8 @@ def aggregate_shared(
 ) -> DataFrame:
     """Group by ``keys`` and ``also_by``, such that later filters on ``keys`` are not pushed down.
 
-    Pushed down, such a filter would reach the view's orders but not those of its fences. The two
-    could then not share one scan and shuffle, which costs far more than the filter saves.
+    Pushed down, such a filter would reach one use of the orders but not another, such as the
+    fences. The two could not share a scan and shuffle, which costs far more than the filter saves.
     """
     grouped = view.groupBy(*also_by, *(key.alias(f"_{name}") for name, key in keys.items()))
     restated = (F.max(key).alias(name) for name, key in keys.items())

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from tallyhouse import get_session
 from tallyhouse.session import temporary_settings
 from tests import shops
-from tests.support import sample_folder
+from tests.support import CLUSTER_LIKE, sample_folder
 
 
 @pytest.fixture(scope="session")
@@ -37,12 +37,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 @pytest.fixture
 def as_on_a_cluster(spark) -> Iterator[None]:
-    """Keep small data in several partitions and shuffle its joins, as large data would be."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with temporary_settings(spark, settings):
+    with temporary_settings(spark, CLUSTER_LIKE):
         yield
 
 

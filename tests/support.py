@@ -17,6 +17,12 @@ from tallyhouse.feeds import FEEDS
 from tallyhouse.statements import statement
 from tallyhouse.storage.files import SharedPath
 
+# Keep small data in several partitions and shuffle its joins, as large data would be.
+CLUSTER_LIKE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def sample_folder(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
@@ -47,9 +53,9 @@ def assert_same_rows(actual: Iterable[dict], expected: Iterable[dict]) -> None:
     assert len(actual) == len(expected)
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """The same column names, order and types, and the same rows."""
-    table = actual.toArrow()
+    table = actual.toArrow() if isinstance(actual, DataFrame) else actual
     assert _layout(table.schema) == _layout(expected.schema)
     assert_same_rows(table.to_pylist(), expected.to_pylist())
 

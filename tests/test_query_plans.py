@@ -31,6 +31,10 @@ def test_each_feed_is_scanned_once_and_stays_in_the_jvm(spark, small_shop, name)
         assert operator not in plan
 
 
+def test_counts_and_percentiles_of_waits_share_their_scans(spark, small_shop):
+    assert executed_plan(QUERIES["time_to_payment"](spark, small_shop)).count("FileScan") == 2
+
+
 def test_the_status_filter_reaches_the_scan(spark, small_shop):
     scan = executed_plan(QUERIES["payment_totals"](spark, small_shop)).rpartition("FileScan")[2]
     assert "EqualTo(payment_status,SUCCESS)" in scan

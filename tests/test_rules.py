@@ -79,6 +79,15 @@ def test_daily_report_is_in_date_order(books):
     assert list(map(tuple, report.collect())) == worked_example.DAILY_REPORT
 
 
+def test_copies_row_order_and_partitioning_change_nothing(spark):
+    scrambled = (
+        raw.union(raw).repartition(5).sortWithinPartitions(F.hash(*raw.columns))
+        for raw in worked_example.frames(spark)
+    )
+    report = summaries.daily_report(Books.of(*scrambled).checked_orders())
+    assert list(map(tuple, report.collect())) == worked_example.DAILY_REPORT
+
+
 def test_optional_rules_are_off_by_default(books):
     expected = worked_example.FLAGGED | {rules.OFFHOURS: [], rules.WEEKEND: []}
     assert flagged_ids(books.checked_orders(RunOptions())) == expected

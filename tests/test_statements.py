@@ -1,33 +1,54 @@
 """Every query that has a SQL statement returns exactly what the statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallyhouse.catalog import all_queries
+from tallyhouse.session import temporary_settings
 from tallyhouse.statements import has_statement
-from tests.support import assert_same_table, stated
+from tests.support import CLUSTER_LIKE, assert_same_table, stated
 
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if has_statement(name)]
+CASES = [
+    *((shop, name) for shop in ("awkward_shop", "empty_shop") for name in STATED),
+    ("medium_shop", "detect_anomalies"),
+    ("medium_shop", "order_details"),
+    ("medium_shop", "reconcile_default_run"),
+]
+
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The future result of each selected case.
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_rows(spark, as_on_a_cluster, awkward_shop, name):
-    expected = stated(name, awkward_shop)
-    assert expected.num_rows > 0
-    assert_same_table(QUERIES[name](spark, awkward_shop), expected)
+    Tiny queries spend their time planning on one thread, so several run at once, each in a session
+    of its own.
+    """
+    selected = (test.callspec.params for test in request.session.items if test.path == request.path)
+    cases = [(params["shop"], params["name"]) for params in selected]
+    folders = {shop: request.getfixturevalue(shop) for shop, _ in cases}
 
+    def run(shop, name):
+        session = spark.newSession()
+        with temporary_settings(session, CLUSTER_LIKE if shop == "awkward_shop" else {}):
+            return QUERIES[name](session, folders[shop]).toArrow()
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_empty_tables(spark, empty_shop, name):
-    assert_same_table(QUERIES[name](spark, empty_shop), stated(name, empty_shop))
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", ["detect_anomalies", "order_details", "reconcile_default_run"])
-def test_on_the_sample_shop(spark, medium_shop, name):
-    assert_same_table(QUERIES[name](spark, medium_shop), stated(name, medium_shop))
+@pytest.mark.parametrize(("shop", "name"), CASES)
+def test_a_query_equals_its_statement(request, results, shop, name):
+    expected = stated(name, request.getfixturevalue(shop))
+    assert expected.num_rows > 0 or shop == "empty_shop"
+    assert_same_table(results[shop, name].result(), expected)
 
 
+@pytest.mark.parametrize("shop", ["empty_shop"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])
-def test_queries_without_a_statement_accept_empty_tables(spark, empty_shop, name):
+def test_a_query_without_a_statement_accepts_empty_tables(results, shop, name):
     fixed_rows = {"run_report_json": 1, "approx_amount_fences": 1, "daily_order_forecast": 31}
-    assert len(QUERIES[name](spark, empty_shop).collect()) == fixed_rows.get(name, 0)
+    assert results[shop, name].result().num_rows == fixed_rows.get(name, 0)
