@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.books import Books
-from tallyhouse.feeds import FEEDS, PAYMENTS, REFUNDS, Feed
+from tallyhouse.feeds import FEEDS, ORDERS, PAYMENTS, REFUNDS, Feed
 from tallyhouse.functions.clock import minutes_between
 from tallyhouse.functions.money import TOTAL, money_sum, ratio
 from tallyhouse.functions.text import column_named, parse_amount, parse_time
 from tallyhouse.operators.cleaning import as_entries, has_keys, parse_values, stack, successful
 from tallyhouse.operators.scans import previous, scan_groups
+from tallyhouse.session import concurrently
 from tallyhouse.storage.scratch import checkpoint
 
 
@@ -43,7 +44,8 @@ def conflicting_ids(books: Books) -> DataFrame:
     """Ids that keep several rows after cleaning, with the columns in which those rows differ."""
 
     def conflicts(feed: Feed) -> DataFrame:
-        rows = books.cleaned(feed)
+        repeated = books.parsed(feed).groupBy(feed.id_column).count().where(F.col("count") > 1)
+        rows = books.narrowed_to(repeated.drop("count")).cleaned(feed)
         compared = sorted(set(rows.columns) - {feed.id_column})
         differing = F.concat_ws(",", *(F.when(_varies(name), name) for name in compared))
         spread = F.max(feed.amount_column) - F.min(feed.amount_column)
@@ -54,7 +56,7 @@ def conflicting_ids(books: Books) -> DataFrame:
             spread.cast(TOTAL).alias("amount_spread"),
         ).where(F.col("versions") > 1)
 
-    return stack(*map(conflicts, FEEDS))
+    return stack(*concurrently(books.raw(ORDERS).sparkSession, conflicts, FEEDS))
 
 
 def _varies(name: str) -> Column:

@@ -119,7 +119,7 @@ def negative_entries(books: Books) -> DataFrame:
     """Negative payments and refunds. ``masked`` ones hide in a total that is not negative."""
     is_negative = F.col("amount") < 0
     with_copies = money_entries(books.parsed(PAYMENTS), books.parsed(REFUNDS))
-    affected = books.of_orders(with_copies.where(is_negative).select("order_id").distinct())
+    affected = books.narrowed_to(with_copies.where(is_negative).select("order_id").distinct())
     entries = checkpoint(money_entries(affected.payments, affected.refunds))
     total = money_sum("amount")
     totals = entries.groupBy("order_id", "kind").agg(

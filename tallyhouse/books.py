@@ -58,17 +58,17 @@ class Books:
         """All rows, cut into consecutive deliveries at the given export times."""
         return [self.exported(since, before) for since, before in pairwise([None, *cuts, None])]
 
-    def of_orders(self, order_ids: DataFrame) -> Books:
-        """The rows of just these distinct order ids, so that only they are parsed and cleaned.
+    def narrowed_to(self, ids: DataFrame) -> Books:
+        """The rows that have one of ``ids``, so that only they are parsed and cleaned.
 
-        The ids are written out now. Spark thus knows their true size, and broadcasts them only if
-        they are few.
+        ``ids`` is one column of distinct values, such as ``order_id``. It is written out now, so
+        that Spark knows its true size and broadcasts it only if it is small.
         """
-        ids = stage(order_ids, "order-ids")
+        (column,) = ids.columns
+        wanted = stage(ids, "ids")
 
         def rows_of(feed: Feed) -> DataFrame:
-            busy = self.busy(feed, "order_id")
-            return lookup_join(self.raw(feed), ids, "order_id", "left_semi", busy)
+            return lookup_join(self.raw(feed), wanted, column, "left_semi", self.busy(feed, column))
 
         return Books(rows_of)
 
@@ -116,11 +116,11 @@ class Books:
     def orphans(self, *feeds: Feed) -> Books:
         """The rows of these feeds that name no known order."""
         named, known = self.order_ids(*feeds), self.order_ids(ORDERS)
-        return self.of_orders(named.join(known, "order_id", "left_anti"))
+        return self.narrowed_to(named.join(known, "order_id", "left_anti"))
 
     def refunded(self) -> Books:
         """The rows of the order ids that have a refund."""
-        return self.of_orders(self.order_ids(REFUNDS))
+        return self.narrowed_to(self.order_ids(REFUNDS))
 
     def order_view(self) -> DataFrame:
         """Every cleaned order row with its payment and refund totals."""

@@ -35,7 +35,7 @@ class PublishedSummary:
         """
         in_range = day_of("order_datetime").between(first, last)
         order_ids = books.parsed(ORDERS).where(in_range).select("order_id").distinct()
-        affected = books.of_orders(order_ids)
+        affected = books.narrowed_to(order_ids)
         view = order_view(books.orders.where(in_range), affected.payments, affected.refunds)
         self._days.replace(
             self._days.next_commit(),

@@ -56,7 +56,8 @@ def lookup_join(
     if busy:
         salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
         is_busy = F.col(keys[0]).isin(list(busy))
-        # The partition number scatters exact copies too, and is the same if a task is run again.
+        # With the partition number, exact copies stay together only as far as they already were.
+        # Unlike a random salt, it is the same when a task is run again.
         scattered = F.hash(F.spark_partition_id(), *map(column_named, rows.columns))
         row_salt = F.when(is_busy, F.pmod(scattered, F.lit(salts))).otherwise(0)
         lookup_salt = F.explode(F.sequence(F.lit(0), F.when(is_busy, salts - 1).otherwise(0)))
