@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.sources.resends import repeated_files
 from tallyhouse.sources.tables import read_table
-from tallyhouse.sources.uploads import Intake, repeated_files
+from tallyhouse.sources.uploads import Intake
 from tallyhouse.storage.scratch import new_folder
 
 
@@ -44,9 +45,9 @@ def validate_uploads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resent_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """Uploaded files that repeat an earlier file byte for byte under another path."""
-    workbooks, csv_files = (
-        repeated_files(read_table(spark, folder, table))
-        for table in ("workbook_uploads", "csv_uploads")
+    """Uploaded files that hold exactly the rows of an earlier file under another path."""
+    workbooks = read_table(spark, folder, "workbook_uploads")
+    csv_files = read_table(spark, folder, "csv_uploads")
+    return repeated_files(workbooks, Intake.of_workbooks(workbooks)).unionByName(
+        repeated_files(csv_files, Intake.of_csv_files(csv_files))
     )
-    return workbooks.unionByName(csv_files)

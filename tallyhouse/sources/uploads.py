@@ -18,7 +18,6 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.feeds import FEEDS, ORDERS, Feed, InputError
 from tallyhouse.functions.text import parse_amount, parse_time
-from tallyhouse.operators.joins import busy_keys, lookup_join
 from tallyhouse.session import concurrently, shuffle_partitions
 from tallyhouse.sources import xlsx
 from tallyhouse.sources.delimited import split_records
@@ -173,21 +172,6 @@ class Intake:
         return [row.name for row in rows]
 
 
-def repeated_files(files: DataFrame) -> DataFrame:
-    """The uploads whose bytes equal an earlier upload's of the same kind, and which one that was.
-
-    Only digests are shuffled. ``files`` must also have ``uploaded_at``.
-    """
-    digest = F.sha2(F.col("content").cast("binary"), 256).alias("digest")
-    digests = stage(files.select(digest, "kind", "file_path", "uploaded_at"), "digests")
-    first = F.min(F.struct("uploaded_at", "file_path"))
-    originals = digests.groupBy("digest", "kind").agg(
-        first["file_path"].alias("first_path"), first["uploaded_at"].alias("first_uploaded_at")
-    )
-    paired = lookup_join(digests, originals, ["digest", "kind"], busy=busy_keys(digests, "digest"))
-    return paired.where(F.col("file_path") != F.col("first_path")).drop("digest")
-
-
 def with_known_columns(records: DataFrame, *kept: Column | str) -> DataFrame:
     """Each record's ``kept`` columns, then its typed values under names common to all kinds."""
     time_column = _for_kind(lambda feed: feed.time_column)

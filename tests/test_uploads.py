@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tallyhouse import FEEDS, ORDERS, InputError
 from tallyhouse.sources import inputs, queries
 from tallyhouse.sources.delimited import split_records
-from tallyhouse.sources.uploads import KNOWN_TEXT_COLUMNS, MISSING_MARKERS, Intake, repeated_files
+from tallyhouse.sources.resends import repeated_files
+from tallyhouse.sources.uploads import KNOWN_TEXT_COLUMNS, MISSING_MARKERS, Intake
 from tallyhouse.storage.typed_text import read_json
 from tests.spreadsheets import read_naively, text_rows, workbook
 from tests.support import assert_same_rows, executed_plan, rows_of
@@ -201,24 +202,24 @@ def test_validation_counts_the_rows_that_the_scans_give(spark, medium_shop):
     assert found == {row.file_path: row.data_rows for row in files}
 
 
-def test_a_resent_file_points_to_the_first_with_its_bytes(spark, as_on_a_cluster):
+def test_a_resent_file_points_to_the_first_with_its_rows(spark, as_on_a_cluster):
     early, late = datetime(2025, 1, 1), datetime(2025, 2, 1)
+    header = "order_id,order_datetime,order_amount\n"
     files = spark.createDataFrame(
         [
-            ("late", "orders", late, "a"),
-            ("original", "orders", early, "a"),
-            ("same minute", "orders", early, "a"),
-            ("other kind", "refunds", late, "a"),
-            ("other bytes", "orders", late, "a "),
-            ("empty", "orders", early, ""),
-            ("empty again", "orders", late, ""),
+            ("original", early, header + "1,,5\n2,,6"),
+            ("same minute", early, header + "1,,5\n2,,6"),
+            ("saved again", late, 'order_amount,order_id,order_datetime\r\n6.0,"2",\r\n5,1,N/A'),
+            ("other amount", late, header + "1,,5\n2,,7"),
+            ("a row thrice", late, header + "1,,5\n2,,6\n2,,6\n2,,6"),
+            ("no rows", early, header),
+            ("no rows again", late, header),
         ],
-        "file_path STRING, kind STRING, uploaded_at TIMESTAMP_NTZ, content STRING",
-    )
-    assert sorted(repeated_files(files).collect()) == [
-        ("orders", "empty again", late, "empty", early),
-        ("orders", "late", late, "original", early),
-        ("orders", "same minute", early, "original", early),
+        "file_path STRING, uploaded_at TIMESTAMP_NTZ, content STRING",
+    ).withColumn("kind", F.lit("orders"))
+    assert sorted(repeated_files(files, Intake.of_csv_files(files)).collect()) == [
+        ("same minute", "orders", 2, early, "original", early),
+        ("saved again", "orders", 2, late, "original", early),
     ]
 
 
