@@ -11,13 +11,30 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.corpus import texts
 from tallyhouse.llm.decontamination import find_leaks
 from tallyhouse.llm.exact_dedup import exact_duplicates
+from tallyhouse.llm.extraction import extract_text
+from tallyhouse.llm.licenses import find_licenses
 from tallyhouse.llm.mixing import Mixture, cyclic_weights
+from tallyhouse.llm.near_dedup import near_duplicates
 from tallyhouse.llm.secrets import KNOWN_SHAPES, RANDOM, secret_spans
 from tallyhouse.llm.sharding import assign_shards
+from tallyhouse.llm.suffix_tree import score_texts
+from tallyhouse.llm.toxicity import ToxicityModel
 from tallyhouse.sources.tables import read_table
 
 SHARDS = 8
 SOURCE_WEIGHTS = (5, 2, 1)
+TOXICITY_TEST_FOLD, LANGUAGE_MODEL_TEST_FOLD = 0, 1
+
+
+def fold() -> Column:
+    """Which of five folds a row's ``doc_id`` puts it in."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, sf_dir: str) -> ToxicityModel:
+    """A model of the folder's ``labels`` for ``docs``, fitted without the test fold."""
+    labels = read_table(spark, sf_dir, "labels")
+    return ToxicityModel.fit(docs, labels.where(fold() != TOXICITY_TEST_FOLD))
 
 
 def standard_mixture(docs: DataFrame) -> Mixture:
@@ -89,3 +106,49 @@ def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(listed(spans_of(*known)), 256).alias("base_sha256"),
         listed(spans_of(*known, RANDOM)).alias("spans"),
     )
+
+
+def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: where it names licenses outright, and all the licenses whose notices it holds."""
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+    best_block = F.coalesce(F.array_max("blocks.containment"), F.lit(0.0))
+    return find_licenses(read_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min("phrases.word").alias("first_word"),
+        F.array_max("phrases.word").alias("last_word"),
+        listed(F.col("phrases.label")).alias("base_labels"),
+        listed(F.concat("phrases.label", "blocks.label")).alias("labels"),
+        F.when(F.size("phrases") > 0, 1.0).otherwise(best_block).alias("score"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: how likely it is toxic, and whether its label was held out of training."""
+    docs = read_table(spark, sf_dir, "documents")
+    return toxicity_model(spark, docs, sf_dir).score(docs).select(
+        "doc_id",
+        (fold() == TOXICITY_TEST_FOLD).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: its log10 probability under a suffix tree learned from four of five folds."""
+    return score_texts(read_table(spark, sf_dir, "documents"), fold() != LANGUAGE_MODEL_TEST_FOLD)
+
+
+def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: its group of near duplicates, of which the smallest id stays."""
+    return near_duplicates(read_table(spark, sf_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per page: its main text."""
+    extracted = extract_text(read_table(spark, sf_dir, "pages"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))

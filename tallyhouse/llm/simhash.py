@@ -1,6 +1,6 @@
 """SimHash fingerprints of sliding word windows, and a multi-index for Hamming search.
 
-Bit ``b`` of a window's fingerprint is set if most of its words' hashes have it set. The 64 vote
+Bit ``b`` of a window's fingerprint is set if most of its words' hashes have it set. The vote
 counters are packed side by side in a few long integers, called lanes, so one addition counts many
 bits at once. A running sum of the lanes along the text makes the votes of any window a difference of
 two rows, whatever its size. Everything is a column expression.
@@ -19,21 +19,25 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.ranges import constant_array
 
-BITS = 64
-# A lane's last counter starts no higher than this bit, which leaves it room to count the words of the
-# longest array that Spark can hold. Carries between counters cancel out in a difference.
-_HIGHEST_COUNTER = 36
+# As many counters as six lanes hold for windows of up to 62 words.
+BITS = 54
+# Running sums start afresh after so many words, which bounds them and the rows a task must buffer.
+_SEGMENT_WORDS = 8192
 
 
 @dataclass(frozen=True)
 class _Lanes:
-    """Packed vote counters of ``width`` bits each."""
+    """Packed vote counters of ``width`` bits each, for running sums over up to ``most_words``.
+
+    Carries between counters cancel out in a difference, so only a lane's last needs extra room.
+    """
 
     width: int
+    most_words: int
 
     def layout(self) -> list[tuple[int, int]]:
         """Per lane: the lowest hash bit that it counts, and a mask of its counters' lowest bits."""
-        per_lane = _HIGHEST_COUNTER // self.width + 1
+        per_lane = (63 - self.most_words.bit_length()) // self.width + 1
         lanes = []
         for residue in range(self.width):
             bits = range(residue, BITS, self.width)
@@ -70,24 +74,28 @@ def window_fingerprints(
     Windows of all ``sizes``, which are multiples of ``stride``, begin at every ``stride``-th word.
     ``keys`` identify a row. If the rows are partitioned by them, nothing is shuffled.
     """
-    packing = _Lanes((max(sizes) + 1).bit_length())
-    starts = F.sequence(F.lit(0), F.size("words"), F.lit(stride))
+    own_words = _SEGMENT_WORDS // stride * stride
+    packing = _Lanes(max(6, (max(sizes) + 1).bit_length()), own_words + max(sizes))
+    segment, length = F.col("segment"), F.size("words")
+    starts = F.sequence(segment, F.least(segment + packing.most_words, length), F.lit(stride))
     hashes = {f"hash_{n}": F.xxhash64(F.get("words", F.col("start") + n)) for n in range(stride)}
     votes = {f"lane_{n}": lane for n, lane in enumerate(packing.votes(list(hashes)))}
     steps = (
-        rows.select(*keys, "words", F.explode(starts).alias("start"))
+        rows.withColumn("segment", F.explode(F.sequence(F.lit(0), length, F.lit(own_words))))
+        .withColumn("start", F.explode(starts))
         .withColumns(hashes)
-        .select(*keys, "start", *(lane.alias(name) for name, lane in votes.items()))
+        .select(*keys, "segment", "start", *(lane.alias(name) for name, lane in votes.items()))
     )
 
-    along = Window.partitionBy(*keys).orderBy("start")
+    along = Window.partitionBy(*keys, "segment").orderBy("start")
     earlier = along.rowsBetween(Window.unboundedPreceding, -1)
     sums = (F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in votes)
     ends = {f"end_{size}": F.lead("before", size // stride).over(along) for size in sizes}
-    spans = steps.select(*keys, "start", F.struct(*sums).alias("before")).withColumns(ends)
-
     windows = (
-        spans.select(*keys, "start", "before", F.posexplode(F.array(*ends)).alias("nth", "after"))
+        steps.withColumn("before", F.struct(*sums))
+        .withColumns(ends)
+        .where(F.col("start") < segment + own_words)
+        .select(*keys, "start", "before", F.posexplode(F.array(*ends)).alias("nth", "after"))
         .where(F.col("after").isNotNull())
         .withColumn("size", constant_array(sizes, "int")[F.col("nth")])
         .withColumn("bias", constant_array(map(packing.bias, sizes), "long")[F.col("nth")])
@@ -142,13 +150,11 @@ class HammingIndex:
 
     def _with_block_keys(self, rows: DataFrame) -> DataFrame:
         """One row per block, with the size, the block's number and its bits in one integer."""
-        width, block = BITS // self.blocks, F.col("block")
-        # Were the key nullable, the join would compute every fingerprint again in a null filter.
-        fingerprint = F.coalesce("fingerprint", F.lit(0))
-        bits = F.call_function("shiftrightunsigned", fingerprint, block * width)
-        table = F.shiftleft(F.col("size").cast("long") * self.blocks + block, width)
-        return (
-            rows.withColumn("block", F.explode(F.lit(list(range(self.blocks)))))
-            .withColumn("block_key", table.bitwiseOR(bits.bitwiseAND((1 << width) - 1)))
-            .drop("block")
-        )
+        width = BITS // self.blocks
+
+        def key(block: int) -> Column:
+            bits = F.shiftright("fingerprint", block * width).bitwiseAND((1 << width) - 1)
+            table = F.col("size").cast("long") * self.blocks + block
+            return F.shiftleft(table, width).bitwiseOR(bits)
+
+        return rows.withColumn("block_key", F.explode(F.array(*map(key, range(self.blocks)))))
