@@ -18,7 +18,7 @@ from tallyhouse.llm.near_dedup import near_duplicates
 from tallyhouse.llm.secrets import KNOWN_SHAPES, RANDOM, secret_spans
 from tallyhouse.llm.sharding import assign_shards
 from tallyhouse.llm.suffix_tree import score_texts
-from tallyhouse.llm.toxicity import ToxicityModel
+from tallyhouse.llm.toxicity import ToxicityModel, fit_toxicity
 from tallyhouse.sources.tables import read_table
 
 SHARDS = 8
@@ -34,7 +34,7 @@ def fold() -> Column:
 def toxicity_model(spark: SparkSession, docs: DataFrame, sf_dir: str) -> ToxicityModel:
     """A model of the folder's ``labels`` for ``docs``, fitted without the test fold."""
     labels = read_table(spark, sf_dir, "labels")
-    return ToxicityModel.fit(docs, labels.where(fold() != TOXICITY_TEST_FOLD))
+    return fit_toxicity(docs, labels.where(fold() != TOXICITY_TEST_FOLD))
 
 
 def standard_mixture(docs: DataFrame) -> Mixture:

@@ -30,7 +30,9 @@ from tallyhouse.storage.scratch import stage
 WINDOW_WORDS, WINDOW_STRIDE = 32, 24
 _EMBEDDING, _UNITS = 6, 8
 _PREFIX_BYTES, _INNER_BYTES = np.arange(3, 9), 5
-_SCORED_AT_ONCE, _BATCH, _ROUNDS = 512, 96, 4
+_SCORED_AT_ONCE, _BATCH, _TURNS = 512, 96, 4
+_NETWORK_RATE, _EMBEDDING_RATE, _FEATURE_DROPOUT = 0.02, 0.5, 0.1
+_LEAST_LOG_ODDS = 1.5
 
 
 @dataclass(frozen=True)
@@ -95,16 +97,6 @@ class ToxicityModel:
     embeddings: np.ndarray
     weights: gru.Weights
 
-    @classmethod
-    def fit(cls, docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
-        """Learn from the texts that ``labels`` (``doc_id``, ``toxic``) marks with 0 or 1.
-
-        Null labels and labels of unknown documents are ignored, and of conflicting ones 1 counts.
-        Unless both labels occur, every text scores alike: high if only 1 does, and otherwise low.
-        """
-        contents, toxic = _sample(texts(docs), labels, training)
-        return _train(contents, np.array(toxic, bool), training)
-
     def score(self, docs: DataFrame) -> DataFrame:
         """One row per input row: ``doc_id`` and a ``score`` from 0 to 1 that its text alone decides.
 
@@ -115,26 +107,37 @@ class ToxicityModel:
             known = pd.Index(self.features)
             for chunk in text_chunks(batches, 2 << 20):
                 encoded = _Encoded.of(chunk["text"])
-                logits = self._logits(encoded, known.get_indexer(encoded.features))
+                logits = self.logits(encoded, known.get_indexer(encoded.features))
                 worst = np.maximum.reduceat(logits, starts_of(encoded.windows_per_text))
                 score = gru.sigmoid(worst.astype(np.float64))
                 yield pa.record_batch({"doc_id": chunk["doc_id"], "score": score})
 
         return texts(docs).mapInArrow(score_batches, "doc_id long, score double")
 
-    def _word_vectors(self, rows: np.ndarray, per_word: np.ndarray) -> np.ndarray:
+    def word_vectors(self, rows: np.ndarray, per_word: np.ndarray) -> np.ndarray:
         """Per word: the embedding of its first feature, beside the sum of those of the others."""
         parts = (starts_of(per_word)[:, None] + np.arange(2)).ravel()
         sums = [np.add.reduceat(dimension[rows], parts) for dimension in self.embeddings]
         return np.stack(sums, axis=1).reshape(len(per_word), -1)
 
-    def _logits(self, encoded: _Encoded, rows: np.ndarray) -> np.ndarray:
-        vectors = self._word_vectors(rows, encoded.features_per_word)
+    def logits(self, encoded: _Encoded, rows: np.ndarray) -> np.ndarray:
+        """One logit per window. ``rows`` numbers the embedding of each of the encoded features."""
+        vectors = self.word_vectors(rows, encoded.features_per_word)
         groups = np.array_split(encoded.windows, -(-len(encoded.windows) // _SCORED_AT_ONCE))
         inputs = (vectors.take(group.T, axis=0).swapaxes(1, 2) for group in groups)
         return np.concatenate([gru.run(self.weights, some)[0] for some in inputs])
 
 
+def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
+    """Learn from the texts that ``labels`` (``doc_id``, ``toxic``) marks with 0 or 1.
+
+    Null labels and labels of unknown documents are ignored, and of conflicting ones 1 counts.
+    Unless both labels occur, every text scores alike: high if only 1 does, and otherwise low.
+    """
+    contents, toxic = _sample(texts(docs), labels, training)
+    return _train(contents, np.array(toxic, bool), training)
+
+
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows of ``docs`` that score below ``threshold``."""
     rejected = stage(model.score(docs).where(F.col("score") >= threshold), "toxic")
@@ -174,6 +177,7 @@ def _sample(rows: DataFrame, labels: DataFrame, training: Training) -> tuple[lis
 
 
 def _train(contents: list[str], toxic: np.ndarray, training: Training) -> ToxicityModel:
+    """A batch holds equally many worst toxic windows, worst clean ones and random clean ones."""
     random = np.random.default_rng(training.seed)
     weights = gru.initial_weights(2 * _EMBEDDING, _UNITS, random)
     if toxic.all() or not toxic.any():
@@ -183,61 +187,70 @@ def _train(contents: list[str], toxic: np.ndarray, training: Training) -> Toxici
     encoded = _Encoded.of(contents)
     features, evidence = _feature_evidence(encoded, toxic)
     embeddings = np.zeros((_EMBEDDING, len(features) + 1), np.float32)
-    embeddings[0, :-1] = evidence
+    embeddings[0, :-1] = np.maximum(evidence - _LEAST_LOG_ODDS, 0) / 2
     model = ToxicityModel(features, embeddings, weights)
-    rows = pd.Index(features).get_indexer(encoded.features) % embeddings.shape[1]
+    learner = _Learner(model, encoded, random)
 
     per_text = encoded.windows_per_text
-    firsts, text = starts_of(per_text), np.repeat(np.arange(len(toxic)), per_text)
-    vectors = model._word_vectors(rows, encoded.features_per_word)
-    suspicion = vectors.sum(axis=1)[encoded.windows].max(axis=1)
-    optimiser, third = gru.Adam(weights), _BATCH // 3
-    targets = (np.arange(_BATCH) < third).astype(np.float32)
-    for steps in np.array_split(np.arange(training.steps), _ROUNDS):
-        if steps[0]:
-            suspicion = model._logits(encoded, rows)
-        worst = np.lexsort((-suspicion, text))[firsts]
+    text = np.repeat(np.arange(len(toxic)), per_text)
+    word_evidence = model.word_vectors(learner.rows, encoded.features_per_word).sum(axis=1)
+    suspicion = word_evidence[encoded.windows].max(axis=1)
+    targets = np.repeat(np.float32([1, 0, 0]), _BATCH // 3)
+    for turn, steps in enumerate(np.array_split(np.arange(training.steps), _TURNS)):
+        if turn:
+            suspicion = model.logits(encoded, learner.rows)
+        worst = np.lexsort((-suspicion, text))[starts_of(per_text)]
         pools = (worst[toxic], worst[~toxic], np.flatnonzero(~toxic[text]))
         for step in steps:
-            batch = np.concatenate([random.choice(pool, third) for pool in pools])
-            pace = 1 - step / training.steps
-            _learn(model, optimiser, encoded, rows, batch, targets, pace, random)
+            batch = np.concatenate([random.choice(pool, _BATCH // 3) for pool in pools])
+            learner.step(batch, targets, pace=1 - step / training.steps)
     return model
 
 
 def _feature_evidence(encoded: _Encoded, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The features of at least three texts, each with a lower bound of its log odds of being toxic.
+    """The features of at least three texts, each with a lower bound of its log odds ratio.
 
-    Embeddings start from that bound, which tells the first round where in a long text to look.
+    Embeddings start from that bound, which tells the first turn where in a long text to look.
     """
     numbers, features = pd.factorize(encoded.features)
     firsts = starts_of(encoded.features_per_word)
     having = np.zeros((2, len(features)))
-    for label, windows in zip(toxic, np.split(encoded.windows, np.cumsum(encoded.windows_per_text))):
+    by_text = np.split(encoded.windows, np.cumsum(encoded.windows_per_text))
+    for label, windows in zip(toxic, by_text):
         words = tally(windows.ravel())[0]
         having[int(label), numbers[spans(firsts[words], encoded.features_per_word[words])]] += 1
     common = (having.sum(axis=0) >= 3) & (features != 0)
     present = having[:, common] + 0.5
     absent = np.bincount(toxic)[:, None] + 1 - present
     log_odds = np.diff(np.log(present / absent), axis=0)[0]
-    error = np.sqrt((1 / present + 1 / absent).sum(axis=0))
-    return features[common], np.maximum(log_odds - Z * error - MARGIN, 0) * SCALE
-
-
-Z, MARGIN, SCALE, RATE, ERATE, DROP = 2.0, 0.5, 0.5, 0.02, 0.5, 0.1
-
-
-def _learn(model, optimiser, encoded, rows, batch, targets, pace, random) -> None:
-    words, places = np.unique(encoded.windows[batch].T, return_inverse=True)
-    per_word = encoded.features_per_word[words]
-    own = rows[spans(starts_of(encoded.features_per_word)[words], per_word)]
-    own[random.random(len(own)) < DROP] = len(model.features)
-    vectors = model._word_vectors(own, per_word)
-    logits, backward = gru.run(model.weights, vectors[places].swapaxes(1, 2))
-    gradients, by_input = backward((gru.sigmoid(logits) - targets) / len(batch))
-    optimiser.step(gradients, RATE * pace)
-    by_word = np.stack([np.bincount(places.ravel(), part.ravel()) for part in by_input.swapaxes(0, 1)])
-    parts = np.column_stack([np.ones_like(per_word), per_word - 1]).ravel()
-    for dimension, by_part in zip(model.embeddings, by_word.T.reshape(-1, _EMBEDDING).T):
-        np.subtract.at(dimension, own, (ERATE * pace * np.repeat(by_part, parts)).astype(np.float32))
-        dimension[-1] = 0
+    return features[common], log_odds - 2 * np.sqrt((1 / present + 1 / absent).sum(axis=0))
+
+
+class _Learner:
+    """Gradient steps on a model.
+
+    Embeddings take plain steps, so a rare feature moves little and cannot memorise its text.
+    """
+
+    def __init__(self, model: ToxicityModel, encoded: _Encoded, random: np.random.Generator):
+        self._model, self._encoded, self._random = model, encoded, random
+        self._optimiser = gru.Adam(model.weights)
+        self._first_features = starts_of(encoded.features_per_word)
+        self.rows = pd.Index(model.features).get_indexer(encoded.features)
+
+    def step(self, batch: np.ndarray, targets: np.ndarray, pace: float) -> None:
+        words, places = np.unique(self._encoded.windows[batch].T, return_inverse=True)
+        per_word = self._encoded.features_per_word[words]
+        rows = self.rows[spans(self._first_features[words], per_word)]
+        rows[self._random.random(len(rows)) < _FEATURE_DROPOUT] = -1
+        vectors = self._model.word_vectors(rows, per_word)
+        logits, backward = gru.run(self._model.weights, vectors[places].swapaxes(1, 2))
+        gradients, by_input = backward((gru.sigmoid(logits) - targets) / len(batch))
+        self._optimiser.step(gradients, _NETWORK_RATE * pace)
+
+        by_word = [np.bincount(places.ravel(), part.ravel()) for part in by_input.swapaxes(0, 1)]
+        moves = np.float32(_EMBEDDING_RATE * pace * np.stack(by_word, axis=1))
+        sharing = np.column_stack([np.ones_like(per_word), per_word - 1]).ravel()
+        for dimension, move in zip(self._model.embeddings, moves.reshape(-1, _EMBEDDING).T):
+            np.subtract.at(dimension, rows, np.repeat(move, sharing))
+            dimension[-1] = 0
