@@ -41,13 +41,13 @@ _NODE = pa.struct([("path", pa.list_(pa.int64())), ("features", pa.list_(_FEATUR
 _OUTLINE = pa.schema([("digest", pa.int64()), ("nodes", pa.list_(_NODE))])
 
 
-def style_tree(pages: DataFrame, min_pages: int = 4) -> DataFrame:
-    """Per ``site`` and ``branch``: its ``pages``, its ``importance`` and its ``news``.
+def style_tree(pages: DataFrame) -> DataFrame:
+    """Per ``site`` and ``branch``: its ``pages``, its ``importance`` from 0 to 1, and its ``news``.
 
-    A node's presentation importance is the entropy of its styles, and its content importance is one
-    minus the entropy of its text blocks over the pages, with numbers masked. Both use the node's page
-    count as the base, and are 1 below ``min_pages``. A branch averages them over all its nodes, and
-    ``news`` is its characters weighted by content importance. Copies of a page count once.
+    A node's presentation importance is the entropy of its styles, to the base of its page count. A
+    text block's importance is ``exp(-H)``, with ``H`` the entropy of its spread over the pages and
+    numbers masked; that also exposes adverts that rotate. A branch averages both over all its nodes,
+    and ``news`` is its characters weighted by their importance. Copies of a page count once.
     """
     outlines = _sited(pages).where(F.col("site").isNotNull()).select("site", "text")
     counted = (
@@ -59,14 +59,13 @@ def style_tree(pages: DataFrame, min_pages: int = 4) -> DataFrame:
         .agg(F.count("*").alias("having"), F.sum("chars").alias("chars"))
     )
     styled = F.when(F.col("chars") == 0, F.col("having"))
-    base = F.when(F.sum(styled) >= max(min_pages, 2), F.log(F.sum(styled)))
-    same_style = F.sum(styled * F.log("having")) / base
-    same_text = F.sum(F.col("chars") * F.log("having")) / base
+    same_style = F.try_divide(F.sum(styled * F.log("having")), F.log(F.sum(styled)))
+    spread = F.log("having")
     nodes = counted.groupBy("path").agg(
         F.sum(styled).alias("pages"),
         F.sum("chars").alias("chars"),
         (F.sum(styled) - F.coalesce(same_style, F.lit(0))).alias("variety"),
-        (F.sum("chars") - F.coalesce(same_text, F.lit(0))).alias("news"),
+        F.sum(F.col("chars") * F.exp(-spread)).alias("news"),
     )
     content, presentation = F.sum("news") / F.sum("chars"), F.sum("variety") / F.sum("pages")
     importance = _CONTENT_WEIGHT * content + (1 - _CONTENT_WEIGHT) * presentation
@@ -77,16 +76,14 @@ def style_tree(pages: DataFrame, min_pages: int = 4) -> DataFrame:
     )
 
 
-def extract_text(
-    pages: DataFrame, threshold: float = 0.25, min_pages: int = 4, trust_markup: bool = True
-) -> DataFrame:
+def extract_text(pages: DataFrame, threshold: float = 0.25, trust_markup: bool = True) -> DataFrame:
     """One row per input row: ``page_id``, ``url`` and the main ``text`` of ``html``, a block a line.
 
-    Branches with an importance below ``threshold`` are cut. Null or empty HTML gives an empty text.
-    A page without a host in its URL belongs to no site, so only its markup counts. Null ids and
-    repeated rows are handed on as they are.
+    Branches with an importance below ``threshold`` are cut; by default that takes four pages with
+    the same text. Null or empty HTML gives an empty text. A page without a host in its URL belongs to
+    no site, so only its markup counts. Null ids and repeated rows are handed on as they are.
     """
-    tree = stage(style_tree(pages, min_pages), "style-tree")
+    tree = stage(style_tree(pages), "style-tree")
     roots = tree.where("branch = site").select(
         "site", F.col("pages").alias("site_pages"), F.col("news").alias("site_news")
     )
@@ -145,7 +142,12 @@ def _prune(trust_markup: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 def _main_text(page: Page, template: set[int], trust_markup: bool) -> str:
     cut = set()
     for element in page.elements:
-        if element.parent in cut or element.path[-1] in template or (trust_markup and element.furniture):
+        is_noise = element.path[-1] in template
+        if trust_markup:
+            # An article's own headings and table cells may well repeat; only boxes in it are cut.
+            is_own = element.in_article and element.tag not in ("div", "section")
+            is_noise = element.furniture or (is_noise and not is_own)
+        if is_noise or element.parent in cut:
             cut.add(element)
     blocks = [(element, text) for element, text in page.blocks if element not in cut]
     article = [text for element, text in blocks if trust_markup and element.in_article]
