@@ -11,7 +11,7 @@ from tallyhouse.functions.clock import DAY, day_of, periods_between
 from tallyhouse.functions.money import money_sum, or_zero
 from tallyhouse.operators import rules
 from tallyhouse.operators.cleaning import is_success, money_entries, stack
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import lookup_join, pair_join
 from tallyhouse.operators.scans import running_min, running_sum, scan_groups
 from tallyhouse.operators.totals import order_view, with_totals
 from tallyhouse.storage.scratch import checkpoint
@@ -103,7 +103,7 @@ def late_refunds(books: Books) -> DataFrame:
         .select("order_id", "order_datetime", rules.late_refund().alias(rules.LATE_REFUND))
     )
     refunds = books.refunds.select("refund_id", "order_id", "refund_datetime", "refund_amount")
-    pairs = lookup_join(refunds, affected, "order_id", busy=books.busy(REFUNDS, "order_id"))
+    pairs = pair_join(refunds, affected, "order_id", books.busy(REFUNDS, "order_id"))
     return pairs.where(rules.late_refund(refunded="refund_datetime")).select(
         "refund_id",
         "order_id",

@@ -16,7 +16,7 @@ from tallyhouse.feeds import ORDERS, PAYMENTS
 from tallyhouse.operators import rules
 from tallyhouse.operators.cleaning import stack
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.joins import busy_keys, lookup_join
+from tallyhouse.operators.joins import busy_keys, lookup_join, pair_join
 from tallyhouse.operators.totals import refund_totals, with_totals
 from tallyhouse.storage.scratch import stage
 
@@ -97,8 +97,8 @@ class _Usage:
     """Which customers use which instruments, with each such pair counted once.
 
     Most are listed in ``pairs``. A crowded order would give too many, so its customers and its
-    instruments are sorted into ``crowds``, named by all the crowded orders that they are on. Two
-    crowds that share an order appear in ``crowd_pairs``, and all their members use each other.
+    instruments are sorted into ``crowds``, named by a digest of the crowded orders that they are
+    on. Two crowds that share an order appear in ``crowd_pairs``, and their members all use each other.
     """
 
     pairs: DataFrame
@@ -115,25 +115,28 @@ class _Usage:
         )
         crowded = stage(many_buyers.join(many_instruments, "order_id"), "crowded-orders")
         few_buyers = lookup_join(sides[CUSTOMER], crowded, "order_id", "left_anti")
-        busy_orders = books.busy(PAYMENTS, "order_id")
-        pairs = lookup_join(sides[INSTRUMENT], few_buyers, "order_id", busy=busy_orders)
+        busy_orders = books.busy(PAYMENTS, "order_id") + books.busy(ORDERS, "order_id")
+        pairs = pair_join(sides[INSTRUMENT], few_buyers, "order_id", busy_orders)
         usage = cls(pairs, {name: books.busy(feed, name) for name, feed in _FEED_OF.items()})
         if not crowded.isEmpty():
-            usage = usage._with_crowds(sides, crowded)
+            usage = usage._with_crowds(sides, crowded, busy_orders)
         return replace(usage, pairs=stage(usage.pairs.select(*sides).distinct(), "usage"))
 
-    def _with_crowds(self, sides: dict[str, DataFrame], crowded: DataFrame) -> _Usage:
+    def _with_crowds(self, sides: dict[str, DataFrame], crowded: DataFrame, busy: list) -> _Usage:
         pairs, crowds, on_orders = self.pairs, {}, []
+        # Sums of hashes name a set of orders without listing it.
+        halves = (F.sum(F.xxhash64(F.lit(half), "order_id").cast("decimal(20,0)")) for half in "ab")
+        digest = F.concat_ws("/", *halves)
         for name, side in sides.items():
-            crowd = F.sort_array(F.collect_list("order_id")).alias(_crowd(name))
-            members = lookup_join(side, crowded, "order_id", "left_semi").groupBy(name).agg(crowd)
-            crowds[name] = stage(members, "crowds")
+            members = lookup_join(side, crowded, "order_id", "left_semi")
+            crowds[name] = stage(members.groupBy(name).agg(digest.alias(_crowd(name))), "crowds")
             pairs = lookup_join(pairs, crowds[name], name, "left", self.busy[name])
-            distinct_crowds = crowds[name].drop(name).distinct()
-            on_orders.append(distinct_crowds.withColumn("order_id", F.explode(_crowd(name))))
-        crowd_pairs = on_orders[0].join(on_orders[1], "order_id").drop("order_id").distinct()
-        is_implied = F.arrays_overlap(*map(_crowd, sides)).eqNullSafe(True)
-        return _Usage(pairs.where(~is_implied), self.busy, crowds, stage(crowd_pairs, "crowds"))
+            named = lookup_join(members, crowds[name], name, busy=self.busy[name])
+            on_orders.append(named.drop(name).distinct())
+        crowd_pairs = pair_join(*on_orders, "order_id", busy).drop("order_id").distinct()
+        crowd_pairs = stage(crowd_pairs, "crowds")
+        unimplied = lookup_join(pairs, crowd_pairs, crowd_pairs.columns, "left_anti")
+        return _Usage(unimplied, self.busy, crowds, crowd_pairs)
 
     def split_off_unshared(self) -> tuple[_Usage, DataFrame]:
         """The usage without instruments that have one user, and how many of those each user has."""

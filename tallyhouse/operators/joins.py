@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,7 @@ from tallyhouse.session import shuffle_partitions
 
 BUSY_SHARE = 0.02
 _SALTS_PER_PARTITION = 8
+ROWS_PER_PIECE = 2000
 
 
 def frequent_values(column: str, share: float) -> Column:
@@ -39,7 +41,7 @@ def lookup_join(
     how: str = "inner",
     busy: Sequence = (),
 ) -> DataFrame:
-    """Equi-join many ``rows`` per key to the few that ``lookup`` has for it.
+    """Equi-join many ``rows`` per key to the one or two that ``lookup`` has for it.
 
     Rows whose first join column is listed in ``busy`` are salted over all shuffle partitions, and
     only their lookup rows are copied to meet them. ``busy`` changes speed, never the result.
@@ -56,13 +58,41 @@ def lookup_join(
     if busy:
         salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
         is_busy = F.col(keys[0]).isin(list(busy))
-        # With the partition number, exact copies stay together only as far as they already were.
-        # Unlike a random salt, it is the same when a task is run again.
-        scattered = F.hash(F.spark_partition_id(), *map(column_named, rows.columns))
-        row_salt = F.when(is_busy, F.pmod(scattered, F.lit(salts))).otherwise(0)
+        row_salt = F.when(is_busy, _salt(rows, F.lit(salts))).otherwise(0)
         lookup_salt = F.explode(F.sequence(F.lit(0), F.when(is_busy, salts - 1).otherwise(0)))
     joined = rows.withColumn("_salt", row_salt).join(
         lookup.withColumn("_salt", lookup_salt), [*keys, "_salt"], how
     )
     added = [name for name in joined.columns if name not in (*rows.columns, "_salt")]
     return joined.select(*map(column_named, (*rows.columns, *added)))
+
+
+def pair_join(left: DataFrame, right: DataFrame, key: str, busy: Sequence) -> DataFrame:
+    """Inner equi-join of two sides that may both have many rows per ``key``.
+
+    The rows of the ``busy`` keys are counted on both sides and cut into pieces of a set size. A row
+    is copied once for each piece of the other side, so there are far fewer copies than result rows.
+    """
+    sides = (left, right)
+    tagged = (side.select(key, F.lit(number).alias("_side")) for number, side in enumerate(sides))
+    counts = DataFrame.union(*tagged).where(F.col(key).isin(list(busy))).groupBy(key, "_side").count()
+    most = _SALTS_PER_PARTITION * shuffle_partitions(left.sparkSession)
+    pieces = [F.lit(1), F.lit(1)]
+    for value, number, count in counts.where(F.col("count") > ROWS_PER_PIECE).collect():
+        needed = min(math.ceil(count / ROWS_PER_PIECE), most)
+        pieces[number] = F.when(F.col(key) == value, needed).otherwise(pieces[number])
+
+    def on_grid(own: int, other: int) -> DataFrame:
+        placed = sides[own].withColumn(f"_piece_{own}", _salt(sides[own], pieces[own]))
+        return placed.withColumn(f"_piece_{other}", F.explode(F.sequence(F.lit(0), pieces[other] - 1)))
+
+    cell = ["_piece_0", "_piece_1"]
+    return on_grid(0, 1).join(on_grid(1, 0), [key, *cell]).drop(*cell)
+
+
+def _salt(rows: DataFrame, salts: Column) -> Column:
+    """Unlike a random salt, this is the same when a task is run again.
+
+    With the partition number in it, exact copies stay together only as far as they already were.
+    """
+    return F.pmod(F.hash(F.spark_partition_id(), *map(column_named, rows.columns)), salts)

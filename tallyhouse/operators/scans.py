@@ -1,9 +1,9 @@
 """Running values over ordered groups of any size.
 
 A window partitioned by key sends each key to one task, which fails for an order with a third of
-all payments. Here the rows are range-partitioned by key *and* order into blocks of even size, so a
-large group is cut into many. Each block is scanned on its own, and the groups that cross a block
-boundary pass on one summary row per block. This is the classic parallel prefix computation.
+all payments. So only ordinary groups get a plain window. Large ones are range-partitioned by key
+*and* order into blocks of even size. Each block is scanned on its own, and the groups that cross a
+block boundary pass on one summary row per block. This is the classic parallel prefix computation.
 """
 
 from __future__ import annotations
@@ -15,9 +15,13 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import lookup_join
 from tallyhouse.session import shuffle_partitions
-from tallyhouse.storage.scratch import checkpoint
+from tallyhouse.storage.scratch import checkpoint, stage
 
+# A group with about this many rows is cut into blocks. The limit changes no result.
+LARGE_GROUP_ROWS = 200_000
+_SAMPLED_FROM_LARGE_GROUP = 100
 _FIRST_ROW = Window.unboundedPreceding
 
 
@@ -81,14 +85,45 @@ def scan_groups(
 ) -> DataFrame:
     """Add the columns that ``steps`` name, computed per group in ascending ``order``.
 
-    A step may use the columns of earlier steps. Rows that tie in ``order`` share a block and come
-    in no set sequence, so it should end in an id. The blocks are checkpointed at once, because
-    their boundaries come from a sample and must not move between the reads that follow.
+    A step may use the columns of earlier steps. Rows that tie in ``order`` come in no set sequence,
+    so it should end in an id. ``rows`` is checkpointed at once, and a sample finds its large groups.
     """
+    rows = checkpoint(rows.withColumn("_group", F.xxhash64(*by) if by else F.lit(0)))
+    sample = rows.sample(_SAMPLED_FROM_LARGE_GROUP / LARGE_GROUP_ROWS, seed=0)
+    large = sample.groupBy("_group").count().where(F.col("count") > _SAMPLED_FROM_LARGE_GROUP)
+    if large.isEmpty():
+        return _scan_whole(rows, by, order, steps)
+    large = stage(large.select("_group"), "large-groups")
+    ordinary, oversized = (lookup_join(rows, large, "_group", how) for how in ("left_anti", "left_semi"))
+    return _scan_whole(ordinary, by, order, steps).unionByName(
+        _scan_in_blocks(oversized, by, order, steps)
+    )
+
+
+def _scan_whole(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], steps: Sequence[Mapping[str, Scan]]
+) -> DataFrame:
+    for scans in steps:
+        rows = rows.withColumns(_windowed(["_group", *by], order, scans))
+    return rows.drop("_group")
+
+
+def _windowed(
+    piece: Sequence[str], order: Sequence[str], scans: Mapping[str, Scan]
+) -> dict[str, Column]:
+    in_order = Window.partitionBy(*piece).orderBy(*order)
+    return {
+        name: scan.fold(scan.value).over(in_order.rowsBetween(_FIRST_ROW, scan.last_row))
+        for name, scan in scans.items()
+    }
+
+
+def _scan_in_blocks(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], steps: Sequence[Mapping[str, Scan]]
+) -> DataFrame:
+    # The boundaries come from a sample, and must not move between the reads that follow.
     blocks = checkpoint(
-        rows.withColumn("_group", F.xxhash64(*by) if by else F.lit(0))
-        .repartitionByRange("_group", *by, *order)
-        .withColumn("_block", F.spark_partition_id())
+        rows.repartitionByRange("_group", *by, *order).withColumn("_block", F.spark_partition_id())
     )
     # Only a block's first group can have begun earlier: at most one row per block.
     first_groups = blocks.where(F.col("_block") > 0).groupBy("_block").agg(F.min("_group"))
@@ -126,14 +161,10 @@ def _scan_inside_blocks(
     order: Sequence[str],
     scans: Mapping[str, Scan],
 ) -> DataFrame:
-    piece = Window.partitionBy(*group, "_block").orderBy(*order)
-    inside, merged = {}, {}
-    for name, scan in scans.items():
-        inside[name] = scan.fold(scan.value).over(piece.rowsBetween(_FIRST_ROW, scan.last_row))
-        merged[name] = scan.merge(F.col(name), F.col("_carried")[name])
+    merged = {name: scan.merge(F.col(name), F.col("_carried")[name]) for name, scan in scans.items()}
     # At most two rows per block are carried: for its first group and for its last.
     return (
-        rows.withColumns(inside)
+        rows.withColumns(_windowed([*group, "_block"], order, scans))
         .join(F.broadcast(carried), F.struct(*group, "_block") == F.col("_piece"), "left")
         .withColumns(merged)
         .drop("_piece", "_carried")

@@ -25,6 +25,8 @@ CLUSTER_LIKE = {
 
 
 def sample_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -98,6 +100,31 @@ def executed_plan(frame: DataFrame) -> str:
     return "\n".join(kept)
 
 
+def plan_metric(frame: DataFrame, operator: str, metric: str) -> int:
+    """Run a query and add up a metric over the operators whose name begins as given."""
+    frame.collect()
+    waiting, total = [frame._jdf.queryExecution().executedPlan()], 0
+    while waiting:
+        node = waiting.pop()
+        name, children = node.nodeName(), node.children()
+        if name.startswith(operator):
+            total += node.metrics().apply(metric).value()
+        if name == "AdaptiveSparkPlan":
+            waiting.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            waiting.append(node.plan())
+        waiting += [children.apply(number) for number in range(children.size())]
+    return total
+
+
+def rows_scanned(frame: DataFrame) -> int:
+    return plan_metric(frame, "Scan parquet", "numOutputRows")
+
+
+def rows_shuffled(frame: DataFrame) -> int:
+    return plan_metric(frame, "Exchange", "shuffleRecordsWritten")
+
+
 def smallest_connected(edges: Iterable[tuple]) -> dict:
     """For each node of a graph, the smallest node that it is connected to."""
     groups: dict[object, set] = {}

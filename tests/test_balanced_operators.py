@@ -7,12 +7,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import scans
+from tallyhouse.operators import joins, scans
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.joins import busy_keys, lookup_join
+from tallyhouse.operators.joins import busy_keys, lookup_join, pair_join
 from tallyhouse.operators.quantiles import exact_quantiles
 from tallyhouse.session import temporary_settings
-from tests.support import assert_same_rows, executed_plan, rows_of, smallest_connected
+from tests.support import assert_same_rows, executed_plan, rows_of, rows_shuffled, smallest_connected
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -68,8 +68,26 @@ def test_an_unlisted_busy_key_can_be_split_by_adaptive_execution(spark, lopsided
         assert "skew=true" in executed_plan(lookup_join(lopsided, totals, "key", "left"))
 
 
+def test_pair_join_spreads_a_key_that_is_busy_on_both_sides(lopsided, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_PIECE", 20)
+    left = lopsided.where("id < 400")
+    right = lopsided.where("id < 100").select(F.col("key").cast("int"), F.col("id").alias("other"))
+    paired = pair_join(left, right, "key", [7, 18, -1])
+    assert_same_rows(rows_of(paired), rows_of(left.join(right, "key")))
+    assert largest_share(paired) < 0.45
+
+
+def test_pair_join_shuffles_little_more_than_its_input(spark):
+    many = spark.range(5000).withColumn("key", F.col("id") * 0)
+    one = many.where("id = 0").select("key")
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        assert rows_shuffled(pair_join(one, many, "key", [0])) < 5010
+
+
 @pytest.mark.parametrize("by", [["key"], []])
-def test_scans_equal_plain_windows(spark, lopsided, by):
+@pytest.mark.parametrize("large_group_rows", [500, 200_000])
+def test_scans_equal_plain_windows(spark, lopsided, monkeypatch, by, large_group_rows):
+    monkeypatch.setattr(scans, "LARGE_GROUP_ROWS", large_group_rows)
     value, rare = F.col("value"), F.when(F.col("id") % 1900 == 0, F.col("id"))
     with temporary_settings(spark, {"spark.sql.shuffle.partitions": "13"}):
         scanned = scans.scan_groups(
@@ -98,7 +116,13 @@ def test_scans_equal_plain_windows(spark, lopsided, by):
     assert sorted(scanned.collect()) == sorted(expected.collect())
 
 
-def test_a_scan_cuts_a_large_group(spark, lopsided):
+def test_a_scan_shuffles_ordinary_groups_once(lopsided):
+    steps = {"number": scans.running_count()}, {"high": scans.running_max(F.col("number"))}
+    assert rows_shuffled(scans.scan_groups(lopsided, ["key"], ["id"], *steps)) == 4000
+
+
+def test_a_scan_cuts_a_large_group(spark, lopsided, monkeypatch):
+    monkeypatch.setattr(scans, "LARGE_GROUP_ROWS", 500)
     with temporary_settings(spark, {"spark.sql.shuffle.partitions": "32"}):
         scanned = scans.scan_groups(lopsided, ["key"], ["id"], {"number": scans.running_count()})
         assert largest_share(scanned.where("number > 0")) < 0.07
