@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.feeds import ORDERS, PAYMENTS, REFUNDS, Feed
 from tallyhouse.functions.clock import in_period
+from tallyhouse.functions.text import id_text
 from tallyhouse.operators import cleaning
 from tallyhouse.operators.fences import overall_fences
 from tallyhouse.operators.joins import busy_keys, lookup_join
@@ -41,8 +42,9 @@ class Books:
         for feed, raw in frames.items():
             feed.check(raw)
         if any(("order_id", "string") in raw.dtypes for raw in frames.values()):
-            as_text = F.col("order_id").cast("string")
-            frames = {feed: raw.withColumn("order_id", as_text) for feed, raw in frames.items()}
+            for feed, raw in frames.items():
+                as_text = id_text(F.col("order_id"), dict(raw.dtypes)["order_id"])
+                frames[feed] = raw.withColumn("order_id", as_text)
         return cls(frames.get)
 
     @classmethod
@@ -58,6 +60,11 @@ class Books:
         """All rows, cut into consecutive deliveries at the given export times."""
         return [self.exported(since, before) for since, before in pairwise([None, *cuts, None])]
 
+    def pooled(self, feed: Feed, more: DataFrame) -> Books:
+        """These books with ``more`` raw rows in one feed."""
+        both = cleaning.stack(self.raw(feed), more)
+        return Books(lambda wanted: both if wanted is feed else self.raw(wanted))
+
     def narrowed_to(self, ids: DataFrame) -> Books:
         """The rows that have one of ``ids``, so that only they are parsed and cleaned.
 

@@ -42,7 +42,7 @@ def _parser() -> argparse.ArgumentParser:
         run.add_argument(f"--{feed.kind}", required=True, help="a file, a folder or a glob")
     run.add_argument("--format", choices=FORMATS, help="needed if the paths have no extension")
     run.add_argument("--outdir", default="outputs", help="where the three outputs go")
-    run.add_argument("--date-from", metavar="DATE", help="earliest order, YYYY-MM-DD [HH:MM]")
+    run.add_argument("--date-from", metavar="DATE", help="first order, YYYY-MM-DD [HH:MM[:SS]]")
     run.add_argument("--date-to", metavar="DATE", help="latest order; a bare date means 00:00")
     run.add_argument("--offhours", metavar="HH:MM-HH:MM", help="flag orders in this daily span")
     run.add_argument("--weekend", action="store_true", help="flag Saturday and Sunday orders")

@@ -39,6 +39,15 @@ def parse_amount(text: Column) -> Column:
     return F.when(text.rlike(PLAIN_NUMBER), exact).when(text.rlike(EXPONENT_NUMBER), sized)
 
 
+def id_text(value: Column, type_name: str) -> Column:
+    """An id as text. A whole number gives its plain digits, so 7.0 and 7.00 become ``7``."""
+    if type_name in ("float", "double"):
+        whole = F.when(value == F.rint(value), value.try_cast("decimal(38,0)"))
+        return F.coalesce(whole.cast("string"), F.nanvl(value, F.lit(None)).cast("string"))
+    text = value.cast("string")
+    return F.regexp_replace(text, r"\.0+\z", "") if type_name.startswith("decimal") else text
+
+
 def tidy_label(text: str) -> Column:
     """A label in lower case without outer spaces, or null if nothing is left."""
     return F.nullif(F.lower(F.trim(text)), F.lit(""))

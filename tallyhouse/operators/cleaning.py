@@ -31,8 +31,11 @@ def coerce_amounts(raw: DataFrame, feed: Feed) -> DataFrame:
 
 
 def parse_values(raw: DataFrame, feed: Feed) -> DataFrame:
-    """Every raw row with a typed time and amount. Unreadable values become null."""
+    """Every raw row with a typed time and amount. Unreadable values and NaN ids become null."""
     feed.check(raw)
+    for name, kind in raw.dtypes:
+        if name in feed.keys and kind in ("float", "double"):
+            raw = raw.withColumn(name, F.nanvl(name, F.lit(None)))
     return coerce_amounts(parse_timestamps(raw, feed), feed)
 
 

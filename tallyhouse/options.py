@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from datetime import date, datetime
 from decimal import Decimal
 
-_BOUND = re.compile(r"\d{4}-\d{2}-\d{2}( ([01]\d|2[0-3]):\d{2})?", re.ASCII)
+_BOUND = re.compile(r"\d{4}-\d{2}-\d{2}([ T]([01]\d|2[0-3]):\d{2}(:\d{2})?)?", re.ASCII)
 _SPAN = re.compile(r"(\d{1,2}):([0-5]?\d)-(\d{1,2}):([0-5]?\d)", re.ASCII)
 _MINUTES_PER_DAY = 24 * 60
 
@@ -38,8 +38,9 @@ class RunOptions:
     """The date range of a run and its two optional rules. ``None`` and ``""`` mean unset.
 
     Attributes:
-        date_from: earliest order time to keep, ``YYYY-MM-DD`` or ``YYYY-MM-DD HH:MM``.
-        date_to: latest order time to keep. A bare date means its midnight, so add ``23:59`` to
+        date_from: earliest order time to keep: ``YYYY-MM-DD``, optionally with ``HH:MM`` or
+            ``HH:MM:SS`` after a space or a ``T``.
+        date_to: latest order time to keep. A bare date means its midnight, so add ``23:59:59`` to
             keep the whole day. Either bound drops undated orders; neither filters payments or
             refunds.
         offhours: daily span ``HH:MM-HH:MM`` in which orders are flagged. It may wrap midnight.
@@ -75,7 +76,7 @@ def _parse_bound(name: str, text: str | None) -> datetime | None:
     if not text:
         return None
     if not _BOUND.fullmatch(text):
-        raise OptionError(f"{name} must be YYYY-MM-DD or YYYY-MM-DD HH:MM, not {text!r}")
+        raise OptionError(f"{name} must be YYYY-MM-DD or YYYY-MM-DD HH:MM[:SS], not {text!r}")
     try:
         return datetime.fromisoformat(text)
     except ValueError as error:

@@ -6,6 +6,7 @@
     anomalies.csv/                    every flagged order row, with all its columns
     report.json/overview/             one object: metadata, daily metrics and flag totals
     report.json/detailed_anomalies/   one object per flagged order row
+    problems/                         the input files and records that had to be left out
     _STATUS                           "complete" once all of these belong to the same run
 
 The details grow with the data, which is why the report is two JSON Lines outputs and not one
@@ -14,9 +15,12 @@ document.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.session import concurrently
+from tallyhouse.sources.uploads import Intake
 from tallyhouse.storage.files import SharedPath
 from tallyhouse.storage.typed_text import read_csv, read_json, write_csv, write_json
 
@@ -25,6 +29,7 @@ ANOMALIES = "anomalies.csv"
 REPORT = "report.json"
 OVERVIEW = f"{REPORT}/overview"
 DETAILS = f"{REPORT}/detailed_anomalies"
+PROBLEMS = "problems"
 
 _WRITING, _COMPLETE = "writing", "complete"
 
@@ -59,6 +64,12 @@ class RunFolder:
         parts = {OVERVIEW: overview, DETAILS: details}
         concurrently(self.spark, lambda name: write_json(parts[name], f"{self.path}/{name}"), parts)
 
+    def save_problems(self, intakes: Sequence[Intake]) -> None:
+        """List what the ``intakes`` left out. A run without any still empties an earlier run's lists."""
+        folder = f"{self.path}/{PROBLEMS}"
+        if intakes or SharedPath(self.spark, folder).exists():
+            Intake.pooled(self.spark, intakes).report_problems(folder)
+
     def finish(self) -> None:
         self._status.write_text(_COMPLETE)
 

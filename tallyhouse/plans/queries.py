@@ -118,6 +118,5 @@ def _run(spark: SparkSession, folder: str, output: str | None, options: RunOptio
 def _run_uploads(
     spark: SparkSession, intake: Intake, output: str | None, options: RunOptions
 ) -> RunFolder:
-    run, staged = _run_folder(spark, output), intake.staged()
-    staged.report_problems(f"{run.path}/problems")
-    return reconcile_books(Books(staged.raw_feed), run, options)
+    staged = intake.staged()
+    return reconcile(spark, staged, staged, staged, output or new_folder(spark, "run"), options)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from itertools import islice
 from typing import NamedTuple
@@ -24,6 +25,7 @@ from tallyhouse.storage.tables import Journal
 from tallyhouse.storage.typed_text import read_json, write_json
 
 _REQUESTS_PER_PASS = 32
+_BEYOND_MINUTES = re.compile("T|:.*:")
 _COUNTS = ("total_orders", "flagged_orders", *FLAGS)
 _OUTCOME_SCHEMA = ", ".join(
     ["run_id BIGINT, status STRING, reason STRING", *(f"{name} BIGINT" for name in _COUNTS)]
@@ -70,6 +72,10 @@ def _validate(row: Row) -> _Request:
         options = RunOptions(row.date_from, row.date_to, row.offhours, bool(row.weekend))
     except OptionError as error:
         return _Request(row.run_id, None, str(error))
+    for name in ("date_from", "date_to"):
+        if _BEYOND_MINUTES.search(row[name] or ""):
+            reason = f"a request's {name} must be YYYY-MM-DD or YYYY-MM-DD HH:MM, not {row[name]!r}"
+            return _Request(row.run_id, None, reason)
     return _Request(row.run_id, options, None)
 
 

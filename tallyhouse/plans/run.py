@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,44 +19,57 @@ from tallyhouse.operators.totals import with_totals
 from tallyhouse.options import STANDING_RULES, RunOptions
 from tallyhouse.plans import outputs, report
 from tallyhouse.plans.outputs import RunFolder
-from tallyhouse.sources.inputs import read_feed
+from tallyhouse.session import concurrently
+from tallyhouse.sources.inputs import FeedInput, open_feed
+from tallyhouse.sources.uploads import Intake
 from tallyhouse.storage.scratch import checkpoint, held
 
 log = logging.getLogger(__name__)
 
+Source = str | DataFrame | Intake
+
 
 def reconcile(
     spark: SparkSession,
-    orders: DataFrame | str,
-    payments: DataFrame | str,
-    refunds: DataFrame | str,
+    orders: Source,
+    payments: Source,
+    refunds: Source,
     output_folder: str,
     options: RunOptions = STANDING_RULES,
     file_format: str | None = None,
 ) -> RunFolder:
     """Run the whole job and return its saved outputs.
 
-    Each input is a DataFrame of raw rows, or a path to Excel, CSV or Parquet files. The output
-    folder is created if need be, and the outputs of an earlier run in it are replaced. Input files
-    that had to be left out are listed under ``problems/`` in it.
+    Each input is a path to Excel, CSV or Parquet files, a DataFrame of raw rows or an ``Intake`` of
+    uploads; formats and id types may differ between them. The output folder is created if need be,
+    and the outputs of an earlier run in it are replaced. Input files and records that had to be left
+    out are listed under ``problems/`` in it.
     """
 
-    def open_input(feed: Feed, source: DataFrame | str) -> DataFrame:
+    def open_input(feed: Feed, source: Source) -> FeedInput:
         if isinstance(source, DataFrame):
-            return source
-        return read_feed(spark, feed, source, file_format, f"{output_folder}/problems/{feed.kind}")
+            return FeedInput(source)
+        if isinstance(source, Intake):
+            return FeedInput(source.raw_feed(feed), source)
+        return open_feed(spark, feed, source, file_format)
 
-    books = Books.of(*map(open_input, FEEDS, (orders, payments, refunds)))
-    return reconcile_books(books, RunFolder(spark, output_folder), options)
+    inputs = list(map(open_input, FEEDS, (orders, payments, refunds)))
+    intakes = list(dict.fromkeys(opened.intake for opened in inputs if opened.intake))
+    books = Books.of(*(opened.rows for opened in inputs))
+    return reconcile_books(books, RunFolder(spark, output_folder), options, intakes)
 
 
-def reconcile_books(books: Books, folder: RunFolder, options: RunOptions) -> RunFolder:
-    for output in reconcile_stepwise(books, folder, options):
+def reconcile_books(
+    books: Books, folder: RunFolder, options: RunOptions, intakes: Sequence[Intake] = ()
+) -> RunFolder:
+    for output in reconcile_stepwise(books, folder, options, intakes):
         log.info("Saved %s in %s", output, folder.path)
     return folder
 
 
-def reconcile_stepwise(books: Books, folder: RunFolder, options: RunOptions) -> Iterator[str]:
+def reconcile_stepwise(
+    books: Books, folder: RunFolder, options: RunOptions, intakes: Sequence[Intake] = ()
+) -> Iterator[str]:
     """Run the job, yielding the name of each output once it is saved.
 
     Every feed is read and cleaned once; the totals and the view are held for the outputs to share.
@@ -67,21 +81,28 @@ def reconcile_stepwise(books: Books, folder: RunFolder, options: RunOptions) ->
         held(with_totals(orders, totals.drop(*report.ROW_COUNTS))) as view,
     ):
         fences = settled_fences(view, options.thresholds.fence_width)
-        yield from save_outputs(apply_rules(view, fences, options), totals, folder, options)
+        checked = apply_rules(view, fences, options)
+        yield from save_outputs(checked, totals, folder, options, intakes)
 
 
 def save_outputs(
-    checked: DataFrame, totals: DataFrame, folder: RunFolder, options: RunOptions
+    checked: DataFrame,
+    totals: DataFrame,
+    folder: RunFolder,
+    options: RunOptions,
+    intakes: Sequence[Intake] = (),
 ) -> Iterator[str]:
-    """Save the three outputs of a flagged order view, yielding the name of each in turn."""
-    flagged = report.flagged_rows(checked, options)
+    """Save the summary of a flagged order view, then the larger outputs side by side."""
     days = checkpoint(report.day_totals(checked))
+    overview = report.overview(days, totals, options, datetime.now())
+    larger = (
+        partial(folder.save_flagged_orders, report.flagged_rows(checked, options)),
+        partial(folder.save_report, overview, order_details(checked)),
+        partial(folder.save_problems, intakes),
+    )
     folder.begin()
     folder.save_summary(report.summary_rows(days))
     yield outputs.SUMMARY
-    folder.save_flagged_orders(flagged)
-    yield outputs.ANOMALIES
-    overview = report.overview(days, totals, options, datetime.now())
-    folder.save_report(overview, order_details(checked))
+    concurrently(folder.spark, lambda save: save(), larger)
     folder.finish()
-    yield outputs.REPORT
+    yield from (outputs.ANOMALIES, outputs.REPORT)

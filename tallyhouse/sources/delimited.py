@@ -1,30 +1,35 @@
-"""Uploaded CSV files, quoted as in RFC 4180.
+"""CSV files, quoted as in RFC 4180.
 
-Spark's CSV reader applies one column order to all files and pads or cuts records of the wrong
-length. Uploads each have their own header, so ``split_records`` takes them apart with built-in
-string functions instead.
+Spark's CSV reader applies one column order to all files, pads or cuts records of the wrong length,
+and cannot split a file whose fields hold line breaks. So files are taken apart with built-in string
+functions instead, each by its own header.
+
+Both readers give one row per record with its file's ``header``, and one row without ``row_no`` that
+stands for the file itself. Empty lines and a leading byte order mark are skipped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.scans import latest, running_sum, scan_groups
 from tallyhouse.session import shuffle_partitions
+from tallyhouse.storage.scratch import stage
 
 # Possessive quantifiers keep matching linear and free of recursion, however long a field is.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _RECORD = rf"(?!{_BYTE_ORDER_MARK}|\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_CLOSED_FIELD = rf'(?:{_QUOTED}|(?!"))[^,]*+'
+_CLOSED_LINE = rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z"
 _RECORDS_PER_RUN = 1000
 
 
 def split_records(files: DataFrame) -> DataFrame:
-    """Turn ``(file_path, kind, content)`` into one row per record, with its file's header.
-
-    Every file gives one row without ``row_no`` that stands for the file itself. Empty lines and a
-    leading byte order mark are skipped, and ``row_no`` counts records with the header as 1.
-    """
+    """The records of ``(file_path, kind, content)``. ``row_no`` counts them, the header as 1."""
     content = F.col("content").cast("string")
     header = F.coalesce(_fields(F.regexp_substr(content, F.lit(_RECORD))), F.array())
     records = F.regexp_extract_all(content, F.lit(_RECORD), 0)
@@ -45,6 +50,91 @@ def split_records(files: DataFrame) -> DataFrame:
     )
 
 
+def join_records(scan: DataFrame, kind: str) -> DataFrame:
+    """The records of a text scan that parts lines at ``\\n``. ``row_no`` is a record's first line.
+
+    Spark cuts a file of any size among many tasks. Only the lines of records that hold a line break
+    are brought together again.
+    """
+    lines = _numbered_lines(scan)
+    placed = lookup_join(lines, _lines_of_broken_records(lines), ["file_path", "line"], "left")
+    in_order = F.sort_array(F.collect_list(F.struct("line", "text")))
+    mended = (
+        placed.where(F.col("row_no").isNotNull())
+        .groupBy("file_path", "row_no")
+        .agg(F.array_join(in_order["text"], "\n").alias("text"))
+    )
+    records = (
+        mended.union(placed.where(F.col("row_no").isNull()).select("file_path", "line", "text"))
+        .withColumn("text", F.regexp_replace("text", r"\r\z", ""))
+        .withColumn("row_no", F.when(F.col("text") != "", F.col("row_no")))
+    )
+    first = F.min(F.when(F.col("row_no").isNotNull(), F.struct("row_no", "text")))
+    header = F.coalesce(_fields(first["text"]), F.array()).alias("header")
+    files = stage(records.groupBy("file_path").agg(header, first["row_no"].alias("top")), "headers")
+    data = lookup_join(records, files, "file_path").where(F.col("row_no") > F.col("top"))
+    return files.unionByName(data, allowMissingColumns=True).select(
+        "file_path",
+        F.lit(kind).alias("kind"),
+        "header",
+        "row_no",
+        _fields(F.col("text")).alias("cells"),
+    )
+
+
+def _numbered_lines(scan: DataFrame) -> DataFrame:
+    """``file_path``, ``line`` from 1, and ``text``. The lines are stored, which fixes their order."""
+    lines = stage(
+        scan.select(
+            "_metadata.file_path",
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("read_as"),
+            "value",
+        ),
+        "lines",
+    )
+    through = F.sum(F.count("*")).over(Window.partitionBy("file_path").orderBy("block"))
+    blocks = lines.groupBy("file_path", "block").agg((through - F.max("read_as")).alias("shift"))
+    line, text = F.col("read_as") + F.col("shift"), F.col("value")
+    return lookup_join(lines, stage(blocks, "blocks"), ["file_path", "block"]).select(
+        "file_path",
+        line.alias("line"),
+        F.when(line == 1, F.regexp_replace(text, _BYTE_ORDER_MARK, "")).otherwise(text).alias("text"),
+    )
+
+
+def _lines_of_broken_records(lines: DataFrame) -> DataFrame:
+    """Every ``line`` of a record that spans several, with the record's first line as ``row_no``.
+
+    A line with quotes either ends inside a quoted field or not, whatever came before, or it keeps or
+    flips that state. So the state is that of the last deciding line, changed by the flips since.
+    """
+    text, line = F.col("text"), F.col("line")
+    opens, stays_open = (~start.rlike(_CLOSED_LINE) for start in (text, F.concat(F.lit('"'), text)))
+    turns = lines.where(text.contains('"')).select(
+        "file_path",
+        "line",
+        F.when(opens == stays_open, opens.cast("int")).alias("decides"),
+        (opens & ~stays_open).cast("int").alias("flips"),
+    )
+    is_open = (F.coalesce("decided", F.lit(0)) + F.col("flipped")) % 2 != 0
+    states = scan_groups(
+        turns,
+        ["file_path"],
+        ["line"],
+        {"flipped": running_sum(F.col("flips"))},
+        {"decided": latest(F.col("decides") - F.col("flipped"))},
+        {"record": latest(F.when(~is_open, line)).before()},
+    )
+    broken = (
+        states.groupBy("file_path", "record")
+        .agg(F.min(line).alias("row_no"), F.max(F.when(~is_open, line)).alias("last"))
+        .where(F.col("row_no") < F.col("last"))
+    )
+    every_line = F.explode(F.sequence("row_no", "last")).alias("line")
+    return stage(broken.select("file_path", every_line, "row_no"), "broken-records")
+
+
 def _fields(record: Column) -> Column:
     spelled = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
     return F.transform(spelled, _unquote)

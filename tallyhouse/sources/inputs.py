@@ -2,66 +2,60 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote
+import re
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.feeds import Feed, InputError
-from tallyhouse.functions.text import column_named
-from tallyhouse.operators.cleaning import parse_timestamps, stack
-from tallyhouse.sources.uploads import ACCEPTED, Intake, unless_missing
-from tallyhouse.storage.scratch import new_folder
+from tallyhouse.sources.delimited import join_records
+from tallyhouse.sources.uploads import ACCEPTED, Intake
+from tallyhouse.storage.files import SharedPath
 
 FORMATS = ("xlsx", "csv", "parquet")
-# An upload is held whole by the task that takes it apart, so larger CSV files are streamed instead.
-LARGEST_CSV_UPLOAD = 64 * 1024 * 1024
-
-
-def read_feed(
-    spark: SparkSession,
-    feed: Feed,
-    path: str,
-    file_format: str | None = None,
-    problems_folder: str | None = None,
-    line_breaks: bool = True,
-) -> DataFrame:
-    """The raw rows of a feed from a file, a folder or a glob, extra columns included.
-
-    The format is taken from the path's extension unless given. Workbooks and CSV files are read
-    each by its own header; those that cannot be used are listed in ``problems_folder``, and the
-    call fails only if none can.
-
-    CSV files above ``LARGEST_CSV_UPLOAD`` count as bulk exports: they must share one header, and a
-    record of the wrong length fails the job. Pass ``line_breaks=False`` if none of their fields
-    holds one; Spark can then cut each among many tasks.
+# What Spark and Hadoop leave beside the files that they write.
+_MARKER = re.compile(r"_SUCCESS|_schema\.json|\..*\.crc")
+# The names that Spark's file sources pass over, of files and of folders.
+_HIDDEN = re.compile(r"_[^=]*|\..*|.*\._COPYING_")
+
+
+@dataclass(frozen=True)
+class FeedInput:
+    """A feed's raw ``rows``, and the ``intake`` that knows which files and records were left out."""
+
+    rows: DataFrame
+    intake: Intake | None = None
+
+
+def open_feed(
+    spark: SparkSession, feed: Feed, path: str, file_format: str | None = None
+) -> FeedInput:
+    """A feed from a file, a folder or a glob, extra columns included.
+
+    The format is taken from the path's extension unless given. Workbooks and CSV files of any size
+    are read each by its own header, and the call fails only if none of them can be used.
     """
     file_format = file_format or path.rstrip("/").rpartition(".")[2].lower()
     if file_format not in FORMATS:
         raise InputError(f"Cannot tell the format of {path}; give one of {', '.join(FORMATS)}")
     try:
         if file_format == "parquet":
-            return spark.read.parquet(path)
-        files = spark.read.format("binaryFile").load(path)
+            return FeedInput(spark.read.parquet(path))
+        source = "binaryFile" if file_format == "xlsx" else "text"
+        scan = spark.read.load(path, source, recursiveFileLookup=True, lineSep="\n")
     except AnalysisException as error:
         raise InputError(f"Cannot open the {feed.kind} input: {error}") from error
 
     if file_format == "xlsx":
-        intake, bulk = Intake.of_workbooks(as_uploads(files, feed)), None
+        intake = Intake.of_workbooks(as_uploads(scan, feed))
     else:
-        uploads = files.where(F.col("length") <= LARGEST_CSV_UPLOAD)
-        intake = Intake.of_csv_files(as_uploads(uploads, feed))
-        bulk = _bulk_csv_rows(files, path, line_breaks)
-
-    intake = intake.staged()
-    intake.report_problems(problems_folder or new_folder(spark, "problems"))
-    uploaded = intake.raw_feed(feed, keep_unknown=True)
-    if bulk is None:
-        _require_usable_file(intake, feed, path)
-        return uploaded
-    feed.check(bulk)
-    return stack(uploaded, parse_timestamps(bulk, feed))
+        intake = Intake.of_csv_records(join_records(scan, feed.kind))
+    intake = intake.rejecting(feed, list(_passed_over(spark, path))).staged()
+    _require_usable_file(intake, feed, path)
+    return FeedInput(intake.raw_feed(feed, keep_unknown=True), intake)
 
 
 def as_uploads(files: DataFrame, feed: Feed) -> DataFrame:
@@ -69,17 +63,15 @@ def as_uploads(files: DataFrame, feed: Feed) -> DataFrame:
     return files.select(F.col("path").alias("file_path"), F.lit(feed.kind).alias("kind"), "content")
 
 
-def _bulk_csv_rows(files: DataFrame, path: str, line_breaks: bool) -> DataFrame | None:
-    """The rows of the large CSV files under a path as text, or ``None`` if it has no such file."""
-    example = files.where(F.col("length") > LARGEST_CSV_UPLOAD).select("path").first()
-    if example is None:
-        return None
-    reader = files.sparkSession.read.options(
-        header=True, escape='"', multiLine=line_breaks, enforceSchema=False, mode="FAILFAST"
-    )
-    every_file = reader.csv(path, reader.csv(unquote(example.path)).schema)
-    text = every_file.where(F.col("_metadata.file_size") > LARGEST_CSV_UPLOAD)
-    return text.withColumns({name: unless_missing(column_named(name)) for name in text.columns})
+def _passed_over(spark: SparkSession, path: str) -> Iterator[tuple[str, str]]:
+    """The files under a path that Spark skips without a word, each with the reason."""
+    for address, names, size in SharedPath(spark, path).matching_files():
+        if _MARKER.fullmatch(names[-1]):
+            continue
+        if any(map(_HIDDEN.fullmatch, names)):
+            yield address, "hidden_name"
+        elif not size:
+            yield address, "empty"
 
 
 def _require_usable_file(intake: Intake, feed: Feed, path: str) -> None:

@@ -8,16 +8,18 @@ file costs only its own rows.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.feeds import FEEDS, ORDERS, Feed, InputError
 from tallyhouse.functions.text import parse_amount, parse_time
+from tallyhouse.operators.cleaning import stack
 from tallyhouse.session import concurrently, shuffle_partitions
 from tallyhouse.sources import xlsx
 from tallyhouse.sources.delimited import split_records
@@ -53,7 +55,10 @@ MISSING_MARKERS = (
 )
 ACCEPTED = "accepted"
 KNOWN_TEXT_COLUMNS = ("customer_id", "payment_status", "gateway", "remark")
-_MAX_COLUMNS = 16_384
+_RECORD_SCHEMA = (
+    "file_path STRING, kind STRING, status STRING, part STRING, missing_columns STRING, "
+    "row_no INT, header ARRAY<STRING>, cells ARRAY<STRING>"
+)
 
 
 def unless_missing(text: Column) -> Column:
@@ -87,12 +92,30 @@ class Intake:
 
     @classmethod
     def of_csv_files(cls, files: DataFrame) -> Intake:
-        """Read each CSV file. A record with more or fewer fields than its header is malformed."""
-        no_date_cells = F.lit(None).cast("array<timestamp_ntz>")
-        records = split_records(files).withColumn("times", no_date_cells)
+        """Read each uploaded CSV file."""
+        return cls.of_csv_records(split_records(files))
+
+    @classmethod
+    def of_csv_records(cls, records: DataFrame) -> Intake:
+        """Judge CSV records. One with more or fewer fields than its header is malformed."""
+        records = records.withColumn("times", F.lit(None).cast("array<timestamp_ntz>"))
         fits = F.size("cells") == F.size("header")
         return cls(_with_verdicts(records, "csv", F.when(fits, "row").otherwise("malformed")))
 
+    @classmethod
+    def pooled(cls, spark: SparkSession, intakes: Sequence[Intake]) -> Intake:
+        """The files of any number of intakes."""
+        nothing = spark.createDataFrame([], _RECORD_SCHEMA).limit(0)
+        return cls(stack(nothing, *(intake.records for intake in intakes)))
+
+    def rejecting(self, feed: Feed, files: Sequence[tuple[str, str]]) -> Intake:
+        """This intake and some files that were never opened, each given as its path and status."""
+        if not files:
+            return self
+        rows = [(path, feed.kind, status, "file", *[None] * 4) for path, status in files]
+        unopened = self.records.sparkSession.createDataFrame(rows, _RECORD_SCHEMA)
+        return Intake(stack(self.records, unopened))
+
     def staged(self) -> Intake:
         """The same intake, unpacked once into scratch storage for several readers."""
         return Intake(stage(self.records, "intake"))
@@ -125,8 +148,10 @@ class Intake:
         }
 
         def save(name: str) -> None:
-            write_json(lists[name], f"{folder}/{name}.json")
-            if count := lists[name].count():
+            written = Observation()
+            rows = lists[name].observe(written, F.count("*").alias("rows"))
+            write_json(rows, f"{folder}/{name}.json")
+            if count := written.get["rows"]:
                 log.warning("Left out %d %s; see %s", count, name.replace("_", " "), folder)
 
         concurrently(self.records.sparkSession, save, lists)
@@ -137,10 +162,13 @@ class Intake:
         With ``keep_unknown`` every column named in any header is kept, so that it counts when rows
         are compared and reaches the flagged orders. Otherwise only the known columns are.
         """
-        named = self._header_names(feed)
-        if not keep_unknown:
+        if keep_unknown:
+            names = self._header_names().where(F.col("kind") == feed.kind)
+            named = [row.name for row in sorted(names.select("place", "name").collect())]
+        else:
             usual = ("customer_id", "remark") if feed is ORDERS else ("remark",)
-            named = [name for name in KNOWN_TEXT_COLUMNS if name in (*usual, *named)]
+            present = [name for kind, name in self._known_names if kind == feed.kind]
+            named = [name for name in KNOWN_TEXT_COLUMNS if name in (*usual, *present)]
 
         def value(name: str) -> Column:
             text, date_cell = unless_missing(_pick("cells", name)), _pick("times", name)
@@ -160,16 +188,16 @@ class Intake:
     def _part(self, part: str) -> DataFrame:
         return self.records.where(F.col("part") == part)
 
-    def _header_names(self, feed: Feed) -> list[str]:
-        """The column names in a kind's accepted files, leftmost first."""
+    def _header_names(self) -> DataFrame:
+        """The column names in each kind's accepted files, with the leftmost ``place`` of each."""
         accepted = self._part("file").where(F.col("status") == ACCEPTED)
-        files = accepted.where(F.col("kind") == feed.kind)
-        names = files.select(F.posexplode("header").alias("place", "name")).where("name <> ''")
-        found = names.groupBy("name").agg(F.min("place").alias("place")).orderBy("place", "name")
-        rows = found.take(_MAX_COLUMNS + 1)
-        if len(rows) > _MAX_COLUMNS:
-            raise InputError(f"The {feed.kind} files name more than {_MAX_COLUMNS} columns")
-        return [row.name for row in rows]
+        names = accepted.select("kind", F.posexplode("header").alias("place", "name"))
+        return names.where("name <> ''").groupBy("kind", "name").agg(F.min("place").alias("place"))
+
+    @cached_property
+    def _known_names(self) -> list[tuple[str, str]]:
+        known = self._header_names().where(F.col("name").isin(*KNOWN_TEXT_COLUMNS))
+        return known.select("kind", "name").collect()
 
 
 def with_known_columns(records: DataFrame, *kept: Column | str) -> DataFrame:

@@ -105,11 +105,15 @@ class _Workbook:
             return None, None
         if form == "s":
             return self._strings[int(stored)], None
-        if form == "n":
-            is_date = cell.get("s", "0") in self._date_styles
-            return _number_text(stored), self._serial_time(float(stored)) if is_date else None
-        if form == "d":
-            return stored, datetime.fromisoformat(stored.removesuffix("Z"))
+        try:
+            if form == "n":
+                is_date = cell.get("s", "0") in self._date_styles
+                return _number_text(stored), self._serial_time(float(stored)) if is_date else None
+            if form == "d":
+                return stored, datetime.fromisoformat(stored.removesuffix("Z")).replace(tzinfo=None)
+        except (ArithmeticError, ValueError):
+            # A value that cannot be converted costs its cell, not the file.
+            return None, None
         return ("TRUE" if stored == "1" else "FALSE") if form == "b" else stored, None
 
     def _serial_time(self, days: float) -> datetime | None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -29,6 +31,18 @@ class SharedPath:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
+    def matching_files(self) -> Iterator[tuple[str, tuple[str, ...], int]]:
+        """Each file that this glob names or has under it: its URI, its names below that, its size."""
+        waiting = [(entry, ()) for entry in self._system.globStatus(self._path) or ()]
+        while waiting:
+            entry, names = waiting.pop()
+            path = entry.getPath()
+            if entry.isDirectory():
+                children = self._system.listStatus(path)
+                waiting += [(child, (*names, child.getPath().getName())) for child in children]
+            else:
+                yield path.toUri().toString(), names or (path.getName(),), entry.getLen()
+
     def check_replaceable(self) -> None:
         """Raise ``FileExistsError`` if this path holds anything but files that Spark wrote."""
         foreign = [name for name in self.child_names() if not name.startswith(("part-", "_", "."))]

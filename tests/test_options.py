@@ -13,6 +13,12 @@ def test_a_bare_date_means_its_midnight():
     assert options.latest == datetime(2025, 7, 15, 23, 59)
 
 
+def test_bounds_may_have_seconds_after_a_space_or_a_t():
+    options = RunOptions(date_from="2025-06-15T00:00:01", date_to="2025-07-15 23:59:59")
+    assert options.earliest == datetime(2025, 6, 15, 0, 0, 1)
+    assert options.latest == datetime(2025, 7, 15, 23, 59, 59)
+
+
 def test_empty_text_means_unset():
     options = RunOptions("", "", "")
     assert (options.earliest, options.latest, options.offhours_span) == (None, None, None)
@@ -31,7 +37,8 @@ def test_offhours_become_minutes(text, span):
     [
         ("date_from", "2025-02-30"),
         ("date_from", "2025-6-1"),
-        ("date_from", "2025-06-01T10:00"),
+        ("date_from", "2025-06-01T10:00:60"),
+        ("date_from", "2025-06-01T10:00:00Z"),
         ("date_to", "2025-06-01 24:00"),
         ("date_to", "2025-06-01 10:60"),
         ("date_to", "2025-06-01\n"),

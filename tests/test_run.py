@@ -3,6 +3,7 @@
 import csv
 import json
 from datetime import datetime
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from tallyhouse.plans.requests import run_requests
 from tallyhouse.plans.run import reconcile_stepwise
 from tallyhouse.sources import queries as scans
 from tests import worked_example
+from tests.shops import books_of, order
 from tests.spreadsheets import text_rows, workbook
 from tests.support import assert_same_rows, rows_of, stated, stated_rows
 
@@ -215,3 +217,50 @@ def test_loading_again_replaces_the_tables_and_keeps_keyless_rows(spark, tmp_pat
     assert spark.read.parquet(f"{tmp_path}/clean_orders.parquet").dtypes == books.orders.dtypes
     keyless = spark.read.parquet(f"{tmp_path}/keyless_payments.parquet").collect()
     assert sorted(row.drop_reason for row in keyless) == ["no order_id", "no payment_id"]
+
+
+def test_ids_of_different_types_meet_and_bounds_count_seconds(spark, tmp_path):
+    late = datetime(2025, 6, 14, 23, 59, 30)
+    orders = spark.createDataFrame(
+        [(order_id, late, 10) for order_id in ("7", "007", "123456789012345", "7.5", "NaN", "70")],
+        "order_id STRING, order_datetime TIMESTAMP_NTZ, order_amount INT",
+    )
+    ids = (7.0, 123456789012345.0, 7.5, float("nan"))
+    payments = spark.createDataFrame(
+        [(1, order_id, None, 10, "SUCCESS", "A") for order_id in ids],
+        "payment_id INT, order_id DOUBLE, payment_datetime STRING, paid_amount INT, "
+        "payment_status STRING, gateway STRING",
+    )
+    refunds = spark.createDataFrame(
+        [(1, Decimal(7), None, 1), (2, Decimal(70), None, 2)],
+        "refund_id INT, order_id DECIMAL(20,2), refund_datetime STRING, refund_amount INT",
+    )
+    options = RunOptions(date_to="2025-06-14 23:59:59", weekend=True)
+    run = reconcile(spark, orders, payments, refunds, str(tmp_path), options)
+    assert {row.order_id: (row.success_sum, row.refund_sum) for row in run.flagged_orders().collect()} == {
+        "7": (10, 1),
+        "007": (0, 0),
+        "123456789012345": (10, 0),
+        "7.5": (10, 0),
+        "NaN": (0, 0),
+        "70": (0, 2),
+    }
+
+
+def test_a_rerun_replaces_the_earlier_runs_problems(spark, tmp_path):
+    (tmp_path / "orders.csv").write_text("order_id,order_datetime,order_amount\n1,,5\ntoo,short\n")
+    orders, payments, refunds = map(books_of(spark, [order(1)]).raw, FEEDS)
+    listed = tmp_path / "out" / "problems" / "malformed_records.json"
+    reconcile(spark, f"{tmp_path}/orders.csv", payments, refunds, f"{tmp_path}/out")
+    assert [record["cells"] for record in json_lines(listed)] == [["too", "short"]]
+    reconcile(spark, orders, payments, refunds, f"{tmp_path}/out")
+    assert json_lines(listed) == []
+
+
+def test_a_request_may_not_give_seconds(spark, tmp_path):
+    requests = spark.createDataFrame(
+        [(1, "2025-06-01T10:00", None, None, None), (2, None, "2025-06-01 23:59:59", None, None)],
+        "run_id BIGINT, date_from STRING, date_to STRING, offhours STRING, weekend BOOLEAN",
+    )
+    outcomes = run_requests(requests, books_of(spark, [order(1)]), str(tmp_path)).collect()
+    assert [outcome.status for outcome in outcomes] == ["rejected"] * 2

@@ -13,13 +13,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse import FEEDS, ORDERS, InputError
+from tallyhouse.operators import scans
+from tallyhouse.session import temporary_settings
 from tallyhouse.sources import inputs, queries
-from tallyhouse.sources.delimited import split_records
+from tallyhouse.sources.delimited import join_records, split_records
 from tallyhouse.sources.resends import repeated_files
 from tallyhouse.sources.uploads import KNOWN_TEXT_COLUMNS, MISSING_MARKERS, Intake
 from tallyhouse.storage.typed_text import read_json
 from tests.spreadsheets import read_naively, text_rows, workbook
-from tests.support import assert_same_rows, executed_plan, rows_of
+from tests.support import assert_same_rows, rows_of
 
 HEADER = ["order_id", "order_datetime", "order_amount", "remark"]
 
@@ -197,8 +199,8 @@ def test_sample_workbooks_agree_with_a_naive_reader(spark, medium_shop):
 
 def test_validation_counts_the_rows_that_the_scans_give(spark, medium_shop):
     files = queries.validate_uploads(spark, medium_shop).where(F.col("data_rows") > 0).collect()
-    scans = (queries.scan_workbooks(spark, medium_shop), queries.scan_csv_files(spark, medium_shop))
-    found = Counter(row.file_path for scan in scans for row in scan.collect())
+    both = (queries.scan_workbooks(spark, medium_shop), queries.scan_csv_files(spark, medium_shop))
+    found = Counter(row.file_path for scan in both for row in scan.collect())
     assert found == {row.file_path: row.data_rows for row in files}
 
 
@@ -228,7 +230,7 @@ def test_files_on_disk_keep_their_extra_columns(spark, tmp_path):
     taxed = text_rows([[*HEADER[:3], "v.a.t."], ["1", "", "", "20"]])
     (tmp_path / "a.xlsx").write_bytes(workbook(taxed))
     (tmp_path / "b.xlsx").write_bytes(workbook(text_rows([[*HEADER, "shipped"]]) + dated))
-    raw = inputs.read_feed(spark, ORDERS, f"{tmp_path}/*.xlsx")
+    raw = inputs.open_feed(spark, ORDERS, f"{tmp_path}/*.xlsx").rows
     assert raw.columns == [*HEADER, "v.a.t.", "shipped"]
     assert sorted((row.order_id, row["v.a.t."], row.shipped) for row in raw.collect()) == [
         ("1", "20", None),
@@ -236,23 +238,77 @@ def test_files_on_disk_keep_their_extra_columns(spark, tmp_path):
     ]
 
 
-def test_large_csv_files_are_streamed_to_the_same_rows(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("split_size", ["40", "128m"])
+def test_csv_files_follow_the_same_rules_however_they_are_split(spark, tmp_path, split_size):
     header = "\ufeff" + ",".join(HEADER)
-    lines = [header, '007,,N/A," say ""hi"",\nC:\\"', "", "8,2-6-2025 9:05,1, x "]
+    lines = [header, '007,,N/A," say ""hi"",\n\nC:\\"', "", "too,short", '8,2-6-2025 9:05,1, 5" x ']
     (tmp_path / "large one.csv").write_text("\r\n".join(lines), encoding="utf-8", newline="")
-    (tmp_path / "small.csv").write_text("order_amount,order_datetime,order_id\n5,,9")
-    whole = inputs.read_feed(spark, ORDERS, str(tmp_path), "csv")
-    monkeypatch.setattr(inputs, "LARGEST_CSV_UPLOAD", 50)
-    streamed = inputs.read_feed(spark, ORDERS, str(tmp_path), "csv")
-    assert "FileScan csv" in executed_plan(streamed) and whole.count() == 3
-    assert_same_rows(rows_of(streamed), rows_of(whole))
+    (tmp_path / "reordered.csv").write_text("\norder_amount,order_datetime,order_id\n5,,9")
+    (tmp_path / "lacking.csv").write_text("order_id,order_amount\n" + "1,2\n" * 30)
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": split_size}):
+        opened = inputs.open_feed(spark, ORDERS, str(tmp_path), "csv")
+    assert sorted(opened.rows.collect()) == [
+        ("007", None, None, ' say "hi",\n\nC:\\'),
+        ("8", datetime(2025, 6, 2, 9, 5), "1", ' 5" x '),
+        ("9", None, "5", None),
+    ]
+    ((lacking, _, reason),) = opened.intake.rejected_files().collect()
+    assert lacking.endswith("lacking.csv") and reason == "missing_columns: order_datetime"
+    (short,) = opened.intake.malformed_records().collect()
+    assert short.file_path.endswith("one.csv") and (short.row_no, short.cells) == (6, ["too", "short"])
+
+
+def test_one_file_full_of_line_breaks_is_read_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scans, "LARGE_GROUP_ROWS", 200)
+    draw = random.Random(1)
+    pieces = ["a", ",", '"', '""', "\n", "\r\n", "é"]
+    records = [["".join(draw.choices(pieces, k=draw.randrange(5))) for _ in "abc"] for _ in range(600)]
+    with (tmp_path / "export.csv").open("w", newline="", encoding="utf-8") as file:
+        csv.writer(file).writerows([["a", "b\nb", "c"], *records])
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        lines = spark.read.text(str(tmp_path), lineSep="\n")
+        assert lines.rdd.getNumPartitions() > 10
+        read = join_records(lines, "orders").dropna(subset="row_no").orderBy("row_no").collect()
+    assert [row.cells for row in read] == records
+    assert read[0].header == ["a", "b\nb", "c"]
+
+
+def test_files_that_spark_passes_over_are_reported(spark, tmp_path):
+    content = "order_id,order_datetime,order_amount\n1,,5\n"
+    (tmp_path / "july").mkdir()
+    files = {"a.csv": content, "july/b.csv": content, "_june.csv": content, "empty.csv": "", "_SUCCESS": ""}
+    for name, text in files.items():
+        (tmp_path / name).write_text(text)
+    opened = inputs.open_feed(spark, ORDERS, f"{tmp_path}/*", "csv")
+    rejected = opened.intake.rejected_files().collect()
+    assert opened.rows.count() == 2
+    assert {row.file_path.rpartition("/")[2]: row.reason for row in rejected} == {
+        "_june.csv": "hidden_name",
+        "empty.csv": "empty",
+    }
+
+
+def test_any_number_of_unknown_columns_is_ignored(spark):
+    def content(file):
+        unknown = [f"extra_{file}_{number}" for number in range(100)]
+        return ",".join([*HEADER[:3], *unknown]) + f"\n{file},,5" + "," * 100
+
+    intake = Intake.of_csv_files(order_files(spark, {str(file): content(file) for file in range(170)}))
+    assert intake.raw_feed(ORDERS).count() == 170
+
+
+def test_a_cell_that_cannot_be_converted_costs_only_itself(spark):
+    odd = '<row><c><v>1</v></c><c t="d"><v>10:30:00</v></c><c><v>five</v></c><c><v>7</v></c></row>'
+    intake = Intake.of_workbooks(order_files(spark, {"odd": workbook(text_rows([HEADER]) + odd)}))
+    rows = intake.rows().select("order_id", "event_time", "amount", "remark").collect()
+    assert rows == [("1", None, None, "7")]
 
 
 def test_an_input_without_a_usable_file_fails_with_its_path(spark, tmp_path):
     (tmp_path / "export.xlsx").write_text("Not ready yet")
     with pytest.raises(InputError, match="export.xlsx is rejected as unreadable"):
-        inputs.read_feed(spark, ORDERS, f"{tmp_path}/export.xlsx")
+        inputs.open_feed(spark, ORDERS, f"{tmp_path}/export.xlsx")
     with pytest.raises(InputError, match="Cannot open the orders input.*absent.csv"):
-        inputs.read_feed(spark, ORDERS, f"{tmp_path}/absent.csv")
+        inputs.open_feed(spark, ORDERS, f"{tmp_path}/absent.csv")
     with pytest.raises(InputError, match="Cannot tell the format"):
-        inputs.read_feed(spark, ORDERS, str(tmp_path))
+        inputs.open_feed(spark, ORDERS, str(tmp_path))
