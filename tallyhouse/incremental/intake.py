@@ -1,4 +1,4 @@
-"""Record each delivered row once, however often it is delivered."""
+"""Record each delivered row once, however often and however late it is delivered."""
 
 from __future__ import annotations
 
@@ -8,24 +8,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import day_of
-from tallyhouse.storage.tables import Journal
+from tallyhouse.storage.tables import Journal, any_of, covering_ranges
 
 
 class DeliveredRows(Journal):
-    """A journal of rows that have an ``exported_at``, told apart by their ``identity`` columns."""
+    """A journal of rows that are told apart by their ``identity`` columns.
+
+    Copies of a row share its ``time``, so a delivery is compared only with the stored rows of its
+    own days.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, identity: Sequence[str]
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        identity: Sequence[str],
+        time: str = "exported_at",
     ) -> None:
-        super().__init__(spark, path, f"{schema}, export_day DATE")
+        # Spark consults Parquet statistics for numbers, but not for times without a zone.
+        super().__init__(spark, path, f"{schema}, day_no INT", ["day_no"])
         self._identity = identity
+        self._day_no = F.unix_date(day_of(time)).alias("day_no")
 
     def record(self, number: int, rows: DataFrame, delivery: DataFrame) -> None:
-        """Commit those of ``rows``, made from the raw ``delivery``, that are not stored yet."""
-        # Copies share their export time, so Parquet statistics rule out all other stored files.
-        # Spark consults them for dates, but not for times without a zone.
-        day = day_of("exported_at")
-        first, last = delivery.agg(F.min(day), F.max(day)).first()
-        stored = self.read().where(F.col("export_day").between(first, last))
-        is_same = [rows[name].eqNullSafe(stored[name]) for name in self._identity]
-        self.append(number, rows.join(stored, is_same, "left_anti").withColumn("export_day", day))
+        """Commit those of the distinct ``rows``, made from ``delivery``, that are not stored yet."""
+        if self.next_commit():
+            day = F.col("day_no")
+            ranges = covering_ranges(delivery.select(self._day_no))
+            stored = self.read().where(day.isNull() | any_of(day.between(*ends) for ends in ranges))
+            is_same = [rows[name].eqNullSafe(stored[name]) for name in self._identity]
+            rows = rows.join(stored, is_same, "left_anti")
+        self.append(number, rows.select("*", self._day_no))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.books import Books
 from tallyhouse.feeds import ORDERS, PAYMENTS
+from tallyhouse.incremental.closing import ClosedBooks
 from tallyhouse.incremental.current import CurrentRecords
 from tallyhouse.incremental.history import StatusHistory
 from tallyhouse.incremental.restatement import PublishedSummary, flag_changes
@@ -67,6 +68,18 @@ def backfill_daily_summary(spark: SparkSession, folder: str, state: str | None =
     return summary.read()
 
 
+def month_end_close(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """What each month's close posts, with late orders and money as adjustments of earlier months.
+
+    The first half year is closed first, then the rest, and then all of it again to no effect.
+    """
+    books = Books.in_folder(spark, folder)
+    closed = ClosedBooks(spark, state or new_folder(spark, "closes"))
+    for before in (HALF_YEAR, None, None):
+        closed.close(books, before)
+    return closed.read()
+
+
 def flag_changes_between_runs(spark: SparkSession, folder: str) -> DataFrame:
     """The flags that later data raised or cleared on the orders reported at the half year."""
     books = Books.in_folder(spark, folder)

@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.books import Books
 from tallyhouse.feeds import FEEDS, ORDERS, PAYMENTS, REFUNDS, Feed
-from tallyhouse.functions.money import AMOUNT, FENCE
+from tallyhouse.functions.money import FENCE
+from tallyhouse.incremental.amounts import AmountIndex
 from tallyhouse.incremental.intake import DeliveredRows
 from tallyhouse.operators import rules
 from tallyhouse.operators.cleaning import fingerprinted, stack, successful, within_dates
-from tallyhouse.operators.fences import amount_fences, fence_literal
-from tallyhouse.operators.totals import TOTALS_SCHEMA, merge_totals, order_totals, with_totals
+from tallyhouse.operators.fences import fence_literal
+from tallyhouse.operators.totals import TOTALS_SCHEMA, merged_measures, order_totals, with_totals
 from tallyhouse.options import EVERY_RULE, RunOptions
 from tallyhouse.session import concurrently
 from tallyhouse.storage.tables import Journal, KeyedTable
@@ -42,12 +42,12 @@ class IncrementalView:
             )
             for feed in FEEDS
         }
-        self._amounts = Journal(spark, f"{folder}/amounts", f"order_amount {AMOUNT}, count BIGINT")
+        self._amounts = AmountIndex(spark, f"{folder}/amounts")
         self._fences = Journal(spark, f"{folder}/fences", _FENCES_SCHEMA)
         self._totals = KeyedTable(
             spark, f"{folder}/totals", f"order_id BIGINT, {TOTALS_SCHEMA}", ["order_id"]
         )
-        self._view = KeyedTable(spark, f"{folder}/view", _VIEW_SCHEMA, ["row_key"])
+        self._view = KeyedTable(spark, f"{folder}/view", _VIEW_SCHEMA, ["order_id", "row_key"])
 
     def merge(self, delivery: Books) -> None:
         """Take in a delivery. Rows seen before are ignored, so repeating one has no effect."""
@@ -84,24 +84,22 @@ class IncrementalView:
         payments, refunds = (self._rows[feed].read(since) for feed in (PAYMENTS, REFUNDS))
         added = order_totals(successful(payments), refunds)
         stored = self._totals.lookup(added.select("order_id"))
-        self._totals.upsert(number, merge_totals(stack(stored, added)))
+        merged = stack(stored, added).groupBy("order_id").agg(*merged_measures())
+        self._totals.upsert(number, merged)
 
     def _move_fences(self, number: int) -> None:
-        since = self._amounts.next_commit()
-        added = self._rows[ORDERS].read(since).select("order_amount", F.lit(1).alias("count"))
-        counts = stack(self._amounts.read_commit(since - 1), added).groupBy("order_amount")
-        self._amounts.append(number, counts.agg(F.sum("count").alias("count")))
-        width = self._options.thresholds.fence_width
-        fences = amount_fences(self._amounts.read_commit(number), width, weight="count")
-        self._fences.append(number, fences.select("fences.*"))
+        self._amounts.catch_up(number, self._rows[ORDERS])
+        fences = fence_literal(self._amounts.fences(self._options.thresholds.fence_width))
+        one_row = self._spark.range(0, 1, numPartitions=1)
+        self._fences.append(number, one_row.select(fences.alias("fences")).select("fences.*"))
 
     def _refresh_view(self, number: int, named: DataFrame) -> None:
-        commits = (self._view.next_commit() - 1, number)
-        before, now = (self._fences.read_commit(commit).first() for commit in commits)
-        if before != now:
-            was_out, is_out = (rules.outlier_amount(fence_literal(row)) for row in (before, now))
-            passed = self._rows[ORDERS].read().where(was_out != is_out)
-            named = stack(named, passed.select("order_id"))
+        since = self._view.next_commit()
+        before, now = (self._fences.read_commit(n).dropna().first() for n in (since - 1, number))
+        if before:
+            named = stack(named, self._amounts.passed_by(before, now))
         affected = named.distinct()
-        view = with_totals(self._rows[ORDERS].lookup(affected), self._totals.lookup(affected))
+        added = self._rows[ORDERS].read(since).drop("day_no")
+        orders = self._view.lookup(affected).select(*added.columns).union(added)
+        view = with_totals(orders, self._totals.lookup(affected))
         self._view.upsert(number, rules.apply_rules(view, fence_literal(now), self._options))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import FENCE, UNITS_PER_WHOLE, to_units
@@ -60,7 +60,7 @@ def settled_fences(orders: DataFrame, width: Decimal = Thresholds.fence_width) -
     return fence_literal(amount_fences(counts, width, weight="count").first().fences)
 
 
-def fence_literal(fences: Row | None) -> Column:
+def fence_literal(fences: Sequence[Decimal | None] | None) -> Column:
     """Collected fences as a constant. Nothing lies outside missing ones."""
     lower, upper = (F.lit(fence).cast(FENCE) for fence in fences or (None, None))
     return F.struct(lower.alias("lower_fence"), upper.alias("upper_fence"))

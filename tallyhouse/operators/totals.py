@@ -65,16 +65,16 @@ def order_totals(payments: DataFrame, refunds: DataFrame, *extra: Column) -> Dat
     return movements.groupBy("order_id").agg(*payment_measures(), *refund_measures(), *extra)
 
 
-def merge_totals(parts: DataFrame) -> DataFrame:
-    """Combine ``order_totals`` of disjoint sets of rows into those of all the rows."""
+def merged_measures() -> list[Column]:
+    """Aggregates that combine ``order_totals`` of disjoint sets of rows into those of them all."""
     gateways = F.sort_array(F.array_distinct(F.flatten(F.collect_set("gateways_used"))))
-    return parts.groupBy("order_id").agg(
+    return [
         money_sum("success_sum").alias("success_sum"),
         F.min("first_success_time").alias("first_success_time"),
         F.when(F.size(gateways) > 0, gateways).alias("gateways_used"),
         money_sum("refund_sum").alias("refund_sum"),
         F.min("first_refund_time").alias("first_refund_time"),
-    )
+    ]
 
 
 def refuse_name_clash(orders: DataFrame, added: Iterable[str]) -> None:

@@ -1,16 +1,23 @@
 """Parquet tables that take one numbered commit per delivery or micro-batch.
 
-A commit is a folder of its own that counts only once its name is listed under ``_commits``. A stop
-at any point therefore leaves the earlier table readable, repeating a commit does nothing, and no
-file is ever changed or removed. A table has one writer at a time.
+A commit writes a new folder and then a manifest, which lists all the folders that now make up the
+table. A stop at any point therefore leaves the earlier table readable, repeating a commit does
+nothing, and no data file is ever changed or removed. A table has one writer at a time.
+
+Whenever ``MERGED_AT_ONCE`` folders of one generation have gathered, one sorted folder of the next
+generation supersedes them. The folders that a read opens, and the times that a row is rewritten,
+both grow only with the logarithm of the number of commits.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from contextlib import suppress
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,78 +26,147 @@ from pyspark.sql.types import StructType
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.storage.files import SharedPath
 
+MERGED_AT_ONCE = 8
 # Up to this many commits, reading a table whole is cheaper than working out what to skip.
-YOUNG_TABLE_COMMITS = 8
+YOUNG_TABLE_COMMITS = 4
+# Parquet skips whole pages, so this is about what looking up one key costs in each folder.
+_PAGE_ROWS = 2000
+_MANIFESTS_PER_FOLDER = 1000
+
+
+class _Segment(NamedTuple):
+    """A folder with the rows of the commits from ``first`` through ``last``."""
+
+    first: int
+    last: int
+    generation: int
+    folder: str
 
 
 class Journal:
-    """An append-only table."""
+    """An append-only table. Its files are sorted by ``order``, so filters on that skip most rows."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, order: Sequence[str] = ()
+    ) -> None:
         self._spark = spark
         self._path = path
-        self.schema = StructType.fromDDL(schema)
+        self._order = [*order, "_commit"]
+        self._stored_schema = StructType.fromDDL(f"{schema}, _commit BIGINT")
+        self.schema = self._stored_schema[:-1]
 
     def next_commit(self) -> int:
         """The number after the last finished commit; 0 for a new table."""
-        return max(self._folders(), default=-1) + 1
+        return max((segment.last for segment in self._segments()), default=-1) + 1
 
     def append(self, number: int, rows: DataFrame) -> bool:
         """Add ``rows`` as commit ``number``. If that is already finished, only return False."""
-        if number < self.next_commit():
+        segments = self._segments()
+        if segments and number <= segments[-1].last:
             return False
-        folder = f"{number:010d}-{uuid.uuid4().hex}"
-        typed = (F.col(field.name).cast(field.dataType) for field in self.schema)
-        rows.select(*typed).write.parquet(f"{self._path}/{folder}")
-        SharedPath(self._spark, f"{self._path}/_commits/{folder}").write_text("")
+        while len(run := segments[-MERGED_AT_ONCE:]) == MERGED_AT_ONCE:
+            if run[0].generation != run[-1].generation:
+                break
+            merged = self._folded(self._scan(run)).repartitionByRange(*self._order)
+            segment = _Segment(run[0].first, run[-1].last, run[0].generation + 1, self._write(merged))
+            segments[-MERGED_AT_ONCE:] = [segment]
+        folder = self._write(rows.withColumn("_commit", F.lit(number)))
+        manifest = f"{self._path}/_commits/{number // _MANIFESTS_PER_FOLDER:09d}/{number:012d}"
+        listing = json.dumps([*segments, _Segment(number, number, 0, folder)])
+        SharedPath(self._spark, manifest).write_text(listing)
         return True
 
     def read(self, since: int = 0, before: int | None = None) -> DataFrame:
         """The rows of the commits in a half-open range of numbers."""
-        paths = [
-            f"{self._path}/{folder}"
-            for number, folder in self._folders().items()
-            if number >= since and (before is None or number < before)
-        ]
-        if not paths:
-            # The limit tells the optimizer that there are no rows, so joins with them fall away.
-            return self._spark.createDataFrame([], self.schema).limit(0)
-        return self._spark.read.schema(self.schema).parquet(*paths)
+        return self._with_commits(since, before).drop("_commit")
 
     def read_commit(self, number: int) -> DataFrame:
         return self.read(since=number, before=number + 1)
 
-    def lookup(self, ids: DataFrame, busy: Sequence = (), before: int | None = None) -> DataFrame:
+    def lookup(self, ids: DataFrame) -> DataFrame:
         """The rows that have one of ``ids``, a single BIGINT column of distinct values."""
-        return _rows_of(self.read(before=before), ids, busy, self.next_commit())
+        return _rows_of(self.read(), ids, self.next_commit())
 
-    def _folders(self) -> dict[int, str]:
-        names = SharedPath(self._spark, f"{self._path}/_commits").child_names()
-        return {int(name.partition("-")[0]): name for name in names}
+    def _with_commits(self, since: int = 0, before: int | None = None) -> DataFrame:
+        segments = [s for s in self._segments() if s.last >= since]
+        if before is None:
+            return self._scan(segments).where(F.col("_commit") >= since if since else F.lit(True))
+        rows = self._scan([s for s in segments if s.first < before])
+        return rows.where(F.col("_commit").between(since, before - 1))
 
+    def _folded(self, rows: DataFrame) -> DataFrame:
+        """What is kept of the rows of folders that are merged."""
+        return rows
 
-class KeyedTable:
-    """A table with one row per key, stored as a journal of its changed rows.
+    def _scan(self, segments: Sequence[_Segment]) -> DataFrame:
+        if not segments:
+            # The limit tells the optimizer that there are no rows, so joins with them fall away.
+            return self._spark.createDataFrame([], self._stored_schema).limit(0)
+        folders = (f"{self._path}/{segment.folder}" for segment in segments)
+        return self._spark.read.schema(self._stored_schema).parquet(*folders)
+
+    def _write(self, rows: DataFrame) -> str:
+        folder = uuid.uuid4().hex
+        typed = (F.col(field.name).cast(field.dataType) for field in self._stored_schema)
+        writer = rows.select(*typed).sortWithinPartitions(*self._order).write
+        writer.option("parquet.page.row.count.limit", _PAGE_ROWS).parquet(f"{self._path}/{folder}")
+        return folder
+
+    def _segments(self) -> list[_Segment]:
+        """What the newest manifest lists. One that a stop has cut short does not count."""
+        commits = f"{self._path}/_commits"
+        for group in reversed(SharedPath(self._spark, commits).child_names()):
+            for name in reversed(SharedPath(self._spark, f"{commits}/{group}").child_names()):
+                with suppress(json.JSONDecodeError):
+                    listing = SharedPath(self._spark, f"{commits}/{group}/{name}").read_text()
+                    return [_Segment(*entry) for entry in json.loads(listing)]
+        return []
+
+
+class Tally(Journal):
+    """Sums per key. A commit only appends what it adds, and merging folders adds their rows up."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> None:
+        super().__init__(spark, path, schema, key)
+        self._key = list(key)
+
+    def summed(self, rows: DataFrame, *extra: Column) -> DataFrame:
+        """One row per key, from any ``rows`` of this table."""
+        sums = (F.sum(name).alias(name) for name in self.schema.names if name not in self._key)
+        return rows.groupBy(*self._key).agg(*sums, *extra)
+
+    def _folded(self, rows: DataFrame) -> DataFrame:
+        return self.summed(rows, F.max("_commit").alias("_commit"))
+
+
+class _Changes(Journal):
+    """Versions of keyed rows, of which merging keeps only the newest."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> None:
+        super().__init__(spark, path, f"{schema}, _removed BOOLEAN", key)
+        self._key = list(key)
+
+    def newest(self, ids: DataFrame | None, where: Column | None) -> DataFrame:
+        versions = self._with_commits()
+        if where is not None:
+            versions = versions.where(where)
+        if ids is not None:
+            versions = _rows_of(versions, ids, self.next_commit())
+        # A single folder has only one version of each key.
+        return self._folded(versions) if len(self._segments()) > 1 else versions
+
+    def _folded(self, rows: DataFrame) -> DataFrame:
+        version = F.struct(*(name for name in rows.columns if name not in self._key))
+        newest = rows.groupBy(*self._key).agg(F.max_by(version, "_commit").alias("newest"))
+        return newest.select(*self._key, "newest.*")
 
-    A commit costs as much as it changes, not as much as the table holds. Reading takes each key's
-    latest change; every ``snapshot_every`` commits the changes are folded into a snapshot, which
-    bounds the versions of a key that a read must compare.
-    """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        key: Sequence[str],
-        snapshot_every: int = 96,
-    ) -> None:
-        stored = f"{schema}, _removed BOOLEAN, _commit BIGINT"
-        self._changes = Journal(spark, f"{path}/changes", stored)
-        self._snapshots = Journal(spark, f"{path}/snapshots", stored)
-        self._snapshot_every = snapshot_every
-        self._columns = self._changes.schema.names[:-2]
-        self._values = [name for name in self._columns if name not in key]
+class KeyedTable:
+    """A table with one row per key. A commit costs as much as it changes, not as the table holds."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> None:
+        self._changes = _Changes(spark, path, schema, key)
+        self._columns = self._changes.schema.names[:-1]
         self.key = list(key)
 
     def next_commit(self) -> int:
@@ -98,66 +174,57 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The table as it is now; later commits do not change the returned DataFrame."""
-        return self._newest(self._versions())
+        return self.lookup()
+
+    def lookup(self, ids: DataFrame | None = None, where: Column | None = None) -> DataFrame:
+        """The rows that have one of ``ids``, a single BIGINT key column of distinct values.
 
-    def lookup(self, ids: DataFrame, busy: Sequence = ()) -> DataFrame:
-        """The rows that have one of ``ids``, a single BIGINT key column of distinct values."""
-        return self._newest(_rows_of(self._versions(), ids, busy, self.next_commit()))
+        ``where`` reaches the scan, before versions are compared. If it holds for one version of a
+        row, it must hold for all later ones.
+        """
+        return self._changes.newest(ids, where).where(~F.col("_removed")).select(*self._columns)
 
     def upsert(self, number: int, rows: DataFrame) -> bool:
         """As commit ``number``, insert ``rows`` or replace the rows that have their keys."""
-        return self._commit(number, rows.withColumn("_removed", F.lit(False)))
+        return self._changes.append(number, rows.withColumn("_removed", F.lit(False)))
 
     def replace(self, number: int, old: DataFrame, new: DataFrame) -> bool:
         """As commit ``number``, turn the stored rows ``old`` into ``new``.
 
         Keys that only ``old`` has are removed, and rows that are the same in both are not written.
         """
-        row = F.struct(*self._values)
+        row = F.struct(*(name for name in self._columns if name not in self.key))
         sides = old.select(*self.key, row.alias("old")).unionByName(
             new.select(*self.key, row.alias("new")), allowMissingColumns=True
         )
         paired = sides.groupBy(*self.key).agg(
             *(F.first(side, ignorenulls=True).alias(side) for side in ("old", "new"))
         )
-        changed = paired.where(~F.col("old").eqNullSafe(F.col("new")))
-        removed = F.col("new").isNull().alias("_removed")
-        return self._commit(number, changed.select(*self.key, "new.*", removed))
-
-    def _versions(self) -> DataFrame:
-        unfolded = self._snapshots.next_commit()
-        return self._snapshots.read_commit(unfolded - 1).union(self._changes.read(since=unfolded))
-
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        # A first commit or a fresh snapshot has only one version of each key.
-        if self.next_commit() > max(self._snapshots.next_commit(), 1):
-            newest = F.max_by(F.struct(*self._values, "_removed"), "_commit").alias("newest")
-            versions = versions.groupBy(*self.key).agg(newest).select(*self.key, "newest.*")
-        return versions.where(~F.col("_removed")).select(*self._columns)
-
-    def _commit(self, number: int, changes: DataFrame) -> bool:
-        is_new = self._changes.append(number, changes.withColumn("_commit", F.lit(number)))
-        if is_new and number + 1 - self._snapshots.next_commit() >= self._snapshot_every:
-            folded = self.read().withColumns({"_removed": F.lit(False), "_commit": F.lit(number)})
-            self._snapshots.append(number, folded.repartitionByRange(*self.key))
-        return is_new
-
-
-def _rows_of(stored: DataFrame, ids: DataFrame, busy: Sequence, commits: int) -> DataFrame:
-    if commits > YOUNG_TABLE_COMMITS:
-        stored = stored.where(_in_ranges_of(ids))
-    return lookup_join(stored, ids, ids.columns, "left_semi", busy)
+        # A removal keeps the old values, so that every filter that finds the row finds it too.
+        changed = paired.where(~F.col("old").eqNullSafe(F.col("new"))).withColumns(
+            {"row": F.coalesce("new", "old"), "_removed": F.col("new").isNull()}
+        )
+        return self._changes.append(number, changed.select(*self.key, "row.*", "_removed"))
 
 
-def _in_ranges_of(ids: DataFrame) -> Column:
-    """A filter of at most 65 ranges that cover ``ids``, by which Parquet statistics skip files.
+def covering_ranges(values: DataFrame) -> list[tuple[int, int]]:
+    """At most 65 closed ranges that cover a single integer column, for Parquet to skip the rest by.
 
-    Ids usually rise with time, and a batch names recent ones plus a few stragglers. The ranges are
-    therefore fine near its largest id and coarse far from it, so a long history is mostly skipped.
+    Ids and times rise, and a batch names recent ones plus a few stragglers. The ranges are therefore
+    fine near the largest value and coarse far from it, so a long history is mostly skipped.
     """
-    (name,) = ids.columns
-    value = F.col(name)
-    distance = ids.agg(F.max(value)).scalar().cast("double") - value
-    banded = ids.dropna().withColumn("band", F.floor(F.log2(distance + 1)))
-    ranges = banded.groupBy("band").agg(F.min(value), F.max(value)).collect()
-    return reduce(or_, (value.between(low, high) for _, low, high in ranges), F.lit(False))
+    value = F.col(values.columns[0])
+    distance = values.agg(F.max(value)).scalar().cast("double") - value
+    banded = values.dropna().withColumn("band", F.floor(F.log2(distance + 1)))
+    return [row[1:] for row in banded.groupBy("band").agg(F.min(value), F.max(value)).collect()]
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    return reduce(or_, conditions, F.lit(False))
+
+
+def _rows_of(stored: DataFrame, ids: DataFrame, commits: int) -> DataFrame:
+    if commits > YOUNG_TABLE_COMMITS:
+        value = F.col(ids.columns[0])
+        stored = stored.where(any_of(value.between(*ends) for ends in covering_ranges(ids)))
+    return lookup_join(stored, ids, ids.columns, "left_semi")

@@ -1,4 +1,4 @@
-"""The three feeds as streams of cleaned rows."""
+"""The three feeds as streams of typed rows."""
 
 from __future__ import annotations
 
@@ -6,12 +6,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.books import Books
 from tallyhouse.feeds import FEEDS, Feed
-from tallyhouse.functions.clock import DAY, period_number
-from tallyhouse.operators.cleaning import fingerprinted, parse_values, require_keys, stack
+from tallyhouse.operators.cleaning import fingerprinted, parse_values, require_keys
 from tallyhouse.session import concurrently
 from tallyhouse.storage.files import SharedPath
 
@@ -20,19 +18,11 @@ from tallyhouse.storage.files import SharedPath
 class Landing:
     """A folder whose subfolders ``orders``, ``payments`` and ``refunds`` receive Parquet exports.
 
-    No job drops a row for its own time, which may be months old or missing. What must be
-    remembered is which rows were seen, at 32 bytes each.
-
-    Attributes:
-        horizon: how long to remember them, such as ``"7 days"``, measured in ``exported_at``.
-            Copies share their export time, so this bounds the state without changing any result,
-            provided that no export lands more than the horizon behind the newest of its feed. Such
-            an export would be ignored. ``None`` remembers for ever and allows any order.
+    Exports may land in any order, any number of times and however late.
     """
 
     spark: SparkSession
     path: str
-    horizon: str | None = None
 
     def folder(self, feed: Feed) -> str:
         return f"{self.path}/{feed.kind}"
@@ -51,32 +41,6 @@ class Landing:
         raw = self.spark.readStream.schema(feed.export_schema).parquet(self.folder(feed))
         return fingerprinted(parse_values(raw, feed), feed)
 
-    def keyed(self, feed: Feed) -> DataFrame:
-        return require_keys(self.parsed(feed), feed)
-
-    def first_seen(self, *streams: DataFrame) -> DataFrame:
-        """The streams stacked, with each distinct row once.
-
-        They need only keep ``row_key`` and ``exported_at``; whatever is filtered out or dropped
-        beforehand is neither shuffled nor remembered.
-        """
-        thinned = list(map(_thin_out_copies, streams))
-        if self.horizon is None:
-            return stack(*thinned).dropDuplicates(["row_key"])
-        # A watermark needs a zoned time after 1970. Each feed gets its own, and the slowest counts.
-        arrival = F.timestamp_seconds(F.greatest(period_number("exported_at", 1), F.lit(DAY)))
-        marked = (
-            rows.withColumn("arrival", arrival).withWatermark("arrival", self.horizon)
-            for rows in thinned
-        )
-        return stack(*marked).dropDuplicates(["row_key", "arrival"]).drop("arrival")
-
-
-def _thin_out_copies(rows: DataFrame) -> DataFrame:
-    """Drop the copies within each Arrow batch.
-
-    Unlike its batch form, streaming deduplication combines nothing before its shuffle, so a flood
-    of one row would all reach one task.
-    """
-    is_copy = F.pandas_udf(lambda keys: keys.duplicated(), "boolean").asNondeterministic()
-    return rows.where(~is_copy("row_key"))
+    def keyed(self, feed: Feed, *columns: str) -> DataFrame:
+        """The rows that have their ids, cut down to ``columns`` and to what tells their copies."""
+        return require_keys(self.parsed(feed), feed).select("row_key", *columns, "exported_at")

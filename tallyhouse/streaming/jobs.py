@@ -1,28 +1,24 @@
-"""What all streaming jobs share: a folder, a checkpoint, and exactly-once results."""
+"""What all streaming jobs share: a folder, a checkpoint, and exactly-once results.
+
+Their state lies in stored tables, not in Spark's state store. That store can be kept small only by a
+watermark, which drops late rows; a table is instead read only where a batch has something to add.
+"""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.books import Books
 from tallyhouse.feeds import FEEDS, Feed
+from tallyhouse.incremental.intake import DeliveredRows
 from tallyhouse.session import SHUFFLE_PARTITIONS, shuffle_partitions, temporary_settings
 from tallyhouse.streaming.arrivals import Landing
 
-# State lives off the heap and is checkpointed by its changes, unless the session says otherwise.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
-
 
 class StreamJob(ABC):
     """A streaming query that keeps its checkpoint and its tables in ``folder``.
@@ -36,10 +32,10 @@ class StreamJob(ABC):
 
     def start(self, **trigger: object) -> StreamingQuery:
         """Start the query, for example with ``processingTime="1 minute"``."""
-        writer = self._writer().option("checkpointLocation", f"{self.folder}/checkpoint")
-        settings = {name: self.spark.conf.get(name, ours) for name, ours in _STATE_SETTINGS.items()}
-        settings[SHUFFLE_PARTITIONS] = str(shuffle_partitions(self.spark))
-        with temporary_settings(self.spark, settings):
+        writer = self._stream.writeStream.foreachBatch(self._take)
+        writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
+        partitions = {SHUFFLE_PARTITIONS: str(shuffle_partitions(self.spark))}
+        with temporary_settings(self.spark, partitions):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> None:
@@ -50,13 +46,21 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result as of the last finished batch."""
 
+    @cached_property
+    def _stream(self) -> DataFrame:
+        return self._arriving()
+
     @abstractmethod
-    def _writer(self) -> DataStreamWriter:
-        """The stream with its sink."""
+    def _arriving(self) -> DataFrame:
+        """The stream of rows that the job works on."""
+
+    @abstractmethod
+    def _take(self, batch: DataFrame, number: int) -> None:
+        """Commit a micro-batch to each table under its number, so that a repeat changes nothing."""
 
 
 class FeedJob(StreamJob):
-    """A streaming job over some ``feeds`` of a landing folder."""
+    """A streaming job that sees each distinct row of some ``feeds`` of a landing folder once."""
 
     feeds: tuple[Feed, ...] = FEEDS
 
@@ -71,23 +75,17 @@ class FeedJob(StreamJob):
             self.catch_up()
         return self.result()
 
+    @cached_property
+    def _seen(self) -> DeliveredRows:
+        schema = ", ".join(" ".join(column) for column in self._stream.dtypes)
+        return DeliveredRows(self.spark, f"{self.folder}/rows", schema, ["row_key"])
 
-def commit_batches(
-    rows: DataFrame,
-    record: Callable[[int, DataFrame], bool],
-    derive: Callable[[int], None] | None = None,
-) -> DataStreamWriter:
-    """A sink for results that change, which makes one table commit per micro-batch.
-
-    ``record`` commits a batch under its number and says whether that commit was new. ``derive``
-    then updates further tables from the recorded rows, under the same number.
-    """
+    def _all_rows(self) -> DataFrame:
+        return self._seen.read().drop("row_key", "day_no")
 
-    def take(batch: DataFrame, number: int) -> None:
-        if not record(number, batch):
-            # The batch is repeated after a stop. It must still run for Spark to save its state.
-            batch.write.format("noop").mode("append").save()
-        if derive:
-            derive(number)
+    def _take(self, batch: DataFrame, number: int) -> None:
+        self._seen.record(number, batch.distinct(), batch)
+        self._apply(number, self._seen.read_commit(number))
 
-    return rows.writeStream.outputMode("update").foreachBatch(take)
+    def _apply(self, number: int, rows: DataFrame) -> None:
+        """Update further tables with the ``rows`` that batch ``number`` brought for the first time."""

@@ -2,39 +2,43 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.feeds import ORDERS, PAYMENTS, REFUNDS
 from tallyhouse.functions.clock import HOUR, day_of, duration, period_number
-from tallyhouse.functions.money import money_sum
+from tallyhouse.functions.money import AMOUNT, money_sum
 from tallyhouse.operators import rules
 from tallyhouse.operators.cleaning import is_failure, is_success, stack
 from tallyhouse.operators.fences import amount_fences, fence_literal
-from tallyhouse.operators.joins import busy_keys, lookup_join
+from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.summaries import SUMMARY_SCHEMA
-from tallyhouse.operators.totals import payment_measures, refund_measures
+from tallyhouse.operators.totals import (
+    TOTALS_SCHEMA,
+    merged_measures,
+    payment_measures,
+    refund_measures,
+)
 from tallyhouse.options import EVERY_RULE, RunOptions
-from tallyhouse.storage.tables import Journal, KeyedTable
+from tallyhouse.storage.tables import Journal, KeyedTable, Tally, any_of, covering_ranges
 from tallyhouse.streaming.arrivals import Landing
-from tallyhouse.streaming.jobs import FeedJob, commit_batches
+from tallyhouse.streaming.jobs import FeedJob
 
 PAYMENT_DUE = HOUR
 
 _MONEY_FLAGS = (rules.PAYMENT_MISMATCH, rules.OVER_REFUND, rules.LATE_REFUND, rules.MULTIGATEWAY)
 _STATE_SCHEMA = (
-    "order_id BIGINT, order_rows BIGINT, success_sum DECIMAL(38,4), refund_sum DECIMAL(38,4), "
-    "gateway_count INT, first_refund_time TIMESTAMP_NTZ, "
+    f"order_id BIGINT, order_rows BIGINT, priced_rows BIGINT, smallest {AMOUNT}, largest {AMOUNT}, "
+    f"order_datetime TIMESTAMP_NTZ, {TOTALS_SCHEMA}, "
 ) + ", ".join(f"{flag} BOOLEAN" for flag in _MONEY_FLAGS)
 _POSTING_SCHEMA = (
     "order_id BIGINT, date DATE, order_rows BIGINT, paid DECIMAL(38,4), refunded DECIMAL(38,4)"
 )
-_EVENT_SCHEMA = (
-    "order_id BIGINT, order_datetime TIMESTAMP_NTZ, payment_id BIGINT, "
+_ATTEMPT_SCHEMA = (
+    "order_id BIGINT, hour BIGINT, payment_id BIGINT, "
     "payment_datetime TIMESTAMP_NTZ, payment_status STRING"
 )
-_ALERT_SCHEMA = "order_id BIGINT, order_datetime TIMESTAMP_NTZ, failed_attempts BIGINT"
+_ALERT_SCHEMA = "order_id BIGINT, order_datetime TIMESTAMP_NTZ, hour BIGINT, failed_attempts BIGINT"
 
 
 class OrderScreening(FeedJob):
@@ -55,12 +59,9 @@ class OrderScreening(FeedJob):
         fences.select("fences.*").write.parquet(f"{self.folder}/fences")
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(self._alerts().schema).parquet(f"{self.folder}/alerts")
-
-    def _writer(self) -> DataStreamWriter:
-        return self._alerts().writeStream.format("parquet").option("path", f"{self.folder}/alerts")
+        return self._all_rows()
 
-    def _alerts(self) -> DataFrame:
+    def _arriving(self) -> DataFrame:
         fences = fence_literal(self.spark.read.parquet(f"{self.folder}/fences").first())
         rule = rules.rule_columns(fences, self._options)
         flags = {
@@ -69,9 +70,9 @@ class OrderScreening(FeedJob):
             rules.OFFHOURS: rule[rules.OFFHOURS],
             rules.WEEKEND: rule[rules.WEEKEND],
         }
-        shown = ("order_id", "customer_id", "order_datetime", "order_amount", "exported_at")
-        screened = self.landing.keyed(ORDERS).select("row_key", *shown).withColumns(flags)
-        return self.landing.first_seen(screened.where(rules.any_flag(list(flags)))).drop("row_key")
+        shown = ("order_id", "customer_id", "order_datetime", "order_amount")
+        screened = self.landing.keyed(ORDERS, *shown).withColumns(flags)
+        return screened.where(rules.any_flag(list(flags)))
 
 
 class OrderState(FeedJob):
@@ -86,22 +87,32 @@ class OrderState(FeedJob):
         self._orders = KeyedTable(self.spark, f"{folder}/orders", _STATE_SCHEMA, ["order_id"])
 
     def result(self) -> DataFrame:
-        return self._orders.read()
-
-    def _writer(self) -> DataStreamWriter:
+        gateways = F.coalesce(F.array_size("gateways_used"), F.lit(0)).alias("gateway_count")
+        totals = ("order_rows", "success_sum", "refund_sum", gateways, "first_refund_time")
+        return self._orders.read().select("order_id", *totals, *_MONEY_FLAGS)
+
+    def _arriving(self) -> DataFrame:
+        return _orders_and_money(self.landing)
+
+    def _apply(self, number: int, rows: DataFrame) -> None:
+        added = rows.groupBy("order_id").agg(
+            F.count_if(F.col("kind") == ORDERS.kind).alias("order_rows"),
+            F.count("order_amount").alias("priced_rows"),
+            F.min("order_amount").alias("smallest"),
+            F.max("order_amount").alias("largest"),
+            F.min("order_datetime").alias("order_datetime"),
+            *payment_measures(),
+            *refund_measures(),
+        )
         state = (
-            _orders_and_money(self.landing)
+            stack(self._orders.lookup(added.select("order_id")), added)
             .groupBy("order_id")
             .agg(
-                F.count_if(F.col("kind") == ORDERS.kind).alias("order_rows"),
-                F.count("order_amount").alias("priced_rows"),
-                F.min("order_amount").alias("smallest"),
-                F.max("order_amount").alias("largest"),
-                F.min("order_datetime").alias("order_datetime"),
-                *payment_measures(),
-                *refund_measures(),
+                *(F.sum(name).alias(name) for name in ("order_rows", "priced_rows")),
+                *(F.min(name).alias(name) for name in ("smallest", "order_datetime")),
+                F.max("largest").alias("largest"),
+                *merged_measures(),
             )
-            .withColumn("gateway_count", F.coalesce(F.array_size("gateways_used"), F.lit(0)))
         )
         mismatch = (
             (F.col("priced_rows") < F.col("order_rows"))
@@ -111,7 +122,7 @@ class OrderState(FeedJob):
         tests = (mismatch, rules.over_refund("smallest"), rules.late_refund(), rules.multigateway())
         is_known = F.col("order_rows") > 0
         flags = {flag: is_known & rule for flag, rule in zip(_MONEY_FLAGS, tests)}
-        return commit_batches(state.withColumns(flags), self._orders.upsert)
+        self._orders.upsert(number, state.withColumns(flags))
 
 
 class DailySummary(FeedJob):
@@ -123,26 +134,29 @@ class DailySummary(FeedJob):
 
     def __init__(self, landing: Landing, folder: str) -> None:
         super().__init__(landing, folder)
-        self._postings = Journal(self.spark, f"{folder}/postings", _POSTING_SCHEMA)
-        self._days = KeyedTable(self.spark, f"{folder}/days", SUMMARY_SCHEMA, ["date"])
+        self._postings = Tally(
+            self.spark, f"{folder}/postings", _POSTING_SCHEMA, ["order_id", "date"]
+        )
+        self._days = Tally(self.spark, f"{folder}/days", SUMMARY_SCHEMA, ["date"])
 
     def result(self) -> DataFrame:
-        return self._days.read().orderBy("date")
+        return self._days.summed(self._days.read()).orderBy("date")
 
-    def _writer(self) -> DataStreamWriter:
-        return commit_batches(_orders_and_money(self.landing), self._record, self._add_to_days)
+    def _arriving(self) -> DataFrame:
+        return _orders_and_money(self.landing)
 
-    def _record(self, number: int, batch: DataFrame) -> bool:
-        postings = batch.groupBy("order_id", day_of("order_datetime").alias("date")).agg(
+    def _apply(self, number: int, rows: DataFrame) -> None:
+        arrived = rows.groupBy("order_id", day_of("order_datetime").alias("date")).agg(
             F.count("order_datetime").alias("order_rows"),
             money_sum("paid_amount", is_success()).alias("paid"),
             money_sum("refund_amount").alias("refunded"),
         )
-        return self._postings.append(number, postings)
+        # In this order, the days always see the postings as they were before the batch.
+        self._days.append(number, self._days.summed(self._additions(arrived)))
+        self._postings.append(number, arrived)
 
-    def _add_to_days(self, number: int) -> None:
-        arrived = self._postings.read_commit(number)
-        earlier = self._postings.lookup(arrived.select("order_id").distinct(), before=number)
+    def _additions(self, arrived: DataFrame) -> DataFrame:
+        earlier = self._postings.lookup(arrived.select("order_id").distinct())
         postings = stack(arrived.withColumn("is_new", F.lit(True)), earlier)
         is_new, rows, sides = F.col("is_new"), F.col("order_rows"), ("paid", "refunded")
         money = postings.groupBy("order_id").agg(
@@ -153,70 +167,76 @@ class DailySummary(FeedJob):
             rows * F.when(is_new, F.col(f"all_{side}")).otherwise(F.col(f"new_{side}"))
             for side in sides
         )
-        additions = lookup_join(postings.where(rows > 0), money, "order_id").select(
+        return lookup_join(postings.where(rows > 0), money, "order_id").select(
             "date",
-            F.when(is_new, rows).alias("orders_placed"),
+            F.when(is_new, rows).otherwise(0).alias("orders_placed"),
             paid.alias("payments_success_sum"),
             refunded.alias("refunds_sum"),
             (paid - refunded).alias("net_revenue"),
         )
-        sums = (F.sum(name).alias(name) for name in additions.columns[1:])
-        self._days.upsert(number, stack(self._days.read(), additions).groupBy("date").agg(*sums))
 
 
 class UnpaidOrders(FeedJob):
     """Keep an alert open for each order time that no successful payment follows within an hour.
 
     Only the rows' own times decide, so a timely payment that arrives late withdraws its alert. A
-    stream-to-stream join cannot withdraw a row, hence the stored events. Copies change nothing.
+    stream-to-stream join cannot withdraw a row, hence the stored attempts. A batch reads only
+    those of its own orders, and of the hours around its own rows.
     """
 
     feeds = (ORDERS, PAYMENTS)
 
     def __init__(self, landing: Landing, folder: str) -> None:
         super().__init__(landing, folder)
-        self._events = Journal(self.spark, f"{folder}/events", _EVENT_SCHEMA)
+        self._attempts = Journal(
+            self.spark, f"{folder}/attempts", _ATTEMPT_SCHEMA, ["order_id", "hour"]
+        )
         self._alerts = KeyedTable(
             self.spark, f"{folder}/alerts", _ALERT_SCHEMA, ["order_id", "order_datetime"]
         )
 
     def result(self) -> DataFrame:
-        return self._alerts.read()
+        return self._alerts.read().drop("hour")
+
+    def _arriving(self) -> DataFrame:
+        attempt = ("order_id", "payment_id", "payment_datetime", "payment_status")
+        events = stack(
+            self.landing.keyed(ORDERS, "order_id", "order_datetime"),
+            self.landing.keyed(PAYMENTS, *attempt).where(is_success() | is_failure()),
+        )
+        hour = period_number(F.coalesce("order_datetime", "payment_datetime"), PAYMENT_DUE)
+        return events.withColumn("hour", hour)
 
-    def _writer(self) -> DataStreamWriter:
-        payments = self.landing.keyed(PAYMENTS).where(is_success() | is_failure())
-        events = stack(self.landing.keyed(ORDERS), payments).select(*self._events.schema.names)
-        return commit_batches(events, self._record, self._revise_alerts)
+    def _apply(self, number: int, rows: DataFrame) -> None:
+        self._attempts.append(number, rows.dropna(subset="payment_datetime"))
+        touched, hours = rows.select("order_id").distinct(), covering_ranges(rows.select("hour"))
 
-    def _record(self, number: int, batch: DataFrame) -> bool:
-        return self._events.append(number, batch.distinct())
+        def around(hours_after: int) -> Column:
+            return any_of(F.col("hour").between(low - 1, high + hours_after) for low, high in hours)
 
-    def _revise_alerts(self, number: int) -> None:
-        arrived = self._events.read_commit(number)
-        touched, busy = arrived.select("order_id").distinct(), busy_keys(arrived, "order_id")
-        still_open = self._alerts.lookup(touched, busy)
-        undecided = stack(arrived, still_open).select(*self._alerts.key).dropna().distinct()
-        events = self._events.lookup(touched, busy)
-        payments = events.dropna(subset="payment_datetime").drop("order_datetime")
-        self._alerts.replace(number, still_open, _unpaid_in_time(undecided, payments, busy))
+        still_open = self._alerts.lookup(touched, where=around(0))
+        undecided = stack(rows, still_open).select(*self._alerts.key, "hour").dropna().distinct()
+        attempts = self._attempts.lookup(touched).where(around(1))
+        self._alerts.replace(number, still_open, _unpaid_in_time(undecided, attempts))
 
 
-def _unpaid_in_time(orders: DataFrame, payments: DataFrame, busy: list) -> DataFrame:
+def _unpaid_in_time(orders: DataFrame, attempts: DataFrame) -> DataFrame:
     """The ``(order_id, order_datetime)`` without a timely success, and their failed attempts.
 
-    Joining on the clock hour as well lets a payment meet only the order times of two hours.
+    Joining on the clock ``hour`` as well spreads a busy order id over many tasks, and lets a payment
+    meet only the order times of two hours.
     """
-    hour = period_number("order_datetime", PAYMENT_DUE)
+    hour = F.col("hour")
     periods = orders.withColumn("hour", F.explode(F.array(hour, hour + 1)))
-    attempts = payments.withColumn("hour", period_number("payment_datetime", PAYMENT_DUE))
     wait = F.col("payment_datetime") - F.col("order_datetime")
-    timely = lookup_join(attempts, periods, ["order_id", "hour"], busy=busy).where(
+    timely = lookup_join(attempts, periods, ["order_id", "hour"]).where(
         wait.between(duration(0), duration(PAYMENT_DUE))
     )
     outcomes = (
         stack(orders, timely)
         .groupBy("order_id", "order_datetime")
         .agg(
+            F.min(hour).alias("hour"),
             F.count_if(is_success()).alias("successes"),
             F.count_distinct(F.when(is_failure(), F.col("payment_id"))).alias("failed_attempts"),
         )
@@ -225,11 +245,10 @@ def _unpaid_in_time(orders: DataFrame, payments: DataFrame, busy: list) -> DataF
 
 
 def _orders_and_money(landing: Landing) -> DataFrame:
-    """The cleaned rows of all three feeds in one narrow stream."""
-    common = ("row_key", "exported_at", "kind", "order_id")
+    """The rows of all three feeds in one narrow stream."""
     payment = ("payment_datetime", "paid_amount", "payment_status", "gateway")
-    return landing.first_seen(
-        landing.keyed(ORDERS).select(*common, "order_datetime", "order_amount"),
-        landing.keyed(PAYMENTS).select(*common, *payment),
-        landing.keyed(REFUNDS).select(*common, "refund_datetime", "refund_amount"),
+    return stack(
+        landing.keyed(ORDERS, "kind", "order_id", "order_datetime", "order_amount"),
+        landing.keyed(PAYMENTS, "kind", "order_id", *payment),
+        landing.keyed(REFUNDS, "kind", "order_id", "refund_datetime", "refund_amount"),
     )

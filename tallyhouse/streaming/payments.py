@@ -2,30 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.feeds import PAYMENTS
 from tallyhouse.functions.clock import MINUTE, duration, period_number
 from tallyhouse.functions.money import money_sum
 from tallyhouse.operators.cleaning import drop_reason, has_keys, is_failure, is_success, stack
-from tallyhouse.operators.joins import busy_keys, lookup_join
+from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.scans import running_max, scan_groups
 from tallyhouse.storage.scratch import checkpoint
-from tallyhouse.storage.tables import Journal, KeyedTable
+from tallyhouse.storage.tables import KeyedTable, Tally, any_of, covering_ranges
 from tallyhouse.streaming.arrivals import Landing
-from tallyhouse.streaming.jobs import FeedJob, commit_batches
+from tallyhouse.streaming.jobs import FeedJob
 
 OUTAGE_ATTEMPTS = 5
 SESSION_GAP = 30 * MINUTE
 
-_WINDOW_SCHEMA = (
-    "gateway STRING, window_start TIMESTAMP_NTZ, attempts BIGINT, failures BIGINT, outage BOOLEAN"
-)
+_WINDOW_SCHEMA = "gateway STRING, window_start TIMESTAMP_NTZ, attempts BIGINT, failures BIGINT"
 _SESSION_SCHEMA = (
     "order_id BIGINT, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ, payment_rows BIGINT, "
-    "failed_rows BIGINT, success_rows BIGINT, success_sum DECIMAL(38,4)"
+    "failed_rows BIGINT, success_rows BIGINT, success_sum DECIMAL(38,4), "
+    "first_period BIGINT, last_period BIGINT"
 )
 _SESSION_SUMS = ("payment_rows", "failed_rows", "success_rows", "success_sum")
 
@@ -36,20 +34,14 @@ class CleanPayments(FeedJob):
     feeds = (PAYMENTS,)
 
     def result(self) -> DataFrame:
-        return self._stored(has_ids=True)
+        return self._all_rows().where(has_keys(PAYMENTS))
 
     def set_aside(self) -> DataFrame:
-        return self._stored(has_ids=False).withColumn("drop_reason", drop_reason(PAYMENTS))
-
-    def _stored(self, has_ids: bool) -> DataFrame:
-        reader = self.spark.read.schema(f"{PAYMENTS.clean_schema}, has_ids BOOLEAN")
-        rows = reader.parquet(f"{self.folder}/payments")
-        return rows.where(F.col("has_ids") == has_ids).drop("has_ids")
+        keyless = self._all_rows().where(~has_keys(PAYMENTS))
+        return keyless.withColumn("drop_reason", drop_reason(PAYMENTS))
 
-    def _writer(self) -> DataStreamWriter:
-        rows = self.landing.first_seen(self.landing.parsed(PAYMENTS)).drop("kind", "row_key")
-        writer = rows.withColumn("has_ids", has_keys(PAYMENTS)).writeStream.partitionBy("has_ids")
-        return writer.format("parquet").option("path", f"{self.folder}/payments")
+    def _arriving(self) -> DataFrame:
+        return self.landing.parsed(PAYMENTS).drop("kind")
 
 
 class GatewayFailures(FeedJob):
@@ -62,28 +54,25 @@ class GatewayFailures(FeedJob):
 
     def __init__(self, landing: Landing, folder: str) -> None:
         super().__init__(landing, folder)
-        self._windows = KeyedTable(
+        self._windows = Tally(
             self.spark, f"{folder}/windows", _WINDOW_SCHEMA, ["gateway", "window_start"]
         )
 
     def result(self) -> DataFrame:
-        return self._windows.read()
-
-    def _writer(self) -> DataStreamWriter:
-        needed = ("row_key", "exported_at", "gateway", "payment_datetime", "payment_status")
-        decided = self.landing.keyed(PAYMENTS).where(is_success() | is_failure()).select(*needed)
-        attempts, failures = F.count("*"), F.count_if(is_failure())
-        windows = (
-            self.landing.first_seen(decided)
-            .groupBy("gateway", F.window("payment_datetime", "60 minutes", "15 minutes"))
-            .agg(
-                attempts.alias("attempts"),
-                failures.alias("failures"),
-                ((attempts >= OUTAGE_ATTEMPTS) & (failures * 2 > attempts)).alias("outage"),
-            )
-            .withColumn("window_start", F.col("window.start"))
+        attempts, failures = F.col("attempts"), F.col("failures")
+        outage = (attempts >= OUTAGE_ATTEMPTS) & (failures * 2 > attempts)
+        return self._windows.summed(self._windows.read()).withColumn("outage", outage)
+
+    def _arriving(self) -> DataFrame:
+        rows = self.landing.keyed(PAYMENTS, "gateway", "payment_datetime", "payment_status")
+        return rows.where(is_success() | is_failure())
+
+    def _apply(self, number: int, rows: DataFrame) -> None:
+        windows = rows.groupBy("gateway", F.window("payment_datetime", "60 minutes", "15 minutes"))
+        added = windows.agg(
+            F.count("*").alias("attempts"), F.count_if(is_failure()).alias("failures")
         )
-        return commit_batches(windows, self._windows.upsert)
+        self._windows.append(number, added.withColumn("window_start", F.col("window.start")))
 
 
 class PaymentSessions(FeedJob):
@@ -97,22 +86,21 @@ class PaymentSessions(FeedJob):
 
     def __init__(self, landing: Landing, folder: str) -> None:
         super().__init__(landing, folder)
-        self._pieces = Journal(self.spark, f"{folder}/pieces", _SESSION_SCHEMA)
         self._sessions = KeyedTable(
             self.spark, f"{folder}/sessions", _SESSION_SCHEMA, ["order_id", "session_start"]
         )
 
     def result(self) -> DataFrame:
-        return self._sessions.read()
+        return self._sessions.read().drop(*_periods())
 
-    def _writer(self) -> DataStreamWriter:
-        dated = self.landing.keyed(PAYMENTS).dropna(subset="payment_datetime")
-        rows = self.landing.first_seen(dated.drop("kind", "payment_id", "gateway", "instrument_id"))
-        return commit_batches(rows, self._record_pieces, self._merge_pieces)
+    def _arriving(self) -> DataFrame:
+        needed = ("order_id", "payment_datetime", "paid_amount", "payment_status")
+        return self.landing.keyed(PAYMENTS, *needed).dropna(subset="payment_datetime")
 
-    def _record_pieces(self, number: int, batch: DataFrame) -> bool:
+    def _apply(self, number: int, rows: DataFrame) -> None:
         # Rows in the same half hour of the clock are certain to share a session.
-        pieces = batch.groupBy("order_id", period_number("payment_datetime", SESSION_GAP)).agg(
+        period = period_number("payment_datetime", SESSION_GAP).alias("period")
+        pieces = rows.groupBy("order_id", period).agg(
             F.min("payment_datetime").alias("session_start"),
             F.max("payment_datetime").alias("session_end"),
             F.count("*").alias("payment_rows"),
@@ -120,23 +108,32 @@ class PaymentSessions(FeedJob):
             F.count_if(is_success()).alias("success_rows"),
             money_sum("paid_amount", is_success()).alias("success_sum"),
         )
-        return self._pieces.append(number, pieces)
-
-    def _merge_pieces(self, number: int) -> None:
-        arrived = self._pieces.read_commit(number)
         start, end = F.col("session_start"), F.col("session_end")
-        reach = arrived.groupBy("order_id").agg(
+        reach = pieces.groupBy("order_id").agg(
             (F.min(start) - duration(SESSION_GAP)).alias("earliest"),
             (F.max(end) + duration(SESSION_GAP)).alias("latest"),
         )
-        busy = busy_keys(arrived, "order_id")
-        stored = self._sessions.lookup(reach.select("order_id"), busy)
+        # A session only ever grows, so its newest version is near the batch if any is.
+        near_the_batch = any_of(
+            (F.col("last_period") >= low - 1) & (F.col("first_period") <= high + 1)
+            for low, high in covering_ranges(rows.select(period))
+        )
+        stored = self._sessions.lookup(reach.select("order_id"), where=near_the_batch)
         nearby = checkpoint(
-            lookup_join(stored, reach, "order_id", busy=busy)
+            lookup_join(stored, reach, "order_id")
             .where((end >= F.col("earliest")) & (start <= F.col("latest")))
-            .select(*arrived.columns)
+            .select(*stored.columns)
         )
-        self._sessions.replace(number, nearby, unite_sessions(stack(nearby, arrived)))
+        united = unite_sessions(stack(nearby, pieces)).withColumns(_periods())
+        self._sessions.replace(number, nearby, united)
+
+
+def _periods() -> dict[str, Column]:
+    """A session's ends as numbers of half hours, by which Parquet can skip stored sessions."""
+    return {
+        "first_period": period_number("session_start", SESSION_GAP),
+        "last_period": period_number("session_end", SESSION_GAP),
+    }
 
 
 def unite_sessions(pieces: DataFrame) -> DataFrame:

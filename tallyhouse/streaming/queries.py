@@ -69,9 +69,7 @@ def stream_workbook_intake(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _places(spark: SparkSession) -> tuple[Landing, str]:
-    # A replay lands exports in order, so any horizon gives exact results.
-    landing = Landing(spark, new_folder(spark, "landing"), horizon="7 days")
-    return landing, new_folder(spark, "stream")
+    return Landing(spark, new_folder(spark, "landing")), new_folder(spark, "stream")
 
 
 def _deliveries(spark: SparkSession, folder: str) -> list[Books]:

@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.feeds import FEEDS, ORDERS, Feed
 from tallyhouse.functions.money import money_sum
 from tallyhouse.functions.text import fingerprint
+from tallyhouse.incremental.intake import DeliveredRows
 from tallyhouse.operators.cleaning import stack
 from tallyhouse.session import concurrently
 from tallyhouse.sources.inputs import as_uploads
 from tallyhouse.sources.uploads import Intake, rejection_reason, with_known_columns
 from tallyhouse.storage.files import SharedPath
 from tallyhouse.storage.tables import Journal
-from tallyhouse.streaming.jobs import StreamJob, commit_batches
+from tallyhouse.streaming.jobs import StreamJob
 
 _FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 _ROW_SCHEMA = (
@@ -47,13 +47,16 @@ class WorkbookIntake(StreamJob):
         super().__init__(uploads.sparkSession, folder)
         self._uploads = uploads
         self._scans = Journal(self.spark, f"{folder}/scans", _SCAN_SCHEMA)
+        stored = f"row_key BINARY, {_ROW_SCHEMA}"
         self._tables = {
-            feed: Journal(self.spark, f"{folder}/{feed.kind}", f"row_key BINARY, {_ROW_SCHEMA}")
+            feed: DeliveredRows(
+                self.spark, f"{folder}/{feed.kind}", stored, ["row_key"], time="event_time"
+            )
             for feed in FEEDS
         }
 
     def table(self, feed: Feed) -> DataFrame:
-        return self._tables[feed].read().drop("row_key")
+        return self._tables[feed].read().drop("row_key", "day_no")
 
     def rejected_files(self) -> DataFrame:
         return self._scans.read().dropna(subset="reason").select("file_path", "kind", "reason")
@@ -79,23 +82,20 @@ class WorkbookIntake(StreamJob):
             )
         )
 
-    def _writer(self) -> DataStreamWriter:
+    def _arriving(self) -> DataFrame:
         records = Intake.of_workbooks(self._uploads).records
         reason = rejection_reason().alias("reason")
-        scans = with_known_columns(records, "file_path", "kind", "part", reason)
-        return commit_batches(scans, self._scans.append, self._store_new_rows)
+        return with_known_columns(records, "file_path", "kind", "part", reason)
 
-    def _store_new_rows(self, number: int) -> None:
+    def _take(self, batch: DataFrame, number: int) -> None:
+        self._scans.append(number, batch)
         scanned = self._scans.read_commit(number)
 
         def store(feed: Feed) -> None:
             table = self._tables[feed]
-            columns = table.schema.names[1:]
+            columns = table.schema.names[1:-1]
             ids = ["order_id"] if feed is ORDERS else ["order_id", "record_id"]
             rows = scanned.where(F.col("kind") == feed.kind).select(*columns).dropna(subset=ids)
-            keyed = rows.distinct().withColumn("row_key", fingerprint(columns))
-            # In two steps, so that the small side of each join is one that Spark may broadcast.
-            known = table.read().select("row_key").join(keyed, "row_key", "left_semi")
-            table.append(number, keyed.join(known, "row_key", "left_anti"))
+            table.record(number, rows.distinct().withColumn("row_key", fingerprint(columns)), rows)
 
         concurrently(self.spark, store, FEEDS)

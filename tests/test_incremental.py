@@ -1,14 +1,20 @@
 """Stored results end up the same whatever the order of deliveries, and wherever a merge stops."""
 
+import json
+import random
 from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 
 from tallyhouse import ORDERS, PAYMENTS, Books
+from tallyhouse.incremental.amounts import AmountIndex
+from tallyhouse.incremental.closing import ClosedBooks
 from tallyhouse.incremental.current import CurrentRecords
 from tallyhouse.incremental.history import StatusHistory
 from tallyhouse.incremental.restatement import PublishedSummary
 from tallyhouse.incremental.view import IncrementalView
+from tallyhouse.operators.fences import amount_fences
 from tallyhouse.options import HALF_YEAR
 from tallyhouse.storage import tables
 from tests.shops import at, books_of, order, overlapping_deliveries, payment
@@ -16,7 +22,8 @@ from tests.support import Stop, assert_same_table, stated, stop_before_commit
 
 
 def rows_in_last_commit(spark, table_folder):
-    return spark.read.parquet(str(max((table_folder / "changes").glob("0*")))).count()
+    *_, folder = json.loads(max(table_folder.glob("_commits/*/0*")).read_text())[-1]
+    return spark.read.parquet(str(table_folder / folder)).count()
 
 
 def test_current_records_ignore_order_repeats_and_stops(spark, awkward_shop, tmp_path):
@@ -24,7 +31,7 @@ def test_current_records_ignore_order_repeats_and_stops(spark, awkward_shop, tmp
     orders = CurrentRecords(spark, str(tmp_path), ORDERS)
     orders.merge(first.raw(ORDERS))
     before = orders.read().toArrow()
-    with stop_before_commit("changes"), pytest.raises(Stop):
+    with stop_before_commit("_commits"), pytest.raises(Stop):
         orders.merge(second.raw(ORDERS))
     assert_same_table(orders.read(), before)
 
@@ -48,7 +55,7 @@ def test_history_takes_late_sightings_and_survives_a_stop(spark, awkward_shop, t
     assert sorted((tmp_path / "periods").rglob("*")) == files
 
 
-@pytest.mark.parametrize("table", ["refunds", "fences", "view"])
+@pytest.mark.parametrize("table", ["refunds", "cells", "view"])
 def test_the_view_survives_a_stop_at_any_table(spark, awkward_shop, tmp_path, table):
     first, second = overlapping_deliveries(Books.in_folder(spark, awkward_shop), count=2)
     view = IncrementalView(spark, str(tmp_path))
@@ -87,6 +94,26 @@ def test_moving_fences_rewrite_only_the_orders_that_they_pass(spark, tmp_path):
     assert rows_in_last_commit(spark, tmp_path / "view") == 5
 
 
+def test_the_amount_index_gives_the_exact_fences_after_every_commit(spark, tmp_path):
+    draw, schema = random.Random(1), "order_id BIGINT, order_amount DECIMAL(18,4)"
+    orders = tables.Journal(spark, f"{tmp_path}/orders", schema)
+    index = AmountIndex(spark, f"{tmp_path}/index")
+    wide = [Decimal(draw.randrange(-(10**n), 10**n)) / 10_000 for n in range(1, 19) for _ in "ab"]
+    for number, amounts in enumerate([[None], [Decimal("-0.0001")], wide]):
+        orders.append(number, spark.createDataFrame(list(enumerate(amounts)), schema))
+        index.catch_up(number, orders)
+        assert (index.fences(Decimal("1.5")) or (None, None)) == amount_fences(orders.read()).first().fences
+
+
+def test_a_closed_month_stands_whatever_is_exported_later(spark, tmp_path):
+    closed = ClosedBooks(spark, str(tmp_path))
+    in_july = order(2, exported=datetime(2025, 7, 3))
+    closed.close(books_of(spark, [order(1), in_july]), before=date(2025, 7, 15))
+    june = closed.read().collect()
+    closed.close(books_of(spark, [order(1), in_july], [payment(1, 1, exported=datetime(2025, 7, 20))]))
+    assert sorted(closed.read().collect()) == [*june, (date(2025, 7, 1), date(2025, 6, 1), 1, 100, 0, 100, True)]
+
+
 def test_restating_changes_only_the_days_in_range(spark, tmp_path):
     summary = PublishedSummary(spark, str(tmp_path))
     summary.publish(books_of(spark, [order(day, time=at(days=day)) for day in (0, 1, 2)]))

@@ -8,10 +8,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tallyhouse.storage import scratch
-from tallyhouse.storage.tables import YOUNG_TABLE_COMMITS, Journal, KeyedTable
+from tallyhouse.storage import scratch, tables
+from tallyhouse.storage.tables import Journal, KeyedTable, Tally
 from tallyhouse.storage.typed_text import read_csv, write_csv
-from tests.support import assert_same_rows, executed_plan, rows_of
+from tests.support import assert_same_rows, executed_plan, rows_of, rows_scanned
 
 SCHEMA = "name STRING, value INT"
 
@@ -40,12 +40,48 @@ def test_a_journal_ignores_repeated_and_failed_commits(spark, tmp_path):
     assert journal.read(since=1).collect() == [("a", 2)]
 
 
-@pytest.mark.parametrize("snapshot_every", [1, 2, 100])
-def test_a_keyed_table_shows_each_keys_latest_change(spark, tmp_path, snapshot_every):
+def test_a_manifest_that_a_stop_cut_short_does_not_count(spark, tmp_path):
+    journal, rows = Journal(spark, str(tmp_path), SCHEMA), spark.createDataFrame([("a", 1)], SCHEMA)
+    journal.append(0, rows)
+    (manifest,) = tmp_path.glob("_commits/*/0*")
+    manifest.with_name(f"{1:012d}").write_text(manifest.read_text()[:-3])
+    assert journal.next_commit() == 1
+    assert journal.append(1, rows) and journal.read().count() == 2
+
+
+def test_merged_commits_can_still_be_told_apart(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MERGED_AT_ONCE", 2)
+    journal, numbers = Journal(spark, str(tmp_path), "id BIGINT"), (0, 1, 2, 999, 1000, 2500)
+    for number in numbers:
+        journal.append(number, spark.range(number, number + 1))
+    assert len({path.rpartition("/")[0] for path in journal.read().inputFiles()}) == 3
+    assert sorted(row.id for row in journal.read().collect()) == list(numbers)
+    assert sorted(row.id for row in journal.read(since=2, before=2500).collect()) == [2, 999, 1000]
+
+
+def test_a_lookup_costs_the_same_after_many_commits_even_for_a_key_in_all(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "_PAGE_ROWS", 100)
+    tally = Tally(spark, str(tmp_path), "id BIGINT, rows BIGINT", ["id"])
+    costs = {}
+    for number in range(26):
+        new_ids = spark.range(5000 * number + 1, 5000 * (number + 1))
+        tally.append(number, spark.range(1).union(new_ids).coalesce(1).withColumn("rows", F.lit(1)))
+        if number in (7, 25):
+            wanted = spark.createDataFrame([[0], [5000 * number + 7]], "id BIGINT")
+            found = tally.summed(tally.lookup(wanted))
+            costs[number] = rows_scanned(found)
+            assert dict(found.collect()) == {0: number + 1, 5000 * number + 7: 1}
+    assert costs[25] <= costs[7] <= 1000
+
+
+@pytest.mark.parametrize("merged_at_once", [2, 100])
+def test_a_keyed_table_shows_each_keys_latest_change(spark, tmp_path, monkeypatch, merged_at_once):
+    monkeypatch.setattr(tables, "MERGED_AT_ONCE", merged_at_once)
+
     def rows(values):
         return spark.createDataFrame(list(values.items()), SCHEMA)
 
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["name"], snapshot_every)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["name"])
     table.upsert(0, rows({"a": 1, "b": 1, "c": 1, None: 1}))
     first = table.read()
     table.replace(1, rows({"a": 1, "b": 1, None: 1}), rows({"a": 1, "d": 2, None: None}))
@@ -56,8 +92,8 @@ def test_a_keyed_table_shows_each_keys_latest_change(spark, tmp_path, snapshot_e
 
 
 def test_a_lookup_in_a_long_history_reads_only_ranges_of_its_ids(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "id BIGINT, batch INT", ["id"], snapshot_every=5)
-    for batch in range(YOUNG_TABLE_COMMITS + 1):
+    table = KeyedTable(spark, str(tmp_path), "id BIGINT, batch INT", ["id"])
+    for batch in range(9):
         overlapping = spark.range(100 * batch, 100 * batch + 150)
         table.upsert(batch, overlapping.withColumn("batch", F.lit(batch)))
     ids = spark.createDataFrame([[-(2**63)], [3], [820], [940], [2**63 - 1], [None]], "id BIGINT")

@@ -9,13 +9,22 @@ from pyspark.sql import functions as F
 from tallyhouse import ORDERS, PAYMENTS, Books
 from tallyhouse.operators.cleaning import has_keys, parse_values
 from tallyhouse.options import HALF_YEAR
+from tallyhouse.session import concurrently
 from tallyhouse.sources.queries import scan_workbooks, uploaded_workbooks
+from tallyhouse.storage import tables
 from tallyhouse.streaming import orders, payments, queries
 from tallyhouse.streaming.arrivals import Landing
 from tallyhouse.streaming.workbooks import WorkbookIntake, watch_workbooks
 from tests.shops import at, books_of, order, overlapping_deliveries, payment
 from tests.spreadsheets import text_rows, workbook
-from tests.support import assert_same_rows, assert_same_table, rows_of, stated, stop_before_commit
+from tests.support import (
+    assert_same_rows,
+    assert_same_table,
+    rows_of,
+    rows_scanned,
+    stated,
+    stop_before_commit,
+)
 
 
 @pytest.fixture
@@ -72,26 +81,49 @@ def test_a_late_payment_withdraws_its_alert(spark, landing, tmp_path):
     assert job.replay([books_of(spark, payments=[payment(2, 1, time=at(60))])]).isEmpty()
 
 
-def test_a_horizon_forgets_old_exports_but_takes_old_payments(spark, tmp_path):
-    landing = Landing(spark, f"{tmp_path}/landing", horizon="1 day")
-    job = payments.CleanPayments(landing, f"{tmp_path}/job")
-    for week in range(3):
-        exported = datetime(2025, 7, 1) + timedelta(weeks=week)
-        late = payment(week, 1, time=at(days=-100 * week), exported=exported)
-        landing.receive(books_of(spark, payments=[late, late]), job.feeds)
-        query = job.start(availableNow=True)
-        query.awaitTermination()
-    assert query.lastProgress.stateOperators[0].numRowsRemoved == 1
-    assert job.result().count() == 3
+def test_the_ready_made_streams_lose_nothing_when_exports_land_backwards(spark, small_shop, monkeypatch):
+    def backwards(session, folder):
+        books = Books.in_folder(session, folder)
+        return [books.exported(since=HALF_YEAR), books.exported(before=HALF_YEAR + timedelta(30))]
 
+    def check(name):
+        assert_same_table(getattr(queries, name)(spark.newSession(), small_shop), stated(name, small_shop))
 
-def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, landing, tmp_path):
-    job = payments.CleanPayments(landing, f"{tmp_path}/job")
-    landing.receive(books_of(spark, payments=[payment(1, 1)] * 30_000), job.feeds)
-    query = job.start(availableNow=True)
-    query.awaitTermination()
-    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
-    assert job.result().count() == 1
+    monkeypatch.setattr(queries, "_deliveries", backwards)
+    names = [name for name in vars(queries) if name.startswith("stream_") and "workbook" not in name]
+    assert len(concurrently(spark, check, names)) == 7
+
+
+@pytest.mark.parametrize(
+    "job_class", [orders.OrderState, orders.DailySummary, orders.UnpaidOrders, payments.PaymentSessions]
+)
+def test_a_small_batch_reads_little_of_a_busy_orders_history(spark, landing, tmp_path, monkeypatch, job_class):
+    def hours(numbers):
+        times = {n: (at(60 * n), datetime(2025, 6, 3) + timedelta(hours=n)) for n in numbers}
+        return books_of(
+            spark,
+            [order(n, time=time, exported=exported) for n, (time, exported) in times.items()],
+            [payment(n, 0, time=time, exported=exported) for n, (time, exported) in times.items()],
+        )
+
+    monkeypatch.setattr(tables, "_PAGE_ROWS", 100)
+    monkeypatch.setattr(tables, "YOUNG_TABLE_COMMITS", 0)
+    job = job_class(landing, f"{tmp_path}/job")
+    job.replay([hours(range(20_000))])
+
+    scanned = []
+
+    def counting(write):
+        def counted(*arguments):
+            scanned.append(rows_scanned(arguments[-1]))
+            return write(*arguments)
+
+        return counted
+
+    monkeypatch.setattr(tables.Journal, "append", counting(tables.Journal.append))
+    monkeypatch.setattr(payments, "checkpoint", counting(payments.checkpoint))
+    job.replay([hours([5000, 20_000])])
+    assert 0 < sum(scanned) < 2000
 
 
 def test_starting_a_job_leaves_the_session_settings_alone(spark, landing, tmp_path):
