@@ -6,13 +6,16 @@ here lists candidate pairs. Both sides are merged into one timeline and matched
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.books import Books
 from tallyhouse.feeds import ORDERS, PAYMENTS
-from tallyhouse.functions.clock import DAY, duration, minutes_between
+from tallyhouse.functions.clock import DAY, duration, minutes_between, period_number
 from tallyhouse.functions.money import CENT, money_sum, or_zero
+from tallyhouse.ledger.subsets import settle_by_sums
 from tallyhouse.operators.cleaning import as_entries, stack, successful
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.scans import (
@@ -27,7 +30,25 @@ from tallyhouse.operators.totals import payment_totals
 from tallyhouse.storage.scratch import checkpoint, stage
 
 FIRST_PAYMENT_WITHIN = DAY
-LAST_INSTALMENT_WITHIN = 45 * DAY
+
+
+@dataclass(frozen=True)
+class SplitLimits:
+    """How far apart the members of a settlement may lie. Wider limits admit more coincidences.
+
+    Attributes:
+        first_payment_within: seconds from an order to the first payment that quotes a wrong id.
+        last_instalment_within: seconds from a payer's first order in a set to the last payment.
+        reach: among how many consecutive payments, or orders, of a payer a set may pick its own.
+            The work doubles with each one more.
+        shared_account_orders: an account with more short orders than this in one instalment period,
+            such as a guest account, is no single payer. Some of its picks would fit any sum.
+    """
+
+    first_payment_within: int = FIRST_PAYMENT_WITHIN
+    last_instalment_within: int = 120 * DAY
+    reach: int = 6
+    shared_account_orders: int = 50
 
 
 def stray_payments(books: Books, *extra: str) -> DataFrame:
@@ -99,27 +120,31 @@ def payment_assignment(books: Books) -> DataFrame:
     )
 
 
-def split_settlements(books: Books) -> DataFrame:
+def split_settlements(books: Books, limits: SplitLimits = SplitLimits()) -> DataFrame:
     """Sets of stray payments that exactly settle what one or more orders still owe.
 
     Some subset of unrelated payments adds up to almost any sum, so a set needs ``evidence`` that it
     belongs together. The stronger kind is used first:
 
     ``same_order_id``
-        All payments that quote one unknown order id, the first within a day of an order that is
-        short of exactly their sum.
+        All payments that quote one unknown order id, the first soon after an order that is short
+        of exactly their sum.
     ``same_payer``
-        An unbroken stretch of one customer's short orders and of stray payments from that
-        customer's instruments, which nets to zero within 45 days.
+        One customer's short orders, and stray payments from that customer's instruments, that net to
+        zero. They are an unbroken stretch of any length, or are picked from among unrelated ones.
 
-    There is one row per member, with a payment's amount or an order's shortfall. Sets have no size
-    limit and never share a member. A single full payment for a single order is left to
-    ``payment_assignment``.
+    There is one row per member, with a payment's amount or an order's shortfall. Sets never share a
+    member. A single full payment for a single order is left to ``payment_assignment``.
     """
     orders, payments = checkpoint(_short_orders(books)), checkpoint(_owned_strays(books))
-    by_order_id = checkpoint(_settle_by_quoted_id(orders, payments))
+    by_order_id = checkpoint(_settle_by_quoted_id(orders, payments, limits.first_payment_within))
     left_over = stack(orders, payments).join(by_order_id, ["kind", "record_id"], "left_anti")
-    members = checkpoint(stack(by_order_id, _settle_by_payer(left_over)))
+    of_payers = checkpoint(_of_payers(left_over))
+    unbroken = checkpoint(_settle_stretches(of_payers, limits.last_instalment_within))
+    scattered = _of_single_payers(of_payers.join(unbroken, ["kind", "record_id"], "left_anti"), limits)
+    picked = settle_by_sums(scattered, limits.reach, limits.last_instalment_within)
+    by_payer = of_payers.join(stack(unbroken, picked), ["kind", "record_id"])
+    members = checkpoint(stack(by_order_id, by_payer.withColumn("evidence", F.lit("same_payer"))))
 
     is_payment = F.col("kind") == PAYMENTS.kind
     sets = members.groupBy("settlement_id").agg(
@@ -163,7 +188,7 @@ def _owned_strays(books: Books) -> DataFrame:
     return lookup_join(strays, owners, "instrument_id", "left").drop("instrument_id")
 
 
-def _settle_by_quoted_id(orders: DataFrame, payments: DataFrame) -> DataFrame:
+def _settle_by_quoted_id(orders: DataFrame, payments: DataFrame, within: int) -> DataFrame:
     bundles = payments.groupBy("kind", "order_id").agg(
         F.min("record_id").alias("record_id"),
         F.min("event_time").alias("event_time"),
@@ -171,16 +196,26 @@ def _settle_by_quoted_id(orders: DataFrame, payments: DataFrame) -> DataFrame:
     )
     # A quoted id is by definition no known order's, so one lookup serves both kinds of member.
     both_ids = F.explode(F.array("order_id", "opener.record_id")).alias("order_id")
-    pairs = _closest_pairs(orders, bundles)
+    pairs = _closest_pairs(orders, bundles, within)
     settled = pairs.select(F.col("record_id").alias("settlement_id"), both_ids)
     members = lookup_join(stack(orders, payments), settled, "order_id")
     return members.withColumn("evidence", F.lit("same_order_id"))
 
 
-def _settle_by_payer(entries: DataFrame) -> DataFrame:
+def _of_payers(entries: DataFrame) -> DataFrame:
     payers = entries.where(F.col("kind") == PAYMENTS.kind).select("customer_id").distinct()
-    theirs = lookup_join(entries, payers, "customer_id", "left_semi")
-    timeline = _balanced_stretches(theirs, "customer_id", F.col("amount"), LAST_INSTALMENT_WITHIN)
+    return lookup_join(entries, payers, "customer_id", "left_semi")
+
+
+def _of_single_payers(entries: DataFrame, limits: SplitLimits) -> DataFrame:
+    period = period_number("event_time", limits.last_instalment_within)
+    counts = entries.where(F.col("kind") == ORDERS.kind).groupBy("customer_id", period).count()
+    shared = counts.where(F.col("count") > limits.shared_account_orders).select("customer_id")
+    return lookup_join(entries, shared.distinct(), "customer_id", "left_anti")
+
+
+def _settle_stretches(entries: DataFrame, longest: int) -> DataFrame:
+    timeline = _balanced_stretches(entries, "customer_id", F.col("amount"), longest)
     # Going back in time, a stretch is taken unless a later one reaches over its end.
     begins = F.col("opener.position")
     is_taken = begins.isNotNull() & F.coalesce(F.col("reached") > F.col("position"), F.lit(True))
@@ -192,13 +227,13 @@ def _settle_by_payer(entries: DataFrame) -> DataFrame:
         {"stretch": latest(F.when(is_taken, F.struct(begins.alias("begins"), "record_id")))},
     )
     return claimed.where(F.col("position") >= F.col("stretch.begins")).select(
-        *entries.columns,
-        F.col("stretch.record_id").alias("settlement_id"),
-        F.lit("same_payer").alias("evidence"),
+        "kind", "record_id", F.col("stretch.record_id").alias("settlement_id")
     )
 
 
-def _closest_pairs(orders: DataFrame, payments: DataFrame) -> DataFrame:
+def _closest_pairs(
+    orders: DataFrame, payments: DataFrame, within: int = FIRST_PAYMENT_WITHIN
+) -> DataFrame:
     """The payments that get an order of equal amount, which comes as their ``opener``.
 
     Taking the closest free pair again and again is the same as matching brackets, with orders
@@ -206,7 +241,7 @@ def _closest_pairs(orders: DataFrame, payments: DataFrame) -> DataFrame:
     ends alike in any sequence. The time limit only cuts off the pairs that would be taken last.
     """
     entries = stack(orders, payments)
-    timeline = _balanced_stretches(entries, "amount", F.lit(1), FIRST_PAYMENT_WITHIN)
+    timeline = _balanced_stretches(entries, "amount", F.lit(1), within)
     return timeline.dropna(subset="opener")
 
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.books import Books
+from tallyhouse.feeds import PAYMENTS
 from tallyhouse.ledger import accounts, cash, matching
 from tallyhouse.options import REPORT_YEAR
+from tallyhouse.sources.tables import read_table
 
 
 def order_running_balance(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,3 +59,9 @@ def orphan_payment_assignment(spark: SparkSession, folder: str) -> DataFrame:
 def split_payment_matching(spark: SparkSession, folder: str) -> DataFrame:
     """Sets of stray partial payments that together settle underpaid orders."""
     return matching.split_settlements(Books.in_folder(spark, folder))
+
+
+def suspense_settlements(spark: SparkSession, folder: str) -> DataFrame:
+    """The same sets with ``suspense_payments`` pooled in: which arrears the unbooked money pays."""
+    books, unbooked = Books.in_folder(spark, folder), read_table(spark, folder, "suspense_payments")
+    return matching.split_settlements(books.pooled(PAYMENTS, unbooked))

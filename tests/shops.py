@@ -17,7 +17,13 @@ from tallyhouse.feeds import Feed
 
 EXPORTED = datetime(2025, 6, 10)
 _ARROW_TYPES = {"BIGINT": pa.int64(), "STRING": pa.string(), "TIMESTAMP_NTZ": pa.timestamp("us")}
-_OTHER_TABLES = ("workbook_uploads", "csv_uploads", "order_reviews", "run_requests")
+_OTHER_TABLES = (
+    "suspense_payments",
+    "workbook_uploads",
+    "csv_uploads",
+    "order_reviews",
+    "run_requests",
+)
 
 
 def at(minutes: float = 0, days: float = 0, start: datetime = datetime(2025, 6, 2, 12)) -> str:

@@ -2,9 +2,11 @@
 
 import random
 from collections import defaultdict
+from itertools import pairwise
 
 import pytest
 
+from tallyhouse.functions.clock import DAY
 from tallyhouse.ledger import matching, queries
 from tests.shops import at, books_of, order, payment, write_shop
 from tests.support import assert_same_rows, assert_same_table, rows_of, stated, stated_rows
@@ -111,3 +113,35 @@ def test_every_settlement_balances_and_none_shares_a_member(spark, as_on_a_clust
         owed, paid = (amounts[row["settlement_id"], kind] for kind in ("orders", "payments"))
         assert sum(owed) == sum(paid) == row["settled_amount"]
         assert (len(owed), len(paid)) == (row["order_count"], row["payment_count"])
+
+
+def test_splits_are_picked_from_among_unrelated_orders_and_payments(spark):
+    draw = random.Random(6)
+    orders, payments, planted = [], [], []
+
+    def owes(customer, cents, day):
+        orders.append(order(len(orders), f"{cents / 100:.2f}", at(days=day), customer=customer))
+        return len(orders) - 1
+
+    def pays(customer, cents, day, order_id=None):
+        quoted = UNKNOWN + len(payments) if order_id is None else order_id
+        payments.append(payment(len(payments), quoted, f"{cents / 100:.2f}", at(days=day), instrument=customer))
+        return len(payments) - 1
+
+    for customer in range(100):
+        pays(customer, 100, -5, owes(customer, 100, -5))
+        debts = [draw.randrange(2000, 90_000) for _ in range(draw.randint(1, 2))]
+        cuts = [0, *sorted(draw.sample(range(1, sum(debts)), draw.randint(1, 3))), sum(debts)]
+        owed = [owes(customer, cents, day) for day, cents in enumerate(debts)]
+        paid = [pays(customer, high - low, 10 + day) for day, (low, high) in enumerate(pairwise(cuts))]
+        planted.append(("same_payer", owed, paid))
+        for day in (0.5, *range(2, 10), 10.5):
+            owes(customer, draw.randrange(10**6, 10**8), day)
+        for _ in range(2):
+            pays(customer, draw.randrange(10**6, 10**8), draw.uniform(9, 14))
+
+    books = books_of(spark, orders, payments)
+    assert settlements(rows_of(matching.split_settlements(books))) == planted
+    hurried = matching.SplitLimits(last_instalment_within=11 * DAY)
+    in_time = [found for found in planted if len(found[2]) == 2]
+    assert settlements(rows_of(matching.split_settlements(books, hurried))) == in_time
