@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import cache, cached_property
@@ -100,7 +101,7 @@ class Books:
         rows = self.parsed(feed)
         return current_versions(rows.select(feed.id_column, *ranking_columns(rows, feed)), feed)
 
-    def busy(self, feed: Feed, column: str) -> list:
+    def busy(self, feed: Feed, column: str) -> Counter:
         """The few values that dominate a raw column, to salt joins by. Scans that column once."""
         return self._busy_keys(feed, column)
 

@@ -23,12 +23,14 @@ Fences = tuple[Decimal, Decimal]
 class AmountIndex:
     """The orders sorted by amount, and counts of the amounts in cells of four widths.
 
-    A rank is found by going down from the widest cells, reading only the parts of the cell that holds
-    it. A cell has at most 65,536 parts, and a quartile needs at most two cells of each width.
+    A rank is found by going down from the widest cells, reading only the parts of the cell that
+    holds it. A cell has at most 65,536 parts, and a quartile needs at most two cells of each width.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._orders = Journal(spark, f"{folder}/sorted", "units BIGINT, order_id BIGINT", ["units"])
+        self._orders = Journal(
+            spark, f"{folder}/sorted", "units BIGINT, order_id BIGINT", ["units"]
+        )
         self._cells = Tally(
             spark, f"{folder}/cells", "shift INT, cell BIGINT, size BIGINT", ["shift", "cell"]
         )
@@ -84,9 +86,10 @@ class AmountIndex:
         return near.where(was_out != is_out).select("order_id")
 
     def _parts(self, shift: int, cells: Iterable[int]) -> dict[int, list[tuple[int, int]]]:
-        """For each of ``cells``: its parts of the given width in ascending order, with their sizes."""
+        """For each of ``cells``: its parts of the given width, ascending, with their sizes."""
         inside = any_of(
-            F.col("cell").between(cell << _CELL_BITS, ((cell + 1) << _CELL_BITS) - 1) for cell in cells
+            F.col("cell").between(cell << _CELL_BITS, ((cell + 1) << _CELL_BITS) - 1)
+            for cell in cells
         )
         rows = self._cells.summed(self._cells.read().where((F.col("shift") == shift) & inside))
         parts = defaultdict(list)

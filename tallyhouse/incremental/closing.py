@@ -23,15 +23,13 @@ def postings(books: Books) -> DataFrame:
     """What each month's exports change in the revenue of each month of orders.
 
     Money counts once for each dated row of its order, from the close by which both have been
-    exported. So all closes come from one join, and none recomputes the figures of another. Both sides
-    are first reduced to months, which leaves even the busiest order id only a few rows.
+    exported. So all closes come from one join, and none recomputes the figures of another. Both
+    sides are first reduced to months, which leaves even the busiest order id only a few rows.
     """
-    arrived = month_of("exported_at")
+    arrived, placed = month_of("exported_at"), month_of("order_datetime")
     orders = (
         books.orders.dropna(subset="order_datetime")
-        .groupBy(
-            "order_id", arrived.alias("close_month"), month_of("order_datetime").alias("order_month")
-        )
+        .groupBy("order_id", arrived.alias("close_month"), placed.alias("order_month"))
         .agg(F.count("*").alias("order_rows"))
     )
     money = (
@@ -66,7 +64,7 @@ class ClosedBooks:
         self._postings = Journal(spark, folder, _POSTING_SCHEMA, ["close_month", "order_month"])
 
     def close(self, books: Books, before: date | None = None) -> None:
-        """Close the months after the last posted one that have ended by ``before``; by default all."""
+        """Close the months after the last posted one: all, or those ended by ``before``."""
         due = postings(books.exported(before=before and before.replace(day=1)))
         if last := self.read().agg(F.max("close_month")).first()[0]:
             due = due.where(F.col("close_month") > last)

@@ -32,7 +32,7 @@ class DeliveredRows(Journal):
         self._day_no = F.unix_date(day_of(time)).alias("day_no")
 
     def record(self, number: int, rows: DataFrame, delivery: DataFrame) -> None:
-        """Commit those of the distinct ``rows``, made from ``delivery``, that are not stored yet."""
+        """Commit those of the distinct ``rows``, made from ``delivery``, that are new."""
         if self.next_commit():
             day = F.col("day_no")
             ranges = covering_ranges(delivery.select(self._day_no))

@@ -6,6 +6,7 @@ share an order id.
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -98,11 +99,12 @@ class _Usage:
 
     Most are listed in ``pairs``. A crowded order would give too many, so its customers and its
     instruments are sorted into ``crowds``, named by a digest of the crowded orders that they are
-    on. Two crowds that share an order appear in ``crowd_pairs``, and their members all use each other.
+    on. Two crowds that share an order appear in ``crowd_pairs``, and their members all use each
+    other.
     """
 
     pairs: DataFrame
-    busy: dict[str, list]
+    busy: dict[str, Counter]
     crowds: dict[str, DataFrame] | None = None
     crowd_pairs: DataFrame | None = None
 
@@ -122,7 +124,9 @@ class _Usage:
             usage = usage._with_crowds(sides, crowded, busy_orders)
         return replace(usage, pairs=stage(usage.pairs.select(*sides).distinct(), "usage"))
 
-    def _with_crowds(self, sides: dict[str, DataFrame], crowded: DataFrame, busy: list) -> _Usage:
+    def _with_crowds(
+        self, sides: dict[str, DataFrame], crowded: DataFrame, busy: Counter
+    ) -> _Usage:
         pairs, crowds, on_orders = self.pairs, {}, []
         # Sums of hashes name a set of orders without listing it.
         halves = (F.sum(F.xxhash64(F.lit(half), "order_id").cast("decimal(20,0)")) for half in "ab")

@@ -130,8 +130,9 @@ def split_settlements(books: Books, limits: SplitLimits = SplitLimits()) -> Data
         All payments that quote one unknown order id, the first soon after an order that is short
         of exactly their sum.
     ``same_payer``
-        One customer's short orders, and stray payments from that customer's instruments, that net to
-        zero. They are an unbroken stretch of any length, or are picked from among unrelated ones.
+        One customer's short orders, and stray payments from that customer's instruments, that net
+        to zero. They are an unbroken stretch of any length, or are picked from among unrelated
+        ones.
 
     There is one row per member, with a payment's amount or an order's shortfall. Sets never share a
     member. A single full payment for a single order is left to ``payment_assignment``.
@@ -141,7 +142,9 @@ def split_settlements(books: Books, limits: SplitLimits = SplitLimits()) -> Data
     left_over = stack(orders, payments).join(by_order_id, ["kind", "record_id"], "left_anti")
     of_payers = checkpoint(_of_payers(left_over))
     unbroken = checkpoint(_settle_stretches(of_payers, limits.last_instalment_within))
-    scattered = _of_single_payers(of_payers.join(unbroken, ["kind", "record_id"], "left_anti"), limits)
+    scattered = _of_single_payers(
+        of_payers.join(unbroken, ["kind", "record_id"], "left_anti"), limits
+    )
     picked = settle_by_sums(scattered, limits.reach, limits.last_instalment_within)
     by_payer = of_payers.join(stack(unbroken, picked), ["kind", "record_id"])
     members = checkpoint(stack(by_order_id, by_payer.withColumn("evidence", F.lit("same_payer"))))

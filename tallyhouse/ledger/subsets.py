@@ -17,12 +17,12 @@ _MEMBER = ["kind", "record_id"]
 
 
 def settle_by_sums(entries: DataFrame, reach: int, longest: int) -> DataFrame:
-    """``kind``, ``record_id`` and ``settlement_id`` of sets in which payments and orders add up alike.
+    """``kind``, ``record_id`` and ``settlement_id`` of sets whose payments cover their orders.
 
-    Each side of a set is picked from ``reach`` consecutive entries of its kind and customer, and any
-    number of entries may lie between the sides. A set begins with an order, and ends with a payment
-    at most ``longest`` seconds later. Smaller sets are taken first, and their payers' other entries
-    are then tried again.
+    Each side of a set is picked from ``reach`` consecutive entries of its kind and customer, and
+    any number of entries may lie between the sides. A set begins with an order, and ends with a
+    payment at most ``longest`` seconds later. Smaller sets are taken first, and their payers' other
+    entries are then tried again.
     """
     settled = []
     while True:
@@ -43,9 +43,11 @@ def settle_by_sums(entries: DataFrame, reach: int, longest: int) -> DataFrame:
 
 
 def _sums(entries: DataFrame, reach: int, longest: int) -> DataFrame:
-    """Every set of ``members`` that ends in an entry and lies within reach of it, with its ``total``."""
+    """Every set of ``members`` that lies within reach of its last, with its ``total``."""
     side, position = ["customer_id", "kind"], F.col("position")
-    numbered = scan_groups(entries, side, ["event_time", "record_id"], {"position": running_count()})
+    numbered = scan_groups(
+        entries, side, ["event_time", "record_id"], {"position": running_count()}
+    )
     member = F.struct("position", "event_time", *_MEMBER, to_units(F.col("amount")).alias("units"))
     with_the_last = F.sequence(F.lit(1), F.pow(2, F.size("recent")).cast("int") - 1, F.lit(2))
     total = F.aggregate("members.units", F.lit(0).cast("long"), F.try_add)
@@ -77,11 +79,12 @@ def _claims(sums: DataFrame, longest: int) -> DataFrame:
         {"pays": ~is_order, "brevity": -F.size("members"), "lot": F.xxhash64("members.record_id")}
     )
     owed = {"owed": latest(F.when(is_order, F.struct("begins", "members")))}
-    matched = scan_groups(timeline, ["customer_id", "total"], ["ends", "pays", "brevity", "lot"], owed)
-    opened, members = F.col("owed.begins"), F.concat("members", "owed.members")
-    claim = F.struct(
-        F.size(members).alias("size"), "lot", F.col("members")[0]["record_id"].alias("settlement_id")
+    matched = scan_groups(
+        timeline, ["customer_id", "total"], ["ends", "pays", "brevity", "lot"], owed
     )
+    opened, members = F.col("owed.begins"), F.concat("members", "owed.members")
+    last_payment = F.col("members")[0]["record_id"]
+    claim = F.struct(F.size(members).alias("size"), "lot", last_payment.alias("settlement_id"))
     in_time = (opened <= F.col("begins")) & (F.col("ends") - opened <= duration(longest))
     return matched.where(F.col("pays") & in_time).select(
         "customer_id", claim.alias("claim"), F.inline(members)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from tallyhouse.session import shuffle_partitions
 
 BUSY_SHARE = 0.02
 _SALTS_PER_PARTITION = 8
+_ROWS_PER_SALT = 50
 ROWS_PER_PIECE = 2000
 
 
@@ -29,9 +31,9 @@ def frequent_values(column: str, share: float) -> Column:
     return F.filter(leaders, lambda entry: entry["item"].isNotNull() & (entry["count"] >= enough))
 
 
-def busy_keys(rows: DataFrame, column: str) -> list:
-    """The values of ``column`` that are worth salting: at most ``2 / BUSY_SHARE`` of them."""
-    return rows.agg(frequent_values(column, BUSY_SHARE)["item"]).first()[0]
+def busy_keys(rows: DataFrame, column: str) -> Counter:
+    """The at most ``2 / BUSY_SHARE`` values of ``column`` worth salting, and about their rows."""
+    return Counter(dict(rows.agg(frequent_values(column, BUSY_SHARE)).first()[0]))
 
 
 def lookup_join(
@@ -39,12 +41,13 @@ def lookup_join(
     lookup: DataFrame,
     on: str | Sequence[str],
     how: str = "inner",
-    busy: Sequence = (),
+    busy: Mapping[object, int] | None = None,
 ) -> DataFrame:
     """Equi-join many ``rows`` per key to the one or two that ``lookup`` has for it.
 
-    Rows whose first join column is listed in ``busy`` are salted over all shuffle partitions, and
-    only their lookup rows are copied to meet them. ``busy`` changes speed, never the result.
+    Rows whose first join column is listed in ``busy`` are salted, as widely as the row count given
+    there calls for, and only their lookup rows are copied to meet them. ``busy`` changes speed,
+    never the result.
 
     Unlisted keys are left to adaptive execution, which splits an oversized partition only if both
     sides come straight from a shuffle. A lookup that was just aggregated by the key does not, so
@@ -56,10 +59,8 @@ def lookup_join(
     # Always 0, but not visibly so: the optimizer would drop a literal from the join key.
     row_salt = lookup_salt = F.hash(*keys).bitwiseAND(0)
     if busy:
-        salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-        is_busy = F.col(keys[0]).isin(list(busy))
-        row_salt = F.when(is_busy, _salt(rows, F.lit(salts))).otherwise(0)
-        lookup_salt = F.explode(F.sequence(F.lit(0), F.when(is_busy, salts - 1).otherwise(0)))
+        salts = _pieces(rows, keys[0], busy, _ROWS_PER_SALT)
+        row_salt, lookup_salt = _salt(rows, salts), _every_salt(salts)
     joined = rows.withColumn("_salt", row_salt).join(
         lookup.withColumn("_salt", lookup_salt), [*keys, "_salt"], how
     )
@@ -67,7 +68,7 @@ def lookup_join(
     return joined.select(*map(column_named, (*rows.columns, *added)))
 
 
-def pair_join(left: DataFrame, right: DataFrame, key: str, busy: Sequence) -> DataFrame:
+def pair_join(left: DataFrame, right: DataFrame, key: str, busy: Iterable) -> DataFrame:
     """Inner equi-join of two sides that may both have many rows per ``key``.
 
     The rows of the ``busy`` keys are counted on both sides and cut into pieces of a set size. A row
@@ -75,21 +76,31 @@ def pair_join(left: DataFrame, right: DataFrame, key: str, busy: Sequence) -> Da
     """
     sides = (left, right)
     tagged = (side.select(key, F.lit(number).alias("_side")) for number, side in enumerate(sides))
-    counts = DataFrame.union(*tagged).where(F.col(key).isin(list(busy))).groupBy(key, "_side").count()
-    most = _SALTS_PER_PARTITION * shuffle_partitions(left.sparkSession)
-    pieces = [F.lit(1), F.lit(1)]
-    for value, number, count in counts.where(F.col("count") > ROWS_PER_PIECE).collect():
-        needed = min(math.ceil(count / ROWS_PER_PIECE), most)
-        pieces[number] = F.when(F.col(key) == value, needed).otherwise(pieces[number])
+    of_busy_keys = DataFrame.union(*tagged).where(F.col(key).isin(list(busy)))
+    counts: tuple[dict, dict] = ({}, {})
+    for value, number, count in of_busy_keys.groupBy(key, "_side").count().collect():
+        counts[number][value] = count
+    pieces = [_pieces(side, key, own, ROWS_PER_PIECE) for side, own in zip(sides, counts)]
 
     def on_grid(own: int, other: int) -> DataFrame:
         placed = sides[own].withColumn(f"_piece_{own}", _salt(sides[own], pieces[own]))
-        return placed.withColumn(f"_piece_{other}", F.explode(F.sequence(F.lit(0), pieces[other] - 1)))
+        return placed.withColumn(f"_piece_{other}", _every_salt(pieces[other]))
 
     cell = ["_piece_0", "_piece_1"]
     return on_grid(0, 1).join(on_grid(1, 0), [key, *cell]).drop(*cell)
 
 
+def _pieces(rows: DataFrame, key: str, counts: Mapping[object, int], size: int) -> Column:
+    """Into how many pieces of about ``size`` rows each key is cut; at most a few per partition."""
+    most = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    pieces = {value: min(math.ceil(count / size), most) for value, count in counts.items()}
+    return F.coalesce(*(F.when(F.col(key) == value, n) for value, n in pieces.items()), F.lit(1))
+
+
+def _every_salt(salts: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), salts - 1))
+
+
 def _salt(rows: DataFrame, salts: Column) -> Column:
     """Unlike a random salt, this is the same when a task is run again.
 

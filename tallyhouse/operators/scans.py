@@ -86,7 +86,8 @@ def scan_groups(
     """Add the columns that ``steps`` name, computed per group in ascending ``order``.
 
     A step may use the columns of earlier steps. Rows that tie in ``order`` come in no set sequence,
-    so it should end in an id. ``rows`` is checkpointed at once, and a sample finds its large groups.
+    so it should end in an id. ``rows`` is checkpointed at once, and a sample finds its large
+    groups.
     """
     rows = checkpoint(rows.withColumn("_group", F.xxhash64(*by) if by else F.lit(0)))
     sample = rows.sample(_SAMPLED_FROM_LARGE_GROUP / LARGE_GROUP_ROWS, seed=0)
@@ -94,7 +95,9 @@ def scan_groups(
     if large.isEmpty():
         return _scan_whole(rows, by, order, steps)
     large = stage(large.select("_group"), "large-groups")
-    ordinary, oversized = (lookup_join(rows, large, "_group", how) for how in ("left_anti", "left_semi"))
+    ordinary, oversized = (
+        lookup_join(rows, large, "_group", how) for how in ("left_anti", "left_semi")
+    )
     return _scan_whole(ordinary, by, order, steps).unionByName(
         _scan_in_blocks(oversized, by, order, steps)
     )
@@ -161,7 +164,9 @@ def _scan_inside_blocks(
     order: Sequence[str],
     scans: Mapping[str, Scan],
 ) -> DataFrame:
-    merged = {name: scan.merge(F.col(name), F.col("_carried")[name]) for name, scan in scans.items()}
+    merged = {
+        name: scan.merge(F.col(name), F.col("_carried")[name]) for name, scan in scans.items()
+    }
     # At most two rows per block are carried: for its first group and for its last.
     return (
         rows.withColumns(_windowed([*group, "_block"], order, scans))

@@ -65,7 +65,7 @@ class RunFolder:
         concurrently(self.spark, lambda name: write_json(parts[name], f"{self.path}/{name}"), parts)
 
     def save_problems(self, intakes: Sequence[Intake]) -> None:
-        """List what the ``intakes`` left out. A run without any still empties an earlier run's lists."""
+        """List what the ``intakes`` left out. A run without any empties an earlier run's lists."""
         folder = f"{self.path}/{PROBLEMS}"
         if intakes or SharedPath(self.spark, folder).exists():
             Intake.pooled(self.spark, intakes).report_problems(folder)

@@ -42,8 +42,8 @@ def reconcile(
 
     Each input is a path to Excel, CSV or Parquet files, a DataFrame of raw rows or an ``Intake`` of
     uploads; formats and id types may differ between them. The output folder is created if need be,
-    and the outputs of an earlier run in it are replaced. Input files and records that had to be left
-    out are listed under ``problems/`` in it.
+    and the outputs of an earlier run in it are replaced. Input files and records that had to be
+    left out are listed under ``problems/`` in it.
     """
 
     def open_input(feed: Feed, source: Source) -> FeedInput:

@@ -83,7 +83,7 @@ def join_records(scan: DataFrame, kind: str) -> DataFrame:
 
 
 def _numbered_lines(scan: DataFrame) -> DataFrame:
-    """``file_path``, ``line`` from 1, and ``text``. The lines are stored, which fixes their order."""
+    """``file_path``, ``line`` from 1, and ``text``. Storing the lines fixes their order."""
     lines = stage(
         scan.select(
             "_metadata.file_path",
@@ -96,18 +96,19 @@ def _numbered_lines(scan: DataFrame) -> DataFrame:
     through = F.sum(F.count("*")).over(Window.partitionBy("file_path").orderBy("block"))
     blocks = lines.groupBy("file_path", "block").agg((through - F.max("read_as")).alias("shift"))
     line, text = F.col("read_as") + F.col("shift"), F.col("value")
+    unmarked = F.regexp_replace(text, _BYTE_ORDER_MARK, "")
     return lookup_join(lines, stage(blocks, "blocks"), ["file_path", "block"]).select(
         "file_path",
         line.alias("line"),
-        F.when(line == 1, F.regexp_replace(text, _BYTE_ORDER_MARK, "")).otherwise(text).alias("text"),
+        F.when(line == 1, unmarked).otherwise(text).alias("text"),
     )
 
 
 def _lines_of_broken_records(lines: DataFrame) -> DataFrame:
     """Every ``line`` of a record that spans several, with the record's first line as ``row_no``.
 
-    A line with quotes either ends inside a quoted field or not, whatever came before, or it keeps or
-    flips that state. So the state is that of the last deciding line, changed by the flips since.
+    A line with quotes either ends inside a quoted field or not, whatever came before, or it keeps
+    or flips that state. So the state is that of the last deciding line, changed by the flips since.
     """
     text, line = F.col("text"), F.col("line")
     opens, stays_open = (~start.rlike(_CLOSED_LINE) for start in (text, F.concat(F.lit('"'), text)))

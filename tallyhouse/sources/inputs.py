@@ -24,7 +24,7 @@ _HIDDEN = re.compile(r"_[^=]*|\..*|.*\._COPYING_")
 
 @dataclass(frozen=True)
 class FeedInput:
-    """A feed's raw ``rows``, and the ``intake`` that knows which files and records were left out."""
+    """A feed's raw ``rows``, and the ``intake`` that knows what was left out of them."""
 
     rows: DataFrame
     intake: Intake | None = None

@@ -12,6 +12,8 @@ import re
 from collections.abc import Iterator
 from datetime import datetime, timedelta
 from decimal import Decimal
+from string import digits
+from typing import NamedTuple
 from xml.etree.ElementTree import Element, fromstring, iterparse
 from zipfile import ZipFile
 
@@ -33,10 +35,18 @@ _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 5
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _DATE_LETTERS = re.compile("[dmyhs]", re.IGNORECASE)
 _ESCAPED_CHARACTER = re.compile("_x(00[0-9A-Fa-f]{2})_")
-_COLUMN_LETTERS = re.compile(r"[A-Z]{1,3}(?=\d)")
+_COLUMN_LETTERS = re.compile("[A-Z]{1,3}")
 _ROWS_PER_BATCH = 10_000
 
 
+class _Row(NamedTuple):
+    """A row's number, the text of its cells, and the times of those that are dates, if any is."""
+
+    row_no: int
+    cells: list[str | None]
+    times: list[datetime | None] | None
+
+
 def unpack_sheets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn ``(file_path, kind, content)`` into rows of ``SHEET_SCHEMA``.
 
@@ -47,17 +57,17 @@ def unpack_sheets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for path, kind, content in zip(*batch.columns):
             header, rows = _header_and_rows(content.as_py())
-            file = {"file_path": path.as_py(), "kind": kind.as_py(), "header": header}
-            for row in ({}, *rows):
-                pending.append(file | row)
+            file = (path.as_py(), kind.as_py(), header)
+            for row in ((None, None, None), *rows):
+                pending.append(file + row)
                 if len(pending) == _ROWS_PER_BATCH:
-                    yield pa.RecordBatch.from_pylist(pending, SHEET_SCHEMA)
+                    yield pa.record_batch(list(zip(*pending)), schema=SHEET_SCHEMA)
                     pending = []
     if pending:
-        yield pa.RecordBatch.from_pylist(pending, SHEET_SCHEMA)
+        yield pa.record_batch(list(zip(*pending)), schema=SHEET_SCHEMA)
 
 
-def _header_and_rows(content: bytes) -> tuple[list | None, list[dict]]:
+def _header_and_rows(content: bytes) -> tuple[list | None, list[_Row]]:
     """A sheet is read to its end before any row is used, so a damaged file gives none."""
     try:
         rows = list(_Workbook(content).rows())
@@ -66,7 +76,7 @@ def _header_and_rows(content: bytes) -> tuple[list | None, list[dict]]:
     except Exception:
         # Damage surfaces as ZIP, zlib, XML, lookup or number errors; all of them reject the file.
         return None, []
-    return (rows[0]["cells"], rows[1:]) if rows else ([], [])
+    return (rows[0].cells, rows[1:]) if rows else ([], [])
 
 
 class _Workbook:
@@ -82,8 +92,7 @@ class _Workbook:
         self._date_styles = self._find_date_styles(parts.get("styles"))
         self._strings = list(map(self._text, self._elements(parts.get("sharedStrings"), "si")))
 
-    def rows(self) -> Iterator[dict]:
-        """Each row's number, the text of its cells, and the time of those that are dates."""
+    def rows(self) -> Iterator[_Row]:
         row_no = 0
         for row in self._elements(self._sheet, "row"):
             row_no = int(row.get("r", row_no + 1))
@@ -91,11 +100,15 @@ class _Workbook:
                 raise ValueError(f"impossible row number {row_no}")
             cells, times = [], []
             for cell in row.findall(self._ns + "c"):
-                skipped = [None] * (_column_index(cell.get("r"), len(cells)) - len(cells))
+                # A cell without an address follows the one before.
+                skipped = _column_index(cell.get("r", "A").rstrip(digits)) - len(cells)
+                if skipped > 0:
+                    cells += [None] * skipped
+                    times += [None] * skipped
                 text, time = self._value(cell)
-                cells += [*skipped, text]
-                times += [*skipped, time]
-            yield {"row_no": row_no, "cells": cells, "times": times}
+                cells.append(text)
+                times.append(time)
+            yield _Row(row_no, cells, times if any(times) else None)
 
     def _value(self, cell: Element) -> tuple[str | None, datetime | None]:
         form, stored = cell.get("t", "n"), cell.findtext(self._ns + "v")
@@ -159,12 +172,10 @@ class _Workbook:
                     element.clear()
 
 
-def _column_index(address: str | None, default: int) -> int:
-    """``A1`` is column 0 and ``AB7`` column 27. A cell without an address follows the last."""
-    if address is None:
-        return default
+def _column_index(letters: str) -> int:
+    """``A`` is column 0 and ``AB`` column 27."""
     number = 0
-    for letter in _COLUMN_LETTERS.match(address)[0]:
+    for letter in _COLUMN_LETTERS.fullmatch(letters)[0]:
         number = number * 26 + ord(letter) - ord("A") + 1
     return number - 1
 

@@ -32,7 +32,7 @@ class SharedPath:
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
     def matching_files(self) -> Iterator[tuple[str, tuple[str, ...], int]]:
-        """Each file that this glob names or has under it: its URI, its names below that, its size."""
+        """Each file at or under this glob: its URI, its names below the match, and its size."""
         waiting = [(entry, ()) for entry in self._system.globStatus(self._path) or ()]
         while waiting:
             entry, names = waiting.pop()

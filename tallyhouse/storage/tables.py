@@ -44,7 +44,7 @@ class _Segment(NamedTuple):
 
 
 class Journal:
-    """An append-only table. Its files are sorted by ``order``, so filters on that skip most rows."""
+    """An append-only table. Its files are sorted by ``order``, so filters on that skip rows."""
 
     def __init__(
         self, spark: SparkSession, path: str, schema: str, order: Sequence[str] = ()
@@ -68,7 +68,9 @@ class Journal:
             if run[0].generation != run[-1].generation:
                 break
             merged = self._folded(self._scan(run)).repartitionByRange(*self._order)
-            segment = _Segment(run[0].first, run[-1].last, run[0].generation + 1, self._write(merged))
+            segment = _Segment(
+                run[0].first, run[-1].last, run[0].generation + 1, self._write(merged)
+            )
             segments[-MERGED_AT_ONCE:] = [segment]
         folder = self._write(rows.withColumn("_commit", F.lit(number)))
         manifest = f"{self._path}/_commits/{number // _MANIFESTS_PER_FOLDER:09d}/{number:012d}"
@@ -162,7 +164,7 @@ class _Changes(Journal):
 
 
 class KeyedTable:
-    """A table with one row per key. A commit costs as much as it changes, not as the table holds."""
+    """A table with one row per key. A commit costs only as much as it changes."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> None:
         self._changes = _Changes(spark, path, schema, key)
@@ -210,8 +212,9 @@ class KeyedTable:
 def covering_ranges(values: DataFrame) -> list[tuple[int, int]]:
     """At most 65 closed ranges that cover a single integer column, for Parquet to skip the rest by.
 
-    Ids and times rise, and a batch names recent ones plus a few stragglers. The ranges are therefore
-    fine near the largest value and coarse far from it, so a long history is mostly skipped.
+    Ids and times rise, and a batch names recent ones plus a few stragglers. The ranges are
+    therefore fine near the largest value and coarse far from it, so a long history is mostly
+    skipped.
     """
     value = F.col(values.columns[0])
     distance = values.agg(F.max(value)).scalar().cast("double") - value

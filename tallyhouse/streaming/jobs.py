@@ -1,7 +1,7 @@
 """What all streaming jobs share: a folder, a checkpoint, and exactly-once results.
 
-Their state lies in stored tables, not in Spark's state store. That store can be kept small only by a
-watermark, which drops late rows; a table is instead read only where a batch has something to add.
+Their state lies in stored tables, not in Spark's state store. That store can be kept small only by
+a watermark, which drops late rows; a table is instead read only where a batch has something to add.
 """
 
 from __future__ import annotations
@@ -88,4 +88,4 @@ class FeedJob(StreamJob):
         self._apply(number, self._seen.read_commit(number))
 
     def _apply(self, number: int, rows: DataFrame) -> None:
-        """Update further tables with the ``rows`` that batch ``number`` brought for the first time."""
+        """Update further tables with the ``rows`` that are new in batch ``number``."""

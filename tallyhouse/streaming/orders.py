@@ -223,8 +223,8 @@ class UnpaidOrders(FeedJob):
 def _unpaid_in_time(orders: DataFrame, attempts: DataFrame) -> DataFrame:
     """The ``(order_id, order_datetime)`` without a timely success, and their failed attempts.
 
-    Joining on the clock ``hour`` as well spreads a busy order id over many tasks, and lets a payment
-    meet only the order times of two hours.
+    Joining on the clock ``hour`` as well spreads a busy order id over many tasks, and lets a
+    payment meet only the order times of two hours.
     """
     hour = F.col("hour")
     periods = orders.withColumn("hour", F.explode(F.array(hour, hour + 1)))

@@ -12,7 +12,13 @@ from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import busy_keys, lookup_join, pair_join
 from tallyhouse.operators.quantiles import exact_quantiles
 from tallyhouse.session import temporary_settings
-from tests.support import assert_same_rows, executed_plan, rows_of, rows_shuffled, smallest_connected
+from tests.support import (
+    assert_same_rows,
+    executed_plan,
+    rows_of,
+    rows_shuffled,
+    smallest_connected,
+)
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -34,12 +40,12 @@ def largest_share(frame):
 
 
 def test_only_dominant_keys_are_busy(lopsided):
-    assert busy_keys(lopsided, "key") == [7]
-    assert busy_keys(lopsided, "id") == busy_keys(lopsided.limit(0), "key") == []
+    assert busy_keys(lopsided, "key") == {7: 2800}
+    assert busy_keys(lopsided, "id") == busy_keys(lopsided.limit(0), "key") == {}
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-@pytest.mark.parametrize("busy", [(), (7, 18, 19, -1)])
+@pytest.mark.parametrize("busy", [None, {7: 2800, 18: 99, 19: 1, -1: 99}])
 def test_lookup_join_equals_a_plain_join(spark, lopsided, how, busy):
     # The narrower key type must not matter.
     lookup = spark.createDataFrame([(7, 1), (7, 2), (18, 3), (None, 4)], "key INT, found INT")
@@ -52,7 +58,7 @@ def test_lookup_join_equals_a_plain_join(spark, lopsided, how, busy):
 def test_a_busy_key_is_spread_over_the_partitions(lopsided):
     totals = lopsided.groupBy("key").agg(F.sum("id").alias("total"))
     assert largest_share(lopsided.join(totals, "key")) > 0.7
-    assert largest_share(lookup_join(lopsided, totals, "key", busy=[7])) < 0.4
+    assert largest_share(lookup_join(lopsided, totals, "key", busy={7: 2800})) < 0.4
 
 
 def test_an_unlisted_busy_key_can_be_split_by_adaptive_execution(spark, lopsided):
@@ -77,11 +83,12 @@ def test_pair_join_spreads_a_key_that_is_busy_on_both_sides(lopsided, monkeypatc
     assert largest_share(paired) < 0.45
 
 
-def test_pair_join_shuffles_little_more_than_its_input(spark):
+def test_salted_joins_shuffle_little_more_than_their_input(spark):
     many = spark.range(5000).withColumn("key", F.col("id") * 0)
     one = many.where("id = 0").select("key")
     with temporary_settings(spark, {"spark.sql.shuffle.partitions": "200"}):
         assert rows_shuffled(pair_join(one, many, "key", [0])) < 5010
+        assert rows_shuffled(lookup_join(many, one, "key", busy=busy_keys(many, "key"))) <= 5100
 
 
 @pytest.mark.parametrize("by", [["key"], []])

@@ -102,7 +102,8 @@ def test_the_amount_index_gives_the_exact_fences_after_every_commit(spark, tmp_p
     for number, amounts in enumerate([[None], [Decimal("-0.0001")], wide]):
         orders.append(number, spark.createDataFrame(list(enumerate(amounts)), schema))
         index.catch_up(number, orders)
-        assert (index.fences(Decimal("1.5")) or (None, None)) == amount_fences(orders.read()).first().fences
+        expected = amount_fences(orders.read()).first().fences
+        assert (index.fences(Decimal("1.5")) or (None, None)) == expected
 
 
 def test_a_closed_month_stands_whatever_is_exported_later(spark, tmp_path):
@@ -110,8 +111,12 @@ def test_a_closed_month_stands_whatever_is_exported_later(spark, tmp_path):
     in_july = order(2, exported=datetime(2025, 7, 3))
     closed.close(books_of(spark, [order(1), in_july]), before=date(2025, 7, 15))
     june = closed.read().collect()
-    closed.close(books_of(spark, [order(1), in_july], [payment(1, 1, exported=datetime(2025, 7, 20))]))
-    assert sorted(closed.read().collect()) == [*june, (date(2025, 7, 1), date(2025, 6, 1), 1, 100, 0, 100, True)]
+    closed.close(
+        books_of(spark, [order(1), in_july], [payment(1, 1, exported=datetime(2025, 7, 20))])
+    )
+    assert sorted(closed.read().collect()) == [
+        *june, (date(2025, 7, 1), date(2025, 6, 1), 1, 100, 0, 100, True)
+    ]
 
 
 def test_restating_changes_only_the_days_in_range(spark, tmp_path):

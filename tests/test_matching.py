@@ -125,7 +125,9 @@ def test_splits_are_picked_from_among_unrelated_orders_and_payments(spark):
 
     def pays(customer, cents, day, order_id=None):
         quoted = UNKNOWN + len(payments) if order_id is None else order_id
-        payments.append(payment(len(payments), quoted, f"{cents / 100:.2f}", at(days=day), instrument=customer))
+        payments.append(
+            payment(len(payments), quoted, f"{cents / 100:.2f}", at(days=day), instrument=customer)
+        )
         return len(payments) - 1
 
     for customer in range(100):
@@ -133,7 +135,9 @@ def test_splits_are_picked_from_among_unrelated_orders_and_payments(spark):
         debts = [draw.randrange(2000, 90_000) for _ in range(draw.randint(1, 2))]
         cuts = [0, *sorted(draw.sample(range(1, sum(debts)), draw.randint(1, 3))), sum(debts)]
         owed = [owes(customer, cents, day) for day, cents in enumerate(debts)]
-        paid = [pays(customer, high - low, 10 + day) for day, (low, high) in enumerate(pairwise(cuts))]
+        paid = [
+            pays(customer, high - low, 10 + day) for day, (low, high) in enumerate(pairwise(cuts))
+        ]
         planted.append(("same_payer", owed, paid))
         for day in (0.5, *range(2, 10), 10.5):
             owes(customer, draw.randrange(10**6, 10**8), day)

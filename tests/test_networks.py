@@ -6,10 +6,12 @@ from statistics import fmean
 
 import pytest
 
-from tallyhouse.insights import queries
+from tallyhouse.insights import networks, queries
 from tallyhouse.insights.networks import CROWD_SIZE
-from tests.shops import awkward_rows, order, payment, write_shop
-from tests.support import assert_same_rows, rows_of, smallest_connected, stated_rows
+from tallyhouse.session import SHUFFLE_PARTITIONS, temporary_settings
+from tallyhouse.storage.scratch import stage
+from tests.shops import awkward_rows, books_of, order, payment, write_shop
+from tests.support import assert_same_rows, rows_of, rows_shuffled, smallest_connected, stated_rows
 
 
 @pytest.fixture(scope="module")
@@ -76,3 +78,20 @@ def test_risk_spread(spark, shop):
         for customer in base
     ]
     assert_same_rows(rows_of(queries.over_refund_risk_spread(spark, shop)), expected)
+
+
+def test_an_order_with_thousands_of_customers_and_one_card_is_cheap(spark, monkeypatch):
+    shuffled = []
+
+    def counting_stage(rows, label):
+        shuffled.append(rows_shuffled(rows))
+        return stage(rows, label)
+
+    monkeypatch.setattr(networks, "stage", counting_stage)
+    orders = [order(1, customer=number) for number in range(5000)]
+    payments = [payment(number, 1, instrument=7) for number in range(5000)]
+    settings = {SHUFFLE_PARTITIONS: "200", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with temporary_settings(spark, settings):
+        usage = networks._Usage.of(books_of(spark, orders, payments))
+    assert usage.pairs.count() == 5000
+    assert sum(shuffled) < 3 * len(orders + payments)

@@ -237,7 +237,8 @@ def test_ids_of_different_types_meet_and_bounds_count_seconds(spark, tmp_path):
     )
     options = RunOptions(date_to="2025-06-14 23:59:59", weekend=True)
     run = reconcile(spark, orders, payments, refunds, str(tmp_path), options)
-    assert {row.order_id: (row.success_sum, row.refund_sum) for row in run.flagged_orders().collect()} == {
+    flagged = run.flagged_orders().collect()
+    assert {row.order_id: (row.success_sum, row.refund_sum) for row in flagged} == {
         "7": (10, 1),
         "007": (0, 0),
         "123456789012345": (10, 0),

@@ -59,7 +59,9 @@ def test_merged_commits_can_still_be_told_apart(spark, tmp_path, monkeypatch):
     assert sorted(row.id for row in journal.read(since=2, before=2500).collect()) == [2, 999, 1000]
 
 
-def test_a_lookup_costs_the_same_after_many_commits_even_for_a_key_in_all(spark, tmp_path, monkeypatch):
+def test_a_lookup_costs_the_same_after_many_commits_even_for_a_key_in_all(
+    spark, tmp_path, monkeypatch
+):
     monkeypatch.setattr(tables, "_PAGE_ROWS", 100)
     tally = Tally(spark, str(tmp_path), "id BIGINT, rows BIGINT", ["id"])
     costs = {}

@@ -81,23 +81,33 @@ def test_a_late_payment_withdraws_its_alert(spark, landing, tmp_path):
     assert job.replay([books_of(spark, payments=[payment(2, 1, time=at(60))])]).isEmpty()
 
 
-def test_the_ready_made_streams_lose_nothing_when_exports_land_backwards(spark, small_shop, monkeypatch):
+def test_the_ready_made_streams_lose_nothing_when_exports_land_backwards(
+    spark, small_shop, monkeypatch
+):
     def backwards(session, folder):
         books = Books.in_folder(session, folder)
         return [books.exported(since=HALF_YEAR), books.exported(before=HALF_YEAR + timedelta(30))]
 
     def check(name):
-        assert_same_table(getattr(queries, name)(spark.newSession(), small_shop), stated(name, small_shop))
+        assert_same_table(
+            getattr(queries, name)(spark.newSession(), small_shop), stated(name, small_shop)
+        )
 
     monkeypatch.setattr(queries, "_deliveries", backwards)
-    names = [name for name in vars(queries) if name.startswith("stream_") and "workbook" not in name]
+    names = [
+        name for name in vars(queries) if name.startswith("stream_") and "workbook" not in name
+    ]
     assert len(concurrently(spark, check, names)) == 7
 
 
 @pytest.mark.parametrize(
-    "job_class", [orders.OrderState, orders.DailySummary, orders.UnpaidOrders, payments.PaymentSessions]
+    "job_class", [
+        orders.OrderState, orders.DailySummary, orders.UnpaidOrders, payments.PaymentSessions
+    ]
 )
-def test_a_small_batch_reads_little_of_a_busy_orders_history(spark, landing, tmp_path, monkeypatch, job_class):
+def test_a_small_batch_reads_little_of_a_busy_orders_history(
+    spark, landing, tmp_path, monkeypatch, job_class
+):
     def hours(numbers):
         times = {n: (at(60 * n), datetime(2025, 6, 3) + timedelta(hours=n)) for n in numbers}
         return books_of(

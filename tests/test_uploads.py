@@ -255,14 +255,17 @@ def test_csv_files_follow_the_same_rules_however_they_are_split(spark, tmp_path,
     ((lacking, _, reason),) = opened.intake.rejected_files().collect()
     assert lacking.endswith("lacking.csv") and reason == "missing_columns: order_datetime"
     (short,) = opened.intake.malformed_records().collect()
-    assert short.file_path.endswith("one.csv") and (short.row_no, short.cells) == (6, ["too", "short"])
+    assert short.file_path.endswith("one.csv")
+    assert (short.row_no, short.cells) == (6, ["too", "short"])
 
 
 def test_one_file_full_of_line_breaks_is_read_by_many_tasks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(scans, "LARGE_GROUP_ROWS", 200)
     draw = random.Random(1)
     pieces = ["a", ",", '"', '""', "\n", "\r\n", "é"]
-    records = [["".join(draw.choices(pieces, k=draw.randrange(5))) for _ in "abc"] for _ in range(600)]
+    records = [
+        ["".join(draw.choices(pieces, k=draw.randrange(5))) for _ in "abc"] for _ in range(600)
+    ]
     with (tmp_path / "export.csv").open("w", newline="", encoding="utf-8") as file:
         csv.writer(file).writerows([["a", "b\nb", "c"], *records])
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
@@ -276,7 +279,13 @@ def test_one_file_full_of_line_breaks_is_read_by_many_tasks(spark, tmp_path, mon
 def test_files_that_spark_passes_over_are_reported(spark, tmp_path):
     content = "order_id,order_datetime,order_amount\n1,,5\n"
     (tmp_path / "july").mkdir()
-    files = {"a.csv": content, "july/b.csv": content, "_june.csv": content, "empty.csv": "", "_SUCCESS": ""}
+    files = {
+        "a.csv": content,
+        "july/b.csv": content,
+        "_june.csv": content,
+        "empty.csv": "",
+        "_SUCCESS": "",
+    }
     for name, text in files.items():
         (tmp_path / name).write_text(text)
     opened = inputs.open_feed(spark, ORDERS, f"{tmp_path}/*", "csv")
@@ -293,7 +302,9 @@ def test_any_number_of_unknown_columns_is_ignored(spark):
         unknown = [f"extra_{file}_{number}" for number in range(100)]
         return ",".join([*HEADER[:3], *unknown]) + f"\n{file},,5" + "," * 100
 
-    intake = Intake.of_csv_files(order_files(spark, {str(file): content(file) for file in range(170)}))
+    intake = Intake.of_csv_files(
+        order_files(spark, {str(file): content(file) for file in range(170)})
+    )
     assert intake.raw_feed(ORDERS).count() == 170
 
 

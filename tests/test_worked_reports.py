@@ -57,7 +57,9 @@ AUDIT = {
     "conflicting_ids": Worked(
         orders=(order(1), order(1, "100.00"), order(2), order(2, "70", channel=None)),
         payments=(payment(1, 1, None), payment(1, 1, "junk", exported=LATER)),
-        expected=[("orders", 2, 2, "channel,order_amount", 30), ("payments", 1, 2, "exported_at", None)],
+        expected=[
+            ("orders", 2, 2, "channel,order_amount", 30), ("payments", 1, 2, "exported_at", None)
+        ],
     ),
     # Twelve rows per quarter hour on average: four skipped exports are 48 rows, and five are 60.
     "export_gaps": Worked(
@@ -72,7 +74,9 @@ AUDIT = {
         orders=(order(1, None, None),),
         payments=(payment(1, 1), payment(2, 9, status="FAILED"), payment(None, 9)),
         refunds=(refund(3, 8, time=None), refund(4, None)),
-        expected=[("payments", 2, 9, on(5), 100, "FAILED", "A"), ("refunds", 3, 8, None, 10, None, None)],
+        expected=[
+            ("payments", 2, 9, on(5), 100, "FAILED", "A"), ("refunds", 3, 8, None, 10, None, None)
+        ],
     ),
     "overstated_payments": Worked(
         payments=(
@@ -119,12 +123,16 @@ AUDIT = {
             refund(2, 1, time=at(192 * 60)),
             refund(3, 2, time=at(-1, days=10)),
         ),
-        expected=[(2, 1, on(), on(days=8), 10, 8, False), (3, 2, on(), on(-1, days=10), 10, 9, True)],
+        expected=[
+            (2, 1, on(), on(days=8), 10, 8, False), (3, 2, on(), on(-1, days=10), 10, 9, True)
+        ],
     ),
     "negative_entries": Worked(
         payments=(payment(1, 1, "-5"), payment(2, 1, "5"), payment(3, 1, "-9", status="FAILED")),
         refunds=(refund(1, 1, "-2"), refund(2, 1, "0")),
-        expected=[("payments", 1, 1, on(5), -5, 0, True), ("refunds", 1, 1, on(days=1), -2, -2, False)],
+        expected=[
+            ("payments", 1, 1, on(5), -5, 0, True), ("refunds", 1, 1, on(days=1), -2, -2, False)
+        ],
     ),
     "top_exposure_per_day": Worked(
         orders=(*(order(n, "10") for n in range(1, 7)), order(7, "5"), order(8, None)),
@@ -348,7 +356,9 @@ def results(request, spark, tmp_path_factory):
         rows = queries[name](spark.newSession(), shop).where(case.where).toArrow().to_pylist()
         return [tuple(row.values()) for row in rows]
 
-    names = [test.callspec.params["name"] for test in request.session.items if test.path == request.path]
+    names = [
+        test.callspec.params["name"] for test in request.session.items if test.path == request.path
+    ]
     pool = ThreadPoolExecutor(4)
     yield {name: pool.submit(run, name, tmp_path_factory.mktemp(name)) for name in names}
     pool.shutdown(cancel_futures=True)
