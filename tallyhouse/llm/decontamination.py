@@ -26,9 +26,10 @@ from tallyhouse.session import shuffle_partitions
 from tallyhouse.storage.scratch import stage
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
+_CANDIDATE = "doc_id long, item long, length int, first_word int"
 _STRIDE = 4
 # Shorter items cannot spare three words, so their windows begin at every word.
-_SHORTEST_STRIDED_ITEM = 3 * _STRIDE - 1
+_SHORTEST_STRIDED_ITEM = 3 * _STRIDE
 
 
 def find_leaks(
@@ -44,29 +45,30 @@ def find_leaks(
     shingle weight that the best passage holds, the earliest of equals. A shingle weighs
     ``log(1 + items / items that have it)``, so instructions common to many items count for little.
 
-    ``benchmark`` has ``item_id`` and ``text``. An item too short for one shingle, a null one too,
-    matches nothing. Repeated rows on either side count once.
+    ``benchmark`` has ``item_id`` and ``text``. An item too short for one shingle or of one word,
+    a null one too, matches nothing. Repeated rows on either side count once.
     """
     items = stage(_items(benchmark, shingle_words), "benchmark-items")
     rows = texts(docs)
-    nothing = docs.sparkSession.createDataFrame([], "doc_id long, item long, first_word int")
+    nothing = docs.sparkSession.createDataFrame([], _CANDIDATE)
     hits = reduce(DataFrame.unionByName, _hits(rows, items, index), nothing)
     candidates = stage(hits.distinct(), "leak-candidates")
 
     weighted = stage(_weighted_shingles(items, shingle_words), "benchmark-shingles")
     all_words = weighted.agg(F.sum("length")).first()[0] or 0
     places = candidates.groupBy("doc_id").agg(
-        F.collect_list(F.struct("item", "first_word")).alias("places")
+        F.collect_list(F.struct("item", "length", "first_word")).alias("places")
     )
-    suspects = (
+    # Because the generator reads the words, a text is split once and not once for each place.
+    each_place = F.inline(F.when(F.size("words") > 0, F.col("places")))
+    passages = (
         with_ids(rows, candidates)
         .join(places, "doc_id")
         .select("doc_id", _words().alias("words"), "places")
-        .select("doc_id", "words", F.inline("places"))
-    )
-    passages = attach(suspects, weighted, "item", size=all_words).withColumn(
-        "words", F.slice("words", F.col("first_word") + 1, F.col("length"))
+        .select("doc_id", "words", each_place)
+        .withColumn("words", F.slice("words", F.col("first_word") + 1, F.col("length")))
     )
+    passages = attach(passages, weighted.drop("length"), "item", size=all_words)
     held = F.filter("shingles", lambda entry: F.array_contains("present", entry["shingle"]))
     compared = passages.withColumn("present", _shingles(shingle_words)).withColumn(
         "similarity", _weight(held) / _weight(F.col("shingles"))
@@ -104,13 +106,13 @@ def _weight(shingles: Column) -> Column:
 def _items(benchmark: DataFrame, shortest: int) -> DataFrame:
     """The distinct items, each with the ``stride`` and the ``window`` size by which it is sought."""
     length, stride = F.col("length"), F.col("stride")
-    steps = F.floor((length + 1) / stride) - 1
+    steps = F.floor(length / stride) - 1
     # Keeping three significant bits leaves four sizes per doubling.
     rung = F.pow(2, F.greatest(F.length(F.bin(steps)) - 3, F.lit(0))).cast("long")
     return (
         benchmark.select("item_id", F.col("text").cast("string"))
         .select("item_id", _words().alias("words"))
-        .where(F.size("words") >= shortest)
+        .where(F.size("words") >= max(shortest, 2))
         .distinct()
         .withColumns({"item": F.xxhash64("item_id", "words"), "length": F.size("words")})
         .withColumn("stride", F.when(length >= _SHORTEST_STRIDED_ITEM, _STRIDE).otherwise(1))
@@ -129,20 +131,21 @@ def _hits(rows: DataFrame, items: DataFrame, index: HammingIndex) -> Iterator[Da
         .select("doc_id", "copy", _words().alias("words"))
     )
     demands = items.groupBy("stride").agg(
-        F.sort_array(F.collect_set("window")), F.sum(F.col("length") - F.col("window") + 1)
+        F.sort_array(F.collect_set("window")), F.sum(F.col("length") - F.col("window"))
     )
     for stride, sizes, fingerprints in demands.collect():
         probes = window_fingerprints(documents, ["doc_id", "copy"], sizes, stride)
+        sought = items.where(F.col("stride") == stride)
         indexed = (
-            window_fingerprints(items.where(F.col("stride") == stride), ["item", "window"], sizes, 1)
+            window_fingerprints(sought, ["item", "length", "window"], sizes, 1)
             .where(F.col("size") == F.col("window"))
-            .select("item", F.col("start").alias("offset"), "size", "fingerprint")
+            .select("item", "length", F.col("start").alias("offset"), "size", "fingerprint")
         )
         first_word = F.greatest(F.col("start") - F.col("offset"), F.lit(0)).alias("first_word")
         batches = math.ceil(fingerprints * index.entries_per_fingerprint / BROADCAST_ROWS)
         for batch in range(batches):
             share = indexed.where(F.pmod("item", F.lit(batches)) == batch)
-            yield index.matches(probes, share).select("doc_id", "item", first_word)
+            yield index.matches(probes, share).select("doc_id", "item", "length", first_word)
 
 
 def _weighted_shingles(items: DataFrame, size: int) -> DataFrame:

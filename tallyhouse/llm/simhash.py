@@ -1,7 +1,7 @@
 """SimHash fingerprints of sliding word windows, and a multi-index for Hamming search.
 
-Bit ``b`` of a window's fingerprint is set if most of its words' hashes have it set. The vote
-counters are packed side by side in a few long integers, called lanes, so one addition counts many
+Bit ``b`` of a window's fingerprint is set if the hashes of most of its word pairs have it set;
+single words would let a few frequent ones make unrelated windows alike. The vote counters are packed side by side in a few long integers, called lanes, so one addition counts many
 bits at once. A running sum of the lanes along the text makes the votes of any window a difference of
 two rows, whatever its size. Everything is a column expression.
 """
@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import combinations
+from itertools import combinations, pairwise
 from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.ranges import constant_array
 
-# As many counters as six lanes hold for windows of up to 62 words.
+# As many counters as six lanes hold for windows of up to 62 word pairs.
 BITS = 54
 # Running sums start afresh after so many words, which bounds them and the rows a task must buffer.
 _SEGMENT_WORDS = 8192
@@ -71,18 +71,21 @@ def window_fingerprints(
 ) -> DataFrame:
     """``keys``, ``start``, ``size`` and ``fingerprint`` of windows over the array ``words``.
 
-    Windows of all ``sizes``, which are multiples of ``stride``, begin at every ``stride``-th word.
+    A window's size is its number of neighbouring word pairs, one less than its words. Windows of all
+    ``sizes``, which are multiples of ``stride``, begin at every ``stride``-th word.
     ``keys`` identify a row. If the rows are partitioned by them, nothing is shuffled.
     """
     own_words = _SEGMENT_WORDS // stride * stride
     packing = _Lanes(max(6, (max(sizes) + 1).bit_length()), own_words + max(sizes))
-    segment, length = F.col("segment"), F.size("words")
+    segment, length = F.col("segment"), F.greatest(F.size("words") - 1, F.lit(0))
     starts = F.sequence(segment, F.least(segment + packing.most_words, length), F.lit(stride))
-    hashes = {f"hash_{n}": F.xxhash64(F.get("words", F.col("start") + n)) for n in range(stride)}
+    words = {f"word_{n}": F.xxhash64(F.get("words", F.col("start") + n)) for n in range(stride + 1)}
+    hashes = {f"pair_{n}": F.xxhash64(*pair) for n, pair in enumerate(pairwise(words))}
     votes = {f"lane_{n}": lane for n, lane in enumerate(packing.votes(list(hashes)))}
     steps = (
         rows.withColumn("segment", F.explode(F.sequence(F.lit(0), length, F.lit(own_words))))
         .withColumn("start", F.explode(starts))
+        .withColumns(words)
         .withColumns(hashes)
         .select(*keys, "segment", "start", *(lane.alias(name) for name, lane in votes.items()))
     )

@@ -2,6 +2,7 @@
 
 import math
 import random
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,7 +22,8 @@ def test_packed_running_sums_give_the_majority_of_every_window(spark, monkeypatc
     monkeypatch.setattr(simhash, "_SEGMENT_WORDS", 100)
     words = [*prose(random.Random(1), 170).split(), *["same"] * 140]
     rows = spark.createDataFrame([(0, words), (1, [])], "id int, words array<string>")
-    hashes = rows.select(F.transform("words", lambda word: F.xxhash64(word))).first()[0]
+    pairs = spark.createDataFrame(list(pairwise(words)), "a string, b string")
+    hashes = [row[0] for row in pairs.select(F.xxhash64(F.xxhash64("a"), F.xxhash64("b"))).collect()]
 
     def vote(window):
         return sum(1 << bit for bit in range(BITS) if 2 * sum(h >> bit & 1 for h in window) > len(window))
@@ -29,7 +31,7 @@ def test_packed_running_sums_give_the_majority_of_every_window(spark, monkeypatc
     assert sorted(window_fingerprints(rows, ["id"], sizes, stride).collect()) == sorted(
         (0, start, size, vote(hashes[start : start + size]))
         for size in sizes
-        for start in range(0, len(words) - size + 1, stride)
+        for start in range(0, len(hashes) - size + 1, stride)
     )
 
 
@@ -50,7 +52,7 @@ def test_the_index_finds_exactly_the_fingerprints_within_the_radius(spark, index
 def test_items_of_any_length_are_found_wherever_they_begin(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "BROADCAST_ROWS", 2000)
     chance = random.Random(3)
-    items = [prose(chance, size) for size in (5, 10, 11, 14, 33, 200)]
+    items = [prose(chance, size) for size in (5, 11, 12, 14, 33, 200)]
     rows, expected = [], []
     for item_id, item in enumerate(items):
         for before, after in ((0, 0), (1, 9), (2, 0), (3, 5), (8190, 2)):
