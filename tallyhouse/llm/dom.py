@@ -36,6 +36,7 @@ _FURNITURE_NAME = re.compile(
     r"cookies?|footer|masthead|menu|nav|navbar|navigation|newsletter|notice|promo|related|share|"
     r"sidebar|sponsored)(?![a-z])"
 )
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
 # Deeper elements share the tree node of their ancestor at this depth. Their text is kept.
 _DEEPEST_NODE = 48
 
@@ -78,8 +79,9 @@ class Page(HTMLParser):
         self.elements = [Element("", (site,))]
         self.blocks: list[tuple[Element, str]] = []
         self._open, self._open_tags, self._text = self.elements[:], Counter(), []
-        # The parser raises on marked sections that it does not know; browsers read them as comments.
-        self.feed(html.replace("<![", "<! ["))
+        # The parser raises on endless numbers and unknown marked sections. Browsers read them as a
+        # replacement character and as comments.
+        self.feed(_ENDLESS_REFERENCE.sub("&#xFFFD;", html).replace("<![", "<! ["))
         self.close()
         self._end_block()
 

@@ -53,8 +53,9 @@ def test_importance_is_entropy_over_the_pages(spark):
         ("<p><b>a<br><p>b</div></p></p>c<span hidden>d</span>e", ["a", "b", "ce"]),
         ("<table><tr><td>a<td>b<tr><td>c</table><![odd]>d", ["a", "b", "c", "d"]),
         ("<div>" * 5000 + "deep", ["deep"]),
+        ("a&#" + "9" * 5000 + "b", ["a\ufffdb"]),
     ],
-    ids=["references", "unseen", "unbalanced", "implied ends", "deep"],
+    ids=["references", "unseen", "unbalanced", "implied ends", "deep", "endless number"],
 )
 def test_blocks_of_untidy_markup(html, blocks):
     assert [text for _, text in Page(html, 0).blocks] == blocks
