@@ -10,10 +10,9 @@ definition, no word or phrase can overload a shard.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -21,15 +20,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.words import Words, chain, opens_run, spans, starts_of, tally, text_chunks
-from tallyhouse.session import shuffle_partitions
+from tallyhouse.llm.parcels import PARCELS, Batches, Columns, Groups, parcels_in, unpacked
+from tallyhouse.llm.words import Words, chain, scramble, spans, starts_of, text_chunks
+from tallyhouse.session import shuffle_partitions, temporary_settings
 from tallyhouse.storage.scratch import stage
 
 ROOT = 0
 _START, _END = np.uint64(1), np.uint64(2)
 _BLOCK_BYTES = 6 << 20
 _SHARD_TOKENS = 1_000_000
-_PARCELS_PER_MERGE = 256
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
@@ -115,30 +115,25 @@ def frequent_sequences(rows: DataFrame, longest: int, share: float) -> FrequentS
 
     keys = keys.view(np.uint64)
     counting = partial(_count_known, keys, longest)
-    (count,) = sum_by_node(rows.where("learn"), counting, len(keys), 1).astype(np.int64)
+    count = _sum_by_node(rows.where("learn"), counting, len(keys)).astype(np.int64)
     count[ROOT] = trained
-    return FrequentSequences(keys, length, count, suffixes, seen)
+    return FrequentSequences(keys, length.astype(np.int16), count, suffixes, seen)
 
 
-def sum_by_node(rows: DataFrame, partial_sums: Callable, nodes: int, measures: int) -> np.ndarray:
-    """Add up the ``measures`` by ``nodes`` arrays that ``partial_sums`` yields from each partition."""
-    names = [f"measure_{number}" for number in range(measures)]
+def _sum_by_node(rows: DataFrame, partial_sums: Callable, nodes: int) -> np.ndarray:
+    """Add up the arrays of one value per node that ``partial_sums`` yields from each partition."""
 
-    def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = sum(partial_sums(batches), np.zeros((measures, nodes)))
-        used = np.flatnonzero(sums.any(axis=0))
-        yield pa.record_batch([used, *sums[:, used]], ["node", *names])
+    def per_partition(batches: Batches) -> Batches:
+        sums = sum(partial_sums(batches), np.zeros(nodes))
+        used = np.flatnonzero(sums)
+        yield pa.record_batch({"node": used, "value": sums[used]})
 
-    schema = ", ".join(["node long", *(f"{name} double" for name in names)])
-    found = rows.mapInArrow(per_partition, schema).groupBy("node").sum(*names).toArrow()
-    totals = np.zeros((measures, nodes))
-    totals[:, found["node"].to_numpy()] = [column.to_numpy() for column in found.columns[1:]]
-    return totals
+    parts = rows.mapInArrow(per_partition, "node long, value double")
+    used, sums = parts.groupBy("node").sum("value").toArrow().columns
+    return np.bincount(used.to_numpy(), sums.to_numpy(), nodes)
 
 
-def _locally_frequent(
-    longest: int, share: float, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _locally_frequent(longest: int, share: float, batches: Batches) -> Batches:
     names = ["key", "suffix", "length", "trained", "seen"]
     for chunk in text_chunks(batches, _BLOCK_BYTES):
         symbols = _Symbols.of(chunk)
@@ -161,9 +156,7 @@ def _locally_frequent(
             ends, keys = symbols.extend(ends, keys, length)
 
 
-def _count_known(
-    keys: np.ndarray, longest: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[np.ndarray]:
+def _count_known(keys: np.ndarray, longest: int, batches: Batches) -> Iterator[np.ndarray]:
     known = pd.Index(keys)
     for chunk in text_chunks(batches):
         found = [nodes for _, nodes in _Symbols.of(chunk).walk(known, longest)]
@@ -172,45 +165,57 @@ def _count_known(
 
 @dataclass(frozen=True)
 class CountedTokens:
-    """Tokens of several documents, each with its context and the training counts that score it.
+    """Tokens, each with its context and the training counts that score it.
 
     Attributes:
-        doc_ids, learn, runs: per document, its id, whether it trains, and its tokens here.
-        state: per token, the node of its longest candidate context.
-        counts: ``counts[n]`` tells how often the token's word follows the last ``n`` symbols of its
-            context, for the tokens whose context is at least that long.
+        learn: whether the token's document is a training text.
+        state: the node of its longest candidate context.
+        counts: ``counts[n]`` tells how often its word follows the last ``n`` symbols of that context.
     """
 
-    doc_ids: np.ndarray
+    doc_id: np.ndarray
     learn: np.ndarray
-    runs: np.ndarray
     state: np.ndarray
     counts: Sequence[np.ndarray]
 
     @classmethod
-    def read(cls, batches: Iterator[pa.RecordBatch]) -> Iterator[CountedTokens]:
-        for batch in batches:
-            for parcel in batch["parcel"]:
-                doc_ids, learn, runs, state, *counts = _unpack(parcel.as_py())
-                yield cls(np.cumsum(doc_ids), learn.astype(bool), runs, state, counts)
+    def read(cls, parcels: Iterable[bytes]) -> Iterator[CountedTokens]:
+        for doc_id, learn, state, *counts in unpacked(parcels):
+            yield cls(doc_id, learn.astype(bool), state, counts)
 
 
-def count_tokens(rows: DataFrame, tree: FrequentSequences, is_context: np.ndarray) -> DataFrame:
-    """Every token of ``rows`` once, in compressed parcels for ``CountedTokens.read``."""
-    partitions = shuffle_partitions(rows.sparkSession)
-    shards = max(partitions, math.ceil(tree.all_tokens / _SHARD_TOKENS))
-    routed = rows.mapInArrow(partial(_route, tree, is_context, shards), "shard int, parcel binary")
+class CountedCorpus:
+    """Every token of ``rows`` with its counts, stored for several passes."""
 
-    def count_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _count_shard(tree, [parcel.as_py() for batch in batches for parcel in batch["parcel"]])
+    def __init__(self, rows: DataFrame, tree: FrequentSequences, is_context: np.ndarray) -> None:
+        spark, self._nodes = rows.sparkSession, len(tree.keys)
+        shards = max(shuffle_partitions(spark), math.ceil(tree.all_tokens / _SHARD_TOKENS))
+        self._shards = Groups.at_least(shards)
+        sent = rows.mapInArrow(partial(_route, tree, is_context, self._shards), PARCELS)
+        count = partial(_count_shard, tree, self._shards)
+        counted = self._shards.deliver(sent, partial(_shortest_rare, tree), count, PARCELS)
+        with temporary_settings(spark, _FREE_SHUFFLES):
+            self._parcels = stage(counted, "counted-tokens")
 
-    by_shard = routed.repartitionById(shards, "shard").groupBy("shard")
-    return by_shard.applyInArrow(count_shard, "parcel binary")
+    def sum_by_node(self, measure: Callable[[CountedTokens], np.ndarray]) -> np.ndarray:
+        """Add up what ``measure`` finds for each node of the tree, over all the tokens."""
 
+        def measures(batches: Batches) -> Iterator[np.ndarray]:
+            return map(measure, CountedTokens.read(parcels_in(batches)))
 
-def _route(
-    tree: FrequentSequences, is_context: np.ndarray, shards: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+        return _sum_by_node(self._parcels, measures, self._nodes)
+
+    def by_document(self, summarise: Callable[[CountedTokens], pa.RecordBatch], schema: str) -> DataFrame:
+        """Bring each document's tokens together again. It may still be summarised in a few parts."""
+
+        def receive(_: int, parcels: list[bytes]) -> Batches:
+            return map(summarise, CountedTokens.read(parcels))
+
+        return self._shards.deliver(self._parcels, _document, receive, schema)
+
+
+def _route(tree: FrequentSequences, is_context: np.ndarray, shards: Groups, batches: Batches) -> Batches:
+    """Send each token with its state, the longest frequent sequence ending in it, and a rare word."""
     known, longest = pd.Index(tree.keys), len(tree.suffixes) - 1
     context_of = np.zeros(len(tree.keys), np.int32)
     for suffix in tree.suffixes:
@@ -222,81 +227,53 @@ def _route(
         for ends, nodes in symbols.walk(known, longest):
             frequent[ends] = nodes
         tokens = np.flatnonzero(symbols.place)
-        state, frequent, word = context_of[frequent[tokens - 1]], frequent[tokens], symbols.hashes[tokens]
-        doc = np.repeat(np.arange(len(chunk), dtype=np.int32), symbols.lengths - 1)
-        doc_ids = chunk["doc_id"].to_numpy()
-        learn = chunk["learn"].to_numpy(zero_copy_only=False)
-
-        # A token whose counts are all in the tree can go anywhere, so its document decides.
-        depth = tree.length[frequent]
-        key = np.where(depth > tree.length[state], doc_ids[doc], tree.suffixes[depth, state])
-        shard = (chain(word, key) % np.uint64(shards)).astype(np.min_scalar_type(shards))
-        numbers, sizes = tally(shard)
-        parcels = []
-        for own in np.split(np.argsort(shard, kind="stable"), np.cumsum(sizes)[:-1]):
-            firsts = np.flatnonzero(opens_run(doc[own]))
-            docs, runs = doc[own[firsts]], np.diff(firsts, append=len(own))
-            rare_words = word[own[frequent[own] == ROOT]]
-            steps = np.diff(doc_ids[docs], prepend=0)
-            parcels.append(_pack(steps, learn[docs], runs, state[own], frequent[own], rare_words))
-        yield pa.record_batch({"shard": numbers.astype(np.int32), "parcel": parcels})
-
-
-def _count_shard(tree: FrequentSequences, parcels: list[bytes]) -> Iterator[pa.RecordBatch]:
-    """Tally the shard's rare sequences, then look up every token's. Parcels stay compressed."""
-    totals = pd.Series(index=pd.Index([], dtype=np.uint64), dtype=np.int64)
-    waiting = iter(parcels)
-    while some := list(islice(waiting, _PARCELS_PER_MERGE)):
-        seen = [keys[learn] for parcel in some for *_, keys, learn in _lookups(tree, _unpack(parcel))]
-        keys, counts = tally(np.concatenate(seen))
-        totals = totals.add(pd.Series(counts, keys), fill_value=0)
-    or_zero = np.append(totals.to_numpy(np.int64), 0)
-
-    for parcel in parcels:
-        columns, counts = _unpack(parcel), []
-        for count, is_rare, keys, _ in _lookups(tree, columns):
-            count[is_rare] = or_zero[totals.index.get_indexer(keys)]
-            counts.append(count)
-        yield pa.record_batch({"parcel": [_pack(*columns[:4], *counts)]})
-
-
-def _lookups(tree: FrequentSequences, columns: list[np.ndarray]) -> Iterator[tuple[np.ndarray, ...]]:
-    """Per context length: counts from the tree, which it lacks, their keys and whether they train."""
-    _, learn, runs, state, frequent, rare_words = columns
-    learn = np.repeat(learn.astype(bool), runs)
-    word = tree.keys[tree.suffixes[1, frequent]]
-    word[frequent == ROOT] = rare_words.view(np.uint64)
-    for depth in range(len(tree.suffixes) - 1):
-        is_rare = tree.length[frequent] <= depth
-        keys = chain(word[is_rare], tree.suffixes[depth, state[is_rare]])
-        yield tree.count[tree.suffixes[depth + 1, frequent]], is_rare, keys, learn[is_rare]
-        deeper = np.flatnonzero(tree.length[state] > depth)
-        learn, state, frequent, word = learn[deeper], state[deeper], frequent[deeper], word[deeper]
-
-
-def _pack(*columns: np.ndarray) -> bytes:
-    """Integer columns at a few bytes per token, where rows in a shuffle would take dozens.
-
-    Each column is cut into planes of first bytes, second bytes and so on, which compress well.
-    """
-    layout, planes = [len(columns)], []
-    for column in columns:
-        values = column.astype("<u8")
-        width = (int(values.max(initial=0)).bit_length() + 7) // 8
-        plain = values.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
-        planes.append(pa.compress(plain, "zstd", asbytes=True))
-        layout += [len(values), width, len(planes[-1])]
-    return b"".join([np.array(layout, "<u4").tobytes(), *planes])
-
-
-def _unpack(parcel: bytes) -> list[np.ndarray]:
-    layout = np.frombuffer(parcel, "<u4", 3 * parcel[0], offset=4)
-    columns, offset = [], 4 + layout.nbytes
-    for length, width, size in layout.reshape(-1, 3).tolist():
-        plain = pa.decompress(parcel[offset : offset + size], length * width, "zstd")
-        values = np.zeros((length, 8), np.uint8)
-        for number, plane in enumerate(np.frombuffer(plain, np.uint8).reshape(width, length)):
-            values[:, number] = plane
-        columns.append(values.view("<i8").ravel())
-        offset += size
-    return columns
+        doc_id = np.repeat(chunk["doc_id"].to_numpy(), symbols.lengths - 1)
+        state, frequent = context_of[frequent[tokens - 1]], frequent[tokens]
+        rare_word = symbols.hashes[tokens] * (frequent == ROOT)
+        columns = [doc_id, symbols.learn[tokens], state, frequent, rare_word]
+        yield shards.send(columns, _shortest_rare(tree, columns), int(_document([doc_id[:1]])[0]))
+
+
+def _document(columns: Columns) -> np.ndarray:
+    return scramble(columns[0].view(np.uint64))
+
+
+def _word(tree: FrequentSequences, frequent: np.ndarray, rare_word: np.ndarray) -> np.ndarray:
+    return tree.keys[tree.suffixes[1]][frequent] + rare_word.view(np.uint64)
+
+
+def _shortest_rare(tree: FrequentSequences, columns: Columns) -> np.ndarray:
+    """The hash that picks a token's shard. If the tree has all its counts, its document decides."""
+    doc_id, _, state, frequent, rare_word = columns
+    depth = tree.length[frequent]
+    context = np.where(depth > tree.length[state], doc_id, tree.suffixes[depth, state])
+    return chain(_word(tree, frequent, rare_word), context)
+
+
+def _count_shard(tree: FrequentSequences, shards: Groups, shard: int, parcels: list[bytes]) -> Batches:
+    """Tally the shard's rare sequences, then send every token home with its counts."""
+    distinct, totals = np.zeros(0, np.uint64), np.zeros(0)
+    for columns in unpacked(parcels):
+        training = np.flatnonzero(columns[1])
+        seen = [keys for *_, keys in _lookups(tree, [column[training] for column in columns])]
+        codes, distinct = pd.factorize(np.concatenate([distinct, *seen]))
+        totals = np.bincount(codes, np.append(totals, np.ones(len(codes) - len(totals))))
+    known, totals = pd.Index(distinct), np.append(totals, 0).astype(np.int64)
+
+    for columns in unpacked(parcels):
+        counts = []
+        for depth, (inside, rare, keys) in enumerate(_lookups(tree, columns)):
+            counts.append(np.zeros_like(columns[0]))
+            counts[-1][inside] = tree.count[tree.suffixes[depth + 1]][columns[3][inside]]
+            counts[-1][rare] = totals[known.get_indexer(keys)]
+        yield shards.send([*columns[:3], *counts], _document(columns), shard)
+
+
+def _lookups(tree: FrequentSequences, columns: Columns) -> Iterator[tuple[np.ndarray, ...]]:
+    """Per context length: the tokens that have it, those whose count the tree lacks, and their keys."""
+    _, _, state, frequent, rare_word = columns
+    word, deepest, counted = _word(tree, frequent, rare_word), tree.length[state], tree.length[frequent]
+    for depth, context in enumerate(tree.suffixes[:-1]):
+        inside = deepest >= depth
+        rare = np.flatnonzero(inside & (counted <= depth))
+        yield np.flatnonzero(inside), rare, chain(word[rare], context[state[rare]])

@@ -14,6 +14,7 @@ from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,14 +22,11 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.corpus import texts
 from tallyhouse.llm.ngrams import (
     ROOT,
+    CountedCorpus,
     CountedTokens,
     FrequentSequences,
-    count_tokens,
     frequent_sequences,
-    sum_by_node,
 )
-from tallyhouse.llm.words import starts_of
-from tallyhouse.storage.scratch import stage
 
 _ROOT_PSEUDO_COUNT = 0.5
 _SCORES = "doc_id long, learn boolean, n_tokens long, n_known long, base_score double, score double"
@@ -73,17 +71,17 @@ def score_texts(docs: DataFrame, learn: Column, settings: TreeSettings = TreeSet
     train_tokens, nodes = int(tree.count[ROOT]), len(tree.keys)
     often = tree.count >= max(settings.min_count, settings.min_share * train_tokens)
     candidates = often & (tree.length <= settings.max_depth)
-    tokens = stage(count_tokens(rows, tree, candidates), "counted-tokens")
+    corpus = CountedCorpus(rows, tree, candidates)
 
-    (followers,) = np.rint(sum_by_node(tokens, partial(_count_followers, tree), nodes, 1))
+    followers = np.rint(corpus.sum_by_node(partial(_count_followers, tree)))
     model = _Model(tree, followers, settings.discount, retained=candidates)
-    (gains,) = sum_by_node(tokens, model.held_back_gains, nodes, 1)
+    gains = corpus.sum_by_node(model.held_back_gains)
     retained = np.zeros(nodes, bool)
     retained[tree.suffixes[:, candidates & (gains > settings.min_divergence * tree.count)]] = True
 
     sums = (F.sum(name).alias(name) for name in ("n_tokens", "n_known", "base_score", "score"))
     return (
-        tokens.mapInArrow(replace(model, retained=retained).score, _SCORES)
+        corpus.by_document(replace(model, retained=retained).score, _SCORES)
         .groupBy("doc_id")
         .agg((~F.max("learn")).alias("held_out"), *sums)
         .withColumn("train_tokens", F.lit(train_tokens).cast("long"))
@@ -92,22 +90,20 @@ def score_texts(docs: DataFrame, learn: Column, settings: TreeSettings = TreeSet
 
 
 def _contexts(tree: FrequentSequences, tokens: CountedTokens) -> Iterator[tuple[np.ndarray, ...]]:
-    """From the root down: the tokens with a context so long, its node, and their counts after it."""
-    which = np.arange(len(tokens.state))
-    for depth, counts in enumerate(tokens.counts):
-        state = tokens.state[which]
-        yield which, tree.suffixes[depth, state], counts
-        which = which[tree.length[state] > depth]
+    """From one word on: the tokens with a context so long, its node, and their counts after it."""
+    deepest = tree.length[tokens.state]
+    for depth, counts in enumerate(tokens.counts[1:], 1):
+        which = np.flatnonzero(deepest >= depth)
+        yield which, tree.suffixes[depth][tokens.state[which]], counts[which]
 
 
-def _count_followers(tree: FrequentSequences, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+def _count_followers(tree: FrequentSequences, tokens: CountedTokens) -> np.ndarray:
     """The distinct words after each context: a word seen ``n`` times adds ``1 / n`` each time."""
     followers = np.zeros(len(tree.keys))
-    for tokens in CountedTokens.read(batches):
-        learn = np.repeat(tokens.learn, tokens.runs)
-        for which, node, counts in _contexts(tree, tokens):
-            np.add.at(followers, node, learn[which] / np.maximum(counts, 1))
-    yield followers
+    followers[ROOT] = (tokens.learn / np.maximum(tokens.counts[0], 1)).sum()
+    for which, node, counts in _contexts(tree, tokens):
+        np.add.at(followers, node, tokens.learn[which] / np.maximum(counts, 1))
+    return followers
 
 
 @dataclass(frozen=True)
@@ -117,37 +113,33 @@ class _Model:
     discount: float
     retained: np.ndarray
 
-    def held_back_gains(self, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    def held_back_gains(self, tokens: CountedTokens) -> np.ndarray:
         """Per context: the log likelihood that it adds to its training tokens, each one left out."""
-        gains = np.zeros(len(self.retained))
-        for tokens in CountedTokens.read(batches):
-            learn = np.repeat(tokens.learn, tokens.runs)
-            chance = self._at_root(tokens.counts[0], left_out=learn)
-            for which, node, counts in list(_contexts(self.tree, tokens))[1:]:
-                refined = self._refine(chance[which], node, counts, left_out=learn[which])
-                np.add.at(gains, node, learn[which] * np.log(refined / chance[which]))
-                chance[which] = refined
-        yield gains
-
-    def score(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Partial sums per document."""
-        for tokens in CountedTokens.read(batches):
-            base = self._at_root(tokens.counts[0])
-            chance = base.copy()
-            for which, node, counts in list(_contexts(self.tree, tokens))[1:]:
-                kept = self.retained[node]
-                chance[which[kept]] = self._refine(chance[which[kept]], node[kept], counts[kept])
-            per_document = partial(np.add.reduceat, indices=starts_of(tokens.runs))
-            yield pa.record_batch(
-                {
-                    "doc_id": tokens.doc_ids,
-                    "learn": tokens.learn,
-                    "n_tokens": tokens.runs,
-                    "n_known": per_document(np.sign(tokens.counts[0])),
-                    "base_score": per_document(np.log10(base)),
-                    "score": per_document(np.log10(chance)),
-                }
-            )
+        gains, learn = np.zeros(len(self.retained)), tokens.learn
+        chance = self._at_root(tokens.counts[0], left_out=learn)
+        for which, node, counts in _contexts(self.tree, tokens):
+            refined = self._refine(chance[which], node, counts, left_out=learn[which])
+            np.add.at(gains, node, learn[which] * np.log(refined / chance[which]))
+            chance[which] = refined
+        return gains
+
+    def score(self, tokens: CountedTokens) -> pa.RecordBatch:
+        base = self._at_root(tokens.counts[0])
+        chance = base.copy()
+        for which, node, counts in _contexts(self.tree, tokens):
+            shorter = chance[which]
+            chance[which] = np.where(self.retained[node], self._refine(shorter, node, counts), shorter)
+        document, doc_ids = pd.factorize(tokens.doc_id)
+        return pa.record_batch(
+            {
+                "doc_id": doc_ids,
+                "learn": np.bincount(document, tokens.learn) > 0,
+                "n_tokens": np.bincount(document),
+                "n_known": np.bincount(document, tokens.counts[0] > 0).astype(np.int64),
+                "base_score": np.bincount(document, np.log10(base)),
+                "score": np.bincount(document, np.log10(chance)),
+            }
+        )
 
     def _at_root(self, counts: np.ndarray, left_out: np.ndarray | bool = False) -> np.ndarray:
         """The chance of a word without context. One more place is kept for all unseen words."""

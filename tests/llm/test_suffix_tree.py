@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.llm import parcels
 from tallyhouse.llm.queries import language_model_scores
 from tallyhouse.llm.suffix_tree import TreeSettings, score_texts
 from tests.llm.corpora import documents, lowered_words, named, odd_rows, prose
@@ -59,8 +60,11 @@ class PlainTree:
         return sums
 
 
-@pytest.mark.parametrize("settings", [TreeSettings(), TreeSettings(max_depth=2, min_share=0.004)])
-def test_scores_are_those_of_the_plain_model(spark, settings):
+@pytest.mark.parametrize(
+    ("settings", "recipients"), [(TreeSettings(), 400), (TreeSettings(max_depth=2, min_share=0.004), 2)]
+)
+def test_scores_are_those_of_the_plain_model(spark, monkeypatch, settings, recipients):
+    monkeypatch.setattr(parcels, "MOST_RECIPIENTS", recipients)
     chance = random.Random(1)
     phrases = ["New York City", "new ideas", "york ham", "in the", "the", "of"]
 
