@@ -1,8 +1,8 @@
 """Bottom-k sketches of shingle sets, and the search for similar sets inside one task.
 
-One 64-bit hash stands for each shingle, and a set's sketch is its ``k`` smallest hashes. The smallest
-hashes of two sets together are a random sample of their union, so the share of them that lies in
-both estimates the Jaccard similarity (Broder, 1997).
+One 64-bit hash stands for each shingle, and a set's sketch is its ``k`` smallest hashes. The
+smallest hashes of two sets together are a random sample of their union, so the share of them that
+lies in both estimates the Jaccard similarity (Broder, 1997).
 """
 
 from __future__ import annotations
@@ -40,7 +40,9 @@ class Similarity:
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1 or self.shingle_words < 1 or self.least_overlap() < 1:
-            raise ValueError(f"{self} is out of range, or its sketch is too small for its threshold")
+            raise ValueError(
+                f"{self} is out of range, or its sketch is too small for its threshold"
+            )
 
     def ratio(self) -> tuple[int, int]:
         """The threshold as a fraction, for comparisons without rounding."""

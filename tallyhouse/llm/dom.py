@@ -13,8 +13,8 @@ _PARAGRAPHS = frozenset(
     "address blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre summary tr".split()
 )
 _CONTAINERS = frozenset(
-    "article aside center details dialog div dl fieldset figure footer form header hgroup main menu "
-    "nav ol section table td th ul".split()
+    "article aside center details dialog div dl fieldset figure footer form header hgroup main "
+    "menu nav ol section table td th ul".split()
 )
 _UNSEEN = frozenset(
     "button iframe noscript object script select style svg template textarea title".split()
@@ -120,8 +120,10 @@ class Page(HTMLParser):
             or (not parent.in_article and "header" in kind.split())
             or (tag != "main" and bool(_FURNITURE_NAME.search(names.lower())))
         )
-        if tag == "main" or (tag == "h1" and self._open_tags["article"] and not self._open_tags["aside"]):
-            # Whatever wraps the article is layout, even if it is a form or is called "with-sidebar".
+        if tag == "main" or (
+            tag == "h1" and self._open_tags["article"] and not self._open_tags["aside"]
+        ):
+            # Whatever wraps the article is layout, even a form or a box called "with-sidebar".
             for wrapper in self._open[:_DEEPEST_NODE]:
                 wrapper.furniture = False
         in_article = parent.in_article or tag in ("article", "main")

@@ -73,7 +73,7 @@ def exact_duplicates(
 def _runs_of_equals(
     keyed: DataFrame, splitters: Sequence[str], preferred: Callable[[str], Column]
 ) -> DataFrame:
-    """Number each range's runs of equal texts. Only a run that may go on elsewhere keeps its text."""
+    """Number each range's runs of equal texts. Only one that may go on elsewhere keeps its text."""
     bounds = constant_array([key[:_CONTENT_DIGITS] for key in splitters], "string")
     at_splitter = F.substring("sort_key", 1, _CONTENT_DIGITS).isin(
         F.get(bounds, F.col("range") - 1), F.get(bounds, F.col("range"))

@@ -2,8 +2,9 @@
 
 This is the site style tree of Yi, Liu and Li, "Eliminating Noisy Information in Web Pages for Data
 Mining" (2003). The element trees of a host's pages are merged, and entropy measures how much each
-node's layout and text vary from page to page. Branches that hardly vary are the site's template, and
-are cut from every page. The merge is an aggregation by node, so no task ever holds a host's pages.
+node's layout and text vary from page to page. Branches that hardly vary are the site's template,
+and are cut from every page. The merge is an aggregation by node, so no task ever holds a host's
+pages.
 
 Variation cannot expose reader comments, nor anything on a site with very few pages. For those,
 what the markup itself declares to be outside the article is removed too.
@@ -31,7 +32,7 @@ _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 _NUMBER = re.compile("[0-9]+")
 # How much a branch's importance owes to its text; the rest is owed to its layout.
 _CONTENT_WEIGHT = 0.9
-# A template is on at least this share of a site's pages, which bounds the list of a site's branches.
+# A template is on at least this share of a site's pages, which bounds a site's list of branches.
 _LEAST_PAGE_SHARE = 0.001
 # A branch with more of the site's varying text is never template, however much else it holds.
 _MOST_NEWS_SHARE = 0.1
@@ -46,8 +47,8 @@ def style_tree(pages: DataFrame) -> DataFrame:
 
     A node's presentation importance is the entropy of its styles, to the base of its page count. A
     text block's importance is ``exp(-H)``, with ``H`` the entropy of its spread over the pages and
-    numbers masked; that also exposes adverts that rotate. A branch averages both over all its nodes,
-    and ``news`` is its characters weighted by their importance. Copies of a page count once.
+    numbers masked; that also exposes adverts that rotate. A branch averages both over all its
+    nodes, and ``news`` is its characters weighted by their importance. Copies of a page count once.
     """
     outlines = _sited(pages).where(F.col("site").isNotNull()).select("site", "text")
     counted = (
@@ -72,16 +73,20 @@ def style_tree(pages: DataFrame) -> DataFrame:
     return (
         nodes.withColumn("branch", F.explode("path"))
         .groupBy(F.col("path")[0].alias("site"), "branch")
-        .agg(F.max("pages").alias("pages"), importance.alias("importance"), F.sum("news").alias("news"))
+        .agg(
+            F.max("pages").alias("pages"),
+            importance.alias("importance"),
+            F.sum("news").alias("news"),
+        )
     )
 
 
 def extract_text(pages: DataFrame, threshold: float = 0.25, trust_markup: bool = True) -> DataFrame:
-    """One row per input row: ``page_id``, ``url`` and the main ``text`` of ``html``, a block a line.
+    """One row per input row: ``page_id``, ``url`` and the main ``text``, a block on each line.
 
     Branches with an importance below ``threshold`` are cut; by default that takes four pages with
-    the same text. Null or empty HTML gives an empty text. A page without a host in its URL belongs to
-    no site, so only its markup counts. Null ids and repeated rows are handed on as they are.
+    the same text. Null or empty HTML gives an empty text. A page without a host in its URL belongs
+    to no site, so only its markup counts. Null ids and repeated rows are handed on as they are.
     """
     tree = stage(style_tree(pages), "style-tree")
     roots = tree.where("branch = site").select(
@@ -119,7 +124,7 @@ def _outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _outline_of(page: Page) -> dict:
-    """For each node with text in or under it: its text blocks, and its style as a block of no size."""
+    """For each node with text in or under it: its blocks, and its style as a block of no size."""
     blocks, styles = defaultdict(dict), {}
     for element, text in page.blocks:
         blocks[element.path][fingerprint(_NUMBER.sub("0", text))] = len(text)
@@ -135,7 +140,9 @@ def _outline_of(page: Page) -> dict:
 def _prune(trust_markup: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
         rows = zip(*(chunk[name].to_pylist() for name in ("text", "site", "template")))
-        kept = [_main_text(Page(html, site), set(cut or ()), trust_markup) for html, site, cut in rows]
+        kept = [
+            _main_text(Page(html, site), set(cut or ()), trust_markup) for html, site, cut in rows
+        ]
         yield chunk.select(["page_id", "url"]).append_column("text", pa.array(kept, pa.string()))
 
 

@@ -1,7 +1,8 @@
 """A bidirectional gated recurrent network with attention pooling, and its gradients.
 
-The cell is that of Cho et al. (2014) and the pooling that of Yang et al. (2016). Arrays are laid out
-as step, direction, unit and window, so both directions of all windows advance in one matrix product.
+The cell is that of Cho et al. (2014) and the pooling that of Yang et al. (2016). Arrays are laid
+out as step, direction, unit and window, so both directions of all windows advance in one matrix
+product.
 """
 
 from __future__ import annotations
@@ -35,7 +36,8 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
 def run(weights: Weights, inputs: np.ndarray) -> tuple[np.ndarray, Callable]:
     """The logit of each window in ``inputs`` (step, input, window), and the way back.
 
-    That function takes the loss's gradient by the logits, and gives it by the weights and the inputs.
+    That function takes the loss's gradient by the logits, and gives it by the weights and the
+    inputs.
     """
     steps, _, windows = inputs.shape
     units = weights["recurrent"].shape[-1]

@@ -6,8 +6,8 @@ notice lies whole in one of them however its lines are wrapped.
 
 The join is that of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008),
 for containment. Words are ordered by their frequency in the whole corpus, rarest first, and length,
-prefix and positional filters discard only pairs that cannot reach the threshold. The templates go to
-the texts, so nothing but the counts of their words is shuffled.
+prefix and positional filters discard only pairs that cannot reach the threshold. The templates go
+to the texts, so nothing but the counts of their words is shuffled.
 """
 
 from __future__ import annotations
@@ -87,9 +87,9 @@ def find_licenses(
     """One row per input row: ``doc_id``, ``n_words`` and two lists of findings.
 
     ``phrases`` has the ``label`` and first ``word`` of every place where a phrase stands word for
-    word. ``blocks`` has the ``label``, first ``word`` and ``containment`` of every block that matches
-    a template. Words count from 0, and are runs of ASCII letters and digits and of characters beyond
-    ASCII. A null or empty text has no words and empty lists.
+    word. ``blocks`` has the ``label``, first ``word`` and ``containment`` of every block that
+    matches a template. Words count from 0, and are runs of ASCII letters and digits and of
+    characters beyond ASCII. A null or empty text has no words and empty lists.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
@@ -181,7 +181,8 @@ class _Blocks:
         blocks = blocks[self._ends[blocks] - entries[earliest] >= needed]
 
         wanted = blocks[:, None] * self._base + ranks[ranks < self._base]
-        overlap = (self._keys.searchsorted(wanted, "right") - self._keys.searchsorted(wanted)).sum(1)
+        held = self._keys.searchsorted(wanted, "right") > self._keys.searchsorted(wanted)
+        overlap = held.sum(axis=1)
         return blocks[overlap >= needed], overlap[overlap >= needed] / len(ranks)
 
 
@@ -200,7 +201,9 @@ class _Scanner:
 
         phrases = [[] for _ in words.counts]
         for label, ranks in self.phrases:
-            fits = np.flatnonzero((rank[known] == ranks[0]) & (place + len(ranks) <= words.counts[text]))
+            fits = np.flatnonzero(
+                (rank[known] == ranks[0]) & (place + len(ranks) <= words.counts[text])
+            )
             for hit in fits[(rank[known[fits, None] + np.arange(len(ranks))] == ranks).all(1)]:
                 phrases[text[hit]].append((label, place[hit]))
 
@@ -210,7 +213,9 @@ class _Scanner:
         for template in self.templates:
             blocks = blocks_by[template.stride]
             for block, share in zip(*blocks.containing(template)):
-                matches[blocks.text[block]].append((template.label, blocks.first_word[block], share))
+                matches[blocks.text[block]].append(
+                    (template.label, blocks.first_word[block], share)
+                )
 
         return pa.record_batch(
             {

@@ -20,7 +20,7 @@ _WORD = r"[^\x20\x09-\x0D]+"
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """``source`` and ``weight``: the sources in code point order, null last, take turns in ``cycle``."""
+    """``source`` and ``weight``. In code point order, null last, sources go round the ``cycle``."""
     name = F.col("source").cast("string")
     sort_key = F.coalesce(F.concat(F.lit("0"), F.hex(name)), F.lit("1"))
     sources = stage(texts(docs, name).select("source").distinct(), "sources")
@@ -65,14 +65,16 @@ class Mixture:
         self._sources = stage(_with_last_draw(self._sizes, targets), "mix-plan")
 
     def decisions(self) -> DataFrame:
-        """Per input row: ``doc_id``, ``size`` in words, ``source_size``, ``target`` and ``copies``."""
+        """Per row: ``doc_id``, ``size`` in words, ``source_size``, ``target`` and ``copies``."""
         return attach(self._sizes, self._sources, "source_key").select(
             "doc_id", "size", "source_size", "target", _copies().alias("copies")
         )
 
     def documents(self) -> DataFrame:
         """The mix itself: every row of ``docs`` as often as it is taken, with all its columns."""
-        rows = self._docs.select(F.struct("*").alias("row"), _source_key(), self._draw.alias("draw"))
+        rows = self._docs.select(
+            F.struct("*").alias("row"), _source_key(), self._draw.alias("draw")
+        )
         planned = attach(rows, self._sources, "source_key")
         return planned.select("row", F.explode(F.array_repeat(F.lit(0), _copies()))).select("row.*")
 
@@ -110,13 +112,16 @@ def _water_fill(
     while True:
         clamped = cap <= F.col("weight") * level
         left = F.sum("source_size") * budget_share - F.sum(F.when(clamped, cap).otherwise(0.0))
-        raised = sources.agg(F.try_divide(left, F.sum(F.when(~clamped, F.col("weight"))))).first()[0]
+        free_weight = F.sum(F.when(~clamped, F.col("weight")))
+        raised = sources.agg(F.try_divide(left, free_weight)).first()[0]
         if raised is None or raised <= level:
             break
         level = raised
     target = F.least(cap, F.col("weight") * level)
     passes = F.coalesce(F.floor(F.try_divide(target, F.col("source_size"))), F.lit(0))
-    return sources.select("source_key", "source_size", target.alias("target"), passes.alias("passes"))
+    return sources.select(
+        "source_key", "source_size", target.alias("target"), passes.alias("passes")
+    )
 
 
 def _with_last_draw(sizes: DataFrame, targets: DataFrame) -> DataFrame:

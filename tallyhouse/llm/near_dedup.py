@@ -1,11 +1,11 @@
 """Near duplicates by bottom-k MinHash, confirmed on the full shingle sets.
 
 1. Documents with equal shingle sets are folded into one representative.
-2. Similar sets share many sketch values, so each goes only on the inverted lists of its rarest. That
-   keeps common passages off the lists, and most documents end up on no shared list at all.
-3. The others are packed into blocks of bounded size, likely relatives together. Two blocks that meet
-   on a list form a tile. A task counts a tile's overlaps, filters them by the union sketch, verifies
-   the exact Jaccard similarity, and emits only the links that connect something new.
+2. Similar sets share many sketch values, so each goes only on the inverted lists of its rarest.
+   That keeps common passages off the lists, and most documents end up on no shared list at all.
+3. The others are packed into blocks of bounded size, likely relatives together. Two blocks that
+   meet on a list form a tile. A task counts a tile's overlaps, filters them by the union sketch,
+   verifies the exact Jaccard similarity, and emits only the links that connect something new.
 4. Connected components of the links are the groups.
 
 A family that fills many blocks is first linked along a random chain of its blocks. Blocks that lie
@@ -44,9 +44,9 @@ def near_duplicates(
     """One row per input row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
     ``component_id`` is the smallest id that links lead to, and that document is kept. Words are
-    parted by ASCII white space, with A to Z in lower case. A text without words, null too, is linked
-    with nothing. Repeated rows get the same answer. ``block_shingles`` sets the memory of a task and
-    has no effect on the result.
+    parted by ASCII white space, with A to Z in lower case. A text without words, null too, is
+    linked with nothing. Repeated rows get the same answer. ``block_shingles`` sets the memory of a
+    task and has no effect on the result.
     """
     rows = texts(docs)
     sketched = stage(
@@ -112,9 +112,10 @@ def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterat
 def _suspects(distinct: DataFrame, similarity: Similarity) -> DataFrame:
     """The documents that are on shared ``lists``, each with its ``weight`` and its ``family``.
 
-    Two sketches that share ``n`` values share one even after each drops its ``n - 1`` most frequent.
-    A set so small that its partners' sketches are complete too needs no allowance for chance. The
-    family is the smallest id that has any of the remaining values; it only guides the packing.
+    Two sketches that share ``n`` values share one even after each drops its ``n - 1`` most
+    frequent. A set so small that its partners' sketches are complete too needs no allowance for
+    chance. The family is the smallest id that has any of the remaining values; it only guides the
+    packing.
     """
     values = distinct.select("doc_id", "n_shingles", F.explode("sketch").alias("value"))
     shared = stage(
@@ -126,7 +127,9 @@ def _suspects(distinct: DataFrame, similarity: Similarity) -> DataFrame:
     part, whole = similarity.ratio()
     exactly = F.ceil(F.col("n_shingles") * part / whole)
     is_small = F.col("n_shingles") * whole <= similarity.sketch_size * part
-    overlap = F.when(is_small, exactly).otherwise(F.least(exactly, F.lit(similarity.least_overlap())))
+    overlap = F.when(is_small, exactly).otherwise(
+        F.least(exactly, F.lit(similarity.least_overlap()))
+    )
     return (
         lookup_join(values, shared, "value")
         .groupBy("doc_id", "n_shingles")
@@ -176,9 +179,11 @@ def _chained_tiles(flooded: DataFrame) -> DataFrame:
 
 
 def _repacked(suspects: DataFrame, known: DataFrame, block_shingles: int) -> DataFrame:
-    """Add ``block`` and ``party``. A large component's blocks are one party; others are their own."""
+    """Add ``block`` and ``party``. Only the blocks of one large component share a party."""
     labelled = suspects.join(known.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    labelled = stage(labelled.withColumn("component", F.coalesce("component", "doc_id")), "labelled")
+    labelled = stage(
+        labelled.withColumn("component", F.coalesce("component", "doc_id")), "labelled"
+    )
     large = _oversized(labelled, "component", block_shingles)
     loose = attach(labelled, large, "component", "left_anti")
     loose = attach(loose, _oversized(loose, "family", block_shingles), "family", "left")
@@ -190,10 +195,10 @@ def _repacked(suspects: DataFrame, known: DataFrame, block_shingles: int) -> Dat
 
 
 def _tiles(packed: DataFrame) -> DataFrame:
-    """``doc_id``, ``tile`` and ``block``: who must be compared within a block, or with another block.
+    """``doc_id``, ``tile`` and ``block``: who is compared within a block, or with another block.
 
-    Different parties that meet on a list are paired first, and their blocks only then, so the blocks
-    of one party are never paired.
+    Different parties that meet on a list are paired first, and their blocks only then, so the
+    blocks of one party are never paired.
     """
     present = stage(
         packed.select(F.explode("lists").alias("value"), "party", "block").distinct(), "block-lists"
@@ -226,7 +231,9 @@ def _links(tiles: DataFrame, contents: DataFrame, similarity: Similarity) -> Dat
     )
 
 
-def _link_tiles(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _link_tiles(
+    similarity: Similarity, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     members = (
         member
         for chunk in text_chunks(batches)

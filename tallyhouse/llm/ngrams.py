@@ -1,10 +1,10 @@
 """Exact training counts of the word sequences around every token of a corpus.
 
-Sequences that make up a set share of all tokens are few, however large the corpus, so they and their
-counts go to every task. The counts of all other sequences grow with the corpus and stay distributed.
-A token is sent to the shard of the shortest sequence ending in it that is not frequent. Every longer
-sequence ends in that one too and is counted in the same shard, and because the key is rare by
-definition, no word or phrase can overload a shard.
+Sequences that make up a set share of all tokens are few, however large the corpus, so they and
+their counts go to every task. The counts of all other sequences grow with the corpus and stay
+distributed. A token is sent to the shard of the shortest sequence ending in it that is not
+frequent. Every longer sequence ends in that one too and is counted in the same shard, and because
+the key is rare by definition, no word or phrase can overload a shard.
 """
 
 from __future__ import annotations
@@ -51,7 +51,9 @@ class _Symbols:
         learn = np.repeat(chunk["learn"].to_numpy(zero_copy_only=False), lengths)
         return cls(hashes, spans(0, lengths), learn, lengths)
 
-    def extend(self, ends: np.ndarray, keys: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    def extend(
+        self, ends: np.ndarray, keys: np.ndarray, length: int
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Grow the sequences of ``length`` that end at ``ends`` by the symbol before, if any."""
         has_more = self.place[ends] >= length
         ends = ends[has_more]
@@ -170,7 +172,8 @@ class CountedTokens:
     Attributes:
         learn: whether the token's document is a training text.
         state: the node of its longest candidate context.
-        counts: ``counts[n]`` tells how often its word follows the last ``n`` symbols of that context.
+        counts: ``counts[n]`` tells how often its word follows the last ``n`` symbols of that
+            context.
     """
 
     doc_id: np.ndarray
@@ -205,8 +208,10 @@ class CountedCorpus:
 
         return _sum_by_node(self._parcels, measures, self._nodes)
 
-    def by_document(self, summarise: Callable[[CountedTokens], pa.RecordBatch], schema: str) -> DataFrame:
-        """Bring each document's tokens together again. It may still be summarised in a few parts."""
+    def by_document(
+        self, summarise: Callable[[CountedTokens], pa.RecordBatch], schema: str
+    ) -> DataFrame:
+        """Bring each document's tokens together again, to be summarised in one part or a few."""
 
         def receive(_: int, parcels: list[bytes]) -> Batches:
             return map(summarise, CountedTokens.read(parcels))
@@ -214,8 +219,10 @@ class CountedCorpus:
         return self._shards.deliver(self._parcels, _document, receive, schema)
 
 
-def _route(tree: FrequentSequences, is_context: np.ndarray, shards: Groups, batches: Batches) -> Batches:
-    """Send each token with its state, the longest frequent sequence ending in it, and a rare word."""
+def _route(
+    tree: FrequentSequences, is_context: np.ndarray, shards: Groups, batches: Batches
+) -> Batches:
+    """Send each token with its state, its longest frequent sequence, and its word if rare."""
     known, longest = pd.Index(tree.keys), len(tree.suffixes) - 1
     context_of = np.zeros(len(tree.keys), np.int32)
     for suffix in tree.suffixes:
@@ -250,7 +257,9 @@ def _shortest_rare(tree: FrequentSequences, columns: Columns) -> np.ndarray:
     return chain(_word(tree, frequent, rare_word), context)
 
 
-def _count_shard(tree: FrequentSequences, shards: Groups, shard: int, parcels: list[bytes]) -> Batches:
+def _count_shard(
+    tree: FrequentSequences, shards: Groups, shard: int, parcels: list[bytes]
+) -> Batches:
     """Tally the shard's rare sequences, then send every token home with its counts."""
     distinct, totals = np.zeros(0, np.uint64), np.zeros(0)
     for columns in unpacked(parcels):
@@ -270,9 +279,10 @@ def _count_shard(tree: FrequentSequences, shards: Groups, shard: int, parcels: l
 
 
 def _lookups(tree: FrequentSequences, columns: Columns) -> Iterator[tuple[np.ndarray, ...]]:
-    """Per context length: the tokens that have it, those whose count the tree lacks, and their keys."""
+    """Per context length: the tokens that have it, those that the tree lacks, and their keys."""
     _, _, state, frequent, rare_word = columns
-    word, deepest, counted = _word(tree, frequent, rare_word), tree.length[state], tree.length[frequent]
+    word = _word(tree, frequent, rare_word)
+    deepest, counted = tree.length[state], tree.length[frequent]
     for depth, context in enumerate(tree.suffixes[:-1]):
         inside = deepest >= depth
         rare = np.flatnonzero(inside & (counted <= depth))

@@ -1,9 +1,9 @@
 """Shuffling integer columns at a few bytes per token, where Spark rows would take dozens.
 
-A task sorts about a million tokens by the group that they must reach, and sends each group its share
-as one compressed binary value. That only pays while the shares are large, so a task sends to at most
-``MOST_RECIPIENTS`` groups. More groups are reached in several shuffles, as in a radix sort: each
-shuffle settles one digit of the group's number.
+A task sorts about a million tokens by the group that they must reach, and sends each group its
+share as one compressed binary value. That only pays while the shares are large, so a task sends to
+at most ``MOST_RECIPIENTS`` groups. More groups are reached in several shuffles, as in a radix sort:
+each shuffle settles one digit of the group's number.
 """
 
 from __future__ import annotations
@@ -39,8 +39,10 @@ class Groups:
         digits = max(1, math.ceil(math.log(count, MOST_RECIPIENTS)))
         return cls(math.ceil(count ** (1 / digits)), digits)
 
-    def send(self, columns: Columns, hashes: np.ndarray, sender: int, digit: int = 0) -> pa.RecordBatch:
-        """Parcels for the groups whose number is the ``sender``'s but for one digit of the ``hashes``."""
+    def send(
+        self, columns: Columns, hashes: np.ndarray, sender: int, digit: int = 0
+    ) -> pa.RecordBatch:
+        """Parcels for the groups numbered like ``sender``, but with one digit from ``hashes``."""
         unit = self.base**digit
         wanted = (hashes // np.uint64(unit) % np.uint64(self.base)).astype(np.uint16)
         order, (values, sizes) = np.argsort(wanted, kind="stable"), tally(wanted)
@@ -56,17 +58,21 @@ class Groups:
         receive: Callable[[int, list[bytes]], Batches],
         schema: str,
     ) -> DataFrame:
-        """Settle the remaining digits of sent ``parcels``, and let each group ``receive`` its own."""
+        """Settle the other digits of sent ``parcels``, and let each group ``receive`` its own."""
 
         def forward(digit: int, group: int, own: list[bytes]) -> Batches:
-            return (self.send(columns, hashes_of(columns), group, digit) for columns in unpacked(own))
+            return (
+                self.send(columns, hashes_of(columns), group, digit) for columns in unpacked(own)
+            )
 
         for digit in range(1, self.digits):
             parcels = self._per_group(parcels, partial(forward, digit), PARCELS)
         return self._per_group(parcels, receive, schema)
 
     def _per_group(self, parcels: DataFrame, receive: Callable, schema: str) -> DataFrame:
-        def run(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def run(
+            key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+        ) -> Iterator[pa.RecordBatch]:
             return receive(key[0].as_py(), list(parcels_in(batches)))
 
         spread = parcels.repartitionById(self.base**self.digits, "group")
@@ -91,7 +97,7 @@ def unpacked(parcels: Iterable[bytes]) -> Iterator[Columns]:
 
 
 def _pack(columns: Sequence[np.ndarray]) -> bytes:
-    """Per column: which values are not 0, and those in planes of first bytes, second bytes and so on.
+    """Per column: which values are not 0, and their first bytes, second bytes and so on.
 
     The first column holds ids, of which only the steps are kept.
     """

@@ -1,6 +1,7 @@
 """Ready-made corpus reports over a folder of Parquet tables.
 
-The folder holds ``documents`` and, where a report needs them, ``benchmark``, ``labels`` and ``pages``.
+The folder holds ``documents`` and, where a report needs them, ``benchmark``, ``labels`` and
+``pages``.
 """
 
 from __future__ import annotations
@@ -59,7 +60,9 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: whether it holds benchmark items, how many, and the closest match."""
     docs = read_table(spark, sf_dir, "documents")
     leaks = find_leaks(docs, read_table(spark, sf_dir, "benchmark"))
-    found = leaks.groupBy("doc_id").agg(F.count("*").alias("items"), F.max("similarity").alias("best"))
+    found = leaks.groupBy("doc_id").agg(
+        F.count("*").alias("items"), F.max("similarity").alias("best")
+    )
     return texts(docs).join(found, "doc_id", "left").select(
         "doc_id",
         F.col("items").isNotNull().alias("contaminated"),
@@ -82,7 +85,9 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: the words that the standard mixture takes from it, and its source's target."""
     decisions = standard_mixture(read_table(spark, sf_dir, "documents")).decisions()
     taken = F.col("size") * F.col("copies")
-    return decisions.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "copies")
+    return decisions.select(
+        "doc_id", "size", "source_size", "target", taken.alias("taken"), "copies"
+    )
 
 
 def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -109,7 +114,7 @@ def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per document: where it names licenses outright, and all the licenses whose notices it holds."""
+    """Per document: where it names licenses outright, and all whose notices it holds."""
 
     def listed(labels: Column) -> Column:
         return F.array_join(F.sort_array(F.array_distinct(labels)), ",")

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _ALPHANUMERIC = digits + ascii_uppercase + ascii_lowercase
-# Name, pattern and alphabet of each encoding; the first that fits a token counts. Letters of one case
+# Name, pattern and alphabet of each encoding; the first that fits counts. Letters of one case
 # without any digit are far likelier a word than a key, so they are held against base62.
 ENCODINGS = (
     ("hex", "^[0-9a-f]+$", digits + "abcdef"),
@@ -53,14 +53,18 @@ def with_randomness(rows: DataFrame) -> DataFrame:
             "ranks": F.transform(
                 F.split("standard", ""), lambda symbol: F.position(symbol, F.col("code.alphabet"))
             ),
-            "classes": F.translate("standard", _ALPHANUMERIC + "+/", "0" * 10 + "A" * 26 + "a" * 28),
+            "classes": F.translate(
+                "standard", _ALPHANUMERIC + "+/", "0" * 10 + "A" * 26 + "a" * 28
+            ),
         }
     )
     tests = (_symbol_uniformity(), _class_uniformity(), _class_runs(), _serial_correlation())
     surprise = F.col("surprise")
     series = sum(surprise**power / math.factorial(power) for power in range(len(tests)))
     return described.withColumn("surprise", -sum(tests)).select(
-        *rows.columns, F.col("code.name").alias("encoding"), (F.log(series) - surprise).alias("log_p")
+        *rows.columns,
+        F.col("code.name").alias("encoding"),
+        (F.log(series) - surprise).alias("log_p"),
     )
 
 

@@ -1,8 +1,8 @@
 """Cutting a table into even ranges of a sort key, and prefix sums across those ranges.
 
-The splitters are drawn once and become constants of the plan. Unlike ``repartitionByRange``, a row's
-range is therefore an ordinary column: it is the same in every job and after any lost task, and a
-window can be partitioned by it without a second shuffle. Sort keys are hexadecimal text.
+The splitters are drawn once and become constants of the plan. Unlike ``repartitionByRange``, a
+row's range is therefore an ordinary column: it is the same in every job and after any lost task,
+and a window can be partitioned by it without a second shuffle. Sort keys are hexadecimal text.
 """
 
 from __future__ import annotations
@@ -74,7 +74,9 @@ def prefix_sums(rows: DataFrame) -> DataFrame:
     def start(amounts: list[int]) -> Column:
         return constant_array(accumulate(amounts, initial=0), "long")[F.col("range")]
 
-    so_far = Window.partitionBy("range").orderBy("sort_key").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("range").orderBy("sort_key").rowsBetween(
+        Window.unboundedPreceding, 0
+    )
     placed = {
         "position": start(counts) + F.row_number().over(so_far) - 1,
         "offset": start(sizes) + F.sum("size").over(so_far) - F.col("size"),

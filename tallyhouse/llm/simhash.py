@@ -1,9 +1,10 @@
 """SimHash fingerprints of sliding word windows, and a multi-index for Hamming search.
 
 Bit ``b`` of a window's fingerprint is set if the hashes of most of its word pairs have it set;
-single words would let a few frequent ones make unrelated windows alike. The vote counters are packed side by side in a few long integers, called lanes, so one addition counts many
-bits at once. A running sum of the lanes along the text makes the votes of any window a difference of
-two rows, whatever its size. Everything is a column expression.
+single words would let a few frequent ones make unrelated windows alike. The vote counters are
+packed side by side in a few long integers, called lanes, so one addition counts many bits at once.
+A running sum of the lanes along the text makes the votes of any window a difference of two rows,
+whatever its size. Everything is a column expression.
 """
 
 from __future__ import annotations
@@ -71,9 +72,9 @@ def window_fingerprints(
 ) -> DataFrame:
     """``keys``, ``start``, ``size`` and ``fingerprint`` of windows over the array ``words``.
 
-    A window's size is its number of neighbouring word pairs, one less than its words. Windows of all
-    ``sizes``, which are multiples of ``stride``, begin at every ``stride``-th word.
-    ``keys`` identify a row. If the rows are partitioned by them, nothing is shuffled.
+    A window's size is its number of neighbouring word pairs, one less than its words. Windows of
+    all ``sizes``, which are multiples of ``stride``, begin at every ``stride``-th word. ``keys``
+    identify a row. If the rows are partitioned by them, nothing is shuffled.
     """
     own_words = _SEGMENT_WORDS // stride * stride
     packing = _Lanes(max(6, (max(sizes) + 1).bit_length()), own_words + max(sizes))
@@ -113,8 +114,8 @@ class HammingIndex:
     """Multi-index hashing (Norouzi, Punjani and Fleet, 2012).
 
     Fingerprints within ``radius`` bits of each other differ in at most ``radius // blocks`` bits in
-    one of their ``blocks``. The indexed side lists every such variant of each block, so an equi-join
-    on the blocks misses no pair. Fewer, wider blocks suit a larger index.
+    one of their ``blocks``. The indexed side lists every such variant of each block, so an
+    equi-join on the blocks misses no pair. Fewer, wider blocks suit a larger index.
     """
 
     radius: int = 7

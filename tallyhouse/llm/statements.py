@@ -24,7 +24,8 @@ WITH RECURSIVE lowered AS (
 ), shingles AS (
     SELECT DISTINCT doc_id,
            string_agg(word, ' ') OVER (
-               PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle
+               PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING
+           ) AS shingle
     FROM placed
     QUALIFY place = 1 OR place + 4 <= n
 ), sizes AS (

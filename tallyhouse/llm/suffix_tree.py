@@ -1,10 +1,10 @@
 """Scoring texts with a probabilistic suffix tree over words.
 
 The model is that of Ron, Singer and Tishby, "The Power of Amnesia" (1996). A context is a candidate
-if it makes up a set share of the training tokens. It is retained if the words that follow it diverge
-from those that follow its shorter suffix, or if a longer retained context ends in it. A token is
-scored by its longest retained context. The next-word distributions are exact counts over all the
-training text, smoothed by absolute discounting towards the shorter context.
+if it makes up a set share of the training tokens. It is retained if the words that follow it
+diverge from those that follow its shorter suffix, or if a longer retained context ends in it. A
+token is scored by its longest retained context. The next-word distributions are exact counts over
+all the training text, smoothed by absolute discounting towards the shorter context.
 """
 
 from __future__ import annotations
@@ -54,17 +54,21 @@ class TreeSettings:
 
     def __post_init__(self) -> None:
         if self.min_share <= 0 or self.min_count < 2 or not 0 < self.discount < 1:
-            raise ValueError("Need min_share above 0, min_count from 2 and discount between 0 and 1")
+            raise ValueError(
+                "Need min_share above 0, min_count from 2 and discount between 0 and 1"
+            )
 
 
-def score_texts(docs: DataFrame, learn: Column, settings: TreeSettings = TreeSettings()) -> DataFrame:
+def score_texts(
+    docs: DataFrame, learn: Column, settings: TreeSettings = TreeSettings()
+) -> DataFrame:
     """Learn from the rows where ``learn`` is true, and score every document.
 
     Tokens are the words between ASCII white space, with A to Z in lower case, and one end mark; a
-    null or empty text is just that mark. Returns ``doc_id``, ``held_out``, ``n_tokens``, ``n_known``,
-    ``train_tokens``, and two log10 probabilities: ``base_score`` without any context, from counts plus
-    a half, and the tree's ``score``. Without training rows both are 0. Repeated rows each count in
-    training, and add up to one result row.
+    null or empty text is just that mark. Returns ``doc_id``, ``held_out``, ``n_tokens``,
+    ``n_known``, ``train_tokens``, and two log10 probabilities: ``base_score`` without any context,
+    from counts plus a half, and the tree's ``score``. Without training rows both are 0. Repeated
+    rows each count in training, and add up to one result row.
     """
     rows = texts(docs, F.coalesce(learn, F.lit(False)).alias("learn"))
     tree = frequent_sequences(rows, settings.max_depth + 1, settings.min_share)
@@ -114,7 +118,7 @@ class _Model:
     retained: np.ndarray
 
     def held_back_gains(self, tokens: CountedTokens) -> np.ndarray:
-        """Per context: the log likelihood that it adds to its training tokens, each one left out."""
+        """Per context: the log likelihood that it adds to its training tokens, each left out."""
         gains, learn = np.zeros(len(self.retained)), tokens.learn
         chance = self._at_root(tokens.counts[0], left_out=learn)
         for which, node, counts in _contexts(self.tree, tokens):
@@ -128,7 +132,9 @@ class _Model:
         chance = base.copy()
         for which, node, counts in _contexts(self.tree, tokens):
             shorter = chance[which]
-            chance[which] = np.where(self.retained[node], self._refine(shorter, node, counts), shorter)
+            chance[which] = np.where(
+                self.retained[node], self._refine(shorter, node, counts), shorter
+            )
         document, doc_ids = pd.factorize(tokens.doc_id)
         return pa.record_batch(
             {
@@ -154,7 +160,7 @@ class _Model:
         counts: np.ndarray,
         left_out: np.ndarray | bool = False,
     ) -> np.ndarray:
-        """The chance of a word after the context ``node``, given its chance after the ``shorter``."""
+        """The chance of a word after a context, given its chance after the ``shorter`` one."""
         followers = self.followers[node] - (left_out & (counts == 1))
         own = np.maximum(counts - left_out - self.discount, 0)
         return (own + self.discount * followers * shorter) / (self.tree.count[node] - left_out)

@@ -1,12 +1,12 @@
 """Toxicity scores from a recurrent network over overlapping windows of words.
 
 A word enters as its own embedding beside the summed embeddings of its character n-grams, so new
-inflections of a known stem are recognised. Every window of a text is scored, and the text is as toxic
-as its worst window. Labels only say that a text has some toxic window, so training alternates
+inflections of a known stem are recognised. Every window of a text is scored, and the text is as
+toxic as its worst window. Labels only say that a text has some toxic window, so training alternates
 between finding each text's worst window and learning from it.
 
-The network is fitted on a bounded sample of the labelled rows. Scoring covers every row, in a single
-pass without a shuffle.
+The network is fitted on a bounded sample of the labelled rows. Scoring covers every row, in a
+single pass without a shuffle.
 """
 
 from __future__ import annotations
@@ -98,7 +98,7 @@ class ToxicityModel:
     weights: gru.Weights
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """One row per input row: ``doc_id`` and a ``score`` from 0 to 1 that its text alone decides.
+        """One row per input row: ``doc_id`` and a ``score`` from 0 to 1, by its text alone.
 
         A null or empty text is scored as one window of padding.
         """
@@ -128,7 +128,9 @@ class ToxicityModel:
         return np.concatenate([gru.run(self.weights, some)[0] for some in inputs])
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, training: Training = Training()
+) -> ToxicityModel:
     """Learn from the texts that ``labels`` (``doc_id``, ``toxic``) marks with 0 or 1.
 
     Null labels and labels of unknown documents are ignored, and of conflicting ones 1 counts.
@@ -145,7 +147,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 
 
 def _sample(rows: DataFrame, labels: DataFrame, training: Training) -> tuple[list[str], list[int]]:
-    """Texts and their labels, without near copies, whose every rare word would look like evidence."""
+    """Texts and their labels, without near copies, whose rare words would look like evidence."""
     labelled = (
         labels.groupBy("doc_id")
         .agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
@@ -156,7 +158,9 @@ def _sample(rows: DataFrame, labels: DataFrame, training: Training) -> tuple[lis
         labelled.where(F.col("toxic") == label).orderBy("draw").limit(training.max_rows)
         for label in (0, 1)
     )
-    drawn = stage(rows.join(F.broadcast(clean.union(toxic)), "doc_id").distinct(), "training-sample")
+    drawn = stage(
+        rows.join(F.broadcast(clean.union(toxic)), "doc_id").distinct(), "training-sample"
+    )
     room, chosen = [training.max_bytes] * 2, []
     sizes = drawn.groupBy("draw", "toxic").agg(F.sum(F.octet_length("text")))
     for draw, label, size in sorted(sizes.collect()):

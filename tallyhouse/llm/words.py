@@ -58,7 +58,7 @@ def opens_run(values: np.ndarray) -> np.ndarray:
 
 
 def text_chunks(batches: Iterable[pa.RecordBatch], size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of whole rows with about ``size`` bytes of ``text``, to bound memory."""
+    """Cut batches into runs of whole rows with about ``size`` bytes of ``text`` each."""
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy() + 1)
         if len(ends):
@@ -92,7 +92,9 @@ class Words:
         edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
         starts = edges[::2].copy()
         ends = np.cumsum([len(text) + 1 for text in encoded], dtype=np.int64)
-        return cls(data, starts, edges[1::2] - starts, np.diff(starts.searchsorted(ends), prepend=0))
+        return cls(
+            data, starts, edges[1::2] - starts, np.diff(starts.searchsorted(ends), prepend=0)
+        )
 
     def texts(self) -> np.ndarray:
         """For each word, the number of its text."""

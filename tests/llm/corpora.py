@@ -19,7 +19,9 @@ _SYLLABLES = "ka lo mi ra ten su vo ne pi da ör zé".split()
 
 
 def prose(chance: random.Random, words: int) -> str:
-    return " ".join("".join(chance.choices(_SYLLABLES, k=chance.randint(1, 4))) for _ in range(words))
+    return " ".join(
+        "".join(chance.choices(_SYLLABLES, k=chance.randint(1, 4))) for _ in range(words)
+    )
 
 
 def edited(chance: random.Random, text: str, changes: int) -> str:

@@ -23,10 +23,14 @@ def test_packed_running_sums_give_the_majority_of_every_window(spark, monkeypatc
     words = [*prose(random.Random(1), 170).split(), *["same"] * 140]
     rows = spark.createDataFrame([(0, words), (1, [])], "id int, words array<string>")
     pairs = spark.createDataFrame(list(pairwise(words)), "a string, b string")
-    hashes = [row[0] for row in pairs.select(F.xxhash64(F.xxhash64("a"), F.xxhash64("b"))).collect()]
+    hashes = [
+        row[0] for row in pairs.select(F.xxhash64(F.xxhash64("a"), F.xxhash64("b"))).collect()
+    ]
 
     def vote(window):
-        return sum(1 << bit for bit in range(BITS) if 2 * sum(h >> bit & 1 for h in window) > len(window))
+        return sum(
+            1 << bit for bit in range(BITS) if 2 * sum(h >> bit & 1 for h in window) > len(window)
+        )
 
     assert sorted(window_fingerprints(rows, ["id"], sizes, stride).collect()) == sorted(
         (0, start, size, vote(hashes[start : start + size]))
@@ -40,7 +44,8 @@ def test_the_index_finds_exactly_the_fingerprints_within_the_radius(spark, index
     chance = random.Random(2)
     target = chance.getrandbits(BITS)
     probes = [
-        (n, 8, target ^ sum(1 << bit for bit in chance.sample(range(BITS), n % 10))) for n in range(2000)
+        (n, 8, target ^ sum(1 << bit for bit in chance.sample(range(BITS), n % 10)))
+        for n in range(2000)
     ]
     found = index.matches(
         spark.createDataFrame([*probes, (-1, 12, target)], "n int, size int, fingerprint long"),
@@ -63,7 +68,8 @@ def test_items_of_any_length_are_found_wherever_they_begin(spark, monkeypatch):
     rows += [*odd_rows(), rows[0], (900, scrambled), (901, f"{items[3]} {items[3]} {items[2]}")]
     expected += [(901, 2, 28, 1.0), (901, 3, 0, 1.0)]
     benchmark = benchmark_of(spark, [*items, None, "", "too short"])
-    assert sorted(find_leaks(documents(spark, rows), benchmark.union(benchmark)).collect()) == expected
+    leaks = find_leaks(documents(spark, rows), benchmark.union(benchmark))
+    assert sorted(leaks.collect()) == expected
 
 
 def test_similarity_is_the_share_of_the_items_shingle_weight(spark):

@@ -17,7 +17,13 @@ def by_grouping(rows, pick):
     for doc_id, text in named(rows):
         groups[text].append(doc_id)
     return sorted(
-        (doc_id, pick(ids), len(ids), n == ids.index(pick(ids)), hashlib.sha256(text.encode()).hexdigest())
+        (
+            doc_id,
+            pick(ids),
+            len(ids),
+            n == ids.index(pick(ids)),
+            hashlib.sha256(text.encode()).hexdigest(),
+        )
         for text, ids in groups.items()
         for n, doc_id in enumerate(ids)
     )
@@ -35,12 +41,14 @@ def test_a_flood_of_copies_is_one_group_across_ranges(spark, keep, pick):
 def test_texts_with_one_hash_are_still_told_apart(spark, monkeypatch):
     monkeypatch.setattr(exact_dedup, "hex_key", lambda _, doc_id: F.lpad(F.hex(doc_id), 32, "0"))
     rows = [(n, "x" * 40 + "abc"[n % 3]) for n in range(90)]
-    assert sorted(map(tuple, exact_duplicates(documents(spark, rows)).collect())) == by_grouping(rows, min)
+    found = exact_duplicates(documents(spark, rows)).collect()
+    assert sorted(map(tuple, found)) == by_grouping(rows, min)
 
 
 def test_a_normaliser_decides_what_is_equal(spark):
     docs = documents(spark, [(1, " Hello\n World"), (2, "hello world"), (3, "hello, world")])
-    assert Counter(row.keep_id for row in exact_duplicates(docs, fold_case_and_space).collect()) == {1: 2, 3: 1}
+    found = exact_duplicates(docs, fold_case_and_space).collect()
+    assert Counter(row.keep_id for row in found) == {1: 2, 3: 1}
 
 
 def test_an_empty_table(spark):

@@ -32,15 +32,22 @@ def test_each_sites_template_is_found_from_its_pages_alone(spark):
     chance = random.Random(1)
     articles = [[prose(chance, 30), "Sign off.", *[prose(chance, 9)] * (n % 3)] for n in range(12)]
     articles += [articles[0]] * 300
-    rows = [(n, f"https://A.example:80/{n}", unmarked_page(n, text)) for n, text in enumerate(articles)]
+    rows = [
+        (n, f"https://A.example:80/{n}", unmarked_page(n, text)) for n, text in enumerate(articles)
+    ]
     rows += [(-1, "http://b.example/", unmarked_page(0, ["Alone"]))]
-    found = extract_text(pages_of(spark, rows), trust_markup=False).select("page_id", "text").collect()
+    found = (
+        extract_text(pages_of(spark, rows), trust_markup=False).select("page_id", "text").collect()
+    )
     whole = "Home\nShop\nAlone\nTell your friends about us\nYou are visitor 0\nAsk us anything"
     assert dict(found) == {-1: whole, **{n: "\n".join(text) for n, text in enumerate(articles)}}
 
 
 def test_importance_is_entropy_over_the_pages(spark):
-    rows = [(n, "//a.example", f"<h1>same</h1><h2>{'ab'[n % 2]}</h2><h3>{'wxyz'[n]}</h3>") for n in range(4)]
+    rows = [
+        (n, "//a.example", f"<h1>same</h1><h2>{'ab'[n % 2]}</h2><h3>{'wxyz'[n]}</h3>")
+        for n in range(4)
+    ]
     leaves = style_tree(pages_of(spark, rows)).where("branch <> site").collect()
     assert sorted(row.importance for row in leaves) == pytest.approx([0.9 / 4, 0.9 / 2, 0.9])
 
@@ -63,7 +70,7 @@ def test_blocks_of_untidy_markup(html, blocks):
 
 def test_single_and_odd_pages(spark):
     marked = (
-        "<header>Logo</header><form><div class='with-sidebar'><nav>Menu</nav><div id=cookie-notice>OK"
+        "<header>Logo</header><form><div class=with-sidebar><nav>Menu</nav><div id=cookie-notice>OK"
         "</div><article><header><h1>Title</h1></header><p>Body<div class='ad slot'>Buy</div>"
         "<section class=comments><article>First!</article></section></article><aside>More</aside>"
         "</div></form><footer>Legal</footer>"
@@ -79,7 +86,9 @@ def test_single_and_odd_pages(spark):
         *[(6, "http://f.example/", "<p>All copies", "All copies")] * 9,
     ]
     found = extract_text(pages_of(spark, [case[:3] for case in cases])).collect()
-    assert sorted(map(tuple, found), key=str) == sorted(((n, url, text) for n, url, _, text in cases), key=str)
+    assert sorted(map(tuple, found), key=str) == sorted(
+        ((n, url, text) for n, url, _, text in cases), key=str
+    )
 
 
 def test_on_the_largest_sample_site_the_tree_alone_finds_the_rotating_menus_and_adverts(spark):

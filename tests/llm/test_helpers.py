@@ -46,7 +46,9 @@ def test_prefix_sums_run_on_across_ranges(spark):
 
 
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(2, True), (1, False)])
-def test_only_a_counted_short_list_is_broadcast(spark, as_on_a_cluster, monkeypatch, limit, is_broadcast):
+def test_only_a_counted_short_list_is_broadcast(
+    spark, as_on_a_cluster, monkeypatch, limit, is_broadcast
+):
     monkeypatch.setattr(corpus, "BROADCAST_ROWS", limit)
     docs = documents(spark, [(1, "a"), (2, "b"), (2, "b"), (3, "c"), (None, "d")])
     listed = spark.createDataFrame([(2,), (4,)], "doc_id long")

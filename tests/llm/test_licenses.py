@@ -1,4 +1,4 @@
-"""The filtered join finds exactly the blocks that comparing every block with every template does."""
+"""The filtered join finds exactly what comparing every block with every template does."""
 
 import random
 import re

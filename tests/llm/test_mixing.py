@@ -32,7 +32,9 @@ def test_the_excess_is_reshared_until_no_source_is_above_its_cap(spark):
 
     mixed = mixture.documents()
     assert mixed.schema.names == docs.columns
-    assert Counter(row.doc_id for row in mixed.collect()) == +Counter({r.doc_id: r.copies for r in decisions})
+    assert Counter(row.doc_id for row in mixed.collect()) == +Counter(
+        {r.doc_id: r.copies for r in decisions}
+    )
 
 
 def test_the_seed_alone_decides_the_draw(spark):
@@ -54,7 +56,9 @@ def test_sources_take_turns_in_code_point_order_with_null_last(spark):
 
 
 def test_odd_rows_and_a_budget_beyond_the_caps(spark):
-    rows = [(doc_id, text, "worded" if text and text.split() else None) for doc_id, text in odd_rows()]
+    rows = [
+        (doc_id, text, "worded" if text and text.split() else None) for doc_id, text in odd_rows()
+    ]
     weights = weights_of(spark, [("worded", 1), (None, 1), ("worded", None)])
     decisions = Mixture(documents(spark, rows), weights, budget_share=9, max_epochs=2).decisions()
     sizes = [(doc_id, len(lowered_words(text))) for doc_id, text, _ in named(rows)]

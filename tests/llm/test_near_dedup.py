@@ -8,7 +8,15 @@ import pytest
 from tallyhouse.llm import near_dedup, queries, statements
 from tallyhouse.llm.bottom_k import Similarity
 from tallyhouse.llm.near_dedup import near_duplicates
-from tests.llm.corpora import documents, edited, lowered_words, named, odd_rows, over_documents, prose
+from tests.llm.corpora import (
+    documents,
+    edited,
+    lowered_words,
+    named,
+    odd_rows,
+    over_documents,
+    prose,
+)
 from tests.support import assert_same_table, smallest_connected
 
 

@@ -9,9 +9,13 @@ from tests.llm.corpora import documents, edited, named, odd_rows, prose
 
 
 def write_tables(spark, folder, rows, labels, items):
-    documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
-    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    tables = {
+        "documents": documents(spark, rows),
+        "labels": spark.createDataFrame(labels, "doc_id long, toxic int"),
+        "benchmark": spark.createDataFrame(items, "item_id long, text string"),
+    }
+    for name, table in tables.items():
+        table.write.parquet(f"{folder}/{name}.parquet")
 
 
 def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):

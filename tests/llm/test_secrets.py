@@ -15,7 +15,9 @@ from tallyhouse.llm.randomness import ENCODINGS, still_random, with_randomness
 from tallyhouse.llm.secrets import secret_spans
 from tests.llm.corpora import documents, named, odd_rows
 
-ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
 KINDS = (
     ("assign", re.compile(ASSIGNMENT, re.IGNORECASE | re.ASCII), 2, 6),
     ("access", re.compile("AKIA[A-Z0-9]+"), 0, 20),
@@ -60,7 +62,10 @@ def test_known_shapes_have_the_offsets_that_python_finds(spark, tmp_path):
 
 def test_random_keys_are_found_and_ordinary_tokens_are_not(spark):
     chance = random.Random(2)
-    keys = ["".join(chance.choices(ascii_letters + digits, k=chance.randint(20, 70))) for _ in range(200)]
+    keys = [
+        "".join(chance.choices(ascii_letters + digits, k=chance.randint(20, 70)))
+        for _ in range(200)
+    ]
     rows = [(n, f"é🧾 {token}.") for n, token in enumerate([*keys, *ORDINARY_TOKENS])]
     spans = secret_spans(documents(spark, rows)).where("kind = 'random'").collect()
     assert len(spans) >= 195
@@ -70,7 +75,8 @@ def test_random_keys_are_found_and_ordinary_tokens_are_not(spark):
 def test_p_values_of_random_tokens_are_about_uniform_in_every_encoding(spark):
     chance = random.Random(3)
     rows = [(name, "".join(chance.choices(letters, k=64))) for name, _, letters in ENCODINGS * 400]
-    tested = with_randomness(spark.createDataFrame(rows, "drawn_from string, token string")).toPandas()
+    tokens = spark.createDataFrame(rows, "drawn_from string, token string")
+    tested = with_randomness(tokens).toPandas()
     for name, own in tested.groupby("drawn_from"):
         assert own.encoding.mode()[0] == name
         assert (own.log_p < -3).mean() == pytest.approx(0.05, abs=0.04)

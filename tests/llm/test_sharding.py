@@ -40,7 +40,8 @@ def test_odd_rows_get_their_sizes_and_a_slot_each(spark):
     placed = assign_shards(documents(spark, odd_rows()), 8).collect()
     assert_gapless(placed)
     assert sorted(row[:3] for row in placed) == sorted(
-        (doc_id, len(text.encode()) + 1, zlib.crc32(text.encode())) for doc_id, text in named(odd_rows())
+        (doc_id, len(text.encode()) + 1, zlib.crc32(text.encode()))
+        for doc_id, text in named(odd_rows())
     )
     assert all(0 <= row.shard < 8 for row in placed)
 

@@ -61,7 +61,8 @@ class PlainTree:
 
 
 @pytest.mark.parametrize(
-    ("settings", "recipients"), [(TreeSettings(), 400), (TreeSettings(max_depth=2, min_share=0.004), 2)]
+    ("settings", "recipients"),
+    [(TreeSettings(), 400), (TreeSettings(max_depth=2, min_share=0.004), 2)],
 )
 def test_scores_are_those_of_the_plain_model(spark, monkeypatch, settings, recipients):
     monkeypatch.setattr(parcels, "MOST_RECIPIENTS", recipients)
@@ -69,7 +70,9 @@ def test_scores_are_those_of_the_plain_model(spark, monkeypatch, settings, recip
     phrases = ["New York City", "new ideas", "york ham", "in the", "the", "of"]
 
     def text():
-        return " ".join(chance.choice([*phrases, prose(chance, 2)]) for _ in range(chance.randint(0, 40)))
+        return " ".join(
+            chance.choice([*phrases, prose(chance, 2)]) for _ in range(chance.randint(0, 40))
+        )
 
     rows = [(n, text()) for n in range(300)] + odd_rows(10_001) + [(303, "unseen " * 3000)]
     learn = F.col("doc_id") % 3 != 0
@@ -85,7 +88,8 @@ def test_scores_are_those_of_the_plain_model(spark, monkeypatch, settings, recip
     assert sorted(row.doc_id for row in scored) == sorted(expected)
     for row in scored:
         assert (row.held_out, row.train_tokens) == (row.doc_id % 3 == 0, plain.total[()])
-        assert {name: row[name] for name in expected[row.doc_id]} == pytest.approx(dict(expected[row.doc_id]))
+        sums = dict(expected[row.doc_id])
+        assert {name: row[name] for name in sums} == pytest.approx(sums)
 
 
 def test_contexts_help_on_held_out_documents(spark, medium_shop):
@@ -96,5 +100,7 @@ def test_contexts_help_on_held_out_documents(spark, medium_shop):
 
 def test_no_training_rows_and_an_empty_table(spark):
     docs = documents(spark, [(1, "a b"), (2, None)])
-    assert sorted(score_texts(docs, F.lit(None)).collect()) == [(1, True, 3, 0, 0, 0, 0), (2, True, 1, 0, 0, 0, 0)]
+    assert sorted(score_texts(docs, F.lit(None)).collect()) == [
+        (1, True, 3, 0, 0, 0, 0), (2, True, 1, 0, 0, 0, 0)
+    ]
     assert score_texts(docs.limit(0), F.lit(True)).collect() == []

@@ -17,7 +17,8 @@ from tests.llm.corpora import documents, named, odd_rows, prose
 def with_insult(chance, words, ending=None):
     ending = ending or chance.choice(["", "er", "ish", "ling", "ed"])
     before = chance.randint(0, words)
-    return f"{prose(chance, before)} {chance.choice(['Grumf', 'blerg'])}{ending}! {prose(chance, words - before)}"
+    insult = chance.choice(["Grumf", "blerg"]) + ending
+    return f"{prose(chance, before)} {insult}! {prose(chance, words - before)}"
 
 
 def labels_of(spark, rows):
@@ -27,17 +28,24 @@ def labels_of(spark, rows):
 @pytest.fixture(scope="module")
 def model(spark):
     chance = random.Random(1)
-    rows = [(n, (prose if n % 4 else with_insult)(chance, chance.randint(3, 200))) for n in range(600)]
+    rows = [
+        (n, (prose if n % 4 else with_insult)(chance, chance.randint(3, 200))) for n in range(600)
+    ]
     labels = [(n, int(n % 4 == 0)) for n, _ in rows] + [(0, 0), (1, None), (None, 1), (777, 1)]
     return fit_toxicity(documents(spark, rows + odd_rows()), labels_of(spark, labels))
 
 
 def test_gradients_match_finite_differences():
     chance = np.random.default_rng(0)
-    weights = {name: w + chance.normal(0, 0.1, w.shape) for name, w in gru.initial_weights(3, 2, chance).items()}
+    weights = {
+        name: w + chance.normal(0, 0.1, w.shape)
+        for name, w in gru.initial_weights(3, 2, chance).items()
+    }
     inputs, slopes = chance.normal(size=(5, 3, 4)), chance.normal(size=4)
     gradients, by_input = gru.run(weights, inputs)[1](slopes)
-    for values, gradient in [(inputs, by_input), *((weights[name], gradients[name]) for name in weights)]:
+    for values, gradient in [
+        (inputs, by_input), *((weights[name], gradients[name]) for name in weights)
+    ]:
         direction = chance.normal(size=values.shape) * 1e-6
         before = gru.run(weights, inputs)[0] @ slopes
         values += direction
@@ -48,7 +56,9 @@ def test_gradients_match_finite_differences():
 
 def test_new_texts_and_new_inflections_are_told_apart(spark, model):
     chance = random.Random(2)
-    rows = [(n, with_insult(chance, 150, "ington") if n % 2 else prose(chance, 150)) for n in range(300)]
+    rows = [
+        (n, with_insult(chance, 150, "ington") if n % 2 else prose(chance, 150)) for n in range(300)
+    ]
     scores = model.score(documents(spark, rows)).collect()
     assert sum((row.score >= 0.5) == row.doc_id % 2 for row in scores) >= 295
 
@@ -74,7 +84,8 @@ def test_the_training_sample_keeps_to_its_bounds(spark):
     labels = labels_of(spark, [(n, n % 2) for n, _ in rows])
     contents, toxic = toxicity._sample(texts(documents(spark, rows)), labels, Training(30, 5000))
     assert sum(toxic) == 30
-    assert 4000 < sum(len(text.encode()) for text, label in zip(contents, toxic) if not label) <= 5000
+    clean_bytes = sum(len(text.encode()) for text, label in zip(contents, toxic) if not label)
+    assert 4000 < clean_bytes <= 5000
 
 
 @pytest.mark.parametrize(("labels", "is_toxic"), [([], False), ([(1, 0)], False), ([(1, 1)], True)])
