@@ -3,9 +3,10 @@
 Each stage takes all the documents that the one before it kept. Its result is written as Parquet to
 the shared scratch folder and read again, so a lost executor never repeats an earlier stage.
 
-Every stage but the last returns the columns that it was given, extra ones too. A null text counts as
-empty, rows without ``doc_id`` go, and an empty table stays empty. Rows that share an id leave the
-near-duplicate stage as one; mixing then repeats documents on purpose, and each repeat gets a slot.
+Every stage but the last returns the columns that it was given, extra ones too. A null text counts
+as empty, rows without ``doc_id`` go, and an empty table stays empty. Rows that share an id leave
+the near-duplicate stage as one; mixing then repeats documents on purpose, and each repeat gets a
+slot.
 """
 
 from __future__ import annotations
