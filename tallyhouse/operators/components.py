@@ -3,14 +3,14 @@
 The links are rewired until every component is a star around its smallest node, by the large-star
 and small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The
 number of passes grows with the logarithm of a chain's length and the number of links never grows.
-Between passes each task also merges the links it happens to hold, which ends sparse graphs early.
+Between passes each task also merges a bounded run of links, which ends sparse graphs early.
 """
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -24,7 +24,7 @@ from tallyhouse.storage.scratch import stage
 # Tasks receive the merging code with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_BATCHES_PER_MERGE = 100
+LINKS_PER_MERGE = 1_000_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -35,19 +35,35 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.select(
         F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("parent")
     ).where(F.col("node") != F.col("parent"))
-    while True:
-        # Sorted, a task that is run again merges the same links and so emits the same stars.
-        ordered = links.distinct().sortWithinPartitions("parent", "node")
-        links = stage(ordered.mapInPandas(_merge_links, links.schema).distinct(), "components")
-        if _forms_stars(links):
-            return links.withColumnRenamed("parent", "component")
-        links = _small_star(stage(_large_star(links).distinct(), "components"))
+    links = _merged(links.distinct())
+    while not _forms_stars(links):
+        tasks = math.ceil(links.count() / LINKS_PER_MERGE)
+        if tasks > 1:
+            links = _small_star(stage(_large_star(links).distinct(), "components")).distinct()
+        links = _merged(links.coalesce(tasks))
+    return links.withColumnRenamed("parent", "component")
+
+
+def _merged(links: DataFrame) -> DataFrame:
+    # Sorted, a task that is run again merges the same links and so emits the same stars.
+    ordered = links.sortWithinPartitions("parent", "node")
+    return stage(ordered.mapInPandas(_merge_links, links.schema).distinct(), "components")
+
+
+def _bounded_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    run: list[pd.DataFrame] = []
+    for batch in batches:
+        run.append(batch)
+        if sum(map(len, run)) >= LINKS_PER_MERGE:
+            yield pd.concat(run)
+            run = []
+    if run:
+        yield pd.concat(run)
 
 
 def _merge_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Replace each bounded run of links by stars that connect the same nodes."""
-    while run := list(islice(batches, _BATCHES_PER_MERGE)):
-        links = pd.concat(run)
+    for links in _bounded_runs(batches):
         nodes, ends = np.unique(np.concatenate([links.node, links.parent]), return_inverse=True)
         ends = ends.reshape(2, -1)
         root = np.arange(len(nodes))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import joins, scans
+from tallyhouse.operators import components, joins, scans
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import busy_keys, lookup_join, pair_join
 from tallyhouse.operators.quantiles import exact_quantiles
@@ -166,7 +166,9 @@ def test_quantiles_equal_sorting(spark):
     assert_same_rows(rows_of(weighted), expected)
 
 
-def test_components_follow_long_chains_and_hubs(spark):
+@pytest.mark.parametrize("links_per_merge", [300, 1_000_000])
+def test_components_follow_long_chains_and_hubs(spark, monkeypatch, links_per_merge):
+    monkeypatch.setattr(components, "LINKS_PER_MERGE", links_per_merge)
     draw = random.Random(5)
     chain = draw.sample(range(1000), 600)
     edges = [*zip(chain, chain[1:]), *((2500, leaf) for leaf in range(2000, 2400)), (9, 9)]
