@@ -4,9 +4,9 @@ Windows about as long as the items slide over every document, and their SimHash
 looked up in a Hamming index of the items. Each hit names a passage of exactly the item's length,
 which is then compared with the item by weighted word shingles. No Python runs on executors.
 
-Document windows begin only at every fourth word, and come in a ladder of sizes. In return an item is
-indexed at every offset, by windows at least three words shorter than itself. A verbatim copy thus
-always holds a window at distance 0, wherever it begins. An edited copy is found if one of its
+Document windows begin only at every fourth word, and come in a ladder of sizes. In return an item
+is indexed at every offset, by windows at least three words shorter than itself. A verbatim copy
+thus always holds a window at distance 0, wherever it begins. An edited copy is found if one of its
 windows is within the radius.
 """
 
@@ -69,10 +69,9 @@ def find_leaks(
         .withColumn("words", F.slice("words", F.col("first_word") + 1, F.col("length")))
     )
     passages = attach(passages, weighted.drop("length"), "item", size=all_words)
-    held = F.filter("shingles", lambda entry: F.array_contains("present", entry["shingle"]))
-    compared = passages.withColumn("present", _shingles(shingle_words)).withColumn(
-        "similarity", _weight(held) / _weight(F.col("shingles"))
-    )
+    wanted = F.map_keys("weights")
+    held = F.array_intersect(wanted, _shingles(shingle_words))
+    compared = passages.withColumn("similarity", _weight(held) / _weight(wanted))
     best = F.min_by("first_word", F.struct(-F.col("similarity"), "first_word"))
     leaks = compared.groupBy("doc_id", "item_id").agg(
         best.alias("first_word"), F.max("similarity").alias("similarity")
@@ -100,7 +99,7 @@ def _shingles(size: int) -> Column:
 
 
 def _weight(shingles: Column) -> Column:
-    return F.aggregate(shingles, F.lit(0.0), lambda total, entry: total + entry["weight"])
+    return F.aggregate(shingles, F.lit(0.0), lambda total, one: total + F.col("weights")[one])
 
 
 def _items(benchmark: DataFrame, shortest: int) -> DataFrame:
@@ -149,11 +148,14 @@ def _hits(rows: DataFrame, items: DataFrame, index: HammingIndex) -> Iterator[Da
 
 
 def _weighted_shingles(items: DataFrame, size: int) -> DataFrame:
-    """Per item: its ``length`` in words and its ``shingles`` with their weights."""
-    shingles = items.select("item", "item_id", "length", F.explode(_shingles(size)).alias("shingle"))
+    """Per item: its ``length`` in words and the ``weights`` of its shingles."""
+    shingles = items.select(
+        "item", "item_id", "length", F.explode(_shingles(size)).alias("shingle")
+    )
     weights = shingles.groupBy("shingle").agg(F.log1p(items.count() / F.count("*")).alias("weight"))
+    entries = F.sort_array(F.collect_list(F.struct("shingle", "weight")))
     return (
         lookup_join(shingles, weights, "shingle")
         .groupBy("item", "item_id", "length")
-        .agg(F.sort_array(F.collect_list(F.struct("shingle", "weight"))).alias("shingles"))
+        .agg(F.map_from_entries(entries).alias("weights"))
     )
