@@ -30,7 +30,7 @@ class Similarity:
         threshold: the least Jaccard similarity of their shingle sets.
         shingle_words: the words in a shingle. A shorter text is one shingle.
         sketch_size: ``k``. Larger sketches cost more and pass fewer false candidates.
-        miss_chance: the most that a pair right at the threshold risks at each of the two filters.
+        miss_chance: the most that a pair right at the threshold risks at each sketch filter.
     """
 
     threshold: float = 0.75
@@ -50,9 +50,9 @@ class Similarity:
 
     def least_overlap(self) -> int:
         """How many values the full sketches of similar sets share, but for the miss chance."""
-        k, p = self.sketch_size, self.threshold
-        chances = (math.comb(k, n) * p**n * (1 - p) ** (k - n) for n in range(k))
-        return sum(total <= self.miss_chance for total in accumulate(chances))
+        k, (part, whole) = self.sketch_size, self.ratio()
+        ways = (math.comb(k, n) * part**n * (whole - part) ** (k - n) for n in range(k))
+        return sum(total / whole**k <= self.miss_chance for total in accumulate(ways))
 
     def shingle_sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """For each text, the distinct hashes of its shingles in ascending order."""

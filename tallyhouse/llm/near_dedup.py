@@ -9,14 +9,16 @@
 4. Connected components of the links are the groups.
 
 A family that fills many blocks is first linked along a random chain of its blocks. Blocks that lie
-within one component need no tile between them, so a flood of near copies costs linear work. Only a
-crowd that is nearly, but not quite, similar is compared block against block; nothing is left out.
+within one component need no tile between them, so a flood of near copies costs linear work. If a
+crowd remains, such as short texts around one passage, much larger sketches clear those of it that
+share too little with anyone. Only the rest is compared block against block; nothing is left out.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import replace
 from functools import partial
 from itertools import groupby
 
@@ -36,6 +38,7 @@ from tallyhouse.storage.scratch import stage
 # A short document counts as this many shingles, which also bounds the documents in a block.
 _LEAST_WEIGHT = 1000
 _LINKS_PER_BATCH = 10_000
+_CROWD_SKETCH_FACTOR = 8
 
 
 def near_duplicates(
@@ -49,13 +52,7 @@ def near_duplicates(
     task and has no effect on the result.
     """
     rows = texts(docs)
-    sketched = stage(
-        rows.mapInArrow(
-            partial(_sketch, similarity),
-            "doc_id long, n_shingles long, digest binary, sketch array<long>",
-        ),
-        "sketches",
-    )
+    sketched = stage(_sketched(rows, similarity), "sketches")
     distinct = stage(
         sketched.where("n_shingles > 0")
         .groupBy("digest", "n_shingles", "sketch")
@@ -95,6 +92,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return plain.union(with_ids(docs, repeated).dropDuplicates(["doc_id"]))
 
 
+def _sketched(rows: DataFrame, similarity: Similarity) -> DataFrame:
+    schema = "doc_id long, n_shingles long, digest binary, sketch array<long>"
+    return rows.mapInArrow(partial(_sketch, similarity), schema)
+
+
 def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
         sets = list(similarity.shingle_sets(chunk["text"]))
@@ -155,7 +157,8 @@ def _components(
     if not floods.isEmpty():
         chained = _chained_tiles(attach(suspects, floods, "family"))
         known = connected_components(_links(chained, contents, similarity))
-        packed = stage(_repacked(suspects, known, block_shingles), "blocks")
+        cleared = partial(_without_partners, suspects, contents, similarity)
+        packed = stage(_repacked(suspects, known, cleared, block_shingles), "blocks")
     links = _links(_tiles(packed), contents, similarity)
     return connected_components(links.union(known))
 
@@ -178,7 +181,24 @@ def _chained_tiles(flooded: DataFrame) -> DataFrame:
     return flooded.select("doc_id", tiles.alias("tile"), F.lit(0).cast("long").alias("block"))
 
 
-def _repacked(suspects: DataFrame, known: DataFrame, block_shingles: int) -> DataFrame:
+def _without_partners(
+    suspects: DataFrame, contents: DataFrame, similarity: Similarity, crowd: DataFrame
+) -> DataFrame:
+    """The ids in ``crowd`` that larger sketches of all on its lists no longer make suspects."""
+    finer = replace(similarity, sketch_size=_CROWD_SKETCH_FACTOR * similarity.sketch_size)
+    value = F.explode("lists").alias("value")
+    around = lookup_join(suspects.select("doc_id", value), crowd.select(value).distinct(), "value")
+    their_texts = contents.join(around.select("doc_id").distinct(), "doc_id")
+    remaining = _suspects(stage(_sketched(their_texts, finer), "crowd-sketches"), finer)
+    return crowd.select("doc_id").join(remaining, "doc_id", "left_anti")
+
+
+def _repacked(
+    suspects: DataFrame,
+    known: DataFrame,
+    cleared: Callable[[DataFrame], DataFrame],
+    block_shingles: int,
+) -> DataFrame:
     """Add ``block`` and ``party``. Only the blocks of one large component share a party."""
     labelled = suspects.join(known.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     labelled = stage(
@@ -186,7 +206,11 @@ def _repacked(suspects: DataFrame, known: DataFrame, block_shingles: int) -> Dat
     )
     large = _oversized(labelled, "component", block_shingles)
     loose = attach(labelled, large, "component", "left_anti")
-    loose = attach(loose, _oversized(loose, "family", block_shingles), "family", "left")
+    crowds = _oversized(loose, "family", block_shingles)
+    if not crowds.isEmpty():
+        loose = without_ids(loose, stage(cleared(attach(loose, crowds, "family")), "cleared"))
+        crowds = _oversized(loose, "family", block_shingles)
+    loose = attach(loose, crowds, "family", "left")
     united = attach(labelled, large, "component").withColumns(
         {"block": _piece("component", "united"), "party": F.xxhash64("component")}
     )

@@ -57,14 +57,29 @@ def test_groups_are_those_of_comparing_all_pairs(spark, block_shingles):
     assert sorted(map(tuple, found)) == by_all_pairs(rows)
 
 
-def test_a_flood_of_near_copies_takes_linear_work_in_small_tiles(spark, monkeypatch):
-    tile_sizes, links = [], near_dedup._links
+@pytest.fixture
+def tile_sizes(monkeypatch):
+    sizes, links = [], near_dedup._links
 
     def counting_links(tiles, *rest):
-        tile_sizes.extend(row["count"] for row in tiles.groupBy("tile").count().collect())
+        sizes.extend(row["count"] for row in tiles.groupBy("tile").count().collect())
         return links(tiles, *rest)
 
     monkeypatch.setattr(near_dedup, "_links", counting_links)
+    return sizes
+
+
+def test_a_crowd_around_one_passage_takes_linear_work(spark, tile_sizes):
+    chance = random.Random(3)
+    passage = prose(chance, 70)
+    contents = [f"{passage} {prose(chance, 35)}" for _ in range(1500)]
+    docs = documents(spark, enumerate([*contents, edited(chance, contents[7], 1)]))
+    found = near_duplicates(docs, block_shingles=30_000).where("NOT kept").collect()
+    assert [(row.doc_id, row.component_id) for row in found] == [(1500, 7)]
+    assert sum(tile_sizes) <= 3 * 1500
+
+
+def test_a_flood_of_near_copies_takes_linear_work_in_small_tiles(spark, tile_sizes):
     chance = random.Random(2)
     base = prose(chance, 120)
     docs = documents(spark, [(n, edited(chance, base, 1)) for n in range(1500)])
