@@ -103,7 +103,7 @@ def _weight(shingles: Column) -> Column:
 
 
 def _items(benchmark: DataFrame, shortest: int) -> DataFrame:
-    """The distinct items, each with the ``stride`` and the ``window`` size by which it is sought."""
+    """The distinct items, each with the ``stride`` and ``window`` size by which it is sought."""
     length, stride = F.col("length"), F.col("stride")
     steps = F.floor(length / stride) - 1
     # Keeping three significant bits leaves four sizes per doubling.
