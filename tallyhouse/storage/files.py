@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from copy import copy
 
 from pyspark.sql import SparkSession
 
@@ -11,14 +12,18 @@ class SharedPath:
     """A file or folder on one of the session's Hadoop file systems."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._jvm = spark._jvm
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._system = self._path.getFileSystem(settings)
 
     def __str__(self) -> str:
         return self._path.toString()
 
+    def __truediv__(self, name: str) -> SharedPath:
+        child = copy(self)
+        child._path = self._path.suffix(f"/{name}")
+        return child
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 

@@ -51,6 +51,7 @@ class Journal:
     ) -> None:
         self._spark = spark
         self._path = path
+        self._manifests = SharedPath(spark, f"{path}/_commits")
         self._order = [*order, "_commit"]
         self._stored_schema = StructType.fromDDL(f"{schema}, _commit BIGINT")
         self.schema = self._stored_schema[:-1]
@@ -73,9 +74,8 @@ class Journal:
             )
             segments[-MERGED_AT_ONCE:] = [segment]
         folder = self._write(rows.withColumn("_commit", F.lit(number)))
-        manifest = f"{self._path}/_commits/{number // _MANIFESTS_PER_FOLDER:09d}/{number:012d}"
-        listing = json.dumps([*segments, _Segment(number, number, 0, folder)])
-        SharedPath(self._spark, manifest).write_text(listing)
+        manifest = self._manifests / f"{number // _MANIFESTS_PER_FOLDER:09d}" / f"{number:012d}"
+        manifest.write_text(json.dumps([*segments, _Segment(number, number, 0, folder)]))
         return True
 
     def read(self, since: int = 0, before: int | None = None) -> DataFrame:
@@ -116,11 +116,10 @@ class Journal:
 
     def _segments(self) -> list[_Segment]:
         """What the newest manifest lists. One that a stop has cut short does not count."""
-        commits = f"{self._path}/_commits"
-        for group in reversed(SharedPath(self._spark, commits).child_names()):
-            for name in reversed(SharedPath(self._spark, f"{commits}/{group}").child_names()):
+        for group in reversed(self._manifests.child_names()):
+            for name in reversed((self._manifests / group).child_names()):
                 with suppress(json.JSONDecodeError):
-                    listing = SharedPath(self._spark, f"{commits}/{group}/{name}").read_text()
+                    listing = (self._manifests / group / name).read_text()
                     return [_Segment(*entry) for entry in json.loads(listing)]
         return []
 
