@@ -20,7 +20,7 @@ _WORD = r"[^\x20\x09-\x0D]+"
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """``source`` and ``weight``. In code point order, null last, sources go round the ``cycle``."""
+    """``source`` and ``weight``. In code point order, null last, sources repeat the ``cycle``."""
     name = F.col("source").cast("string")
     sort_key = F.coalesce(F.concat(F.lit("0"), F.hex(name)), F.lit("1"))
     sources = stage(texts(docs, name).select("source").distinct(), "sources")

@@ -22,7 +22,8 @@ from tallyhouse.storage.scratch import stage
 class Shape:
     """Leftmost matches of ``pattern`` that do not overlap.
 
-    A match whose ``group`` has fewer than ``shortest`` characters uses up its text but is dropped.
+    The secret is the numbered ``group``, with which the match must end. If it has fewer than
+    ``shortest`` characters, the match uses up its text but is dropped.
     """
 
     kind: str
@@ -53,7 +54,7 @@ def secret_spans(
 ) -> DataFrame:
     """One row per secret: ``doc_id``, ``kind``, ``start``, ``end``, ``encoding`` and ``p_value``.
 
-    A span covers a whole match, in code points from 0 with the end excluded. Spans of different
+    A span covers only the value, in code points from 0 with the end excluded. Spans of different
     kinds may overlap. Tokens that pass for random have the kind ``random``, and only they have an
     encoding and a p-value. Texts without secrets, null and empty ones too, give no row. Repeated
     rows give their spans once.
@@ -61,9 +62,9 @@ def secret_spans(
     tokens = Shape(RANDOM, f"[A-Za-z0-9+/_-]{{{shortest_token},}}")
     matches = _matches(texts(docs), [*shapes, tokens])
     is_token = F.col("kind") == RANDOM
-    tested = with_randomness(matches.withColumn("token", F.when(is_token, F.col("match"))))
+    tested = with_randomness(matches.withColumn("token", F.when(is_token, F.col("value"))))
     # The secrets themselves stay out of shuffle files and scratch tables.
-    spans = stage(_located(tested.drop("match", "token")), "secret-spans")
+    spans = stage(_located(tested.drop("value", "token")), "secret-spans")
     secrets = spans.where(~is_token).unionByName(
         still_random(spans.where(is_token), false_discovery_rate)
     )
@@ -74,7 +75,7 @@ def secret_spans(
 
 
 def _matches(rows: DataFrame, shapes: Sequence[Shape]) -> DataFrame:
-    """Every ``match`` of every shape, with its ``number`` in the text and the ``gap`` before it."""
+    """Each match's ``value``, with its ``number`` in the text and the ``step`` to its end."""
 
     def matches_of(shape: Shape) -> Column:
         pattern = F.lit(shape.pattern)
@@ -97,20 +98,20 @@ def _matches(rows: DataFrame, shapes: Sequence[Shape]) -> DataFrame:
             "version",
             "kind",
             "number",
-            "piece.match",
-            F.length("piece.before").alias("gap"),
-            F.length("piece.match").alias("length"),
+            "piece.value",
+            (F.length("piece.before") + F.length("piece.match")).alias("step"),
+            F.length("piece.value").alias("length"),
             (F.length("piece.value") >= shortest[F.col("kind")]).alias("long_enough"),
         )
     )
 
 
 def _located(matches: DataFrame) -> DataFrame:
-    """Add up gaps and lengths to each match's ``end``, then drop the matches that are too short."""
+    """Add up the steps to each match's ``end``, then drop the matches that are too short."""
     in_text = Window.partitionBy("doc_id", "version", "kind").orderBy("number")
     return (
         matches.distinct()
-        .withColumn("end", F.sum(F.col("gap") + F.col("length")).over(in_text))
+        .withColumn("end", F.sum("step").over(in_text))
         .where("long_enough")
         .select("doc_id", "kind", "end", "length", "encoding", "log_p")
     )

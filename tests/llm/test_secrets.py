@@ -36,7 +36,7 @@ ORDINARY_TOKENS = (
 
 def by_regex(text):
     return sorted(
-        (match.start(), rank, kind, match.end())
+        (match.start(group), rank, kind, match.end())
         for rank, (kind, pattern, group, shortest) in enumerate(KINDS)
         for match in pattern.finditer(text)
         if len(match[group]) >= shortest
