@@ -80,7 +80,8 @@ class _Encoded:
         inner = np.maximum(lengths - _INNER_BYTES, 0)
         per_word = np.append(1 + prefixes + inner, 2)
         firsts = starts_of(per_word)[:-1]
-        leading = words.bytes_at(np.repeat(starts, prefixes), _PREFIX_BYTES[spans(0, prefixes)])
+        prefix_bytes = np.minimum(_PREFIX_BYTES[spans(0, prefixes)], np.repeat(lengths, prefixes))
+        leading = words.bytes_at(np.repeat(starts, prefixes), prefix_bytes)
         later = words.bytes_at(spans(starts + 1, inner), _INNER_BYTES)
         features = np.zeros(per_word.sum(), np.uint64)
         features[firsts] = hashes

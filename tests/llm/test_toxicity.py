@@ -79,6 +79,15 @@ def test_odd_rows_are_scored_by_their_text_alone(spark, model):
     assert model.score(docs.limit(0)).collect() == []
 
 
+def test_a_score_does_not_depend_on_the_texts_beside_it(spark, model):
+    rows = [(n, prose(random.Random(n), 40)) for n in range(30)]
+    forwards, backwards = (
+        dict(model.score(documents(spark, some).coalesce(1)).collect())
+        for some in (rows, rows[::-1])
+    )
+    assert forwards == pytest.approx(backwards, rel=1e-5)
+
+
 def test_the_training_sample_keeps_to_its_bounds(spark):
     rows = [(n, prose(random.Random(n), 10 if n % 2 else 100)) for n in range(200)]
     labels = labels_of(spark, [(n, n % 2) for n, _ in rows])
