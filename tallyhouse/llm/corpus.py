@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import busy_keys, lookup_join
+from tallyhouse.session import temporary_settings
+from tallyhouse.storage.scratch import stage
 
 # The most rows of a few numbers each that are copied to every executor. More are shuffled.
 BROADCAST_ROWS = 1_000_000
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 def texts(docs: DataFrame, *extra: Column | str) -> DataFrame:
@@ -20,6 +23,12 @@ def texts(docs: DataFrame, *extra: Column | str) -> DataFrame:
     )
 
 
+def stage_python_scan(rows: DataFrame, label: str) -> DataFrame:
+    """Stage what Python makes of texts. Small batches spare it and the JVM large buffers."""
+    with temporary_settings(rows.sparkSession, _SMALL_BATCHES):
+        return stage(rows, label)
+
+
 def with_ids(docs: DataFrame, listed: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is among those ``listed``."""
     return _filter_by_id(docs, listed, "left_semi")

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.bottom_k import Similarity, SketchIndex
-from tallyhouse.llm.corpus import attach, texts, with_ids, without_ids
+from tallyhouse.llm.corpus import attach, stage_python_scan, texts, with_ids, without_ids
 from tallyhouse.llm.words import text_chunks
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import lookup_join
@@ -52,7 +52,7 @@ def near_duplicates(
     task and has no effect on the result.
     """
     rows = texts(docs)
-    sketched = stage(_sketched(rows, similarity), "sketches")
+    sketched = stage_python_scan(_sketched(rows, similarity), "sketches")
     distinct = stage(
         sketched.where("n_shingles > 0")
         .groupBy("digest", "n_shingles", "sketch")
@@ -189,7 +189,7 @@ def _without_partners(
     value = F.explode("lists").alias("value")
     around = lookup_join(suspects.select("doc_id", value), crowd.select(value).distinct(), "value")
     their_texts = contents.join(around.select("doc_id").distinct(), "doc_id")
-    remaining = _suspects(stage(_sketched(their_texts, finer), "crowd-sketches"), finer)
+    remaining = _suspects(stage_python_scan(_sketched(their_texts, finer), "crowd-sketches"), finer)
     return crowd.select("doc_id").join(remaining, "doc_id", "left_anti")
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import gru
 from tallyhouse.llm.bottom_k import Similarity
-from tallyhouse.llm.corpus import texts, without_ids
+from tallyhouse.llm.corpus import stage_python_scan, texts, without_ids
 from tallyhouse.llm.ranges import constant_array
 from tallyhouse.llm.words import ALPHANUMERIC, Words, chain, spans, starts_of, tally, text_chunks
 from tallyhouse.storage.scratch import stage
@@ -143,7 +143,7 @@ def fit_toxicity(
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows of ``docs`` that score below ``threshold``."""
-    rejected = stage(model.score(docs).where(F.col("score") >= threshold), "toxic")
+    rejected = stage_python_scan(model.score(docs).where(F.col("score") >= threshold), "toxic")
     return without_ids(docs, rejected)
 
 
