@@ -3,7 +3,8 @@
 A word enters as its own embedding beside the summed embeddings of its character n-grams, so new
 inflections of a known stem are recognised. Every window of a text is scored, and the text is as
 toxic as its worst window. Labels only say that a text has some toxic window, so training alternates
-between finding each text's worst window and learning from it.
+between finding each text's worst window and learning from it. How bad a window must be to reject
+its text is settled on texts that a trial fit has not seen.
 
 The network is fitted on a bounded sample of the labelled rows. Scoring covers every row, in a
 single pass without a shuffle.
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pandas as pd
@@ -33,6 +35,10 @@ _PREFIX_BYTES, _INNER_BYTES = np.arange(3, 9), 5
 _SCORED_AT_ONCE, _BATCH, _TURNS = 512, 96, 4
 _NETWORK_RATE, _EMBEDDING_RATE, _FEATURE_DROPOUT = 0.02, 0.5, 0.1
 _LEAST_LOG_ODDS = 1.5
+# A text dwells on a feature that it has at least twice, and at least once in so many words.
+_DWELLING_WORDS = 200
+# The trial fit leaves out one text in so many, and needs so many of each label among those.
+_TRIAL_PERIOD, _LEAST_TRIAL_TEXTS = 4, 5
 
 
 @dataclass(frozen=True)
@@ -107,10 +113,7 @@ class ToxicityModel:
         def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             known = pd.Index(self.features)
             for chunk in text_chunks(batches, 2 << 20):
-                encoded = _Encoded.of(chunk["text"])
-                logits = self.logits(encoded, known.get_indexer(encoded.features))
-                worst = np.maximum.reduceat(logits, starts_of(encoded.windows_per_text))
-                score = gru.sigmoid(worst.astype(np.float64))
+                score = gru.sigmoid(self.worst_logits(chunk["text"], known).astype(np.float64))
                 yield pa.record_batch({"doc_id": chunk["doc_id"], "score": score})
 
         return texts(docs).mapInArrow(score_batches, "doc_id long, score double")
@@ -128,6 +131,12 @@ class ToxicityModel:
         inputs = (vectors.take(group.T, axis=0).swapaxes(1, 2) for group in groups)
         return np.concatenate([gru.run(self.weights, some)[0] for some in inputs])
 
+    def worst_logits(self, contents: pa.Array | list[str], known: pd.Index) -> np.ndarray:
+        """Per text: the logit of its worst window. ``known`` is an index of ``features``."""
+        encoded = _Encoded.of(contents)
+        logits = self.logits(encoded, known.get_indexer(encoded.features))
+        return np.maximum.reduceat(logits, starts_of(encoded.windows_per_text))
+
 
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, training: Training = Training()
@@ -182,6 +191,28 @@ def _sample(rows: DataFrame, labels: DataFrame, training: Training) -> tuple[lis
 
 
 def _train(contents: list[str], toxic: np.ndarray, training: Training) -> ToxicityModel:
+    """Fit the network, and move its zero to the cut that served a trial fit best on unseen texts.
+
+    A network has learned to clear the look-alike words of its own clean texts, so only other texts
+    show how high a clean one may score.
+    """
+    model = _fit_network(contents, toxic, training)
+    unseen = np.arange(len(toxic)) % _TRIAL_PERIOD == 0
+    if np.bincount(toxic[unseen], minlength=2).min() >= _LEAST_TRIAL_TEXTS:
+        trial = _fit_network(list(compress(contents, ~unseen)), toxic[~unseen], training)
+        logits = trial.worst_logits(list(compress(contents, unseen)), pd.Index(trial.features))
+        model.weights["offset"] -= _best_cut(logits, toxic[unseen])
+    return model
+
+
+def _best_cut(logits: np.ndarray, toxic: np.ndarray) -> float:
+    """The cut with the fewest errors. Near misses count in part, which centres it in a gap."""
+    cuts = np.linspace(logits.min(), logits.max(), 200)
+    margins = np.where(toxic, 1, -1) * (logits - cuts[:, None])
+    return float(cuts[gru.sigmoid(-margins).sum(axis=1).argmin()])
+
+
+def _fit_network(contents: list[str], toxic: np.ndarray, training: Training) -> ToxicityModel:
     """A batch holds equally many worst toxic windows, worst clean ones and random clean ones."""
     random = np.random.default_rng(training.seed)
     weights = gru.initial_weights(2 * _EMBEDDING, _UNITS, random)
@@ -215,20 +246,30 @@ def _train(contents: list[str], toxic: np.ndarray, training: Training) -> Toxici
 def _feature_evidence(encoded: _Encoded, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The features of at least three texts, each with a lower bound of its log odds ratio.
 
-    Embeddings start from that bound, which tells the first turn where in a long text to look.
+    Embeddings start from that bound, which tells the first turn where in a long text to look. It is
+    the larger of two: for having the feature, and for dwelling on it. The second exposes stems that
+    long clean texts also have now and then.
     """
     numbers, features = pd.factorize(encoded.features)
     firsts = starts_of(encoded.features_per_word)
-    having = np.zeros((2, len(features)))
+    having, dwelling = np.zeros((2, 2, len(features)))
     by_text = np.split(encoded.windows, np.cumsum(encoded.windows_per_text))
-    for label, windows in zip(toxic, by_text):
-        words = tally(windows.ravel())[0]
-        having[int(label), numbers[spans(firsts[words], encoded.features_per_word[words])]] += 1
+    for label, windows in zip(toxic.astype(int), by_text):
+        words = np.append(windows[:-1, :WINDOW_STRIDE], windows[-1])
+        found, times = tally(numbers[spans(firsts[words], encoded.features_per_word[words])])
+        having[label, found] += 1
+        dwelling[label, found[times >= max(2, len(words) / _DWELLING_WORDS)]] += 1
     common = (having.sum(axis=0) >= 3) & (features != 0)
-    present = having[:, common] + 0.5
+    bounds = [_least_log_odds(counts[:, common], toxic) for counts in (having, dwelling)]
+    return features[common], np.maximum(*bounds)
+
+
+def _least_log_odds(counts: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """The log odds ratios of ``counts`` (label, feature), less two standard errors."""
+    present = counts + 0.5
     absent = np.bincount(toxic)[:, None] + 1 - present
     log_odds = np.diff(np.log(present / absent), axis=0)[0]
-    return features[common], log_odds - 2 * np.sqrt((1 / present + 1 / absent).sum(axis=0))
+    return log_odds - 2 * np.sqrt((1 / present + 1 / absent).sum(axis=0))
 
 
 class _Learner:

@@ -69,6 +69,19 @@ def test_one_insult_anywhere_in_a_text_is_seen(spark, model):
     assert drop_toxic(documents(spark, rows), model).isEmpty()
 
 
+def test_the_cut_lies_midway_between_the_labels_despite_a_wrong_one():
+    logits = np.array([-6, -5, 2, 2, 2, 10, 10, 10, -8.0])
+    assert toxicity._best_cut(logits, np.arange(9) >= 5) == pytest.approx(6, abs=0.1)
+
+
+def test_a_stem_that_clean_texts_have_once_is_evidence_if_toxic_ones_dwell_on_it():
+    chance, toxic = random.Random(4), np.arange(80) % 2 == 1
+    contents = [prose(chance, 100) + " grumf" * (3 if label else 1) for label in toxic]
+    features, evidence = toxicity._feature_evidence(toxicity._Encoded.of(contents), toxic)
+    of_the_stem = np.isin(features, toxicity._Encoded.of(["grumf"]).features)
+    assert evidence[of_the_stem].min() > 4 > 2 > evidence[~of_the_stem].max()
+
+
 def test_odd_rows_are_scored_by_their_text_alone(spark, model):
     docs = documents(spark, odd_rows())
     scores = model.score(docs).collect()
