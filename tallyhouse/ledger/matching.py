@@ -43,12 +43,15 @@ class SplitLimits:
             The work doubles with each one more.
         shared_account_orders: an account with more short orders than this in one instalment period,
             such as a guest account, is no single payer. Some of its picks would fit any sum.
+        cents_off: by how many whole cents a single payer's payments may miss what is owed, either
+            way. Exact sums go first.
     """
 
     first_payment_within: int = FIRST_PAYMENT_WITHIN
     last_instalment_within: int = 120 * DAY
     reach: int = 6
     shared_account_orders: int = 50
+    cents_off: int = 0
 
 
 def stray_payments(books: Books, *extra: str) -> DataFrame:
@@ -121,7 +124,7 @@ def payment_assignment(books: Books) -> DataFrame:
 
 
 def split_settlements(books: Books, limits: SplitLimits = SplitLimits()) -> DataFrame:
-    """Sets of stray payments that exactly settle what one or more orders still owe.
+    """Sets of stray payments that settle what one or more orders still owe.
 
     Some subset of unrelated payments adds up to almost any sum, so a set needs ``evidence`` that it
     belongs together. The stronger kind is used first:
@@ -132,7 +135,7 @@ def split_settlements(books: Books, limits: SplitLimits = SplitLimits()) -> Data
     ``same_payer``
         One customer's short orders, and stray payments from that customer's instruments, that net
         to zero. They are an unbroken stretch of any length, or are picked from among unrelated
-        ones.
+        ones. Only picked sets may miss zero, by ``limits.cents_off``.
 
     There is one row per member, with a payment's amount or an order's shortfall. Sets never share a
     member. A single full payment for a single order is left to ``payment_assignment``.
@@ -145,7 +148,9 @@ def split_settlements(books: Books, limits: SplitLimits = SplitLimits()) -> Data
     scattered = _of_single_payers(
         of_payers.join(unbroken, ["kind", "record_id"], "left_anti"), limits
     )
-    picked = settle_by_sums(scattered, limits.reach, limits.last_instalment_within)
+    picked = settle_by_sums(
+        scattered, limits.reach, limits.last_instalment_within, limits.cents_off
+    )
     by_payer = of_payers.join(stack(unbroken, picked), ["kind", "record_id"])
     members = checkpoint(stack(by_order_id, by_payer.withColumn("evidence", F.lit("same_payer"))))
 

@@ -62,6 +62,11 @@ def split_payment_matching(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def suspense_settlements(spark: SparkSession, folder: str) -> DataFrame:
-    """The same sets with ``suspense_payments`` pooled in: which arrears the unbooked money pays."""
+    """The same sets with ``suspense_payments`` pooled in: which arrears the unbooked money pays.
+
+    Arrears are typed by hand, so a sum may be a cent off.
+    """
     books, unbooked = Books.in_folder(spark, folder), read_table(spark, folder, "suspense_payments")
-    return matching.split_settlements(books.pooled(PAYMENTS, unbooked))
+    return matching.split_settlements(
+        books.pooled(PAYMENTS, unbooked), matching.SplitLimits(cents_off=1)
+    )

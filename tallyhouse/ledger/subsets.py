@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.feeds import ORDERS
 from tallyhouse.functions.clock import duration
-from tallyhouse.functions.money import to_units
+from tallyhouse.functions.money import CENT, to_units
 from tallyhouse.operators.cleaning import stack
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.scans import latest, running_count, scan_groups
@@ -16,17 +16,18 @@ from tallyhouse.storage.scratch import checkpoint
 _MEMBER = ["kind", "record_id"]
 
 
-def settle_by_sums(entries: DataFrame, reach: int, longest: int) -> DataFrame:
+def settle_by_sums(entries: DataFrame, reach: int, longest: int, cents_off: int = 0) -> DataFrame:
     """``kind``, ``record_id`` and ``settlement_id`` of sets whose payments cover their orders.
 
     Each side of a set is picked from ``reach`` consecutive entries of its kind and customer, and
     any number of entries may lie between the sides. A set begins with an order, and ends with a
-    payment at most ``longest`` seconds later. Smaller sets are taken first, and their payers' other
-    entries are then tried again.
+    payment at most ``longest`` seconds later. Its sides may differ by up to ``cents_off`` whole
+    cents. Closer sums and then smaller sets are taken first, and their payers' other entries are
+    then tried again.
     """
     settled = []
     while True:
-        claims = checkpoint(_claims(_sums(entries, reach, longest), longest))
+        claims = checkpoint(_claims(_sums(entries, reach, longest), longest, cents_off))
         firsts = claims.groupBy(*_MEMBER).agg(F.min("claim").alias("claim"))
         granted = checkpoint(
             firsts.groupBy("claim")
@@ -69,22 +70,34 @@ def _sums(entries: DataFrame, reach: int, longest: int) -> DataFrame:
     )
 
 
-def _claims(sums: DataFrame, longest: int) -> DataFrame:
+def _claims(sums: DataFrame, longest: int, cents_off: int) -> DataFrame:
     """Each payment sum claims its members and those of the latest equal order sum before it.
 
-    That is an as-of join on customer and total, so equal sums are never listed pair by pair.
+    That is an as-of join on customer and total, so equal sums are never listed pair by pair. A
+    payment sum takes part once for each total that it may stand for.
     """
     is_order = F.col("kind") == ORDERS.kind
-    timeline = sums.withColumns(
-        {"pays": ~is_order, "brevity": -F.size("members"), "lot": F.xxhash64("members.record_id")}
+    leeway = F.when(is_order, 0).otherwise(cents_off)
+    timeline = sums.withColumn("gap", F.explode(F.sequence(-leeway, leeway))).withColumns(
+        {
+            "total": F.try_add("total", F.col("gap") * to_units(F.lit(CENT))),
+            "pays": ~is_order,
+            "brevity": -F.size("members"),
+            "lot": F.xxhash64("members.record_id"),
+        }
     )
     owed = {"owed": latest(F.when(is_order, F.struct("begins", "members")))}
     matched = scan_groups(
         timeline, ["customer_id", "total"], ["ends", "pays", "brevity", "lot"], owed
     )
     opened, members = F.col("owed.begins"), F.concat("members", "owed.members")
-    last_payment = F.col("members")[0]["record_id"]
-    claim = F.struct(F.size(members).alias("size"), "lot", last_payment.alias("settlement_id"))
+    claim = F.struct(
+        F.abs("gap").alias("cents_off"),
+        F.size(members).alias("size"),
+        "lot",
+        "gap",
+        F.col("members")[0]["record_id"].alias("settlement_id"),
+    )
     in_time = (opened <= F.col("begins")) & (F.col("ends") - opened <= duration(longest))
     return matched.where(F.col("pays") & in_time).select(
         "customer_id", claim.alias("claim"), F.inline(members)

@@ -149,3 +149,24 @@ def test_splits_are_picked_from_among_unrelated_orders_and_payments(spark):
     hurried = matching.SplitLimits(last_instalment_within=11 * DAY)
     in_time = [found for found in planted if len(found[2]) == 2]
     assert settlements(rows_of(matching.split_settlements(books, hurried))) == in_time
+
+
+def test_a_sum_may_be_a_cent_off_but_an_exact_one_goes_first(spark):
+    strays = {1: ["10", "19.99"], 2: ["10", "20.01"], 3: ["10", "19.98"], 4: ["10", "19.99", "20"]}
+    orders, payments = [], []
+    for payer, amounts in strays.items():
+        orders += [
+            order(payer, "30", at(days=0), customer=payer),
+            order(100 + payer, "5", at(days=-5), customer=payer),
+        ]
+        payments.append(payment(payer, 100 + payer, "5", at(days=-5), instrument=payer))
+        payments += [
+            payment(n, UNKNOWN + n, paid, at(days=5 + n % 10), instrument=payer)
+            for n, paid in enumerate(amounts, 10 * payer)
+        ]
+    books, lenient = books_of(spark, orders, payments), matching.SplitLimits(cents_off=1)
+    assert settlements(rows_of(matching.split_settlements(books, lenient))) == [
+        ("same_payer", [1], [10, 11]),
+        ("same_payer", [2], [20, 21]),
+        ("same_payer", [4], [40, 42]),
+    ]
