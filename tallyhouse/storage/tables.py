@@ -87,7 +87,8 @@ class Journal:
 
     def lookup(self, ids: DataFrame) -> DataFrame:
         """The rows that have one of ``ids``, a single BIGINT column of distinct values."""
-        return _rows_of(self.read(), ids, self.next_commit())
+        segments = self._segments()
+        return _rows_of(self._scan(segments).drop("_commit"), ids, segments)
 
     def _with_commits(self, since: int = 0, before: int | None = None) -> DataFrame:
         segments = [s for s in self._segments() if s.last >= since]
@@ -148,13 +149,14 @@ class _Changes(Journal):
         self._key = list(key)
 
     def newest(self, ids: DataFrame | None, where: Column | None) -> DataFrame:
-        versions = self._with_commits()
+        segments = self._segments()
+        versions = self._scan(segments)
         if where is not None:
             versions = versions.where(where)
         if ids is not None:
-            versions = _rows_of(versions, ids, self.next_commit())
+            versions = _rows_of(versions, ids, segments)
         # A single folder has only one version of each key.
-        return self._folded(versions) if len(self._segments()) > 1 else versions
+        return self._folded(versions) if len(segments) > 1 else versions
 
     def _folded(self, rows: DataFrame) -> DataFrame:
         version = F.struct(*(name for name in rows.columns if name not in self._key))
@@ -225,8 +227,8 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions, F.lit(False))
 
 
-def _rows_of(stored: DataFrame, ids: DataFrame, commits: int) -> DataFrame:
-    if commits > YOUNG_TABLE_COMMITS:
+def _rows_of(stored: DataFrame, ids: DataFrame, segments: Sequence[_Segment]) -> DataFrame:
+    if segments and segments[-1].last >= YOUNG_TABLE_COMMITS:
         value = F.col(ids.columns[0])
         stored = stored.where(any_of(value.between(*ends) for ends in covering_ranges(ids)))
     return lookup_join(stored, ids, ids.columns, "left_semi")

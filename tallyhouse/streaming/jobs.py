@@ -17,6 +17,7 @@ from tallyhouse.books import Books
 from tallyhouse.feeds import FEEDS, Feed
 from tallyhouse.incremental.intake import DeliveredRows
 from tallyhouse.session import SHUFFLE_PARTITIONS, shuffle_partitions, temporary_settings
+from tallyhouse.storage.scratch import held
 from tallyhouse.streaming.arrivals import Landing
 
 
@@ -84,7 +85,9 @@ class FeedJob(StreamJob):
         return self._seen.read().drop("row_key", "day_no")
 
     def _take(self, batch: DataFrame, number: int) -> None:
-        self._seen.record(number, batch.distinct(), batch)
+        # Spark prunes no columns from a batch, so each use would parse and digest it all again.
+        with held(batch.distinct()) as rows:
+            self._seen.record(number, rows, rows)
         self._apply(number, self._seen.read_commit(number))
 
     def _apply(self, number: int, rows: DataFrame) -> None:
