@@ -1,7 +1,7 @@
 """Finding benchmark items that have leaked into documents.
 
 Windows about as long as the items slide over every document, and their SimHash fingerprints are
-looked up in a Hamming index of the items. Each hit names a passage of exactly the item's length,
+looked up in a Hamming index of the items. Each hit names a passage a little longer than the item,
 which is then compared with the item by weighted word shingles. No Python runs on executors.
 
 Document windows begin only at every fourth word, and come in a ladder of sizes. In return an item
@@ -30,6 +30,8 @@ _CANDIDATE = "doc_id long, item long, length int, first_word int"
 _STRIDE = 4
 # Shorter items cannot spare three words, so their windows begin at every word.
 _SHORTEST_STRIDED_ITEM = 3 * _STRIDE
+# Inserted words stretch a copy, so a passage reaches this share of the item further at either end.
+_MARGIN = 1 / 8
 
 
 def find_leaks(
@@ -44,6 +46,7 @@ def find_leaks(
     Words are runs of letters and digits, in lower case. The similarity is the share of the item's
     shingle weight that the best passage holds, the earliest of equals. A shingle weighs
     ``log(1 + items / items that have it)``, so instructions common to many items count for little.
+    ``first_word`` is where the first of the item's shingles in that passage begins.
 
     ``benchmark`` has ``item_id`` and ``text``. An item too short for one shingle or of one word,
     a null one too, matches nothing. Repeated rows on either side count once.
@@ -61,17 +64,23 @@ def find_leaks(
     )
     # Because the generator reads the words, a text is split once and not once for each place.
     each_place = F.inline(F.when(F.size("words") > 0, F.col("places")))
+    margin = F.ceil(F.col("length") * _MARGIN).cast("int")
     passages = (
         with_ids(rows, candidates)
         .join(places, "doc_id")
         .select("doc_id", _words().alias("words"), "places")
         .select("doc_id", "words", each_place)
-        .withColumn("words", F.slice("words", F.col("first_word") + 1, F.col("length")))
+        .withColumn("start", F.greatest(F.col("first_word") - margin, F.lit(0)))
+        .withColumn("words", F.slice("words", F.col("start") + 1, F.col("length") + 2 * margin))
     )
     passages = attach(passages, weighted.drop("length"), "item", size=all_words)
-    wanted = F.map_keys("weights")
-    held = F.array_intersect(wanted, _shingles(shingle_words))
-    compared = passages.withColumn("similarity", _weight(held) / _weight(wanted))
+    skipped = F.array_position("shingles", F.get("held", 0)).cast("int") - 1
+    compared = (
+        passages.withColumn("shingles", _shingles(shingle_words))
+        .withColumn("held", F.array_intersect("shingles", F.map_keys("weights")))
+        .withColumn("similarity", _weight(F.col("held")) / _weight(F.map_keys("weights")))
+        .withColumn("first_word", F.col("start") + skipped)
+    )
     best = F.min_by("first_word", F.struct(-F.col("similarity"), "first_word"))
     leaks = compared.groupBy("doc_id", "item_id").agg(
         best.alias("first_word"), F.max("similarity").alias("similarity")
@@ -89,17 +98,19 @@ def _words() -> Column:
 
 
 def _shingles(size: int) -> Column:
-    """The distinct shingles of the array ``words``; none if it is too short."""
+    """The shingles of the array ``words``, in order; none if it is too short."""
 
     def beginning_at(_: Column, first: Column) -> Column:
         words = [F.get("words", first + step) for step in range(size)]
         return F.when(words[-1].isNotNull(), F.concat_ws(" ", *words))
 
-    return F.array_distinct(F.array_compact(F.transform("words", beginning_at)))
+    return F.array_compact(F.transform("words", beginning_at))
 
 
 def _weight(shingles: Column) -> Column:
-    return F.aggregate(shingles, F.lit(0.0), lambda total, one: total + F.col("weights")[one])
+    """Summed in one order, so that equal sets weigh exactly the same."""
+    in_order = F.sort_array(shingles)
+    return F.aggregate(in_order, F.lit(0.0), lambda total, one: total + F.col("weights")[one])
 
 
 def _items(benchmark: DataFrame, shortest: int) -> DataFrame:
@@ -150,7 +161,7 @@ def _hits(rows: DataFrame, items: DataFrame, index: HammingIndex) -> Iterator[Da
 def _weighted_shingles(items: DataFrame, size: int) -> DataFrame:
     """Per item: its ``length`` in words and the ``weights`` of its shingles."""
     shingles = items.select(
-        "item", "item_id", "length", F.explode(_shingles(size)).alias("shingle")
+        "item", "item_id", "length", F.explode(F.array_distinct(_shingles(size))).alias("shingle")
     )
     weights = shingles.groupBy("shingle").agg(F.log1p(items.count() / F.count("*")).alias("weight"))
     entries = F.sort_array(F.collect_list(F.struct("shingle", "weight")))

@@ -84,6 +84,17 @@ def test_similarity_is_the_share_of_the_items_shingle_weight(spark):
     assert [leak[:2] for leak in leaks[1:]] == [(n, 4) for n in range(2, 22)]
 
 
+def test_inserted_words_cost_only_the_shingles_that_they_break(spark):
+    chance = random.Random(5)
+    item = prose(chance, 120).split()
+    rows = [
+        (cut, " ".join([prose(chance, 30), *item[:cut], "as they say", *item[cut:], "and on"]))
+        for cut in (8, 112)
+    ]
+    leaks = find_leaks(documents(spark, rows), benchmark_of(spark, [" ".join(item)]))
+    assert sorted(leaks.collect()) == [(n, 0, 30, pytest.approx(112 / 116)) for n, _ in rows]
+
+
 def test_empty_tables(spark):
     docs, benchmark = documents(spark, [(1, "a b c d e")]), benchmark_of(spark, ["a b c d e"])
     assert find_leaks(docs.limit(0), benchmark).collect() == []
