@@ -1,91 +1,63 @@
 """Finding benchmark items that have leaked into documents.
 
-Windows about as long as the items slide over every document, and their SimHash fingerprints are
-looked up in a Hamming index of the items. Each hit names a passage a little longer than the item,
-which is then compared with the item by weighted word shingles. No Python runs on executors.
-
-Document windows begin only at every fourth word, and come in a ladder of sizes. In return an item
-is indexed at every offset, by windows at least three words shorter than itself. A verbatim copy
-thus always holds a window at distance 0, wherever it begins. An edited copy is found if one of its
-windows is within the radius.
+One scan keeps the word shingles of the documents that some item has too. An item's anchors are its
+heaviest shingles, so many that the others cannot reach the threshold. Every leak therefore holds an
+anchor, however it was edited. Where a document has one, a running sum weighs all its passages
+against the item. No Python runs on executors, and no text is shuffled while the benchmark's
+shingles can be broadcast.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import BROADCAST_ROWS, attach, texts, with_ids, without_ids
-from tallyhouse.llm.simhash import HammingIndex, window_fingerprints
+from tallyhouse.llm.corpus import BROADCAST_ROWS, attach, texts, without_ids
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.session import shuffle_partitions
 from tallyhouse.storage.scratch import stage
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
-_CANDIDATE = "doc_id long, item long, length int, first_word int"
-_STRIDE = 4
-# Shorter items cannot spare three words, so their windows begin at every word.
-_SHORTEST_STRIDED_ITEM = 3 * _STRIDE
+# Rows that share an id but not a text are different versions, and no passage spans two.
+_PAIR = ["doc_id", "version", "item"]
+# Weights are whole multiples of one part in so many, which makes their sums exact in any order.
+_WEIGHT_UNITS = 2**32
 # Inserted words stretch a copy, so a passage reaches this share of the item further at either end.
 _MARGIN = 1 / 8
 
 
 def find_leaks(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    threshold: float = 0.75,
-    shingle_words: int = 5,
-    index: HammingIndex = HammingIndex(),
+    docs: DataFrame, benchmark: DataFrame, threshold: float = 0.75, shingle_words: int = 5
 ) -> DataFrame:
     """One row per document and item in it: ``doc_id``, ``item_id``, ``first_word``, ``similarity``.
 
-    Words are runs of letters and digits, in lower case. The similarity is the share of the item's
-    shingle weight that the best passage holds, the earliest of equals. A shingle weighs
-    ``log(1 + items / items that have it)``, so instructions common to many items count for little.
-    ``first_word`` is where the first of the item's shingles in that passage begins.
+    Words are runs of letters and digits, in lower case. A passage is any stretch a quarter longer
+    than the item. The similarity is the share of the item's shingle weight that the best passage
+    holds, the earliest of equals. A shingle weighs ``log(1 + items / items that have it)``, so
+    instructions common to many items count for little. ``first_word`` is where the first of the
+    item's shingles in that passage begins.
 
     ``benchmark`` has ``item_id`` and ``text``. An item too short for one shingle or of one word,
     a null one too, matches nothing. Repeated rows on either side count once.
     """
     items = stage(_items(benchmark, shingle_words), "benchmark-items")
-    rows = texts(docs)
-    nothing = docs.sparkSession.createDataFrame([], _CANDIDATE)
-    hits = reduce(DataFrame.unionByName, _hits(rows, items, index), nothing)
-    candidates = stage(hits.distinct(), "leak-candidates")
-
-    weighted = stage(_weighted_shingles(items, shingle_words), "benchmark-shingles")
-    all_words = weighted.agg(F.sum("length")).first()[0] or 0
-    places = candidates.groupBy("doc_id").agg(
-        F.collect_list(F.struct("item", "length", "first_word")).alias("places")
-    )
-    # Because the generator reads the words, a text is split once and not once for each place.
-    each_place = F.inline(F.when(F.size("words") > 0, F.col("places")))
-    margin = F.ceil(F.col("length") * _MARGIN).cast("int")
-    passages = (
-        with_ids(rows, candidates)
-        .join(places, "doc_id")
-        .select("doc_id", _words().alias("words"), "places")
-        .select("doc_id", "words", each_place)
-        .withColumn("start", F.greatest(F.col("first_word") - margin, F.lit(0)))
-        .withColumn("words", F.slice("words", F.col("start") + 1, F.col("length") + 2 * margin))
-    )
-    passages = attach(passages, weighted.drop("length"), "item", size=all_words)
-    skipped = F.array_position("shingles", F.get("held", 0)).cast("int") - 1
-    compared = (
-        passages.withColumn("shingles", _shingles(shingle_words))
-        .withColumn("held", F.array_intersect("shingles", F.map_keys("weights")))
-        .withColumn("similarity", _weight(F.col("held")) / _weight(F.map_keys("weights")))
-        .withColumn("first_word", F.col("start") + skipped)
+    weighted = stage(_weighted_shingles(items, shingle_words, threshold), "benchmark-shingles")
+    size = weighted.count()
+    shingles = _shingles(
+        texts(docs).select("doc_id", F.xxhash64("text").alias("version"), _words().alias("words")),
+        shingle_words,
     )
+    shared = attach(shingles, weighted.select("key").distinct(), "key", "left_semi", size=size)
+    hits = stage(shared, "shared-shingles")
+
+    sought = F.broadcast(weighted) if size <= BROADCAST_ROWS else weighted
+    suspects = hits.join(sought.where("is_anchor"), "key").select(*_PAIR).distinct()
+    held = suspects.join(sought, "item").join(hits.distinct(), ["doc_id", "version", "key"])
+    passages = _passages(held).where(F.col("similarity") >= threshold)
     best = F.min_by("first_word", F.struct(-F.col("similarity"), "first_word"))
-    leaks = compared.groupBy("doc_id", "item_id").agg(
+    leaks = passages.groupBy("doc_id", "item_id").agg(
         best.alias("first_word"), F.max("similarity").alias("similarity")
     )
-    return stage(leaks.where(F.col("similarity") >= threshold), "leaks")
+    return stage(leaks, "leaks")
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -97,76 +69,64 @@ def _words() -> Column:
     return F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)
 
 
-def _shingles(size: int) -> Column:
-    """The shingles of the array ``words``, in order; none if it is too short."""
-
-    def beginning_at(_: Column, first: Column) -> Column:
-        words = [F.get("words", first + step) for step in range(size)]
-        return F.when(words[-1].isNotNull(), F.concat_ws(" ", *words))
-
-    return F.array_compact(F.transform("words", beginning_at))
-
-
-def _weight(shingles: Column) -> Column:
-    """Summed in one order, so that equal sets weigh exactly the same."""
-    in_order = F.sort_array(shingles)
-    return F.aggregate(in_order, F.lit(0.0), lambda total, one: total + F.col("weights")[one])
+def _shingles(rows: DataFrame, size: int) -> DataFrame:
+    """In place of the array ``words``: the ``start`` and 64-bit ``key`` of each of its shingles."""
+    words = (F.get("words", F.col("start") + step) for step in range(size))
+    last = F.size("words") - size
+    return (
+        rows.withColumn("start", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
+        .withColumn("key", F.xxhash64(*words))
+        .drop("words")
+    )
 
 
 def _items(benchmark: DataFrame, shortest: int) -> DataFrame:
-    """The distinct items, each with the ``stride`` and ``window`` size by which it is sought."""
-    length, stride = F.col("length"), F.col("stride")
-    steps = F.floor(length / stride) - 1
-    # Keeping three significant bits leaves four sizes per doubling.
-    rung = F.pow(2, F.greatest(F.length(F.bin(steps)) - 3, F.lit(0))).cast("long")
+    """The distinct items, each with its ``words`` and their number."""
     return (
         benchmark.select("item_id", F.col("text").cast("string"))
         .select("item_id", _words().alias("words"))
         .where(F.size("words") >= max(shortest, 2))
         .distinct()
         .withColumns({"item": F.xxhash64("item_id", "words"), "length": F.size("words")})
-        .withColumn("stride", F.when(length >= _SHORTEST_STRIDED_ITEM, _STRIDE).otherwise(1))
-        .withColumn("window", ((steps - steps % rung) * stride).cast("int"))
     )
 
 
-def _hits(rows: DataFrame, items: DataFrame, index: HammingIndex) -> Iterator[DataFrame]:
-    """Where an item would begin, for every window that is within the radius of one of its own.
+def _weighted_shingles(items: DataFrame, size: int, threshold: float) -> DataFrame:
+    """Per item and shingle: its ``weight``, the item's ``total``, and whether it ``is_anchor``.
 
-    The items are taken in batches whose index is small enough to broadcast.
+    ``reach`` is how far the last shingle of a passage begins after the first.
     """
-    documents = (
-        rows.repartition(shuffle_partitions(rows.sparkSession), "doc_id")
-        .withColumn("copy", F.monotonically_increasing_id())
-        .select("doc_id", "copy", _words().alias("words"))
-    )
-    demands = items.groupBy("stride").agg(
-        F.sort_array(F.collect_set("window")), F.sum(F.col("length") - F.col("window"))
+    shingles = _shingles(items, size).drop("start").distinct()
+    weight = F.round(F.log1p(items.count() / F.count("*")) * _WEIGHT_UNITS).cast("long")
+    weights = shingles.groupBy("key").agg(weight.alias("weight"))
+    of_item, length = Window.partitionBy("item"), F.col("length")
+    with_lighter = F.sum("weight").over(of_item.orderBy("weight", "key"))
+    return (
+        lookup_join(shingles, weights, "key")
+        .withColumn("total", F.sum("weight").over(of_item))
+        .withColumn("is_anchor", with_lighter / F.col("total") >= threshold)
+        .withColumn("reach", (length + 2 * F.ceil(length * _MARGIN) - size).cast("int"))
     )
-    for stride, sizes, fingerprints in demands.collect():
-        probes = window_fingerprints(documents, ["doc_id", "copy"], sizes, stride)
-        sought = items.where(F.col("stride") == stride)
-        indexed = (
-            window_fingerprints(sought, ["item", "length", "window"], sizes, 1)
-            .where(F.col("size") == F.col("window"))
-            .select("item", "length", F.col("start").alias("offset"), "size", "fingerprint")
-        )
-        first_word = F.greatest(F.col("start") - F.col("offset"), F.lit(0)).alias("first_word")
-        batches = math.ceil(fingerprints * index.entries_per_fingerprint / BROADCAST_ROWS)
-        for batch in range(batches):
-            share = indexed.where(F.pmod("item", F.lit(batches)) == batch)
-            yield index.matches(probes, share).select("doc_id", "item", "length", first_word)
-
-
-def _weighted_shingles(items: DataFrame, size: int) -> DataFrame:
-    """Per item: its ``length`` in words and the ``weights`` of its shingles."""
-    shingles = items.select(
-        "item", "item_id", "length", F.explode(F.array_distinct(_shingles(size))).alias("shingle")
+
+
+def _passages(held: DataFrame) -> DataFrame:
+    """The ``similarity`` of the passage whose ``first_word`` is the start of each ``held`` shingle.
+
+    No other passage can be better. As the passage slides on, a shingle's weight comes in when it
+    is within reach and its previous occurrence has been passed, and goes when it is passed itself.
+    """
+    start, weight, goes = F.col("start"), F.col("weight"), F.col("goes")
+    previous = F.lag(start).over(Window.partitionBy(*_PAIR, "key").orderBy(start))
+    sliding = (
+        Window.partitionBy(*_PAIR)
+        .orderBy("first_word", goes)
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
-    weights = shingles.groupBy("shingle").agg(F.log1p(items.count() / F.count("*")).alias("weight"))
-    entries = F.sort_array(F.collect_list(F.struct("shingle", "weight")))
+    inside = F.sum(F.when(goes, -weight).otherwise(weight)).over(sliding)
     return (
-        lookup_join(shingles, weights, "shingle")
-        .groupBy("item", "item_id", "length")
-        .agg(F.map_from_entries(entries).alias("weights"))
+        held.withColumn("comes_at", F.greatest(start - F.col("reach"), previous + 1))
+        .withColumn("goes", F.explode(F.lit([False, True])))
+        .withColumn("first_word", F.when(goes, start).otherwise(F.col("comes_at")))
+        .withColumn("similarity", inside / F.col("total"))
+        .where(goes)
     )

@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 from itertools import pairwise
 
 import pytest
@@ -95,6 +96,39 @@ def test_inserted_words_cost_only_the_shingles_that_they_break(spark):
     assert sorted(leaks.collect()) == [(n, 0, 30, pytest.approx(112 / 116)) for n, _ in rows]
 
 
+def test_every_edited_copy_that_reaches_the_threshold_is_found(spark):
+    chance = random.Random(6)
+    items = [prose(chance, size).split() for size in range(14, 60, 3)]
+    items += [items[0] * 3, items[5] + items[1]]
+    # The damage to these copies is made up for the test.
+    copies = []
+    for item in items * 3:
+        cut = chance.randrange(len(item))
+        copies += [edited(chance, " ".join(item), changes) for changes in (2, 3)]
+        copies += [" ".join(item[: len(item) * 4 // 5]), " ".join(item[cut:] + item[:cut])]
+        copies += [" ".join([*item[:cut], prose(chance, n), *item[cut:]]) for n in (4, 20)]
+    rows = [(n, f"{prose(chance, n % 7)} {copy} and on") for n, copy in enumerate(copies)]
+
+    def shingles(words):
+        return [tuple(words[n : n + 5]) for n in range(len(words) - 4)]
+
+    having = Counter(shingle for item in items for shingle in set(shingles(item)))
+    expected = {}
+    for item_id, item in enumerate(items):
+        weights = {one: math.log1p(len(items) / having[one]) for one in shingles(item)}
+        span = len(item) + 2 * math.ceil(len(item) / 8) - 4
+        for doc_id, text in rows:
+            own = shingles(text.split())
+            passages = (weights.keys() & own[n : n + span] for n in range(len(own)))
+            best = max(math.fsum(map(weights.get, held)) for held in passages)
+            if (share := round(best / math.fsum(weights.values()), 12)) >= 0.75:
+                expected[doc_id, item_id] = share
+    leaks = find_leaks(documents(spark, rows), benchmark_of(spark, map(" ".join, items)))
+    found = {(row.doc_id, row.item_id): row.similarity for row in leaks.collect()}
+    assert len(found) == len(expected) > 200
+    assert found == pytest.approx(expected)
+
+
 def test_empty_tables(spark):
     docs, benchmark = documents(spark, [(1, "a b c d e")]), benchmark_of(spark, ["a b c d e"])
     assert find_leaks(docs.limit(0), benchmark).collect() == []
