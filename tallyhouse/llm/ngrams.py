@@ -5,6 +5,9 @@ their counts go to every task. The counts of all other sequences grow with the c
 distributed. A token is sent to the shard of the shortest sequence ending in it that is not
 frequent. Every longer sequence ends in that one too and is counted in the same shard, and because
 the key is rare by definition, no word or phrase can overload a shard.
+
+That gives a token its counts after its frequent contexts. It then goes on to the shard of its
+shortest rare context, where it meets every token that shares this context or a longer one.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -29,6 +32,8 @@ ROOT = 0
 _START, _END = np.uint64(1), np.uint64(2)
 _BLOCK_BYTES = 6 << 20
 _SHARD_TOKENS = 1_000_000
+# Shards are served in so many turns, so that only one turn's shuffle files are on disk at a time.
+_TURNS = 2
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -171,62 +176,105 @@ class CountedTokens:
 
     Attributes:
         learn: whether the token's document is a training text.
-        state: the node of its longest candidate context.
+        state: the node of its longest candidate context in the tree.
         counts: ``counts[n]`` tells how often its word follows the last ``n`` symbols of that
             context.
+        word: the hash of its word, if asked for by context.
+        rare: likewise, from one word on, the hash of its context if the tree lacks that, else 0.
     """
 
     doc_id: np.ndarray
     learn: np.ndarray
     state: np.ndarray
     counts: Sequence[np.ndarray]
+    word: np.ndarray | None = None
+    rare: Sequence[np.ndarray] = ()
 
     @classmethod
-    def read(cls, parcels: Iterable[bytes]) -> Iterator[CountedTokens]:
-        for doc_id, learn, state, *counts in unpacked(parcels):
+    def read(cls, parcels: Iterable[bytes], width: int | None = None) -> Iterator[CountedTokens]:
+        for doc_id, learn, state, *counts in unpacked(parcels, width):
             yield cls(doc_id, learn.astype(bool), state, counts)
 
+    @classmethod
+    def with_words(cls, tree: FrequentSequences, columns: Columns) -> CountedTokens:
+        doc_id, learn, state, *counts, node, rare_word = columns[: _counted_width(tree) + 2]
+        word, rare = _word(tree, node, rare_word), list(_rare_contexts(tree, columns))
+        return cls(doc_id, learn.astype(bool), state, counts, word, rare)
+
 
 class CountedCorpus:
     """Every token of ``rows`` with its counts, stored for several passes."""
 
     def __init__(self, rows: DataFrame, tree: FrequentSequences, is_context: np.ndarray) -> None:
-        spark, self._nodes = rows.sparkSession, len(tree.keys)
+        spark, self._tree = rows.sparkSession, tree
         shards = max(shuffle_partitions(spark), math.ceil(tree.all_tokens / _SHARD_TOKENS))
         self._shards = Groups.at_least(shards)
-        sent = rows.mapInArrow(partial(_route, tree, is_context, self._shards), PARCELS)
+        route = partial(_route, tree, is_context, self._shards)
+        sent = (rows.mapInArrow(partial(route, turn), PARCELS) for turn in range(_TURNS))
         count = partial(_count_shard, tree, self._shards)
-        counted = self._shards.deliver(sent, partial(_shortest_rare, tree), count, PARCELS)
-        with temporary_settings(spark, _FREE_SHUFFLES):
-            self._parcels = stage(counted, "counted-tokens")
+        self._parcels = self._in_turns(sent, partial(_shortest_rare, tree), count, PARCELS)
 
     def sum_by_node(self, measure: Callable[[CountedTokens], np.ndarray]) -> np.ndarray:
         """Add up what ``measure`` finds for each node of the tree, over all the tokens."""
+        width = _counted_width(self._tree)
 
         def measures(batches: Batches) -> Iterator[np.ndarray]:
-            return map(measure, CountedTokens.read(parcels_in(batches)))
+            return map(measure, CountedTokens.read(parcels_in(batches), width))
+
+        return _sum_by_node(self._parcels, measures, len(self._tree.keys))
+
+    def by_context(
+        self, examine: Callable[[Iterator[CountedTokens]], Batches], schema: str
+    ) -> DataFrame:
+        """Store what ``examine`` finds in each shard. No rare context is split between two."""
+        tree = self._tree
+
+        def receive(_: int, parcels: list[bytes]) -> Batches:
+            return examine(map(partial(CountedTokens.with_words, tree), unpacked(parcels)))
 
-        return _sum_by_node(self._parcels, measures, self._nodes)
+        own_turn = F.col("group") % self._shards.base % _TURNS
+        sent = (self._parcels.where(own_turn == turn) for turn in range(_TURNS))
+        return self._in_turns(sent, partial(_shortest_rare_context, tree), receive, schema)
 
     def by_document(
         self, summarise: Callable[[CountedTokens], pa.RecordBatch], schema: str
     ) -> DataFrame:
         """Bring each document's tokens together again, to be summarised in one part or a few."""
+        shards, width = self._shards, _counted_width(self._tree)
+
+        def send(batches: Batches) -> Batches:
+            for columns in unpacked(parcels_in(batches), width):
+                homes = _document(columns)
+                yield shards.send(columns, homes, int(homes.sum()))
 
         def receive(_: int, parcels: list[bytes]) -> Batches:
             return map(summarise, CountedTokens.read(parcels))
 
-        return self._shards.deliver(self._parcels, _document, receive, schema)
+        return shards.deliver(self._parcels.mapInArrow(send, PARCELS), _document, receive, schema)
+
+    def _in_turns(
+        self, turns: Iterable[DataFrame], hashes_of: Callable, receive: Callable, schema: str
+    ) -> DataFrame:
+        results = []
+        for sent in turns:
+            received = self._shards.deliver(sent, hashes_of, receive, schema)
+            with temporary_settings(sent.sparkSession, _FREE_SHUFFLES):
+                results.append(stage(received, "token-shards"))
+        return reduce(DataFrame.union, results)
 
 
 def _route(
-    tree: FrequentSequences, is_context: np.ndarray, shards: Groups, batches: Batches
+    tree: FrequentSequences, is_context: np.ndarray, shards: Groups, turn: int, batches: Batches
 ) -> Batches:
-    """Send each token with its state, its longest frequent sequence, and its word if rare."""
+    """Send each token of a turn with its state, its longest frequent sequence and its word if rare.
+
+    The words of its context that lie beyond the tree follow, each as a node or else as a hash.
+    """
     known, longest = pd.Index(tree.keys), len(tree.suffixes) - 1
     context_of = np.zeros(len(tree.keys), np.int32)
     for suffix in tree.suffixes:
         context_of = np.where(is_context[suffix], suffix, context_of).astype(np.int32)
+    word_of = tree.suffixes[1].astype(np.int32)
 
     for chunk in text_chunks(batches, _BLOCK_BYTES):
         symbols = _Symbols.of(chunk)
@@ -235,10 +283,41 @@ def _route(
             frequent[ends] = nodes
         tokens = np.flatnonzero(symbols.place)
         doc_id = np.repeat(chunk["doc_id"].to_numpy(), symbols.lengths - 1)
-        state, frequent = context_of[frequent[tokens - 1]], frequent[tokens]
-        rare_word = symbols.hashes[tokens] * (frequent == ROOT)
-        columns = [doc_id, symbols.learn[tokens], state, frequent, rare_word]
-        yield shards.send(columns, _shortest_rare(tree, columns), int(_document([doc_id[:1]])[0]))
+        state, rare_word = context_of[frequent[tokens - 1]], symbols.hashes * (frequent == ROOT)
+        columns = [doc_id, symbols.learn[tokens], state, frequent[tokens], rare_word[tokens]]
+        hashes = _shortest_rare(tree, columns)
+        due = np.flatnonzero(hashes % np.uint64(shards.base) % np.uint64(_TURNS) == turn)
+        if not len(due):
+            continue
+        tokens, state, columns = tokens[due], state[due], [column[due] for column in columns]
+        # If the tree has a longer context than the state, no longer one can be a candidate.
+        depth, most = tree.length[state], symbols.place[tokens] * (state == frequent[tokens - 1])
+        for back in range(1, longest):
+            earlier, wanted = np.maximum(tokens - back, 0), (depth < back) & (back <= most)
+            columns += [word_of[frequent[earlier]] * wanted, rare_word[earlier] * wanted]
+        yield shards.send(columns, hashes[due], int(_document([doc_id[:1]])[0]))
+
+
+def _counted_width(tree: FrequentSequences) -> int:
+    """How many columns of a counted token come before its words."""
+    return 2 + len(tree.suffixes)
+
+
+def _rare_contexts(tree: FrequentSequences, counted: Columns) -> Iterator[np.ndarray]:
+    """From one word on: the hash of each token's context if the tree lacks it, else 0."""
+    keys, earlier = tree.keys[counted[2]], counted[_counted_width(tree) + 2 :]
+    for node, rare_word in zip(earlier[::2], earlier[1::2]):
+        word = _word(tree, node, rare_word)
+        keys = np.where(word != 0, chain(keys, word), keys)
+        yield keys * (word != 0)
+
+
+def _shortest_rare_context(tree: FrequentSequences, counted: Columns) -> np.ndarray:
+    """The hash that picks a counted token's shard. Without a rare context its document decides."""
+    hashes = _document(counted)
+    for keys in reversed(list(_rare_contexts(tree, counted))):
+        hashes = np.where(keys != 0, keys, hashes)
+    return hashes
 
 
 def _document(columns: Columns) -> np.ndarray:
@@ -251,7 +330,7 @@ def _word(tree: FrequentSequences, frequent: np.ndarray, rare_word: np.ndarray)
 
 def _shortest_rare(tree: FrequentSequences, columns: Columns) -> np.ndarray:
     """The hash that picks a token's shard. If the tree has all its counts, its document decides."""
-    doc_id, _, state, frequent, rare_word = columns
+    doc_id, _, state, frequent, rare_word = columns[:5]
     depth = tree.length[frequent]
     context = np.where(depth > tree.length[state], doc_id, tree.suffixes[depth, state])
     return chain(_word(tree, frequent, rare_word), context)
@@ -260,9 +339,9 @@ def _shortest_rare(tree: FrequentSequences, columns: Columns) -> np.ndarray:
 def _count_shard(
     tree: FrequentSequences, shards: Groups, shard: int, parcels: list[bytes]
 ) -> Batches:
-    """Tally the shard's rare sequences, then send every token home with its counts."""
+    """Tally the shard's rare sequences, then send every token on with its counts."""
     distinct, totals = np.zeros(0, np.uint64), np.zeros(0)
-    for columns in unpacked(parcels):
+    for columns in unpacked(parcels, 5):
         training = np.flatnonzero(columns[1])
         seen = [keys for *_, keys in _lookups(tree, [column[training] for column in columns])]
         codes, distinct = pd.factorize(np.concatenate([distinct, *seen]))
@@ -275,12 +354,13 @@ def _count_shard(
             counts.append(np.zeros_like(columns[0]))
             counts[-1][inside] = tree.count[tree.suffixes[depth + 1]][columns[3][inside]]
             counts[-1][rare] = totals[known.get_indexer(keys)]
-        yield shards.send([*columns[:3], *counts], _document(columns), shard)
+        counted = [*columns[:3], *counts, tree.suffixes[1][columns[3]], *columns[4:]]
+        yield shards.send(counted, _shortest_rare_context(tree, counted), shard)
 
 
 def _lookups(tree: FrequentSequences, columns: Columns) -> Iterator[tuple[np.ndarray, ...]]:
     """Per context length: the tokens that have it, those that the tree lacks, and their keys."""
-    _, _, state, frequent, rare_word = columns
+    _, _, state, frequent, rare_word = columns[:5]
     word = _word(tree, frequent, rare_word)
     deepest, counted = tree.length[state], tree.length[frequent]
     for depth, context in enumerate(tree.suffixes[:-1]):

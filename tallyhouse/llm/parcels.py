@@ -83,11 +83,11 @@ def parcels_in(batches: Batches) -> Iterator[bytes]:
     return (parcel.as_py() for batch in batches for parcel in batch["parcel"])
 
 
-def unpacked(parcels: Iterable[bytes]) -> Iterator[Columns]:
-    """The parcels' columns, joined up in runs of bounded size."""
+def unpacked(parcels: Iterable[bytes], first: int | None = None) -> Iterator[Columns]:
+    """The parcels' columns, or only the ``first`` few, joined up in runs of bounded size."""
     waiting, size = [], 0
     for parcel in parcels:
-        waiting.append(_unpack(parcel))
+        waiting.append(_unpack(parcel, first))
         size += len(waiting[-1][0]) * len(waiting[-1])
         if size >= _UNPACKED_AT_ONCE:
             yield list(map(np.concatenate, zip(*waiting)))
@@ -112,11 +112,11 @@ def _pack(columns: Sequence[np.ndarray]) -> bytes:
     return b"".join([np.array(layout, "<u4").tobytes(), *parts])
 
 
-def _unpack(parcel: bytes) -> Columns:
+def _unpack(parcel: bytes, first: int | None) -> Columns:
     count, length = np.frombuffer(parcel, "<u4", 2).tolist()
     layout = np.frombuffer(parcel, "<u4", 3 * count, offset=8)
     columns, offset, mask_bytes = [], 8 + layout.nbytes, (length + 7) // 8
-    for present, width, size in layout.reshape(-1, 3).tolist():
+    for present, width, size in layout.reshape(-1, 3)[:first].tolist():
         plain = pa.decompress(parcel[offset : offset + size], mask_bytes + present * width, "zstd")
         plain = np.frombuffer(plain, np.uint8)
         values = np.zeros((present, 8), np.uint8)

@@ -1,10 +1,13 @@
 """Scoring texts with a probabilistic suffix tree over words.
 
 The model is that of Ron, Singer and Tishby, "The Power of Amnesia" (1996). A context is a candidate
-if it makes up a set share of the training tokens. It is retained if the words that follow it
+if it precedes a set number of training tokens. It is retained if the words that follow it
 diverge from those that follow its shorter suffix, or if a longer retained context ends in it. A
 token is scored by its longest retained context. The next-word distributions are exact counts over
 all the training text, smoothed by absolute discounting towards the shorter context.
+
+Only the frequent contexts go to every task. Each rarer one is tested in the shard that holds its
+tokens, and what it changes in their scores is added to their documents.
 """
 
 from __future__ import annotations
@@ -27,9 +30,11 @@ from tallyhouse.llm.ngrams import (
     FrequentSequences,
     frequent_sequences,
 )
+from tallyhouse.llm.words import chain
 
 _ROOT_PSEUDO_COUNT = 0.5
 _SCORES = "doc_id long, learn boolean, n_tokens long, n_known long, base_score double, score double"
+_GAINS = "of_node boolean, id long, gain double"
 
 
 @dataclass(frozen=True)
@@ -38,8 +43,8 @@ class TreeSettings:
 
     Attributes:
         max_depth: the most words in a context.
-        min_share: the least share of the training tokens that a context precedes.
-        min_count: the least number of them.
+        min_share: contexts with this share of the tokens go to every task. It changes no result.
+        min_count: the least number of training tokens that a context precedes.
         min_divergence: the least divergence from the shorter context, in nats per token. It is
             estimated with each token left out in turn, since the plain estimate is positive for any
             context when most words are rare.
@@ -73,19 +78,22 @@ def score_texts(
     rows = texts(docs, F.coalesce(learn, F.lit(False)).alias("learn"))
     tree = frequent_sequences(rows, settings.max_depth + 1, settings.min_share)
     train_tokens, nodes = int(tree.count[ROOT]), len(tree.keys)
-    often = tree.count >= max(settings.min_count, settings.min_share * train_tokens)
-    candidates = often & (tree.length <= settings.max_depth)
+    candidates = (tree.count >= settings.min_count) & (tree.length <= settings.max_depth)
     corpus = CountedCorpus(rows, tree, candidates)
 
     followers = np.rint(corpus.sum_by_node(partial(_count_followers, tree)))
     model = _Model(tree, followers, settings.discount, retained=candidates)
-    gains = corpus.sum_by_node(model.held_back_gains)
+    tested = corpus.by_context(partial(_test_shard, model, settings), _GAINS)
+    node, gain = tested.where("of_node").groupBy("id").sum("gain").toArrow().columns
+    gains = np.bincount(node.to_numpy(), gain.to_numpy(), nodes)
     retained = np.zeros(nodes, bool)
     retained[tree.suffixes[:, candidates & (gains > settings.min_divergence * tree.count)]] = True
 
+    by_rare = tested.where("not of_node").selectExpr("id as doc_id", "gain as score")
     sums = (F.sum(name).alias(name) for name in ("n_tokens", "n_known", "base_score", "score"))
     return (
         corpus.by_document(replace(model, retained=retained).score, _SCORES)
+        .unionByName(by_rare, allowMissingColumns=True)
         .groupBy("doc_id")
         .agg((~F.max("learn")).alias("held_out"), *sums)
         .withColumn("train_tokens", F.lit(train_tokens).cast("long"))
@@ -110,6 +118,84 @@ def _count_followers(tree: FrequentSequences, tokens: CountedTokens) -> np.ndarr
     return followers
 
 
+def _test_shard(
+    model: _Model, settings: TreeSettings, shard: Iterator[CountedTokens]
+) -> Iterator[pa.RecordBatch]:
+    """What a shard adds to the gains of the tree's nodes, and to the scores of documents.
+
+    A node in which a retained rare context ends gains without limit, so that it is retained too.
+    """
+    gains, parts = np.zeros(len(model.retained)), []
+    for tokens in shard:
+        own_gains, held_back = model.held_back(tokens)
+        gains += own_gains
+        known = (tokens.doc_id, tokens.state, tokens.learn, tokens.word)
+        parts.append((*known, held_back, model.chances(tokens), *tokens.rare))
+    doc_id, state, learn, word, held_back, chance, *rare = map(np.concatenate, zip(*parts))
+    parts.clear()
+
+    levels = list(_rare_levels(settings, rare, learn, word, held_back, chance))
+    is_scored, change = np.zeros(len(word), bool), np.zeros(len(word))
+    for which, context, retained, refined in reversed(levels):
+        retained[context[is_scored[which]]] = True
+        is_longest = retained[context] & ~is_scored[which]
+        which = which[is_longest]
+        is_scored[which], change[which] = True, np.log10(refined[is_longest] / chance[which])
+    gains[state[is_scored]] = np.inf
+
+    nodes, (document, doc_ids) = np.flatnonzero(gains), pd.factorize(doc_id[is_scored])
+    yield pa.record_batch(
+        {
+            "of_node": np.repeat([True, False], [len(nodes), len(doc_ids)]),
+            "id": np.append(nodes, doc_ids),
+            "gain": np.append(gains[nodes], np.bincount(document, change[is_scored])),
+        }
+    )
+
+
+def _rare_levels(
+    settings: TreeSettings,
+    rare: list[np.ndarray],
+    learn: np.ndarray,
+    word: np.ndarray,
+    held_back: np.ndarray,
+    chance: np.ndarray,
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Per depth: the tokens with a rare candidate, its number, which ones diverge, and the chances.
+
+    ``held_back`` and ``chance`` are those after the frequent contexts, without the token and with.
+    """
+    held_back, chance = held_back.copy(), chance.copy()
+    for keys in rare:
+        which = np.flatnonzero(keys)
+        context, _ = pd.factorize(keys[which])
+        total = np.bincount(context, learn[which])
+        often = total[context] >= settings.min_count
+        which, context = which[often], context[often]
+        trains, (pair, _) = learn[which], pd.factorize(chain(keys[which], word[which]))
+        counts = np.bincount(pair, trains)[pair]
+        followers = np.rint(np.bincount(context, trains / np.maximum(counts, 1)))
+        refine = partial(_discounted, settings.discount, counts, followers[context], total[context])
+        refined = refine(held_back[which], trains)
+        gains = np.bincount(context, trains * np.log(refined / held_back[which]), len(total))
+        held_back[which], chance[which] = refined, refine(chance[which], False)
+        yield which, context, gains > settings.min_divergence * total, chance[which]
+
+
+def _discounted(
+    discount: float,
+    counts: np.ndarray,
+    followers: np.ndarray,
+    total: np.ndarray,
+    shorter: np.ndarray,
+    left_out: np.ndarray | bool,
+) -> np.ndarray:
+    """The chance of a word after a context, given its chance after the ``shorter`` one."""
+    followers = followers - (left_out & (counts == 1))
+    own = np.maximum(counts - left_out - discount, 0)
+    return (own + discount * followers * shorter) / (total - left_out)
+
+
 @dataclass(frozen=True)
 class _Model:
     tree: FrequentSequences
@@ -117,24 +203,28 @@ class _Model:
     discount: float
     retained: np.ndarray
 
-    def held_back_gains(self, tokens: CountedTokens) -> np.ndarray:
-        """Per context: the log likelihood that it adds to its training tokens, each left out."""
+    def held_back(self, tokens: CountedTokens) -> tuple[np.ndarray, np.ndarray]:
+        """With each training token left out: the log likelihood each node adds, and the chances."""
         gains, learn = np.zeros(len(self.retained)), tokens.learn
         chance = self._at_root(tokens.counts[0], left_out=learn)
         for which, node, counts in _contexts(self.tree, tokens):
             refined = self._refine(chance[which], node, counts, left_out=learn[which])
             np.add.at(gains, node, learn[which] * np.log(refined / chance[which]))
             chance[which] = refined
-        return gains
+        return gains, chance
 
-    def score(self, tokens: CountedTokens) -> pa.RecordBatch:
-        base = self._at_root(tokens.counts[0])
-        chance = base.copy()
+    def chances(self, tokens: CountedTokens) -> np.ndarray:
+        """The chance of each token after the longest of its contexts that the tree retains."""
+        chance = self._at_root(tokens.counts[0])
         for which, node, counts in _contexts(self.tree, tokens):
             shorter = chance[which]
             chance[which] = np.where(
                 self.retained[node], self._refine(shorter, node, counts), shorter
             )
+        return chance
+
+    def score(self, tokens: CountedTokens) -> pa.RecordBatch:
+        base, chance = self._at_root(tokens.counts[0]), self.chances(tokens)
         document, doc_ids = pd.factorize(tokens.doc_id)
         return pa.record_batch(
             {
@@ -160,7 +250,5 @@ class _Model:
         counts: np.ndarray,
         left_out: np.ndarray | bool = False,
     ) -> np.ndarray:
-        """The chance of a word after a context, given its chance after the ``shorter`` one."""
-        followers = self.followers[node] - (left_out & (counts == 1))
-        own = np.maximum(counts - left_out - self.discount, 0)
-        return (own + self.discount * followers * shorter) / (self.tree.count[node] - left_out)
+        followers, total = self.followers[node], self.tree.count[node]
+        return _discounted(self.discount, counts, followers, total, shorter, left_out)

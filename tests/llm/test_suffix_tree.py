@@ -22,7 +22,7 @@ class PlainTree:
             for context in contexts:
                 self.after[context][word] += 1
         self.total = Counter({context: words.total() for context, words in self.after.items()})
-        least = max(settings.min_count, settings.min_share * len(tokens))
+        least = settings.min_count
         gains = Counter()
         for contexts, word in tokens:
             candidates = [context for context in contexts[1:] if self.total[context] >= least]
@@ -92,6 +92,18 @@ def test_scores_are_those_of_the_plain_model(spark, monkeypatch, settings, recip
         assert {name: row[name] for name in sums} == pytest.approx(sums)
 
 
+@pytest.mark.parametrize("min_share", [0.02, 0.9])
+def test_a_passage_of_rare_words_is_learned_however_small_its_share(spark, min_share):
+    chance, passage = random.Random(2), "quaint zebras vex jumpy oxen"
+    rows = [(n, f"{prose(chance, 60)} {passage * (n < 6)}") for n in range(150)]
+    settings = TreeSettings(min_share=min_share)
+    plain = PlainTree([text for _, text in rows[1:]], settings)
+    assert (b"quaint", b"zebras", b"vex") in plain.retained
+    scored = score_texts(documents(spark, rows), F.col("doc_id") > 0, settings)
+    expected = {doc_id: plain.score(text)["score"] for doc_id, text in rows}
+    assert dict(scored.select("doc_id", "score").collect()) == pytest.approx(expected)
+
+
 def test_contexts_help_on_held_out_documents(spark, medium_shop):
     held_out = language_model_scores(spark, medium_shop).where("held_out")
     base, score = held_out.agg(F.sum("base_score"), F.sum("score")).first()
