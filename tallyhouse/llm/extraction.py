@@ -32,14 +32,15 @@ _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 _NUMBER = re.compile("[0-9]+")
 # How much a branch's importance owes to its text; the rest is owed to its layout.
 _CONTENT_WEIGHT = 0.9
-# A template is on at least this share of a site's pages, which bounds a site's list of branches.
-_LEAST_PAGE_SHARE = 0.001
+# Template branches on this share of a site's pages are listed once for the site, and rarer ones for
+# each page that has them. That bounds both lists, and changes no result.
+_SITE_WIDE_SHARE = 0.001
 # A branch with more of the site's varying text is never template, however much else it holds.
 _MOST_NEWS_SHARE = 0.1
 
 _FEATURE = pa.struct([("feature", pa.int64()), ("chars", pa.int64())])
 _NODE = pa.struct([("path", pa.list_(pa.int64())), ("features", pa.list_(_FEATURE))])
-_OUTLINE = pa.schema([("digest", pa.int64()), ("nodes", pa.list_(_NODE))])
+_OUTLINE = pa.schema([("page", pa.int64()), ("digest", pa.int64()), ("nodes", pa.list_(_NODE))])
 
 
 def style_tree(pages: DataFrame) -> DataFrame:
@@ -50,10 +51,17 @@ def style_tree(pages: DataFrame) -> DataFrame:
     numbers masked; that also exposes adverts that rotate. A branch averages both over all its
     nodes, and ``news`` is its characters weighted by their importance. Copies of a page count once.
     """
-    outlines = _sited(pages).where(F.col("site").isNotNull()).select("site", "text")
+    return _merged(_outlines(pages))
+
+
+def _outlines(pages: DataFrame) -> DataFrame:
+    sited = _sited(pages).where(F.col("site").isNotNull()).select("page", "site", "text")
+    return sited.mapInArrow(_outline, from_arrow_schema(_OUTLINE))
+
+
+def _merged(outlines: DataFrame) -> DataFrame:
     counted = (
-        outlines.mapInArrow(_outline, from_arrow_schema(_OUTLINE))
-        .dropDuplicates(["digest"])
+        outlines.dropDuplicates(["digest"])
         .select(F.inline("nodes"))
         .select("path", F.inline("features"))
         .groupBy("path", "feature")
@@ -88,24 +96,37 @@ def extract_text(pages: DataFrame, threshold: float = 0.25, trust_markup: bool =
     the same text. Null or empty HTML gives an empty text. A page without a host in its URL belongs
     to no site, so only its markup counts. Null ids and repeated rows are handed on as they are.
     """
-    tree = stage(style_tree(pages), "style-tree")
+    outlines = stage(_outlines(pages), "page-outlines")
+    tree = stage(_merged(outlines), "style-tree")
     roots = tree.where("branch = site").select(
         "site", F.col("pages").alias("site_pages"), F.col("news").alias("site_news")
     )
+    is_site_wide = F.col("pages") >= _SITE_WIDE_SHARE * F.col("site_pages")
     templates = stage(
         lookup_join(tree.where(F.col("importance") < threshold), roots, "site")
-        .where(F.col("pages") >= _LEAST_PAGE_SHARE * F.col("site_pages"))
         .where(F.col("news") + 1 < _MOST_NEWS_SHARE * F.col("site_news"))
-        .groupBy("site")
-        .agg(F.collect_list("branch").alias("template")),
+        .select("site", "branch", is_site_wide.alias("is_site_wide")),
         "site-templates",
     )
-    branches = templates.agg(F.sum(F.size("template"))).first()[0] or 0
-    return attach(_sited(pages), templates, "site", "left", size=branches).mapInArrow(
-        partial(_prune, trust_markup), "page_id long, url string, text string"
+    own_branches = F.explode(F.array_distinct(F.flatten("nodes.path"))).alias("branch")
+    rare = templates.where("not is_site_wide").select("branch")
+    of_pages = attach(outlines.select("page", own_branches), rare, "branch", "left_semi")
+    listed = _with_branches(_sited(pages), templates.where("is_site_wide"), "site")
+    return (
+        _with_branches(listed, of_pages, "page")
+        .select("page_id", "url", "site", "text", F.concat("of_site", "of_page").alias("template"))
+        .mapInArrow(partial(_prune, trust_markup), "page_id long, url string, text string")
     )
 
 
+def _with_branches(pages: DataFrame, branches: DataFrame, key: str) -> DataFrame:
+    """Give each page the list of the ``branches`` that share its ``key``, as ``of_<key>``."""
+    name = f"of_{key}"
+    lists = stage(branches.groupBy(key).agg(F.collect_set("branch").alias(name)), "branch-lists")
+    size = lists.agg(F.sum(F.size(name))).first()[0] or 0
+    return attach(pages, lists, key, "left", size).withColumn(name, F.coalesce(name, F.array()))
+
+
 def _sited(pages: DataFrame) -> DataFrame:
     url = F.col("url").cast("string")
     host = F.lower(F.regexp_extract(url, _HOST, 1))
@@ -114,16 +135,17 @@ def _sited(pages: DataFrame) -> DataFrame:
         url,
         F.when(host != "", F.xxhash64(host)).alias("site"),
         F.coalesce(F.col("html").cast("string"), F.lit("")).alias("text"),
-    )
+    ).withColumn("page", F.xxhash64("site", "text"))
 
 
 def _outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
         pages = map(Page, chunk["text"].to_pylist(), chunk["site"].to_pylist())
-        yield pa.RecordBatch.from_pylist(list(map(_outline_of, pages)), _OUTLINE)
+        outlines = map(_outline_of, pages, chunk["page"].to_pylist())
+        yield pa.RecordBatch.from_pylist(list(outlines), _OUTLINE)
 
 
-def _outline_of(page: Page) -> dict:
+def _outline_of(page: Page, key: int) -> dict:
     """For each node with text in or under it: its blocks, and its style as a block of no size."""
     blocks, styles = defaultdict(dict), {}
     for element, text in page.blocks:
@@ -134,7 +156,7 @@ def _outline_of(page: Page) -> dict:
             while element and element.path == child.path:
                 element = element.parent
     nodes = [(path, [(style, 0), *blocks[path].items()]) for path, style in styles.items()]
-    return {"digest": fingerprint(repr(nodes)), "nodes": nodes}
+    return {"page": key, "digest": fingerprint(repr(nodes)), "nodes": nodes}
 
 
 def _prune(trust_markup: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.llm import corpus
 from tallyhouse.llm.dom import Page
 from tallyhouse.llm.extraction import extract_text, style_tree
 from tallyhouse.llm.queries import page_texts
@@ -43,6 +44,22 @@ def test_each_sites_template_is_found_from_its_pages_alone(spark):
     assert dict(found) == {-1: whole, **{n: "\n".join(text) for n, text in enumerate(articles)}}
 
 
+@pytest.mark.parametrize("broadcast_rows", [corpus.BROADCAST_ROWS, 0])
+def test_four_pages_make_a_template_on_a_site_of_any_size(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(corpus, "BROADCAST_ROWS", broadcast_rows)
+    chance = random.Random(3)
+    articles = [prose(chance, 12) for _ in range(5000)]
+    boxes = ["<section>Garden desk</section>"] * 4 + ["<h4>Seen thrice</h4>"] * 3 + [""] * 4993
+    rows = [
+        (n or None, f"//a.example/{n}", f"<div>Home</div><p>{article}</p>{box}")
+        for n, (article, box) in enumerate(zip(articles, boxes))
+    ]
+    found = extract_text(pages_of(spark, [*rows, rows[1]])).collect()
+    kept = [text + "\nSeen thrice" * (4 <= n < 7) for n, text in enumerate(articles)]
+    assert sum("Garden desk" in row.text for row in found) == 0
+    assert sorted(row.text for row in found) == sorted([*kept, kept[1]])
+
+
 def test_importance_is_entropy_over_the_pages(spark):
     rows = [
         (n, "//a.example", f"<h1>same</h1><h2>{'ab'[n % 2]}</h2><h3>{'wxyz'[n]}</h3>")
