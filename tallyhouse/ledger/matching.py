@@ -40,9 +40,10 @@ class SplitLimits:
         first_payment_within: seconds from an order to the first payment that quotes a wrong id.
         last_instalment_within: seconds from a payer's first order in a set to the last payment.
         reach: among how many consecutive payments, or orders, of a payer a set may pick its own.
-            The work doubles with each one more.
+            The work doubles with each one more. Runs that skip none may have any length.
         shared_account_orders: an account with more short orders than this in one instalment period,
-            such as a guest account, is no single payer. Some of its picks would fit any sum.
+            such as a guest account, is no single payer in that period. Some of its picks would fit
+            any sum.
         cents_off: by how many whole cents a single payer's payments may miss what is owed, either
             way. Exact sums go first.
     """
@@ -135,7 +136,7 @@ def split_settlements(books: Books, limits: SplitLimits = SplitLimits()) -> Data
     ``same_payer``
         One customer's short orders, and stray payments from that customer's instruments, that net
         to zero. They are an unbroken stretch of any length, or are picked from among unrelated
-        ones. Only picked sets may miss zero, by ``limits.cents_off``.
+        ones, singly or in runs. Only picked sets may miss zero, by ``limits.cents_off``.
 
     There is one row per member, with a payment's amount or an order's shortfall. Sets never share a
     member. A single full payment for a single order is left to ``payment_assignment``.
@@ -216,10 +217,10 @@ def _of_payers(entries: DataFrame) -> DataFrame:
 
 
 def _of_single_payers(entries: DataFrame, limits: SplitLimits) -> DataFrame:
-    period = period_number("event_time", limits.last_instalment_within)
-    counts = entries.where(F.col("kind") == ORDERS.kind).groupBy("customer_id", period).count()
-    shared = counts.where(F.col("count") > limits.shared_account_orders).select("customer_id")
-    return lookup_join(entries, shared.distinct(), "customer_id", "left_anti")
+    dated = entries.withColumn("period", period_number("event_time", limits.last_instalment_within))
+    counts = dated.where(F.col("kind") == ORDERS.kind).groupBy("customer_id", "period").count()
+    shared = counts.where(F.col("count") > limits.shared_account_orders).drop("count")
+    return lookup_join(dated, shared, ["customer_id", "period"], "left_anti").drop("period")
 
 
 def _settle_stretches(entries: DataFrame, longest: int) -> DataFrame:

@@ -2,32 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.feeds import ORDERS
-from tallyhouse.functions.clock import duration
+from tallyhouse.functions.clock import duration, period_number
 from tallyhouse.functions.money import CENT, to_units
 from tallyhouse.operators.cleaning import stack
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.operators.scans import latest, running_count, scan_groups
+from tallyhouse.operators.scans import latest, running_count, running_sum, scan_groups
 from tallyhouse.storage.scratch import checkpoint
 
 _MEMBER = ["kind", "record_id"]
+_SIDE = ["customer_id", "kind"]
+_SERIES = [*_SIDE, "series"]
+_WHOLE_SIDE = ""
 
 
 def settle_by_sums(entries: DataFrame, reach: int, longest: int, cents_off: int = 0) -> DataFrame:
     """``kind``, ``record_id`` and ``settlement_id`` of sets whose payments cover their orders.
 
-    Each side of a set is picked from ``reach`` consecutive entries of its kind and customer, and
-    any number of entries may lie between the sides. A set begins with an order, and ends with a
-    payment at most ``longest`` seconds later. Its sides may differ by up to ``cents_off`` whole
-    cents. Closer sums and then smaller sets are taken first, and their payers' other entries are
-    then tried again.
+    Each side of a set is picked from ``reach`` consecutive entries of its kind and customer, or is
+    a run of any length: consecutive orders, consecutive payments, or consecutive ones among the
+    payments that quote one id. Any number of entries may lie between the sides. A set begins with
+    an order, and ends with a payment at most ``longest`` seconds later. Its sides may differ by up
+    to ``cents_off`` whole cents. Closer sums and then smaller sets are taken first, and their
+    payers' other entries are then tried again.
     """
     settled = []
     while True:
-        claims = checkpoint(_claims(_sums(entries, reach, longest), longest, cents_off))
+        numbered = checkpoint(_numbered(entries))
+        long_series = numbered.where(F.col("position") == reach + 1).select(*_SERIES)
+        claims = _claims(_sums(numbered, reach, longest), longest, cents_off)
+        if not long_series.where(F.col("kind") != ORDERS.kind).isEmpty():
+            claims = stack(claims, _run_claims(numbered, long_series, reach, longest, cents_off))
+        claims = checkpoint(claims)
         firsts = claims.groupBy(*_MEMBER).agg(F.min("claim").alias("claim"))
         granted = checkpoint(
             firsts.groupBy("claim")
@@ -36,31 +45,65 @@ def settle_by_sums(entries: DataFrame, reach: int, longest: int, cents_off: int
             .select(F.inline("members"), "claim.settlement_id")
         )
         settled.append(granted)
-        contested = claims.join(granted, _MEMBER, "left_anti").select("customer_id").distinct()
+        # A set that is taken out may have been all that interrupted a run.
+        opened_up = claims.join(long_series, "customer_id", "left_semi")
+        refused = claims.join(granted, _MEMBER, "left_anti")
+        contested = stack(refused, opened_up).select("customer_id").distinct()
         if contested.isEmpty():
             return stack(*settled)
         entries = entries.join(granted, _MEMBER, "left_anti")
         entries = checkpoint(lookup_join(entries, contested, "customer_id", "left_semi"))
 
 
-def _sums(entries: DataFrame, reach: int, longest: int) -> DataFrame:
-    """Every set of ``members`` that lies within reach of its last, with its ``total``."""
-    side, position = ["customer_id", "kind"], F.col("position")
-    numbered = scan_groups(
-        entries, side, ["event_time", "record_id"], {"position": running_count()}
-    )
-    member = F.struct("position", "event_time", *_MEMBER, to_units(F.col("amount")).alias("units"))
+def _numbered(entries: DataFrame) -> DataFrame:
+    """Each entry's ``position`` and ``running`` total in every ``series`` that it belongs to.
+
+    A payer's orders are one series and the payments another, as are those that quote the same id.
+    """
+    quoted = F.when(F.col("kind") != ORDERS.kind, F.concat(F.lit("#"), F.col("order_id")))
+    in_series = entries.select(
+        *_SIDE,
+        "record_id",
+        "event_time",
+        to_units(F.col("amount")).alias("units"),
+        F.explode(F.array_compact(F.array(F.lit(_WHOLE_SIDE), quoted))).alias("series"),
+    ).dropna(subset="units")
+    scans = {
+        "position": running_count(),
+        "running": running_sum(F.col("units").cast("decimal(20, 0)")),
+    }
+    return scan_groups(in_series, _SERIES, ["event_time", "record_id"], scans)
+
+
+def _sums(numbered: DataFrame, reach: int, longest: int) -> DataFrame:
+    """Each set of ``members`` within reach of its last, or run of orders, with its ``total``."""
+    position, member = F.col("position"), F.struct("position", "event_time", *_MEMBER, "units")
+    sides = numbered.where(F.col("series") == _WHOLE_SIDE)
     with_the_last = F.sequence(F.lit(1), F.pow(2, F.size("recent")).cast("int") - 1, F.lit(2))
-    total = F.aggregate("members.units", F.lit(0).cast("long"), F.try_add)
-    return (
-        numbered.withColumn("ends_at", F.explode(F.sequence(position, position + reach - 1)))
-        .groupBy(*side, "ends_at")
+    picks = (
+        sides.withColumn("ends_at", F.explode(F.sequence(position, position + reach - 1)))
+        .groupBy(*_SIDE, "ends_at")
         .agg(F.sort_array(F.collect_list(member), asc=False).alias("recent"))
         .where(F.col("recent")[0]["position"] == F.col("ends_at"))
         .withColumn("choice", F.explode(with_the_last))
         .withColumn("members", F.filter("recent", lambda _, place: F.getbit("choice", place) == 1))
+    )
+    in_time = (
+        Window.partitionBy(*_SIDE).orderBy(period_number("event_time", 1)).rangeBetween(-longest, 0)
+    )
+    order_runs = (
+        sides.where(F.col("kind") == ORDERS.kind)
+        .withColumn("recent", F.sort_array(F.collect_list(member).over(in_time), asc=False))
+        .withColumn("recent", F.filter("recent", lambda other: other["position"] <= position))
+        .where(F.size("recent") > reach)
+        .withColumn("length", F.explode(F.sequence(F.lit(reach + 1), F.size("recent"))))
+        .select(*_SIDE, F.slice("recent", 1, F.col("length")).alias("members"))
+    )
+    total = F.aggregate("members.units", F.lit(0).cast("long"), F.try_add)
+    return (
+        stack(picks.select(*_SIDE, "members"), order_runs)
         .select(
-            *side,
+            *_SIDE,
             "members",
             total.alias("total"),
             F.array_min("members.event_time").alias("begins"),
@@ -99,6 +142,56 @@ def _claims(sums: DataFrame, longest: int, cents_off: int) -> DataFrame:
         F.col("members")[0]["record_id"].alias("settlement_id"),
     )
     in_time = (opened <= F.col("begins")) & (F.col("ends") - opened <= duration(longest))
-    return matched.where(F.col("pays") & in_time).select(
-        "customer_id", claim.alias("claim"), F.inline(members)
+    return (
+        matched.where(F.col("pays") & in_time)
+        .select("customer_id", claim.alias("claim"), F.inline(members))
+        .select("customer_id", "claim", *_MEMBER)
+    )
+
+
+def _run_claims(
+    numbered: DataFrame, long_series: DataFrame, reach: int, longest: int, cents_off: int
+) -> DataFrame:
+    """Each order sum claims its members and the best run of over ``reach`` payments that meets it.
+
+    An order sum and a first payment fix the running total at which the run must end, so its last
+    payment is found by an equi-join, whatever its length.
+    """
+    paying = long_series.where(F.col("kind") != ORDERS.kind)
+    payments = numbered.join(paying, _SERIES, "left_semi")
+    orders = numbered.where(F.col("kind") == ORDERS.kind).join(paying, "customer_id", "left_semi")
+    owed = _sums(orders, reach, longest).drop("kind")
+    starts = payments.selectExpr(
+        *_SERIES, "position as first", "event_time as first_time", "running - units as before"
+    )
+    ends = payments.selectExpr(
+        *_SERIES, "running", "position as last", "event_time as last_time", "record_id as last_id"
+    )
+    begins, gap, length = F.col("begins"), F.col("gap"), F.col("last") - F.col("first") + 1
+    rank = (F.abs(gap).alias("cents_off"), length.alias("length"), "last_time")
+    runs = (
+        starts.join(owed, "customer_id")
+        .where((F.col("first_time") - begins).between(duration(0), duration(longest)))
+        .withColumn("gap", F.explode(F.sequence(F.lit(-cents_off), F.lit(cents_off))))
+        .withColumn("running", F.col("before") + F.col("total") - gap * to_units(F.lit(CENT)))
+        .join(ends, [*_SERIES, "running"])
+        .where((length > reach) & (F.col("ends") <= F.col("last_time")))
+        .where(F.col("last_time") - begins <= duration(longest))
+        .groupBy(*_SIDE, "members")
+        .agg(F.min(F.struct(*rank, "series", "first", "last", "last_id", "gap")).alias("best"))
+        .select(*_SIDE, "members", "best.*")
+    )
+    claim = F.struct(
+        "cents_off",
+        (F.col("length") + F.size("members")).cast("int").alias("size"),
+        F.xxhash64("members.record_id", "series", "first").alias("lot"),
+        "gap",
+        F.col("last_id").alias("settlement_id"),
+    )
+    runs = checkpoint(runs.withColumn("claim", claim))
+    places = runs.withColumn("position", F.explode(F.sequence("first", "last")))
+    sides = (
+        runs.select("customer_id", "claim", F.inline("members")),
+        places.join(numbered, [*_SERIES, "position"]),
     )
+    return stack(*(side.select("customer_id", "claim", *_MEMBER) for side in sides))

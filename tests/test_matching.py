@@ -170,3 +170,51 @@ def test_a_sum_may_be_a_cent_off_but_an_exact_one_goes_first(spark):
         ("same_payer", [2], [20, 21]),
         ("same_payer", [4], [40, 42]),
     ]
+
+
+def test_runs_longer_than_the_reach_are_settled(spark):
+    draw = random.Random(8)
+    orders, payments, planted = [], [], []
+
+    def owes(customer, cents, day):
+        orders.append(order(len(orders), f"{cents / 100:.2f}", at(days=day), customer=customer))
+        return len(orders) - 1
+
+    def pays(customer, cents, day, order_id=None):
+        quoted = UNKNOWN + len(payments) if order_id is None else order_id
+        payments.append(
+            payment(len(payments), quoted, f"{cents / 100:.2f}", at(days=day), instrument=customer)
+        )
+        return len(payments) - 1
+
+    def plant(customer, debts, instalments, off=0, quoted=None):
+        pays(customer, 100, -5, owes(customer, 100, -5))
+        amounts = [draw.randrange(10**5, 10**6) for _ in range(debts)]
+        inner = draw.sample(range(10, sum(amounts) - 10, 10), instalments - 1)
+        cuts = pairwise([0, *sorted(inner), sum(amounts) + off])
+        owed = [owes(customer, cents, day) for day, cents in enumerate(amounts)]
+        paid = [pays(customer, high - low, day, quoted) for day, (low, high) in enumerate(cuts, 15)]
+        owes(customer, draw.randrange(10**8, 10**9), 15.5)
+        planted.append(("same_payer", owed, paid))
+
+    plant(1, 1, 7)
+    plant(2, 1, 40, off=-1)
+    plant(3, 2, 8, off=1)
+    plant(4, 9, 1, off=1)
+    plant(5, 8, 9)
+    # An unrelated payment amid instalments that quote one id.
+    plant(6, 1, 10, quoted=UNKNOWN - 1)
+    pays(6, 77_777_777, 19.5)
+    # Another settlement amid the instalments.
+    plant(7, 1, 10)
+    inside = [pays(7, 3_000_001, 19.25), pays(7, 4_000_002, 21.5)]
+    planted.append(("same_payer", [owes(7, 7_000_003, 3)], inside))
+    # A busy spell long afterwards.
+    plant(8, 1, 3)
+    for _ in range(51):
+        owes(8, draw.randrange(10**8, 10**9), 280)
+
+    books, lenient = books_of(spark, orders, payments), matching.SplitLimits(cents_off=1)
+    found = settlements(rows_of(matching.split_settlements(books, lenient)))
+    assert len(found) == len(planted)
+    assert found == planted
