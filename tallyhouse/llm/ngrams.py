@@ -1,60 +1,76 @@
 """Exact training counts of the word sequences around every token of a corpus.
 
-Sequences that make up a set share of all tokens are few, however large the corpus, so they and
-their counts go to every task. The counts of all other sequences grow with the corpus and stay
-distributed. A token is sent to the shard of the shortest sequence ending in it that is not
-frequent. Every longer sequence ends in that one too and is counted in the same shard, and because
-the key is rare by definition, no word or phrase can overload a shard.
-
-That gives a token its counts after its frequent contexts. It then goes on to the shard of its
-shortest rare context, where it meets every token that shares this context or a longer one.
+The texts are read once and kept in blocks, in their own order, at about three bytes a token. A
+block asks for the total of each of its distinct words, and later for that of each distinct word
+after a frequent context. It asks once however often it holds them, so no word or phrase can
+overload a shard. Words also get short numbers, which stand for them from then on.
+
+Contexts that make up a set share of all tokens are few, however large the corpus, so they go to
+every task. All others stay distributed: a token is sent to the shard of its shortest rare context,
+where it meets every token that shares this context or a longer one.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.parcels import PARCELS, Batches, Columns, Groups, parcels_in, unpacked
+from tallyhouse.llm.parcels import PARCELS, Batches, Columns, Groups, joined, pack, unpack, unpacked
 from tallyhouse.llm.words import Words, chain, scramble, spans, starts_of, text_chunks
 from tallyhouse.session import shuffle_partitions, temporary_settings
-from tallyhouse.storage.scratch import stage
+from tallyhouse.storage.scratch import stage, staged_briefly
 
 ROOT = 0
 _START, _END = np.uint64(1), np.uint64(2)
 _BLOCK_BYTES = 6 << 20
 _SHARD_TOKENS = 1_000_000
-# Shards are served in so many turns, so that only one turn's shuffle files are on disk at a time.
+# A context with less than this part of a shard's tokens is left to one shard.
+_PART_OF_SHARD = 0.25
+# Shards are served in so many turns for each shuffle that it takes to reach them, and only one
+# turn's shuffle files are on disk at a time.
 _TURNS = 2
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_TEXTS = "texts binary, codes binary"
 
 
-@dataclass(frozen=True)
 class _Symbols:
-    """Texts as one row of hashes: for each a start mark, its words and an end mark."""
+    """A block's texts as one row of symbols: for each a start mark, its words and an end mark.
 
-    hashes: np.ndarray
-    place: np.ndarray
-    learn: np.ndarray
-    lengths: np.ndarray
+    Attributes:
+        codes: each symbol's place among the block's distinct ones.
+        totals: each distinct symbol's occurrences in all training texts.
+        numbers: each distinct symbol's number in the whole corpus, from 1.
+        place: each symbol's place in its text.
+    """
 
-    @classmethod
-    def of(cls, chunk: pa.RecordBatch) -> _Symbols:
-        words = Words.of(chunk["text"])
-        lengths = words.counts + 2
-        hashes = np.full(lengths.sum(), _END)
-        hashes[starts_of(lengths)] = _START
-        hashes[spans(starts_of(lengths) + 1, words.counts)] = words.hashes()
-        learn = np.repeat(chunk["learn"].to_numpy(zero_copy_only=False), lengths)
-        return cls(hashes, spans(0, lengths), learn, lengths)
+    def __init__(self, block: dict) -> None:
+        self._doc_ids, learn, self._lengths = unpack(block["texts"])
+        (self.codes,) = unpack(block["codes"])
+        self.totals, self.numbers = unpack(block["words"])
+        self.place = spans(0, self._lengths)
+        self.learn = np.repeat(learn.astype(bool), self._lengths)
+
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        return scramble(self.numbers.view(np.uint64))[self.codes]
+
+    @cached_property
+    def tokens(self) -> np.ndarray:
+        """Where the symbols are that get a score: all but the start marks."""
+        return np.flatnonzero(self.place)
+
+    @cached_property
+    def token_documents(self) -> np.ndarray:
+        return np.repeat(self._doc_ids, self._lengths - 1)
 
     def extend(
         self, ends: np.ndarray, keys: np.ndarray, length: int
@@ -74,6 +90,106 @@ class _Symbols:
             ends, keys = self.extend(ends[found], keys[found], length)
 
 
+def _blocks_in(batches: Batches) -> Iterator[dict]:
+    return (batch.slice(n, 1).to_pylist()[0] for batch in batches for n in range(len(batch)))
+
+
+def _shard_count(spark: SparkSession, items: int) -> int:
+    return max(shuffle_partitions(spark), math.ceil(items / _SHARD_TOKENS))
+
+
+@contextmanager
+def _numbered_blocks(rows: DataFrame) -> Iterator[tuple[DataFrame, int]]:
+    """The texts as blocks with counted and numbered ``words``, and how many tokens they hold."""
+    split = rows.mapInArrow(_split, f"{_TEXTS}, tally binary, n_words long, n_tokens long")
+    split = split.withColumn("block", F.monotonically_increasing_id())
+    with ExitStack() as kept:
+        with staged_briefly(split, "text-blocks") as blocks:
+            words, tokens = (n or 0 for n in blocks.groupBy().sum("n_words", "n_tokens").first())
+            tallies = blocks.select("block", "tally")
+            found = _totals(tallies, lambda block: unpack(block["tally"]), words, numbered=True)
+            with staged_briefly(found.toDF("block", "words"), "word-totals") as totals:
+                both = _beside(blocks.select("block", "texts", "codes"), totals, tokens)
+                numbered = kept.enter_context(staged_briefly(both, "numbered-blocks"))
+        yield numbered, tokens
+
+
+def _split(batches: Batches) -> Batches:
+    for chunk in text_chunks(batches, _BLOCK_BYTES):
+        words, learn = Words.of(chunk["text"]), chunk["learn"].to_numpy(zero_copy_only=False)
+        lengths = words.counts + 2
+        hashes = np.full(lengths.sum(), _END)
+        hashes[starts_of(lengths)] = _START
+        hashes[spans(starts_of(lengths) + 1, words.counts)] = words.hashes()
+        codes, distinct = pd.factorize(hashes)
+        trained = np.bincount(codes[np.repeat(learn, lengths)], minlength=len(distinct))
+        yield pa.record_batch(
+            {
+                "texts": [pack([chunk["doc_id"].to_numpy(), learn, lengths])],
+                "codes": [pack([codes])],
+                "tally": [pack([distinct, trained])],
+                "n_words": [len(distinct)],
+                "n_tokens": [len(codes) - len(lengths)],
+            }
+        )
+
+
+def _totals(
+    blocks: DataFrame, tally: Callable[[dict], Columns], size: int, numbered: bool = False
+) -> DataFrame:
+    """Per ``block``: for each key of its ``tally``, the ``totals`` of the counts in all blocks.
+
+    ``size`` is about how many keys all tallies hold. If ``numbered``, each key's own number
+    follows; the larger its total, the smaller that tends to be.
+    """
+    shards = Groups.at_least(_shard_count(blocks.sparkSession, size))
+
+    def of_block(columns: Columns) -> np.ndarray:
+        return scramble(columns[1].view(np.uint64))
+
+    def of_key(columns: Columns) -> np.ndarray:
+        return scramble(columns[2].view(np.uint64))
+
+    def question(block: dict) -> Columns:
+        keys, counts = tally(block)
+        return [np.arange(len(keys)), np.full(len(keys), block["block"]), keys, counts]
+
+    def ask(batches: Batches) -> Batches:
+        for columns in joined(map(question, _blocks_in(batches))):
+            hashes = of_key(columns)
+            yield shards.send(columns, hashes, int(hashes.sum()))
+
+    def answer(shard: int, parcels: list[bytes]) -> Batches:
+        place, block, keys, counts = map(np.concatenate, zip(*unpacked(parcels)))
+        codes, distinct = pd.factorize(keys)
+        totals = np.bincount(codes, counts).astype(np.int64)
+        columns = [place, block, totals[codes]]
+        if numbered:
+            # Keys break ties, so that a repeated task gives the same numbers.
+            ranks = np.argsort(np.lexsort((distinct, -totals)))
+            columns.append(ranks[codes] * shards.count + shard + 1)
+        yield shards.send(columns, of_block(columns), shard)
+
+    def gather(_: int, parcels: list[bytes]) -> Batches:
+        place, block, *answers = map(np.concatenate, zip(*unpacked(parcels)))
+        owner, owners = pd.factorize(block)
+        sizes, order = np.bincount(owner), np.empty_like(place)
+        order[starts_of(sizes)[owner] + place] = np.arange(len(place))
+        for number, own in zip(owners, np.split(order, np.cumsum(sizes)[:-1])):
+            totals = pack([column[own] for column in answers])
+            yield pa.record_batch({"block": [number], "totals": [totals]})
+
+    answered = shards.deliver(blocks.mapInArrow(ask, PARCELS), of_key, answer, PARCELS)
+    return shards.deliver(answered, of_block, gather, "block long, totals binary")
+
+
+def _beside(blocks: DataFrame, totals: DataFrame, tokens: int) -> DataFrame:
+    """Each block with its totals. A block is a large row, so a task gets only a few."""
+    parts = _shard_count(blocks.sparkSession, tokens // 4)
+    left, right = (side.repartition(parts, "block") for side in (blocks, totals))
+    return left.join(right.hint("merge"), "block", "left")
+
+
 @dataclass(frozen=True)
 class FrequentSequences:
     """A suffix tree of the frequent sequences. Node 0 is the empty one, which counts all tokens.
@@ -83,24 +199,24 @@ class FrequentSequences:
         length: each node's number of symbols.
         count: each node's occurrences in the training texts.
         suffixes: ``suffixes[n, node]`` is the node of its last ``n`` symbols.
-        all_tokens: the tokens of the whole corpus, held-out texts included.
+        occurrences: about how often the other nodes occur in all, held-out texts included.
     """
 
     keys: np.ndarray
     length: np.ndarray
     count: np.ndarray
     suffixes: np.ndarray
-    all_tokens: int
+    occurrences: int
 
 
-def frequent_sequences(rows: DataFrame, longest: int, share: float) -> FrequentSequences:
+def _frequent_sequences(blocks: DataFrame, longest: int, share: float) -> FrequentSequences:
     """Find every sequence with at least ``share`` of the training tokens, or of all tokens.
 
     Each block of text reports what reaches half that share in it, so a frequent sequence is
     credited with at least half of it in total. At most ``4 / share`` sequences of each length
     can be, start marks aside, which bounds the tree. A second pass counts them exactly.
     """
-    reports = rows.mapInArrow(
+    reports = blocks.mapInArrow(
         partial(_locally_frequent, longest, share / 2),
         "key long, suffix long, length long, trained long, seen long",
     )
@@ -111,8 +227,8 @@ def frequent_sequences(rows: DataFrame, longest: int, share: float) -> FrequentS
     trained, seen = totals.where("length = 0").select("trained", "seen").first() or (0, 0)
     frequent = (F.col("trained") > trained * share / 2) | (F.col("seen") > seen * share / 2)
     found = totals.where(frequent & (F.col("length") > 0)).toArrow().sort_by("key")
-    keys, suffix, length = (
-        np.append(0, found[name].to_numpy()) for name in ("key", "suffix", "length")
+    keys, suffix, length, credited = (
+        np.append(0, found[name].to_numpy()) for name in ("key", "suffix", "length", "seen")
     )
     parent = pd.Index(keys).get_indexer(suffix)
     suffixes = np.tile(np.arange(len(keys)), (longest + 1, 1))
@@ -121,10 +237,9 @@ def frequent_sequences(rows: DataFrame, longest: int, share: float) -> FrequentS
         suffixes[kept] = np.where(length[longer] > kept, parent[longer], longer)
 
     keys = keys.view(np.uint64)
-    counting = partial(_count_known, keys, longest)
-    count = _sum_by_node(rows.where("learn"), counting, len(keys)).astype(np.int64)
+    count = _sum_by_node(blocks, partial(_count_known, keys, longest), len(keys)).astype(np.int64)
     count[ROOT] = trained
-    return FrequentSequences(keys, length.astype(np.int16), count, suffixes, seen)
+    return FrequentSequences(keys, length.astype(np.int16), count, suffixes, int(credited.sum()))
 
 
 def _sum_by_node(rows: DataFrame, partial_sums: Callable, nodes: int) -> np.ndarray:
@@ -142,8 +257,7 @@ def _sum_by_node(rows: DataFrame, partial_sums: Callable, nodes: int) -> np.ndar
 
 def _locally_frequent(longest: int, share: float, batches: Batches) -> Batches:
     names = ["key", "suffix", "length", "trained", "seen"]
-    for chunk in text_chunks(batches, _BLOCK_BYTES):
-        symbols = _Symbols.of(chunk)
+    for symbols in map(_Symbols, _blocks_in(batches)):
         is_token = symbols.place > 0
         all_trained, all_seen = int((is_token & symbols.learn).sum()), int(is_token.sum())
         yield pa.record_batch([[0], [0], [0], [all_trained], [all_seen]], names)
@@ -165,9 +279,9 @@ def _locally_frequent(longest: int, share: float, batches: Batches) -> Batches:
 
 def _count_known(keys: np.ndarray, longest: int, batches: Batches) -> Iterator[np.ndarray]:
     known = pd.Index(keys)
-    for chunk in text_chunks(batches):
-        found = [nodes for _, nodes in _Symbols.of(chunk).walk(known, longest)]
-        yield np.bincount(np.concatenate(found), minlength=len(keys))
+    for symbols in map(_Symbols, _blocks_in(batches)):
+        for ends, nodes in symbols.walk(known, longest):
+            yield np.bincount(nodes[symbols.learn[ends]], minlength=len(keys))
 
 
 @dataclass(frozen=True)
@@ -179,8 +293,9 @@ class CountedTokens:
         state: the node of its longest candidate context in the tree.
         counts: ``counts[n]`` tells how often its word follows the last ``n`` symbols of that
             context.
-        word: the hash of its word, if asked for by context.
+        word: the number of its word, if asked for by context.
         rare: likewise, from one word on, the hash of its context if the tree lacks that, else 0.
+            It is 0 too if a word in the context is too rare for it to be a candidate.
     """
 
     doc_id: np.ndarray
@@ -190,180 +305,163 @@ class CountedTokens:
     word: np.ndarray | None = None
     rare: Sequence[np.ndarray] = ()
 
-    @classmethod
-    def read(cls, parcels: Iterable[bytes], width: int | None = None) -> Iterator[CountedTokens]:
-        for doc_id, learn, state, *counts in unpacked(parcels, width):
-            yield cls(doc_id, learn.astype(bool), state, counts)
-
-    @classmethod
-    def with_words(cls, tree: FrequentSequences, columns: Columns) -> CountedTokens:
-        doc_id, learn, state, *counts, node, rare_word = columns[: _counted_width(tree) + 2]
-        word, rare = _word(tree, node, rare_word), list(_rare_contexts(tree, columns))
-        return cls(doc_id, learn.astype(bool), state, counts, word, rare)
-
 
 class CountedCorpus:
-    """Every token of ``rows`` with its counts, stored for several passes."""
+    """Every token of ``rows`` with its counts, stored for several passes.
+
+    Attributes:
+        tree: the contexts of up to ``longest`` symbols that have ``min_share`` of the tokens and
+            would crowd a shard.
+        candidates: which of its nodes occur ``min_count`` times in the training texts.
+    """
 
-    def __init__(self, rows: DataFrame, tree: FrequentSequences, is_context: np.ndarray) -> None:
-        spark, self._tree = rows.sparkSession, tree
-        shards = max(shuffle_partitions(spark), math.ceil(tree.all_tokens / _SHARD_TOKENS))
-        self._shards = Groups.at_least(shards)
-        route = partial(_route, tree, is_context, self._shards)
-        sent = (rows.mapInArrow(partial(route, turn), PARCELS) for turn in range(_TURNS))
-        count = partial(_count_shard, tree, self._shards)
-        self._parcels = self._in_turns(sent, partial(_shortest_rare, tree), count, PARCELS)
+    def __init__(self, rows: DataFrame, longest: int, min_share: float, min_count: int) -> None:
+        spark, self._min_count = rows.sparkSession, min_count
+        with temporary_settings(spark, _FREE_SHUFFLES), _numbered_blocks(rows) as (blocks, tokens):
+            self._shards = _shard_count(spark, tokens)
+            share = max(min_share, _PART_OF_SHARD / self._shards)
+            self.tree = tree = _frequent_sequences(blocks, longest, share)
+            self.candidates = tree.count >= min_count
+            found = _totals(blocks, partial(_tally_pairs, tree), tree.occurrences)
+            with staged_briefly(found, "pair-totals") as totals:
+                counted = _beside(blocks, totals, tokens).mapInArrow(
+                    partial(_with_counts, tree), f"{_TEXTS}, words binary, counts binary"
+                )
+                self._blocks = stage(counted, "counted-blocks")
 
     def sum_by_node(self, measure: Callable[[CountedTokens], np.ndarray]) -> np.ndarray:
         """Add up what ``measure`` finds for each node of the tree, over all the tokens."""
-        width = _counted_width(self._tree)
+        measures = partial(_per_block, self.tree, self.candidates, measure)
+        return _sum_by_node(self._blocks, measures, len(self.tree.keys))
 
-        def measures(batches: Batches) -> Iterator[np.ndarray]:
-            return map(measure, CountedTokens.read(parcels_in(batches), width))
-
-        return _sum_by_node(self._parcels, measures, len(self._tree.keys))
-
-    def by_context(
+    def sum_by_context(
         self, examine: Callable[[Iterator[CountedTokens]], Batches], schema: str
     ) -> DataFrame:
-        """Store what ``examine`` finds in each shard. No rare context is split between two."""
-        tree = self._tree
+        """What ``examine`` finds among the tokens that may have a rare candidate context.
+
+        No such context is split between two shards. The last column is added up by the others, in
+        one part or a few.
+        """
+        tree, results = self.tree, []
+        turns = _TURNS * Groups.at_least(self._shards).digits
+        shards = Groups.at_least(math.ceil(self._shards / turns))
+        route = partial(_route, tree, self._min_count, shards, turns)
 
         def receive(_: int, parcels: list[bytes]) -> Batches:
-            return examine(map(partial(CountedTokens.with_words, tree), unpacked(parcels)))
+            return examine(map(partial(_arrived, tree), unpacked(parcels)))
 
-        own_turn = F.col("group") % self._shards.base % _TURNS
-        sent = (self._parcels.where(own_turn == turn) for turn in range(_TURNS))
-        return self._in_turns(sent, partial(_shortest_rare_context, tree), receive, schema)
+        for turn in range(turns):
+            sent = self._blocks.mapInArrow(partial(route, turn), PARCELS)
+            found = shards.deliver(sent, partial(_shortest_rare_context, tree), receive, schema)
+            *keys, value = found.columns
+            with temporary_settings(sent.sparkSession, _FREE_SHUFFLES):
+                sums = found.groupBy(*keys).agg(F.sum(value).alias(value))
+                results.append(stage(sums, "context-sums"))
+        return reduce(DataFrame.union, results)
 
     def by_document(
         self, summarise: Callable[[CountedTokens], pa.RecordBatch], schema: str
     ) -> DataFrame:
-        """Bring each document's tokens together again, to be summarised in one part or a few."""
-        shards, width = self._shards, _counted_width(self._tree)
-
-        def send(batches: Batches) -> Batches:
-            for columns in unpacked(parcels_in(batches), width):
-                homes = _document(columns)
-                yield shards.send(columns, homes, int(homes.sum()))
+        """What ``summarise`` makes of each block of whole texts."""
+        summaries = partial(_per_block, self.tree, self.candidates, summarise)
+        return self._blocks.mapInArrow(summaries, schema)
 
-        def receive(_: int, parcels: list[bytes]) -> Batches:
-            return map(summarise, CountedTokens.read(parcels))
 
-        return shards.deliver(self._parcels.mapInArrow(send, PARCELS), _document, receive, schema)
+def _pairs(
+    tree: FrequentSequences, symbols: _Symbols
+) -> tuple[np.ndarray, tuple[np.ndarray, ...], np.ndarray]:
+    """Each token's longest frequent context, and the pairs of any such context and the next word.
 
-    def _in_turns(
-        self, turns: Iterable[DataFrame], hashes_of: Callable, receive: Callable, schema: str
-    ) -> DataFrame:
-        results = []
-        for sent in turns:
-            received = self._shards.deliver(sent, hashes_of, receive, schema)
-            with temporary_settings(sent.sparkSession, _FREE_SHUFFLES):
-                results.append(stage(received, "token-shards"))
-        return reduce(DataFrame.union, results)
+    A pair has a cell, which is its context's length less one and its token, and a key.
+    """
+    longest, frequent = len(tree.suffixes) - 1, np.zeros(len(symbols.codes), np.int32)
+    for ends, nodes in symbols.walk(pd.Index(tree.keys), longest):
+        frequent[ends] = nodes
+    frequent = frequent[symbols.tokens - 1]
+    level, token = np.nonzero(tree.length[frequent] > np.arange(longest, dtype=np.int16)[:, None])
+    word = symbols.numbers[symbols.codes[symbols.tokens[token]]]
+    keys = word * len(tree.keys) + tree.suffixes[level + 1, frequent[token]]
+    return frequent, (level, token), keys
+
+
+def _tally_pairs(tree: FrequentSequences, block: dict) -> Columns:
+    symbols = _Symbols(block)
+    _, (_, token), keys = _pairs(tree, symbols)
+    codes, distinct = pd.factorize(keys, sort=True)
+    trains = symbols.learn[symbols.tokens[token]]
+    return [distinct, np.bincount(codes[trains], minlength=len(distinct))]
+
+
+def _with_counts(tree: FrequentSequences, batches: Batches) -> Batches:
+    """Deal the totals of each block's pairs out to its tokens."""
+    for block in _blocks_in(batches):
+        frequent, cells, keys = _pairs(tree, _Symbols(block))
+        counts = np.zeros((len(tree.suffixes) - 1, len(frequent)), np.int64)
+        if len(keys):
+            (totals,), (codes, _) = unpack(block["totals"]), pd.factorize(keys, sort=True)
+            counts[cells] = totals[codes]
+        kept = {name: [block[name]] for name in ("texts", "codes", "words")}
+        yield pa.record_batch({**kept, "counts": [pack([frequent, *counts])]})
+
+
+def _per_block(
+    tree: FrequentSequences, candidates: np.ndarray, apply: Callable, batches: Batches
+) -> Iterator:
+    state_of = np.zeros(len(tree.keys), np.int64)
+    for suffix in tree.suffixes:
+        state_of = np.where(candidates[suffix], suffix, state_of)
+    for block in _blocks_in(batches):
+        symbols, (frequent, *counts) = _Symbols(block), unpack(block["counts"])
+        learn, totals = symbols.learn[symbols.tokens], symbols.totals[symbols.codes[symbols.tokens]]
+        state = state_of[frequent]
+        yield apply(CountedTokens(symbols.token_documents, learn, state, [totals, *counts]))
 
 
 def _route(
-    tree: FrequentSequences, is_context: np.ndarray, shards: Groups, turn: int, batches: Batches
+    tree: FrequentSequences, min_count: int, shards: Groups, turns: int, turn: int, batches: Batches
 ) -> Batches:
-    """Send each token of a turn with its state, its longest frequent sequence and its word if rare.
+    """Send each token of a turn with its counts, its word and the words before its state.
 
-    The words of its context that lie beyond the tree follow, each as a node or else as a hash.
+    No context occurs more often than a part of it, so one is followed no further than its first
+    word or frequent suffix that falls short of ``min_count``.
     """
-    known, longest = pd.Index(tree.keys), len(tree.suffixes) - 1
-    context_of = np.zeros(len(tree.keys), np.int32)
-    for suffix in tree.suffixes:
-        context_of = np.where(is_context[suffix], suffix, context_of).astype(np.int32)
-    word_of = tree.suffixes[1].astype(np.int32)
-
-    for chunk in text_chunks(batches, _BLOCK_BYTES):
-        symbols = _Symbols.of(chunk)
-        frequent = np.zeros(len(symbols.hashes), np.int32)
-        for ends, nodes in symbols.walk(known, longest):
-            frequent[ends] = nodes
-        tokens = np.flatnonzero(symbols.place)
-        doc_id = np.repeat(chunk["doc_id"].to_numpy(), symbols.lengths - 1)
-        state, rare_word = context_of[frequent[tokens - 1]], symbols.hashes * (frequent == ROOT)
-        columns = [doc_id, symbols.learn[tokens], state, frequent[tokens], rare_word[tokens]]
-        hashes = _shortest_rare(tree, columns)
-        due = np.flatnonzero(hashes % np.uint64(shards.base) % np.uint64(_TURNS) == turn)
-        if not len(due):
-            continue
-        tokens, state, columns = tokens[due], state[due], [column[due] for column in columns]
-        # If the tree has a longer context than the state, no longer one can be a candidate.
-        depth, most = tree.length[state], symbols.place[tokens] * (state == frequent[tokens - 1])
-        for back in range(1, longest):
-            earlier, wanted = np.maximum(tokens - back, 0), (depth < back) & (back <= most)
-            columns += [word_of[frequent[earlier]] * wanted, rare_word[earlier] * wanted]
-        yield shards.send(columns, hashes[due], int(_document([doc_id[:1]])[0]))
-
-
-def _counted_width(tree: FrequentSequences) -> int:
-    """How many columns of a counted token come before its words."""
-    return 2 + len(tree.suffixes)
-
-
-def _rare_contexts(tree: FrequentSequences, counted: Columns) -> Iterator[np.ndarray]:
-    """From one word on: the hash of each token's context if the tree lacks it, else 0."""
-    keys, earlier = tree.keys[counted[2]], counted[_counted_width(tree) + 2 :]
-    for node, rare_word in zip(earlier[::2], earlier[1::2]):
-        word = _word(tree, node, rare_word)
-        keys = np.where(word != 0, chain(keys, word), keys)
-        yield keys * (word != 0)
-
-
-def _shortest_rare_context(tree: FrequentSequences, counted: Columns) -> np.ndarray:
-    """The hash that picks a counted token's shard. Without a rare context its document decides."""
-    hashes = _document(counted)
-    for keys in reversed(list(_rare_contexts(tree, counted))):
-        hashes = np.where(keys != 0, keys, hashes)
-    return hashes
-
-
-def _document(columns: Columns) -> np.ndarray:
-    return scramble(columns[0].view(np.uint64))
-
-
-def _word(tree: FrequentSequences, frequent: np.ndarray, rare_word: np.ndarray) -> np.ndarray:
-    return tree.keys[tree.suffixes[1]][frequent] + rare_word.view(np.uint64)
-
-
-def _shortest_rare(tree: FrequentSequences, columns: Columns) -> np.ndarray:
-    """The hash that picks a token's shard. If the tree has all its counts, its document decides."""
-    doc_id, _, state, frequent, rare_word = columns[:5]
-    depth = tree.length[frequent]
-    context = np.where(depth > tree.length[state], doc_id, tree.suffixes[depth, state])
-    return chain(_word(tree, frequent, rare_word), context)
-
-
-def _count_shard(
-    tree: FrequentSequences, shards: Groups, shard: int, parcels: list[bytes]
-) -> Batches:
-    """Tally the shard's rare sequences, then send every token on with its counts."""
-    distinct, totals = np.zeros(0, np.uint64), np.zeros(0)
-    for columns in unpacked(parcels, 5):
-        training = np.flatnonzero(columns[1])
-        seen = [keys for *_, keys in _lookups(tree, [column[training] for column in columns])]
-        codes, distinct = pd.factorize(np.concatenate([distinct, *seen]))
-        totals = np.bincount(codes, np.append(totals, np.ones(len(codes) - len(totals))))
-    known, totals = pd.Index(distinct), np.append(totals, 0).astype(np.int64)
-
-    for columns in unpacked(parcels):
-        counts = []
-        for depth, (inside, rare, keys) in enumerate(_lookups(tree, columns)):
-            counts.append(np.zeros_like(columns[0]))
-            counts[-1][inside] = tree.count[tree.suffixes[depth + 1]][columns[3][inside]]
-            counts[-1][rare] = totals[known.get_indexer(keys)]
-        counted = [*columns[:3], *counts, tree.suffixes[1][columns[3]], *columns[4:]]
-        yield shards.send(counted, _shortest_rare_context(tree, counted), shard)
-
-
-def _lookups(tree: FrequentSequences, columns: Columns) -> Iterator[tuple[np.ndarray, ...]]:
-    """Per context length: the tokens that have it, those that the tree lacks, and their keys."""
-    _, _, state, frequent, rare_word = columns[:5]
-    word = _word(tree, frequent, rare_word)
-    deepest, counted = tree.length[state], tree.length[frequent]
-    for depth, context in enumerate(tree.suffixes[:-1]):
-        inside = deepest >= depth
-        rare = np.flatnonzero(inside & (counted <= depth))
-        yield np.flatnonzero(inside), rare, chain(word[rare], context[state[rare]])
+    longest = len(tree.suffixes) - 1
+    can_grow = (tree.count >= min_count) & (tree.length < longest)
+
+    def due_in(block: dict) -> Columns:
+        symbols, (state, *counts) = _Symbols(block), unpack(block["counts"])
+        usable = (symbols.numbers * (symbols.totals >= min_count))[symbols.codes]
+        at, depth = symbols.tokens, tree.length[state]
+        beyond = usable[at - depth - 1]
+        hashes = chain(tree.keys[state], beyond)
+        has_turn = (hashes >> np.uint64(48)).astype(np.uint16) % turns == turn
+        has_more = can_grow[state] & (beyond > 0) & (depth < symbols.place[at])
+        due = np.flatnonzero(has_turn & has_more)
+        at, depth = at[due], depth[due]
+        code, place, reached = symbols.codes[at], symbols.place[at], np.ones(len(due), bool)
+        columns = [symbols.token_documents[due], symbols.learn[at], state[due]]
+        columns += [symbols.totals[code], *(count[due] for count in counts), symbols.numbers[code]]
+        for back in range(1, longest + 1):
+            earlier = usable[np.maximum(at - back, 0)]
+            reached &= (back <= place) & (earlier > 0)
+            columns.append(earlier * (reached & (depth < back)))
+        return [*columns, hashes[due]]
+
+    for *columns, hashes in joined(map(due_in, _blocks_in(batches))):
+        yield shards.send(columns, hashes, int(hashes.sum()))
+
+
+def _arrived(tree: FrequentSequences, columns: Columns) -> CountedTokens:
+    doc_id, learn, state, *rest = columns
+    counts, (word, *before) = rest[: len(tree.suffixes)], rest[len(tree.suffixes) :]
+    keys, rare = tree.keys[state], []
+    for earlier in before:
+        keys = np.where(earlier > 0, chain(keys, earlier), keys)
+        rare.append(keys * (earlier > 0))
+    return CountedTokens(doc_id, learn.astype(bool), state, counts, word, rare)
+
+
+def _shortest_rare_context(tree: FrequentSequences, columns: Columns) -> np.ndarray:
+    """The hash that picks a sent token's shard."""
+    rare = _arrived(tree, columns).rare
+    return reduce(lambda shorter, longer: np.where(shorter != 0, shorter, longer), rare)

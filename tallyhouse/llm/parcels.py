@@ -39,6 +39,10 @@ class Groups:
         digits = max(1, math.ceil(math.log(count, MOST_RECIPIENTS)))
         return cls(math.ceil(count ** (1 / digits)), digits)
 
+    @property
+    def count(self) -> int:
+        return self.base**self.digits
+
     def send(
         self, columns: Columns, hashes: np.ndarray, sender: int, digit: int = 0
     ) -> pa.RecordBatch:
@@ -47,9 +51,9 @@ class Groups:
         wanted = (hashes // np.uint64(unit) % np.uint64(self.base)).astype(np.uint16)
         order, (values, sizes) = np.argsort(wanted, kind="stable"), tally(wanted)
         shares = zip(*(np.split(column[order], np.cumsum(sizes)[:-1]) for column in columns))
-        others = sender % self.base**self.digits - sender // unit % self.base * unit
+        others = sender % self.count - sender // unit % self.base * unit
         groups = others + unit * values.astype(np.int32)
-        return pa.record_batch({"group": groups, "parcel": list(map(_pack, shares))})
+        return pa.record_batch({"group": groups, "parcel": list(map(_parcel, shares))})
 
     def deliver(
         self,
@@ -75,7 +79,7 @@ class Groups:
         ) -> Iterator[pa.RecordBatch]:
             return receive(key[0].as_py(), list(parcels_in(batches)))
 
-        spread = parcels.repartitionById(self.base**self.digits, "group")
+        spread = parcels.repartitionById(self.count, "group")
         return spread.groupBy("group").applyInArrow(run, schema)
 
 
@@ -83,47 +87,63 @@ def parcels_in(batches: Batches) -> Iterator[bytes]:
     return (parcel.as_py() for batch in batches for parcel in batch["parcel"])
 
 
-def unpacked(parcels: Iterable[bytes], first: int | None = None) -> Iterator[Columns]:
-    """The parcels' columns, or only the ``first`` few, joined up in runs of bounded size."""
+def unpacked(parcels: Iterable[bytes]) -> Iterator[Columns]:
+    """The parcels' columns, joined up in runs of bounded size."""
+    return joined(map(_opened, parcels))
+
+
+def joined(parts: Iterable[Columns]) -> Iterator[Columns]:
+    """The rows of all parts, in runs of bounded size of which none is empty."""
     waiting, size = [], 0
-    for parcel in parcels:
-        waiting.append(_unpack(parcel, first))
-        size += len(waiting[-1][0]) * len(waiting[-1])
+    for columns in parts:
+        waiting.append(columns)
+        size += len(columns[0]) * len(columns)
         if size >= _UNPACKED_AT_ONCE:
-            yield list(map(np.concatenate, zip(*waiting)))
-            waiting, size = [], 0
-    if waiting:
+            columns, waiting, size = list(map(np.concatenate, zip(*waiting))), [], 0
+            yield columns
+    if size:
         yield list(map(np.concatenate, zip(*waiting)))
 
 
-def _pack(columns: Sequence[np.ndarray]) -> bytes:
-    """Per column: which values are not 0, and their first bytes, second bytes and so on.
+def _parcel(columns: Sequence[np.ndarray]) -> bytes:
+    """The first column holds ids, of which only the steps are kept, signed in the low bit."""
+    steps = np.diff(columns[0], prepend=0)
+    return pack([(steps << 1) ^ (steps >> 63), *columns[1:]])
+
+
+def _opened(parcel: bytes) -> Columns:
+    steps, *others = unpack(parcel)
+    sizes = (steps.view(np.uint64) >> np.uint64(1)).view(np.int64)
+    return [np.cumsum(sizes ^ -(steps & 1)), *others]
+
 
-    The first column holds ids, of which only the steps are kept.
-    """
+def pack(columns: Sequence[np.ndarray]) -> bytes:
+    """Per column: which values are not 0, and their first bytes, second bytes and so on."""
     layout, parts = [len(columns), len(columns[0])], []
-    for column in (np.diff(columns[0], prepend=0), *columns[1:]):
+    for column in columns:
         present = column != 0
-        values = column.compress(present).astype("<u8")
+        values = (column if present.all() else column.compress(present)).astype("<u8")
         width = (int(values.max(initial=0)).bit_length() + 7) // 8
-        planes = values.view(np.uint8).reshape(-1, 8)[:, :width].T
+        planes = values.view(np.uint8).reshape(-1, 8)[:, :width].T.copy()
         parts.append(pa.compress(np.packbits(present).tobytes() + planes.tobytes(), "zstd", True))
         layout += [len(values), width, len(parts[-1])]
     return b"".join([np.array(layout, "<u4").tobytes(), *parts])
 
 
-def _unpack(parcel: bytes, first: int | None) -> Columns:
-    count, length = np.frombuffer(parcel, "<u4", 2).tolist()
-    layout = np.frombuffer(parcel, "<u4", 3 * count, offset=8)
+def unpack(packed: bytes) -> Columns:
+    count, length = np.frombuffer(packed, "<u4", 2).tolist()
+    layout = np.frombuffer(packed, "<u4", 3 * count, offset=8)
     columns, offset, mask_bytes = [], 8 + layout.nbytes, (length + 7) // 8
-    for present, width, size in layout.reshape(-1, 3)[:first].tolist():
-        plain = pa.decompress(parcel[offset : offset + size], mask_bytes + present * width, "zstd")
+    for present, width, size in layout.reshape(-1, 3).tolist():
+        plain = pa.decompress(packed[offset : offset + size], mask_bytes + present * width, "zstd")
         plain = np.frombuffer(plain, np.uint8)
         values = np.zeros((present, 8), np.uint8)
         for number, plane in enumerate(plain[mask_bytes:].reshape(width, present)):
             values[:, number] = plane
-        column = np.zeros(length, np.int64)
-        column[np.unpackbits(plain, count=length).view(bool).nonzero()] = values.view("<i8").ravel()
+        column = values = values.view("<i8").ravel()
+        if present < length:
+            column = np.zeros(length, np.int64)
+            column[np.unpackbits(plain, count=length).view(bool).nonzero()] = values
         columns.append(column)
         offset += size
-    return [np.cumsum(columns[0]), *columns[1:]]
+    return columns

@@ -23,13 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import texts
-from tallyhouse.llm.ngrams import (
-    ROOT,
-    CountedCorpus,
-    CountedTokens,
-    FrequentSequences,
-    frequent_sequences,
-)
+from tallyhouse.llm.ngrams import ROOT, CountedCorpus, CountedTokens, FrequentSequences
 from tallyhouse.llm.words import chain
 
 _ROOT_PSEUDO_COUNT = 0.5
@@ -43,7 +37,8 @@ class TreeSettings:
 
     Attributes:
         max_depth: the most words in a context.
-        min_share: contexts with this share of the tokens go to every task. It changes no result.
+        min_share: contexts with this share of the tokens go to every task, if they would crowd a
+            shard. It changes no result.
         min_count: the least number of training tokens that a context precedes.
         min_divergence: the least divergence from the shorter context, in nats per token. It is
             estimated with each token left out in turn, since the plain estimate is positive for any
@@ -76,16 +71,16 @@ def score_texts(
     rows each count in training, and add up to one result row.
     """
     rows = texts(docs, F.coalesce(learn, F.lit(False)).alias("learn"))
-    tree = frequent_sequences(rows, settings.max_depth + 1, settings.min_share)
+    corpus = CountedCorpus(rows, settings.max_depth, settings.min_share, settings.min_count)
+    tree, candidates = corpus.tree, corpus.candidates
     train_tokens, nodes = int(tree.count[ROOT]), len(tree.keys)
-    candidates = (tree.count >= settings.min_count) & (tree.length <= settings.max_depth)
-    corpus = CountedCorpus(rows, tree, candidates)
 
     followers = np.rint(corpus.sum_by_node(partial(_count_followers, tree)))
     model = _Model(tree, followers, settings.discount, retained=candidates)
-    tested = corpus.by_context(partial(_test_shard, model, settings), _GAINS)
-    node, gain = tested.where("of_node").groupBy("id").sum("gain").toArrow().columns
-    gains = np.bincount(node.to_numpy(), gain.to_numpy(), nodes)
+    own_gains = corpus.sum_by_node(lambda tokens: model.held_back(tokens)[0])
+    tested = corpus.sum_by_context(partial(_test_shard, model, settings), _GAINS)
+    node, gain = tested.where("of_node").select("id", "gain").toArrow().columns
+    gains = own_gains + np.bincount(node.to_numpy(), gain.to_numpy(), nodes)
     retained = np.zeros(nodes, bool)
     retained[tree.suffixes[:, candidates & (gains > settings.min_divergence * tree.count)]] = True
 
@@ -127,8 +122,7 @@ def _test_shard(
     """
     gains, parts = np.zeros(len(model.retained)), []
     for tokens in shard:
-        own_gains, held_back = model.held_back(tokens)
-        gains += own_gains
+        _, held_back = model.held_back(tokens)
         known = (tokens.doc_id, tokens.state, tokens.learn, tokens.word)
         parts.append((*known, held_back, model.chances(tokens), *tokens.rare))
     doc_id, state, learn, word, held_back, chance, *rare = map(np.concatenate, zip(*parts))
@@ -165,12 +159,12 @@ def _rare_levels(
 
     ``held_back`` and ``chance`` are those after the frequent contexts, without the token and with.
     """
-    held_back, chance = held_back.copy(), chance.copy()
+    held_back, chance, can_grow = held_back.copy(), chance.copy(), np.ones(len(word), bool)
     for keys in rare:
-        which = np.flatnonzero(keys)
+        which = np.flatnonzero(can_grow & (keys != 0))
         context, _ = pd.factorize(keys[which])
         total = np.bincount(context, learn[which])
-        often = total[context] >= settings.min_count
+        can_grow[which] = often = total[context] >= settings.min_count
         which, context = which[often], context[often]
         trains, (pair, _) = learn[which], pd.factorize(chain(keys[which], word[which]))
         counts = np.bincount(pair, trains)[pair]

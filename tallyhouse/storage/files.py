@@ -30,6 +30,10 @@ class SharedPath:
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
+    def remove(self) -> None:
+        """Remove this folder with all that it holds. Only for one that the caller has just made."""
+        self._system.delete(self._path, True)
+
     def child_names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():

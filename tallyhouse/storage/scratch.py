@@ -55,6 +55,17 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     return store(rows, new_folder(rows.sparkSession, label))
 
 
+@contextmanager
+def staged_briefly(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Stage ``rows`` for the actions in a ``with`` block, then remove the folder made for them."""
+    folder = new_folder(rows.sparkSession, label)
+    staged = store(rows, folder)
+    try:
+        yield staged
+    finally:
+        SharedPath(rows.sparkSession, folder).remove()
+
+
 def store(rows: DataFrame, path: str, replace: bool = False) -> DataFrame:
     """Write ``rows`` as a new Parquet table, or in place of an earlier one, and return it."""
     if replace:

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import parcels
 from tallyhouse.llm.queries import language_model_scores
 from tallyhouse.llm.suffix_tree import TreeSettings, score_texts
+from tallyhouse.storage.scratch import scratch_root
 from tests.llm.corpora import documents, lowered_words, named, odd_rows, prose
 
 
@@ -104,6 +106,15 @@ def test_a_passage_of_rare_words_is_learned_however_small_its_share(spark, min_s
     assert dict(scored.select("doc_id", "score").collect()) == pytest.approx(expected)
 
 
+def test_a_corpus_of_rare_words_is_stored_in_less_space_than_its_text(spark):
+    chance, scratch = random.Random(3), Path(scratch_root(spark))
+    rows, earlier = [(n, prose(chance, 500)) for n in range(400)], set(scratch.iterdir())
+    scored = score_texts(documents(spark, rows), F.lit(True), TreeSettings(min_share=0.01))
+    assert scored.agg(F.sum("n_tokens")).first()[0] == 400 * 501
+    parts = [part for made in set(scratch.iterdir()) - earlier for part in made.glob("part-*")]
+    assert 0 < sum(part.stat().st_size for part in parts) < sum(len(text) for _, text in rows)
+
+
 def test_contexts_help_on_held_out_documents(spark, medium_shop):
     held_out = language_model_scores(spark, medium_shop).where("held_out")
     base, score = held_out.agg(F.sum("base_score"), F.sum("score")).first()

@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyhouse.storage import scratch, tables
+from tallyhouse.storage.files import SharedPath
 from tallyhouse.storage.tables import Journal, KeyedTable, Tally
 from tallyhouse.storage.typed_text import read_csv, write_csv
 from tests.support import assert_same_rows, executed_plan, rows_of, rows_scanned
@@ -21,6 +22,14 @@ def test_scratch_space_lies_in_the_configured_folder(spark):
     assert all(root in path for path in scratch.stage(spark.range(3), "numbers").inputFiles())
 
 
+def test_a_table_staged_briefly_goes_with_its_block_and_others_stay(spark):
+    kept, root = scratch.stage(spark.range(3), "numbers"), scratch.scratch_root(spark)
+    earlier = SharedPath(spark, root).child_names()
+    with scratch.staged_briefly(spark.range(5), "numbers") as brief:
+        assert brief.count() == 5
+    assert SharedPath(spark, root).child_names() == earlier and kept.count() == 3
+
+
 def test_a_cluster_must_name_its_scratch_folder():
     cluster = Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
