@@ -16,7 +16,7 @@ from tallyhouse.llm.extraction import extract_text
 from tallyhouse.llm.licenses import find_licenses
 from tallyhouse.llm.mixing import Mixture, cyclic_weights
 from tallyhouse.llm.near_dedup import near_duplicates
-from tallyhouse.llm.secrets import KNOWN_SHAPES, RANDOM, secret_spans
+from tallyhouse.llm.secrets import KNOWN_SHAPES, RANDOM, secret_spans, text_version
 from tallyhouse.llm.sharding import assign_shards
 from tallyhouse.llm.suffix_tree import score_texts
 from tallyhouse.llm.toxicity import ToxicityModel, fit_toxicity
@@ -91,12 +91,17 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per document: counts and a digest of the secrets of known shape, and all secret spans."""
+    """Per document: counts and a digest of the secrets of known shape, and all secret spans.
+
+    Each span is a whole match, so that of an assignment begins with its name.
+    """
     docs = read_table(spark, sf_dir, "documents")
     known = [shape.kind for shape in KNOWN_SHAPES]
     rank = F.array_position(F.lit([*known, RANDOM]), F.col("kind"))
-    in_order = F.sort_array(F.collect_list(F.struct("start", rank, "kind", "end")))
-    found = secret_spans(docs).groupBy("doc_id").agg(in_order.alias("found"))
+    span = F.struct(F.col("match_start").alias("start"), rank, "kind", "end")
+    in_order = F.sort_array(F.collect_list(span))
+    found = secret_spans(docs).groupBy("doc_id", "version").agg(in_order.alias("found"))
+    rows = texts(docs).withColumn("version", text_version())
 
     def spans_of(*kinds: str) -> Column:
         return F.filter(F.coalesce("found", F.array()), lambda span: span["kind"].isin(*kinds))
@@ -105,7 +110,7 @@ def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
         parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(parts, ",")
 
-    return texts(docs).join(found, "doc_id", "left").select(
+    return rows.join(found, ["doc_id", "version"], "left").select(
         "doc_id",
         *(F.size(spans_of(kind)).cast("long").alias(f"n_{kind}") for kind in known),
         F.sha2(listed(spans_of(*known)), 256).alias("base_sha256"),

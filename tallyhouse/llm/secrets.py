@@ -54,10 +54,11 @@ def secret_spans(
 ) -> DataFrame:
     """One row per secret: ``doc_id``, ``kind``, ``start``, ``end``, ``encoding`` and ``p_value``.
 
-    A span covers only the value, in code points from 0 with the end excluded. Spans of different
-    kinds may overlap. Tokens that pass for random have the kind ``random``, and only they have an
-    encoding and a p-value. Texts without secrets, null and empty ones too, give no row. Repeated
-    rows give their spans once.
+    That span covers only the value, in code points from 0 with the end excluded. The whole match,
+    with the name of an assignment, begins at ``match_start``. Spans of different kinds may overlap.
+    Tokens that pass for random have the kind ``random``, and only they have an encoding and a
+    p-value. Texts without secrets, null and empty ones too, give no row. Repeated rows give their
+    spans once, and ``version`` is the ``text_version`` that tells differing texts of one id apart.
     """
     tokens = Shape(RANDOM, f"[A-Za-z0-9+/_-]{{{shortest_token},}}")
     matches = _matches(texts(docs), [*shapes, tokens])
@@ -68,12 +69,22 @@ def secret_spans(
     secrets = spans.where(~is_token).unionByName(
         still_random(spans.where(is_token), false_discovery_rate)
     )
-    start = F.col("end") - F.col("length")
     return secrets.select(
-        "doc_id", "kind", start.alias("start"), "end", "encoding", F.exp("log_p").alias("p_value")
+        "doc_id",
+        "kind",
+        (F.col("end") - F.col("length")).alias("start"),
+        "end",
+        "encoding",
+        F.exp("log_p").alias("p_value"),
+        (F.col("end") - F.col("match_length")).alias("match_start"),
+        "version",
     )
 
 
+def text_version() -> Column:
+    return F.xxhash64("text")
+
+
 def _matches(rows: DataFrame, shapes: Sequence[Shape]) -> DataFrame:
     """Each match's ``value``, with its ``number`` in the text and the ``step`` to its end."""
 
@@ -89,7 +100,7 @@ def _matches(rows: DataFrame, shapes: Sequence[Shape]) -> DataFrame:
 
     shortest = F.create_map(*(F.lit(part) for s in shapes for part in (s.kind, s.shortest)))
     return (
-        rows.withColumn("version", F.xxhash64("text"))
+        rows.withColumn("version", text_version())
         .select("doc_id", "version", F.inline(F.array(*map(matches_of, shapes))))
         .select("doc_id", "version", "kind", F.posexplode("pieces").alias("number", "piece"))
         .where(F.col("piece.match").isNotNull())
@@ -101,6 +112,7 @@ def _matches(rows: DataFrame, shapes: Sequence[Shape]) -> DataFrame:
             "piece.value",
             (F.length("piece.before") + F.length("piece.match")).alias("step"),
             F.length("piece.value").alias("length"),
+            F.length("piece.match").alias("match_length"),
             (F.length("piece.value") >= shortest[F.col("kind")]).alias("long_enough"),
         )
     )
@@ -113,5 +125,5 @@ def _located(matches: DataFrame) -> DataFrame:
         matches.distinct()
         .withColumn("end", F.sum("step").over(in_text))
         .where("long_enough")
-        .select("doc_id", "kind", "end", "length", "encoding", "log_p")
+        .select("doc_id", "version", "kind", "end", "length", "match_length", "encoding", "log_p")
     )

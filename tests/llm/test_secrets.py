@@ -36,7 +36,7 @@ ORDINARY_TOKENS = (
 
 def by_regex(text):
     return sorted(
-        (match.start(group), rank, kind, match.end())
+        (match.start(), rank, kind, match.end())
         for rank, (kind, pattern, group, shortest) in enumerate(KINDS)
         for match in pattern.finditer(text)
         if len(match[group]) >= shortest
@@ -60,6 +60,22 @@ def test_known_shapes_have_the_offsets_that_python_finds(spark, tmp_path):
         assert [span for span in row.spans.split(",") if span and "random" not in span] == spans
 
 
+def test_the_scan_lists_whole_matches_and_the_operator_also_locates_values(spark, tmp_path):
+    docs = documents(spark, [(1, "🧾 token = '" + "0f" * 12)])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    (row,) = secret_scan(spark, str(tmp_path)).collect()
+    assert row.base_sha256 == hashlib.sha256(b"assign:2:35,hex:11:35").hexdigest()
+    (span,) = secret_spans(docs).where("kind = 'assign'").collect()
+    assert (span.match_start, span.start, span.end) == (2, 11, 35)
+
+
+def test_differing_texts_of_one_id_each_keep_their_own_secrets(spark, tmp_path):
+    rows = [(1, "passwd=abcdef"), (1, "my secret: qwerty"), (1, "nothing")]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = secret_scan(spark, str(tmp_path)).select("n_assign", "spans").collect()
+    assert sorted(found) == [(0, ""), (1, "assign:0:13"), (1, "assign:3:17")]
+
+
 def test_random_keys_are_found_and_ordinary_tokens_are_not(spark):
     chance = random.Random(2)
     keys = [
