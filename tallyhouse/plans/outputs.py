@@ -43,11 +43,15 @@ class RunFolder:
 
     Saving replaces the outputs named above and touches nothing else in the folder. From ``begin``
     to ``finish`` readers are refused, so they never see a mix of two runs.
+
+    A ``compression`` such as ``gzip`` applies to the two outputs that grow with the orders. Readers
+    need not know of it.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, compression: str | None = None) -> None:
         self.spark = spark
         self.path = path
+        self._compression = compression
         self._status = SharedPath(spark, f"{path}/_STATUS")
 
     def begin(self) -> None:
@@ -58,11 +62,14 @@ class RunFolder:
         write_csv(daily.repartition(1).sortWithinPartitions("date"), f"{self.path}/{SUMMARY}")
 
     def save_flagged_orders(self, flagged: DataFrame) -> None:
-        write_csv(flagged, f"{self.path}/{ANOMALIES}")
+        write_csv(flagged, f"{self.path}/{ANOMALIES}", self._compression)
 
     def save_report(self, overview: DataFrame, details: DataFrame) -> None:
-        parts = {OVERVIEW: overview, DETAILS: details}
-        concurrently(self.spark, lambda name: write_json(parts[name], f"{self.path}/{name}"), parts)
+        parts = (
+            (overview, f"{self.path}/{OVERVIEW}"),
+            (details, f"{self.path}/{DETAILS}", self._compression),
+        )
+        concurrently(self.spark, lambda part: write_json(*part), parts)
 
     def save_problems(self, intakes: Sequence[Intake]) -> None:
         """List what the ``intakes`` left out. A run without any empties an earlier run's lists."""

@@ -38,7 +38,9 @@ class _Request(NamedTuple):
     rejection: str | None
 
 
-def run_requests(requests: DataFrame, books: Books, output_folder: str) -> DataFrame:
+def run_requests(
+    requests: DataFrame, books: Books, output_folder: str, compression: str | None = "gzip"
+) -> DataFrame:
     """Validate and run every request, and return one row each with its status and counts.
 
     ``requests`` has ``run_id``, ``date_from``, ``date_to``, ``offhours`` and ``weekend``. A run's
@@ -46,6 +48,8 @@ def run_requests(requests: DataFrame, books: Books, output_folder: str) -> DataF
     ``requests.json``. A malformed request is ``rejected`` with a ``reason`` and costs no data work.
 
     The feeds are cleaned and joined once for all runs, since no option changes an order's totals.
+    Every run spells out its flagged orders twice, which soon outgrows the feeds many times over,
+    so those files are compressed unless ``compression`` is ``None``.
     """
     spark = requests.sparkSession
     outcomes = Journal(spark, new_folder(spark, "outcomes"), _OUTCOME_SCHEMA)
@@ -55,7 +59,7 @@ def run_requests(requests: DataFrame, books: Books, output_folder: str) -> DataF
         held(with_totals(books.orders, totals.drop(*report.ROW_COUNTS))) as view,
     ):
         for number, batch in enumerate(_validated_batches(requests)):
-            rows = _serve(batch, view, row_counts, output_folder)
+            rows = _serve(batch, view, row_counts, output_folder, compression)
             outcomes.append(number, spark.createDataFrame(rows, _OUTCOME_SCHEMA))
     write_json(outcomes.read(), f"{output_folder}/requests.json")
     return read_json(spark, f"{output_folder}/requests.json")
@@ -80,7 +84,11 @@ def _validate(row: Row) -> _Request:
 
 
 def _serve(
-    batch: Sequence[_Request], view: DataFrame, row_counts: DataFrame, output_folder: str
+    batch: Sequence[_Request],
+    view: DataFrame,
+    row_counts: DataFrame,
+    output_folder: str,
+    compression: str | None,
 ) -> list[tuple]:
     spark = view.sparkSession
     fences = _fences_by_range(view, [request.options for request in batch if request.options])
@@ -91,7 +99,7 @@ def _serve(
             return (run_id, "rejected", rejection, *(None for _ in _COUNTS))
         dates = options.earliest, options.latest
         checked = apply_rules(view.where(is_within(*dates)), fences[dates], options)
-        folder = RunFolder(spark, f"{output_folder}/run_{run_id}")
+        folder = RunFolder(spark, f"{output_folder}/run_{run_id}", compression)
         list(save_outputs(checked, row_counts, folder, options))
         saved = folder.overview().select("metadata.*", "anomaly_counts.*")
         return (run_id, "done", None, *saved.select(*_COUNTS).first())

@@ -23,19 +23,20 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# A CSV file with quoted line breaks cannot be split for reading, so no part may grow large.
+# A compressed file, or a CSV file with quoted line breaks, cannot be split for reading, so no part
+# may grow large.
 _RECORDS_PER_PART = 2_000_000
 _NESTED = (ArrayType, MapType, StructType)
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, compression: str | None = None) -> None:
     """Write or replace a CSV output. Lists become JSON text; null and empty text are both empty."""
     SharedPath(rows.sparkSession, path).check_replaceable()
     text = rows.select(*(_encode(field).alias(field.name) for field in rows.schema))
     # A lone carriage return is not quoted otherwise, and most readers would end the record there.
     has_text = any(kind == "string" for _, kind in rows.dtypes)
     writer = text.write.options(**_CSV_DIALECT, maxRecordsPerFile=_RECORDS_PER_PART)
-    writer.csv(path, mode="overwrite", quoteAll=has_text)
+    writer.csv(path, mode="overwrite", quoteAll=has_text, compression=compression)
     _schema_file(rows.sparkSession, path).write_text(rows.schema.json())
 
 
@@ -49,10 +50,11 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     return text.select(*(_decode(field).alias(field.name) for field in schema))
 
 
-def write_json(rows: DataFrame, path: str) -> None:
+def write_json(rows: DataFrame, path: str, compression: str | None = None) -> None:
     """Write or replace a JSON Lines output. Missing values are kept as JSON nulls."""
     SharedPath(rows.sparkSession, path).check_replaceable()
-    rows.write.json(path, mode="overwrite", ignoreNullFields=False)
+    writer = rows.write.options(maxRecordsPerFile=_RECORDS_PER_PART)
+    writer.json(path, mode="overwrite", ignoreNullFields=False, compression=compression)
     _schema_file(rows.sparkSession, path).write_text(rows.schema.json())
 
 

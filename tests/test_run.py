@@ -1,6 +1,7 @@
 """The whole job: its inputs, its saved files, reruns and the command line."""
 
 import csv
+import gzip
 import json
 from datetime import datetime
 from decimal import Decimal
@@ -182,6 +183,22 @@ def test_each_request_equals_a_run_of_its_own(spark, tmp_path):
         assert_same_rows(rows_of(saved.details()), rows_of(order_details(checked)))
 
 
+def test_requested_runs_save_the_same_lines_in_a_fraction_of_the_space(spark, tmp_path):
+    schema = "run_id LONG, date_from STRING, date_to STRING, offhours STRING, weekend BOOLEAN"
+    requests = spark.createDataFrame([(1, None, None, "8:00-8:00", True)], schema)
+    books = books_of(spark, [order(number) for number in range(2000)])
+    run_requests(requests, books, f"{tmp_path}/small")
+    run_requests(requests, books, f"{tmp_path}/plain", compression=None)
+    for output in ("anomalies.csv", "report.json/detailed_anomalies"):
+        small, plain = (
+            b"".join(part.read_bytes() for part in tmp_path.glob(f"{name}/run_1/{output}/part-*"))
+            for name in ("small", "plain")
+        )
+        assert len(small) < len(plain) / 5
+        assert sorted(gzip.decompress(small).splitlines()) == sorted(plain.splitlines())
+    assert RunFolder(spark, f"{tmp_path}/small/run_1").flagged_orders().count() == 2000
+
+
 def books_from_scan(rows):
     """Pool scanned rows by hand, as the upload jobs should."""
 
