@@ -3,27 +3,40 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.books import Books
 from tallyhouse.feeds import FEEDS, ORDERS, PAYMENTS, REFUNDS, Feed
 from tallyhouse.functions.money import FENCE
+from tallyhouse.functions.text import fingerprint
 from tallyhouse.incremental.amounts import AmountIndex
 from tallyhouse.incremental.intake import DeliveredRows
 from tallyhouse.operators import rules
-from tallyhouse.operators.cleaning import fingerprinted, stack, successful, within_dates
+from tallyhouse.operators.cleaning import stack, successful, within_dates
 from tallyhouse.operators.fences import fence_literal
+from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.totals import TOTALS_SCHEMA, merged_measures, order_totals, with_totals
 from tallyhouse.options import EVERY_RULE, RunOptions
 from tallyhouse.session import concurrently
 from tallyhouse.storage.tables import Journal, KeyedTable
 
 _FLAGS_SCHEMA = ", ".join(f"{flag} BOOLEAN" for flag in rules.FLAGS)
-_VIEW_SCHEMA = (
-    f"row_key BINARY, {ORDERS.clean_schema}, {TOTALS_SCHEMA}, weekday INT, {_FLAGS_SCHEMA}"
-)
+_VIEW_SCHEMA = f"{ORDERS.clean_schema}, {TOTALS_SCHEMA}, weekday INT, {_FLAGS_SCHEMA}"
 _FENCES_SCHEMA = f"lower_fence {FENCE}, upper_fence {FENCE}"
 
 
+class _OrderVersions(Journal):
+    """Order rows, of which each commit replaces all the earlier ones with the same order ids."""
+
+    def newest(self, ids: DataFrame | None = None) -> DataFrame:
+        return self._folded(self._versions(ids)).drop("_commit")
+
+    def _folded(self, rows: DataFrame) -> DataFrame:
+        latest = rows.groupBy("order_id").agg(F.max("_commit").alias("_commit"))
+        return lookup_join(rows, latest, ["order_id", "_commit"], "left_semi")
+
+
 class IncrementalView:
     """After each delivery, the stored view equals a full run over everything delivered so far.
 
@@ -38,7 +51,10 @@ class IncrementalView:
         self._options = options
         self._rows = {
             feed: DeliveredRows(
-                spark, f"{folder}/{feed.kind}", f"row_key BINARY, {feed.clean_schema}", ["row_key"]
+                spark,
+                f"{folder}/{feed.kind}",
+                f"{feed.clean_schema}, rest_key BINARY",
+                [*StructType.fromDDL(feed.clean_schema).names, "rest_key"],
             )
             for feed in FEEDS
         }
@@ -47,17 +63,17 @@ class IncrementalView:
         self._totals = KeyedTable(
             spark, f"{folder}/totals", f"order_id BIGINT, {TOTALS_SCHEMA}", ["order_id"]
         )
-        self._view = KeyedTable(spark, f"{folder}/view", _VIEW_SCHEMA, ["order_id", "row_key"])
+        self._view = _OrderVersions(spark, f"{folder}/view", _VIEW_SCHEMA, ["order_id"])
 
     def merge(self, delivery: Books) -> None:
         """Take in a delivery. Rows seen before are ignored, so repeating one has no effect."""
         number = self._deliveries()
 
         def record(feed: Feed) -> None:
-            rows = fingerprinted(delivery.cleaned(feed), feed)
+            rows = delivery.cleaned(feed)
             if feed is ORDERS:
                 rows = within_dates(rows, self._options.earliest, self._options.latest)
-            self._rows[feed].record(number, rows, delivery.raw(feed))
+            self._rows[feed].record(number, _as_stored(rows, feed), delivery.raw(feed))
 
         concurrently(self._spark, record, FEEDS)
         self.resume()
@@ -74,7 +90,7 @@ class IncrementalView:
         self._refresh_view(number, named)
 
     def read(self) -> DataFrame:
-        return self._view.read().drop("row_key")
+        return self._view.newest()
 
     def _deliveries(self) -> int:
         return max(journal.next_commit() for journal in self._rows.values())
@@ -99,7 +115,20 @@ class IncrementalView:
         if before:
             named = stack(named, self._amounts.passed_by(before, now))
         affected = named.distinct()
-        added = self._rows[ORDERS].read(since).drop("day_no")
-        orders = self._view.lookup(affected).select(*added.columns).union(added)
+        added = self._rows[ORDERS].read(since).drop("rest_key", "day_no")
+        orders = self._view.newest(affected).select(*added.columns).union(added)
         view = with_totals(orders, self._totals.lookup(affected))
-        self._view.upsert(number, rules.apply_rules(view, fence_literal(now), self._options))
+        self._view.append(number, rules.apply_rules(view, fence_literal(now), self._options))
+
+
+def _as_stored(rows: DataFrame, feed: Feed) -> DataFrame:
+    """The feed's own columns, and as ``rest_key`` a digest of all that they leave out or convert.
+
+    Together they tell copies apart. A digest does not compress, so it is null if nothing is lost.
+    """
+    schema = StructType.fromDDL(feed.clean_schema)
+    kept = {(field.name, field.dataType.simpleString()) for field in schema}
+    rest = [name for name, kind in rows.dtypes if (name, kind) not in kept]
+    rest_key = fingerprint(rest) if rest else F.lit(None).cast("binary")
+    typed = (F.col(field.name).cast(field.dataType) for field in schema)
+    return rows.select(*typed, rest_key.alias("rest_key"))

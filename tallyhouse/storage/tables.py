@@ -87,8 +87,12 @@ class Journal:
 
     def lookup(self, ids: DataFrame) -> DataFrame:
         """The rows that have one of ``ids``, a single BIGINT column of distinct values."""
+        return self._versions(ids).drop("_commit")
+
+    def _versions(self, ids: DataFrame | None) -> DataFrame:
         segments = self._segments()
-        return _rows_of(self._scan(segments).drop("_commit"), ids, segments)
+        stored = self._scan(segments)
+        return stored if ids is None else _rows_of(stored, ids, segments)
 
     def _with_commits(self, since: int = 0, before: int | None = None) -> DataFrame:
         segments = [s for s in self._segments() if s.last >= since]
@@ -112,7 +116,8 @@ class Journal:
         folder = uuid.uuid4().hex
         typed = (F.col(field.name).cast(field.dataType) for field in self._stored_schema)
         writer = rows.select(*typed).sortWithinPartitions(*self._order).write
-        writer.option("parquet.page.row.count.limit", _PAGE_ROWS).parquet(f"{self._path}/{folder}")
+        writer = writer.option("parquet.page.row.count.limit", _PAGE_ROWS)
+        writer.parquet(f"{self._path}/{folder}", compression="zstd")
         return folder
 
     def _segments(self) -> list[_Segment]:

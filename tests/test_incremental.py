@@ -6,6 +6,7 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse import ORDERS, PAYMENTS, Books
 from tallyhouse.incremental.amounts import AmountIndex
@@ -94,6 +95,23 @@ def test_moving_fences_rewrite_only_the_orders_that_they_pass(spark, tmp_path):
     assert rows_in_last_commit(spark, tmp_path / "view") == 5
 
 
+def test_the_view_and_its_state_take_a_few_bytes_for_a_plain_order(spark, tmp_path):
+    view = IncrementalView(spark, str(tmp_path))
+    view.merge(books_of(spark, [order(number) for number in range(10_000)]))
+    assert view.read().count() == 10_000
+    assert sum(part.stat().st_size for part in tmp_path.rglob("*.parquet")) < 25 * 10_000
+
+
+def test_rows_that_differ_only_in_a_column_that_is_not_stored_both_count(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(tables, "MERGED_AT_ONCE", 2)
+    books, view = books_of(spark, [order(1)]), IncrementalView(spark, str(tmp_path))
+    for till, rows in [("a", 1), ("b", 2), ("a", 2), ("c", 3)]:
+        view.merge(Books(lambda feed, till=till: books.raw(feed).withColumn("till", F.lit(till))))
+        assert view.read().count() == rows
+
+
 def test_the_amount_index_gives_the_exact_fences_after_every_commit(spark, tmp_path):
     draw, schema = random.Random(1), "order_id BIGINT, order_amount DECIMAL(18,4)"
     orders = tables.Journal(spark, f"{tmp_path}/orders", schema)
