@@ -7,7 +7,8 @@ overload a shard. Words also get short numbers, which stand for them from then o
 
 Contexts that make up a set share of all tokens are few, however large the corpus, so they go to
 every task. All others stay distributed: a token is sent to the shard of its shortest rare context,
-where it meets every token that shares this context or a longer one.
+where it meets every token that shares this context or a longer one. What the tokens gain there
+returns the way they came, as at most one number each, and is added up before it becomes rows.
 """
 
 from __future__ import annotations
@@ -40,6 +41,7 @@ _PART_OF_SHARD = 0.25
 _TURNS = 2
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _TEXTS = "texts binary, codes binary"
+_GAINS = "of_node boolean, id long, gain double"
 
 
 class _Symbols:
@@ -334,28 +336,32 @@ class CountedCorpus:
         measures = partial(_per_block, self.tree, self.candidates, measure)
         return _sum_by_node(self._blocks, measures, len(self.tree.keys))
 
-    def sum_by_context(
-        self, examine: Callable[[Iterator[CountedTokens]], Batches], schema: str
-    ) -> DataFrame:
+    def sum_by_context(self, examine: Callable[[Iterator[CountedTokens]], Columns]) -> DataFrame:
         """What ``examine`` finds among the tokens that may have a rare candidate context.
 
-        No such context is split between two shards. The last column is added up by the others, in
-        one part or a few.
+        No such context is split between two shards. For a shard, ``examine`` gives ids, whether
+        each is that of a node or of a document, and their gains. A document's tokens lie in many
+        shards, so the gains of one id meet in a second step. Returns ``of_node``, ``id`` and
+        ``gain``, with at most one row for an id from each of a few turns.
         """
         tree, results = self.tree, []
         turns = _TURNS * Groups.at_least(self._shards).digits
         shards = Groups.at_least(math.ceil(self._shards / turns))
         route = partial(_route, tree, self._min_count, shards, turns)
 
-        def receive(_: int, parcels: list[bytes]) -> Batches:
-            return examine(map(partial(_arrived, tree), unpacked(parcels)))
+        def answer(shard: int, parcels: list[bytes]) -> Batches:
+            ids, of_node, gains = examine(map(partial(_arrived, tree), unpacked(parcels)))
+            if len(ids):
+                # Ids in order pack best. Gains travel as their bits, so none is rounded.
+                order = np.argsort(ids)
+                columns = [ids[order], of_node[order], gains[order].view(np.int64)]
+                yield shards.send(columns, _of_id(columns), shard)
 
         for turn in range(turns):
             sent = self._blocks.mapInArrow(partial(route, turn), PARCELS)
-            found = shards.deliver(sent, partial(_shortest_rare_context, tree), receive, schema)
-            *keys, value = found.columns
+            found = shards.deliver(sent, partial(_shortest_rare_context, tree), answer, PARCELS)
+            sums = shards.deliver(found, _of_id, _add_gains, _GAINS)
             with temporary_settings(sent.sparkSession, _FREE_SHUFFLES):
-                sums = found.groupBy(*keys).agg(F.sum(value).alias(value))
                 results.append(stage(sums, "context-sums"))
         return reduce(DataFrame.union, results)
 
@@ -465,3 +471,14 @@ def _shortest_rare_context(tree: FrequentSequences, columns: Columns) -> np.ndar
     """The hash that picks a sent token's shard."""
     rare = _arrived(tree, columns).rare
     return reduce(lambda shorter, longer: np.where(shorter != 0, shorter, longer), rare)
+
+
+def _of_id(columns: Columns) -> np.ndarray:
+    """The hash that picks the shard in which a gain is added up."""
+    return scramble(columns[0].view(np.uint64))
+
+
+def _add_gains(_: int, parcels: list[bytes]) -> Batches:
+    ids, of_node, bits = map(np.concatenate, zip(*unpacked(parcels)))
+    gains = pd.DataFrame({"of_node": of_node > 0, "id": ids, "gain": bits.view(np.float64)})
+    yield pa.record_batch(gains.groupby(["of_node", "id"], as_index=False).sum())

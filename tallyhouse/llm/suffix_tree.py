@@ -24,11 +24,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import texts
 from tallyhouse.llm.ngrams import ROOT, CountedCorpus, CountedTokens, FrequentSequences
+from tallyhouse.llm.parcels import Columns
 from tallyhouse.llm.words import chain
 
 _ROOT_PSEUDO_COUNT = 0.5
 _SCORES = "doc_id long, learn boolean, n_tokens long, n_known long, base_score double, score double"
-_GAINS = "of_node boolean, id long, gain double"
 
 
 @dataclass(frozen=True)
@@ -78,7 +78,7 @@ def score_texts(
     followers = np.rint(corpus.sum_by_node(partial(_count_followers, tree)))
     model = _Model(tree, followers, settings.discount, retained=candidates)
     own_gains = corpus.sum_by_node(lambda tokens: model.held_back(tokens)[0])
-    tested = corpus.sum_by_context(partial(_test_shard, model, settings), _GAINS)
+    tested = corpus.sum_by_context(partial(_test_shard, model, settings))
     node, gain = tested.where("of_node").select("id", "gain").toArrow().columns
     gains = own_gains + np.bincount(node.to_numpy(), gain.to_numpy(), nodes)
     retained = np.zeros(nodes, bool)
@@ -113,9 +113,7 @@ def _count_followers(tree: FrequentSequences, tokens: CountedTokens) -> np.ndarr
     return followers
 
 
-def _test_shard(
-    model: _Model, settings: TreeSettings, shard: Iterator[CountedTokens]
-) -> Iterator[pa.RecordBatch]:
+def _test_shard(model: _Model, settings: TreeSettings, shard: Iterator[CountedTokens]) -> Columns:
     """What a shard adds to the gains of the tree's nodes, and to the scores of documents.
 
     A node in which a retained rare context ends gains without limit, so that it is retained too.
@@ -138,13 +136,11 @@ def _test_shard(
     gains[state[is_scored]] = np.inf
 
     nodes, (document, doc_ids) = np.flatnonzero(gains), pd.factorize(doc_id[is_scored])
-    yield pa.record_batch(
-        {
-            "of_node": np.repeat([True, False], [len(nodes), len(doc_ids)]),
-            "id": np.append(nodes, doc_ids),
-            "gain": np.append(gains[nodes], np.bincount(document, change[is_scored])),
-        }
-    )
+    return [
+        np.append(nodes, doc_ids),
+        np.repeat([True, False], [len(nodes), len(doc_ids)]),
+        np.append(gains[nodes], np.bincount(document, change[is_scored])),
+    ]
 
 
 def _rare_levels(

@@ -8,11 +8,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import parcels
+from tallyhouse.llm import ngrams, parcels
 from tallyhouse.llm.queries import language_model_scores
 from tallyhouse.llm.suffix_tree import TreeSettings, score_texts
-from tallyhouse.storage.scratch import scratch_root
+from tallyhouse.storage.scratch import scratch_root, stage
 from tests.llm.corpora import documents, lowered_words, named, odd_rows, prose
+from tests.support import plan_metric
 
 
 class PlainTree:
@@ -115,6 +116,27 @@ def test_a_corpus_of_rare_words_is_stored_in_less_space_than_its_text(spark):
     assert 0 < sum(part.stat().st_size for part in parts) < sum(len(text) for _, text in rows)
 
 
+def test_the_rows_made_for_rare_contexts_grow_like_the_corpus(spark, monkeypatch):
+    chance, made = random.Random(4), Counter()
+    phrases = [f"left{n} right{n}" for n in range(600)]
+
+    def counting_stage(frame, label):
+        if label == "context-sums":
+            made[size] += plan_metric(frame, "FlatMapGroupsInArrow", "pythonNumRowsReceived")
+        return stage(frame, label)
+
+    # With such small shards, the two corpora fill 4 and 20 of them.
+    monkeypatch.setattr(ngrams, "_SHARD_TOKENS", 4000)
+    monkeypatch.setattr(ngrams, "stage", counting_stage)
+    for size in (300, 1500):
+        rows = [(n - 100, " ".join(chance.choices(phrases, k=25))) for n in range(size)]
+        plain = PlainTree([text for _, text in rows], TreeSettings())
+        scored = score_texts(documents(spark, rows), F.lit(True))
+        expected = {doc_id: plain.score(text)["score"] for doc_id, text in rows}
+        assert dict(scored.select("doc_id", "score").collect()) == pytest.approx(expected)
+    assert 0 < made[1500] < 6 * made[300]
+
+
 def test_contexts_help_on_held_out_documents(spark, medium_shop):
     held_out = language_model_scores(spark, medium_shop).where("held_out")
     base, score = held_out.agg(F.sum("base_score"), F.sum("score")).first()
