@@ -35,7 +35,7 @@ class DeliveredRows(Journal):
         """Commit those of the distinct ``rows``, made from ``delivery``, that are new."""
         if self.next_commit():
             day = F.col("day_no")
-            ranges = covering_ranges(delivery.select(self._day_no))
+            ranges = covering_ranges(delivery.select(self._day_no), few=True)
             stored = self.read().where(day.isNull() | any_of(day.between(*ends) for ends in ranges))
             is_same = [rows[name].eqNullSafe(stored[name]) for name in self._identity]
             rows = rows.join(stored, is_same, "left_anti")

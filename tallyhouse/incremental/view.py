@@ -29,8 +29,8 @@ _FENCES_SCHEMA = f"lower_fence {FENCE}, upper_fence {FENCE}"
 class _OrderVersions(Journal):
     """Order rows, of which each commit replaces all the earlier ones with the same order ids."""
 
-    def newest(self, ids: DataFrame | None = None) -> DataFrame:
-        return self._folded(self._versions(ids)).drop("_commit")
+    def newest(self) -> DataFrame:
+        return self._folded(self._versions()).drop("_commit")
 
     def _folded(self, rows: DataFrame) -> DataFrame:
         latest = rows.groupBy("order_id").agg(F.max("_commit").alias("_commit"))
@@ -40,7 +40,7 @@ class _OrderVersions(Journal):
 class IncrementalView:
     """After each delivery, the stored view equals a full run over everything delivered so far.
 
-    A delivery rewrites only the rows of the orders that it names, and of those whose amount the
+    A delivery rewrites only the orders that it brings rows or money for, and those whose amount the
     moving fences have passed. Old exports are not read again: totals and amount counts are added
     to. Each table takes in whatever was recorded since its own last commit, so a merge may stop
     between any two of them. Use the same options for the life of a folder.
@@ -81,13 +81,12 @@ class IncrementalView:
     def resume(self) -> None:
         """Bring the view up to the recorded rows. This finishes a merge that was stopped."""
         pending = (journal.read(since=self._view.next_commit()) for journal in self._rows.values())
-        named = stack(*(rows.select("order_id") for rows in pending))
-        if named.isEmpty():
+        if stack(*(rows.select("order_id") for rows in pending)).isEmpty():
             return
         number = self._deliveries() - 1
         steps = (self._add_to_totals, self._move_fences)
         concurrently(self._spark, lambda step: step(number), steps)
-        self._refresh_view(number, named)
+        self._refresh_view(number)
 
     def read(self) -> DataFrame:
         return self._view.newest()
@@ -109,15 +108,19 @@ class IncrementalView:
         one_row = self._spark.range(0, 1, numPartitions=1)
         self._fences.append(number, one_row.select(fences.alias("fences")).select("fences.*"))
 
-    def _refresh_view(self, number: int, named: DataFrame) -> None:
+    def _refresh_view(self, number: int) -> None:
         since = self._view.next_commit()
         before, now = (self._fences.read_commit(n).dropna().first() for n in (since - 1, number))
+        added = self._rows[ORDERS].read(since)
+        named = stack(added.select("order_id"), self._totals.changed_keys(since))
         if before:
             named = stack(named, self._amounts.passed_by(before, now))
         affected = named.distinct()
-        added = self._rows[ORDERS].read(since).drop("rest_key", "day_no")
-        orders = self._view.newest(affected).select(*added.columns).union(added)
-        view = with_totals(orders, self._totals.lookup(affected))
+        # Unlike the view, the recorded orders hold each row once, with no versions to compare.
+        earlier = self._rows[ORDERS].lookup(affected, before=since)
+        # The first view takes in every order, so there is nothing to narrow the totals to.
+        totals = self._totals.lookup(affected if since else None)
+        view = with_totals(stack(earlier, added).drop("rest_key", "day_no"), totals)
         self._view.append(number, rules.apply_rules(view, fence_literal(now), self._options))
 
 

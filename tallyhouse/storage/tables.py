@@ -16,6 +16,7 @@ import uuid
 from collections.abc import Iterable, Sequence
 from contextlib import suppress
 from functools import reduce
+from itertools import groupby
 from operator import or_
 from typing import NamedTuple
 
@@ -85,14 +86,16 @@ class Journal:
     def read_commit(self, number: int) -> DataFrame:
         return self.read(since=number, before=number + 1)
 
-    def lookup(self, ids: DataFrame) -> DataFrame:
-        """The rows that have one of ``ids``, a single BIGINT column of distinct values."""
-        return self._versions(ids).drop("_commit")
+    def lookup(self, ids: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows that have one of ``ids``, a single BIGINT column of distinct values.
 
-    def _versions(self, ids: DataFrame | None) -> DataFrame:
-        segments = self._segments()
-        stored = self._scan(segments)
-        return stored if ids is None else _rows_of(stored, ids, segments)
+        ``before`` leaves out the commit of that number and all later ones.
+        """
+        return self._versions(ids, before).drop("_commit")
+
+    def _versions(self, ids: DataFrame | None = None, before: int | None = None) -> DataFrame:
+        stored = self._with_commits(before=before)
+        return stored if ids is None else _rows_of(stored, ids, self._segments())
 
     def _with_commits(self, since: int = 0, before: int | None = None) -> DataFrame:
         segments = [s for s in self._segments() if s.last >= since]
@@ -192,6 +195,10 @@ class KeyedTable:
         """
         return self._changes.newest(ids, where).where(~F.col("_removed")).select(*self._columns)
 
+    def changed_keys(self, since: int) -> DataFrame:
+        """The keys written by the commits from ``since`` on, once for each such commit."""
+        return self._changes.read(since).select(*self.key)
+
     def upsert(self, number: int, rows: DataFrame) -> bool:
         """As commit ``number``, insert ``rows`` or replace the rows that have their keys."""
         return self._changes.append(number, rows.withColumn("_removed", F.lit(False)))
@@ -215,13 +222,21 @@ class KeyedTable:
         return self._changes.append(number, changed.select(*self.key, "row.*", "_removed"))
 
 
-def covering_ranges(values: DataFrame) -> list[tuple[int, int]]:
+def covering_ranges(values: DataFrame, few: bool = False) -> list[tuple[int, int]]:
     """At most 65 closed ranges that cover a single integer column, for Parquet to skip the rest by.
 
     Ids and times rise, and a batch names recent ones plus a few stragglers. The ranges are
     therefore fine near the largest value and coarse far from it, so a long history is mostly
     skipped.
+
+    Finding the largest value takes a scan of its own. That is spared if the column is known to
+    have ``few`` distinct values however many its rows, as days have.
     """
+    if few:
+        found = sorted(value for (value,) in values.dropna().distinct().collect())
+        by_band = groupby(found, lambda value: (found[-1] - value + 1).bit_length())
+        bands = (list(band) for _, band in by_band)
+        return [(band[0], band[-1]) for band in bands]
     value = F.col(values.columns[0])
     distance = values.agg(F.max(value)).scalar().cast("double") - value
     banded = values.dropna().withColumn("band", F.floor(F.log2(distance + 1)))

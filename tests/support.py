@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable
-from contextlib import AbstractContextManager
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from decimal import Decimal
 from unittest.mock import patch
 
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.feeds import FEEDS
 from tallyhouse.statements import statement
 from tallyhouse.storage.files import SharedPath
+from tallyhouse.storage.tables import Journal
 
 # Keep small data in several partitions and shuffle its joins, as large data would be.
 CLUSTER_LIKE = {
@@ -125,6 +127,19 @@ def rows_shuffled(frame: DataFrame) -> int:
     return plan_metric(frame, "Exchange", "shuffleRecordsWritten")
 
 
+@contextmanager
+def rows_scanned_by_commits() -> Iterator[Counter]:
+    """For each stored table, by the name of its folder: the Parquet rows read to append to it."""
+    append, scanned = Journal.append, Counter()
+
+    def count_and_append(table: Journal, number: int, rows: DataFrame) -> bool:
+        scanned[os.path.basename(table._path)] += rows_scanned(rows)
+        return append(table, number, rows)
+
+    with patch.object(Journal, "append", count_and_append):
+        yield scanned
+
+
 def smallest_connected(edges: Iterable[tuple]) -> dict:
     """For each node of a graph, the smallest node that it is connected to."""
     groups: dict[object, set] = {}

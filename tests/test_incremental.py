@@ -13,13 +13,22 @@ from tallyhouse.incremental.amounts import AmountIndex
 from tallyhouse.incremental.closing import ClosedBooks
 from tallyhouse.incremental.current import CurrentRecords
 from tallyhouse.incremental.history import StatusHistory
+from tallyhouse.incremental.intake import DeliveredRows
 from tallyhouse.incremental.restatement import PublishedSummary
 from tallyhouse.incremental.view import IncrementalView
 from tallyhouse.operators.fences import amount_fences
 from tallyhouse.options import HALF_YEAR
 from tallyhouse.storage import tables
-from tests.shops import at, books_of, order, overlapping_deliveries, payment
-from tests.support import Stop, assert_same_table, stated, stop_before_commit
+from tests.shops import at, books_of, order, overlapping_deliveries, payment, refund
+from tests.support import (
+    Stop,
+    assert_same_rows,
+    assert_same_table,
+    rows_of,
+    rows_scanned_by_commits,
+    stated,
+    stop_before_commit,
+)
 
 
 def rows_in_last_commit(spark, table_folder):
@@ -95,6 +104,48 @@ def test_moving_fences_rewrite_only_the_orders_that_they_pass(spark, tmp_path):
     assert rows_in_last_commit(spark, tmp_path / "view") == 5
 
 
+def test_finding_the_days_of_a_delivery_reads_it_once(spark, tmp_path):
+    schema, reads = "id BIGINT, exported_at TIMESTAMP_NTZ", spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    times = [None, datetime(2025, 1, 1), datetime(2025, 6, 1), datetime(2025, 6, 2)]
+    rows = spark.createDataFrame(list(enumerate(times)), schema)
+    journal = DeliveredRows(spark, str(tmp_path), schema, rows.columns)
+    journal.record(0, rows.where("id < 3"), rows)
+    journal.record(1, rows, rows.mapInArrow(counted, schema))
+    assert [row.id for row in journal.read_commit(1).collect()] == [3]
+    assert reads.value == len(times)
+
+
+def test_refreshing_the_view_reads_earlier_orders_once(spark, tmp_path):
+    view = IncrementalView(spark, str(tmp_path))
+    orders = books_of(spark, [order(number) for number in range(1000)])
+    for delivery in (orders, books_of(spark, payments=[payment(1, 7)])):
+        with rows_scanned_by_commits() as scanned:
+            view.merge(delivery)
+        assert 0 < scanned["view"] < 1100
+    assert [row.order_id for row in view.read().where("success_sum > 0").collect()] == [7]
+
+
+def test_the_view_equals_a_full_run_after_each_odd_delivery(spark, tmp_path):
+    deliveries = [
+        ([], [payment(1, 1), payment(2, None), payment(None, 2)], [refund(1, 2)]),
+        ([order(1), order(1), order(2, None, time=None), order(None)], [], []),
+        ([], [payment(3, 1, status="FAILED"), payment(4, 2, status=None)], []),
+        ([], [], []),
+        ([order(1), order(1, "7")], [payment(1, 1), payment(5, 2)], []),
+    ]
+    view, so_far = IncrementalView(spark, str(tmp_path)), ([], [], [])
+    for delivery in deliveries:
+        view.merge(books_of(spark, *delivery))
+        so_far = [earlier + rows for earlier, rows in zip(so_far, delivery)]
+        assert_same_rows(rows_of(view.read()), rows_of(books_of(spark, *so_far).checked_orders()))
+
+
 def test_the_view_and_its_state_take_a_few_bytes_for_a_plain_order(spark, tmp_path):
     view = IncrementalView(spark, str(tmp_path))
     view.merge(books_of(spark, [order(number) for number in range(10_000)]))

@@ -114,6 +114,12 @@ def test_a_lookup_in_a_long_history_reads_only_ranges_of_its_ids(spark, tmp_path
     assert "And(GreaterThanOrEqual(id,820),LessThanOrEqual(id,820))" in plan
 
 
+@pytest.mark.parametrize("days", [[], [None], [5], [None, -700_000, 0, 0, *range(900, 1000, 3)]])
+def test_few_values_are_covered_by_the_same_ranges(spark, days):
+    values = spark.createDataFrame([[day] for day in days], "day INT")
+    assert tables.covering_ranges(values, few=True) == sorted(tables.covering_ranges(values))
+
+
 def test_csv_outputs_read_back_exactly(spark, tmp_path):
     texts = ["#first", " both ", 'a,"b"', "\\", '\\"', "a\r\nb", "a\rb", "\n", "null", "🧾\0", '""']
     time, amount = datetime(2025, 3, 9, 2, 30, 0, 123456), Decimal("-0.0001")
