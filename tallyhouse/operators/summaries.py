reconcile_requested_runs: compute the runs' figures together

Symptom: The fence search scanned the cached order view three times, and every run scanned it again for its daily figures, then ran more stages to gather those and the same row counts.
Evidence: Twelve runs over 2.68 million raw rows took 149 stages and 53 scans of cached tables, which gave 34,041,615 rows; the raw tables themselves were read once.
Fix: Per batch of requests, count the amounts once, total all runs' days in one pass and fetch the row counts once. Each run still saves all its own outputs, now without a shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1875 -> 1864 s, shuffle 2.18 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 41.63 -> 27.58 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 7725 -> 8744 s, shuffle 13.35 -> 13.04 GB, spill 0.30 -> 0.22 GB, read 275.26 -> 180.03 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1688 -> 1966 s, shuffle 2.16 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 41.93 -> 27.57 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -51,9 +51,9 @@ def aggregate_shared(
     return grouped.agg(*restated, *measures).drop(*(f"_{name}" for name in keys))
 
 
-def per_order_date(view: DataFrame, *measures: Column) -> DataFrame:
+def per_order_date(view: DataFrame, *measures: Column, also_by: Sequence[Column] = ()) -> DataFrame:
     """The measures per order ``date``; undated orders form the row whose date is null."""
-    return aggregate_shared(view, {"date": day_of("order_datetime")}, *measures)
+    return aggregate_shared(view, {"date": day_of("order_datetime")}, *measures, also_by=also_by)
 
 
 def in_date_order(days: DataFrame) -> DataFrame:

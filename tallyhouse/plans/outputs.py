@@ -59,7 +59,7 @@ class RunFolder:
 
     def save_summary(self, daily: DataFrame) -> None:
         # One row per day, so a single sorted file is both possible and what people expect.
-        write_csv(daily.repartition(1).sortWithinPartitions("date"), f"{self.path}/{SUMMARY}")
+        write_csv(daily.coalesce(1).sortWithinPartitions("date"), f"{self.path}/{SUMMARY}")
 
     def save_flagged_orders(self, flagged: DataFrame) -> None:
         write_csv(flagged, f"{self.path}/{ANOMALIES}", self._compression)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -26,13 +27,19 @@ def counted_totals(payments: DataFrame, refunds: DataFrame) -> DataFrame:
     )
 
 
-def day_totals(checked: DataFrame) -> DataFrame:
+def row_counts(totals: DataFrame) -> list[Column]:
+    """The ``ROW_COUNTS`` over all of ``counted_totals``, as scalar subqueries."""
+    return [totals.agg(_total(name)).scalar() for name in ROW_COUNTS]
+
+
+def day_totals(checked: DataFrame, also_by: Sequence[Column] = ()) -> DataFrame:
     """All figures of a run per order date, with the undated orders under a null date."""
     return summaries.per_order_date(
         checked,
         *summaries.revenue_measures(),
         *summaries.flag_measures(),
         F.count_if(rules.any_flag()).alias("flagged_orders"),
+        also_by=also_by,
     )
 
 
@@ -53,14 +60,14 @@ def flagged_rows(checked: DataFrame, options: RunOptions) -> DataFrame:
 
 
 def overview(
-    days: DataFrame, totals: DataFrame, options: RunOptions, run_at: datetime
+    days: DataFrame, counts: Sequence[Column], options: RunOptions, run_at: datetime
 ) -> DataFrame:
-    """The report's one row, from ``day_totals`` and ``counted_totals``.
+    """The report's one row, from ``day_totals`` and the values of ``ROW_COUNTS``.
 
     Both order counts are taken after the date range. Payments and refunds count whatever their
     status and whether or not their order is known. The options are recorded as they were given.
     """
-    payments, refunds = (totals.agg(_total(name)).scalar() for name in ROW_COUNTS)
+    payments, refunds = counts
     flag_counts = F.struct(*(_total(flag).alias(flag) for flag in FLAGS))
     filters = F.struct(
         F.lit(options.date_from).cast("string").alias("date_from"),

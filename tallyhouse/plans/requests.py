@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import islice
 from typing import NamedTuple
 
@@ -11,22 +11,25 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.books import Books
+from tallyhouse.operators import rules
 from tallyhouse.operators.cleaning import is_within
 from tallyhouse.operators.fences import amount_fences, fence_literal
 from tallyhouse.operators.rules import FLAGS, apply_rules
 from tallyhouse.operators.totals import with_totals
-from tallyhouse.options import OptionError, RunOptions
+from tallyhouse.options import STANDING_RULES, OptionError, RunOptions
 from tallyhouse.plans import report
 from tallyhouse.plans.outputs import RunFolder
 from tallyhouse.plans.run import save_outputs
 from tallyhouse.session import concurrently
-from tallyhouse.storage.scratch import held, new_folder
+from tallyhouse.storage.scratch import checkpoint, held, new_folder
 from tallyhouse.storage.tables import Journal
 from tallyhouse.storage.typed_text import read_json, write_json
 
 _REQUESTS_PER_PASS = 32
 _BEYOND_MINUTES = re.compile("T|:.*:")
 _COUNTS = ("total_orders", "flagged_orders", *FLAGS)
+# A request sets no thresholds, so an order's other flags are the same in every run.
+_VARYING_FLAGS = (rules.OUTLIER_AMOUNT, rules.OFFHOURS, rules.WEEKEND)
 _OUTCOME_SCHEMA = ", ".join(
     ["run_id BIGINT, status STRING, reason STRING", *(f"{name} BIGINT" for name in _COUNTS)]
 )
@@ -48,6 +51,7 @@ def run_requests(
     ``requests.json``. A malformed request is ``rejected`` with a ``reason`` and costs no data work.
 
     The feeds are cleaned and joined once for all runs, since no option changes an order's totals.
+    Fences and daily figures take one pass each for a whole batch of runs.
     Every run spells out its flagged orders twice, which soon outgrows the feeds many times over,
     so those files are compressed unless ``compression`` is ``None``.
     """
@@ -91,7 +95,10 @@ def _serve(
     compression: str | None,
 ) -> list[tuple]:
     spark = view.sparkSession
-    fences = _fences_by_range(view, [request.options for request in batch if request.options])
+    runs = list(dict.fromkeys(request.options for request in batch if request.options))
+    fences = _fences_by_range(view, runs)
+    days = _days_by_run(view, runs, fences)
+    counts = [F.lit(count or 0).cast("bigint") for count in row_counts.first()] if runs else []
 
     def serve(request: _Request) -> tuple:
         run_id, options, rejection = request
@@ -100,7 +107,7 @@ def _serve(
         dates = options.earliest, options.latest
         checked = apply_rules(view.where(is_within(*dates)), fences[dates], options)
         folder = RunFolder(spark, f"{output_folder}/run_{run_id}", compression)
-        list(save_outputs(checked, row_counts, folder, options))
+        list(save_outputs(checked, days[options], counts, folder, options))
         saved = folder.overview().select("metadata.*", "anomaly_counts.*")
         return (run_id, "done", None, *saved.select(*_COUNTS).first())
 
@@ -114,5 +121,38 @@ def _fences_by_range(view: DataFrame, runs: Sequence[RunOptions]) -> dict[tuple,
         return {}
     member_of = F.array(*(F.when(is_within(*dates), number) for number, dates in enumerate(ranges)))
     amounts = view.select(F.explode(F.array_compact(member_of)).alias("range"), "order_amount")
-    found = dict(amount_fences(amounts, by=["range"]).select("range", "fences").collect())
+    # Each level of the search would otherwise scan the view again.
+    counts = checkpoint(amounts.groupBy("range", "order_amount").count())
+    fences = amount_fences(counts, by=["range"], weight="count")
+    found = dict(fences.select("range", "fences").collect())
     return {dates: fence_literal(found.get(number)) for number, dates in enumerate(ranges)}
+
+
+def _days_by_run(
+    view: DataFrame, runs: Sequence[RunOptions], fences: Mapping[tuple, Column]
+) -> dict[RunOptions, DataFrame]:
+    """The ``report.day_totals`` of each run, computed now in one pass over the view."""
+    if not runs:
+        return {}
+
+    def verdict(number: int, options: RunOptions) -> Column:
+        dates = options.earliest, options.latest
+        rule = rules.rule_columns(fences[dates], options)
+        flags = (rule[flag].alias(flag) for flag in _VARYING_FLAGS)
+        return F.when(is_within(*dates), F.struct(F.lit(number).alias("run"), *flags))
+
+    verdicts = F.array(*(verdict(number, options) for number, options in enumerate(runs)))
+    once_per_run = apply_rules(view, fence_literal(None), STANDING_RULES).select(
+        "order_datetime",
+        "success_sum",
+        "refund_sum",
+        *(flag for flag in FLAGS if flag not in _VARYING_FLAGS),
+        F.inline(F.array_compact(verdicts)),
+    )
+    run = F.col("run")
+    days = checkpoint(report.day_totals(once_per_run, also_by=[run]))
+    # A run has one row per day. In one partition, its report can gather them without a shuffle.
+    return {
+        options: days.where(run == number).drop("run").coalesce(1)
+        for number, options in enumerate(runs)
+    }

@@ -7,7 +7,7 @@ from collections.abc import Iterator, Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallyhouse.books import Books
 from tallyhouse.feeds import FEEDS, Feed
@@ -82,19 +82,23 @@ def reconcile_stepwise(
     ):
         fences = settled_fences(view, options.thresholds.fence_width)
         checked = apply_rules(view, fences, options)
-        yield from save_outputs(checked, totals, folder, options, intakes)
+        days = checkpoint(report.day_totals(checked))
+        yield from save_outputs(checked, days, report.row_counts(totals), folder, options, intakes)
 
 
 def save_outputs(
     checked: DataFrame,
-    totals: DataFrame,
+    days: DataFrame,
+    row_counts: Sequence[Column],
     folder: RunFolder,
     options: RunOptions,
     intakes: Sequence[Intake] = (),
 ) -> Iterator[str]:
-    """Save the summary of a flagged order view, then the larger outputs side by side."""
-    days = checkpoint(report.day_totals(checked))
-    overview = report.overview(days, totals, options, datetime.now())
+    """Save the summary of a flagged order view, then the larger outputs side by side.
+
+    ``days`` are its ``report.day_totals``. Two outputs read them, so compute them beforehand.
+    """
+    overview = report.overview(days, row_counts, options, datetime.now())
     larger = (
         partial(folder.save_flagged_orders, report.flagged_rows(checked, options)),
         partial(folder.save_report, overview, order_details(checked)),

@@ -17,7 +17,7 @@ from tallyhouse.options import EVERY_RULE
 from tallyhouse.plans import inspection, queries
 from tallyhouse.plans.load import load_clean_tables
 from tallyhouse.plans.requests import run_requests
-from tallyhouse.plans.run import reconcile_stepwise
+from tallyhouse.plans.run import reconcile_books, reconcile_stepwise
 from tallyhouse.sources import queries as scans
 from tests import worked_example
 from tests.shops import books_of, order
@@ -25,6 +25,7 @@ from tests.spreadsheets import text_rows, workbook
 from tests.support import assert_same_rows, rows_of, stated, stated_rows
 
 FLAG_TOTALS = {flag: len(orders) for flag, orders in worked_example.FLAGGED.items()}
+REQUEST_SCHEMA = "run_id LONG, date_from STRING, date_to STRING, offhours STRING, weekend BOOLEAN"
 
 
 def json_lines(folder):
@@ -183,6 +184,48 @@ def test_each_request_equals_a_run_of_its_own(spark, tmp_path):
         assert_same_rows(rows_of(saved.details()), rows_of(order_details(checked)))
 
 
+def test_a_further_request_only_saves_its_files_and_reads_its_counts_back(spark, tmp_path):
+    books, context = Books.of(*worked_example.frames(spark)), spark.sparkContext
+
+    def jobs_for(count):
+        rows = [(hour, None, None, f"{hour}:00-9:00", True) for hour in range(count)]
+        folder = f"{tmp_path}/{count}"
+        context.setLocalProperty("spark.jobGroup.id", folder)
+        try:
+            run_requests(spark.createDataFrame(rows, REQUEST_SCHEMA), books, folder)
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return len(context.statusTracker().getJobIdsForGroup(folder))
+
+    assert 0 < jobs_for(4) - jobs_for(1) < 3 * 6
+
+
+@pytest.mark.parametrize("shop", ["awkward_shop", "empty_shop"])
+def test_requests_served_together_save_the_figures_of_single_runs(spark, tmp_path, request, shop):
+    books = Books.in_folder(spark, request.getfixturevalue(shop))
+    undated_too, dated_only = (None, "", "21:00-09:00", None), ("2025-06-07", None, None, True)
+    rows = [(1, *undated_too), (2, *dated_only), (3, *undated_too)]
+    run_requests(spark.createDataFrame(rows, REQUEST_SCHEMA), books, str(tmp_path))
+
+    def figures(name):
+        (overview,) = json_lines(tmp_path / name / "report.json/overview")
+        del overview["metadata"]["run_timestamp"]
+        return overview, [part.read_text() for part in tmp_path.glob(f"{name}/summary.csv/part-*")]
+
+    for run_id, *options in rows[:2]:
+        reconcile_books(books, RunFolder(spark, f"{tmp_path}/alone"), RunOptions(*options))
+        assert figures(f"run_{run_id}") == figures("alone")
+    assert figures("run_3") == figures("run_1")
+
+
+def test_rejected_requests_read_no_feed(spark, tmp_path):
+    books = Books.of(*worked_example.frames(spark))
+    unreadable = Books(lambda feed: books.raw(feed).where(F.raise_error(F.lit("read")).isNull()))
+    requests = spark.createDataFrame([(1, "soon", None, None, None)], REQUEST_SCHEMA)
+    assert run_requests(requests, unreadable, str(tmp_path)).first().status == "rejected"
+
+
 def test_requested_runs_save_the_same_lines_in_a_fraction_of_the_space(spark, tmp_path):
     schema = "run_id LONG, date_from STRING, date_to STRING, offhours STRING, weekend BOOLEAN"
     requests = spark.createDataFrame([(1, None, None, "8:00-8:00", True)], schema)
