@@ -20,6 +20,7 @@ from tallyhouse.operators.totals import (
     refund_measures,
 )
 from tallyhouse.options import EVERY_RULE, RunOptions
+from tallyhouse.storage.scratch import held
 from tallyhouse.storage.tables import Journal, KeyedTable, Tally, any_of, covering_ranges
 from tallyhouse.streaming.arrivals import Landing
 from tallyhouse.streaming.jobs import FeedJob
@@ -151,12 +152,14 @@ class DailySummary(FeedJob):
             money_sum("paid_amount", is_success()).alias("paid"),
             money_sum("refund_amount").alias("refunded"),
         )
-        # In this order, the days always see the postings as they were before the batch.
-        self._days.append(number, self._days.summed(self._additions(arrived)))
-        self._postings.append(number, arrived)
-
-    def _additions(self, arrived: DataFrame) -> DataFrame:
-        earlier = self._postings.lookup(arrived.select("order_id").distinct())
+        # Both sets of postings are used several times, and cover only the orders of this batch.
+        with held(arrived):
+            self._postings.append(number, arrived)
+            touched = arrived.select("order_id").distinct()
+            with held(self._postings.lookup(touched, before=number)) as earlier:
+                self._days.append(number, self._days.summed(self._additions(arrived, earlier)))
+
+    def _additions(self, arrived: DataFrame, earlier: DataFrame) -> DataFrame:
         postings = stack(arrived.withColumn("is_new", F.lit(True)), earlier)
         is_new, rows, sides = F.col("is_new"), F.col("order_rows"), ("paid", "refunded")
         money = postings.groupBy("order_id").agg(

@@ -103,9 +103,12 @@ def executed_plan(frame: DataFrame) -> str:
 
 
 def plan_metric(frame: DataFrame, operator: str, metric: str) -> int:
-    """Run a query and add up a metric over the operators whose name begins as given."""
+    """Run a query and add up a metric over the operators whose name begins as given.
+
+    The operators behind a cached result count once, however often the query uses it.
+    """
     frame.collect()
-    waiting, total = [frame._jdf.queryExecution().executedPlan()], 0
+    waiting, cached, total = [frame._jdf.queryExecution().executedPlan()], set(), 0
     while waiting:
         node = waiting.pop()
         name, children = node.nodeName(), node.children()
@@ -115,6 +118,11 @@ def plan_metric(frame: DataFrame, operator: str, metric: str) -> int:
             waiting.append(node.executedPlan())
         elif name.endswith("QueryStage"):
             waiting.append(node.plan())
+        elif name == "InMemoryTableScan":
+            behind = node.relation().cachedPlan()
+            if behind.id() not in cached:
+                cached.add(behind.id())
+                waiting.append(behind)
         waiting += [children.apply(number) for number in range(children.size())]
     return total
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import ORDERS, PAYMENTS, Books
 from tallyhouse.operators.cleaning import has_keys, parse_values
+from tallyhouse.operators.summaries import daily_summary
 from tallyhouse.options import HALF_YEAR
 from tallyhouse.session import concurrently
 from tallyhouse.sources.queries import scan_workbooks, uploaded_workbooks
@@ -15,13 +16,14 @@ from tallyhouse.storage import tables
 from tallyhouse.streaming import orders, payments, queries
 from tallyhouse.streaming.arrivals import Landing
 from tallyhouse.streaming.workbooks import WorkbookIntake, watch_workbooks
-from tests.shops import at, books_of, order, overlapping_deliveries, payment
+from tests.shops import at, books_of, order, overlapping_deliveries, payment, refund
 from tests.spreadsheets import text_rows, workbook
 from tests.support import (
     assert_same_rows,
     assert_same_table,
     rows_of,
     rows_scanned,
+    rows_scanned_by_commits,
     stated,
     stop_before_commit,
 )
@@ -39,6 +41,7 @@ def landing(spark, tmp_path):
         (payments.PaymentSessions, "sessions", "stream_payment_sessions"),
         (orders.OrderState, "orders", "stream_order_state"),
         (orders.DailySummary, "days", "stream_daily_summary"),
+        (orders.DailySummary, "postings", "stream_daily_summary"),
         (orders.UnpaidOrders, "alerts", "stream_unpaid_orders"),
     ],
 )
@@ -74,6 +77,30 @@ def test_each_order_is_screened_once(spark, landing, awkward_shop, tmp_path):
     assert_same_table(alerts, stated("stream_order_screening", awkward_shop))
 
 
+def test_the_daily_summary_reads_a_batch_and_the_earlier_postings_once(spark, landing, tmp_path):
+    job = orders.DailySummary(landing, f"{tmp_path}/job")
+    job.replay([books_of(spark, [order(number) for number in range(1000)])])
+    with rows_scanned_by_commits() as scanned:
+        days = job.replay([books_of(spark, payments=[payment(n, n) for n in range(300)])])
+    assert scanned["days"] == 1000 + 300
+    assert [day[1:] for day in days.collect()] == [(1000, 30_000, 0, 30_000)]
+
+
+def test_the_daily_summary_equals_a_full_run_after_each_odd_batch(spark, landing, tmp_path):
+    batches = [
+        ([], [payment(1, 1), payment(2, None), payment(None, 2)], [refund(1, 2)]),
+        ([order(1), order(1), order(2, time=None), order(None)], [payment(3, 1, status=None)], []),
+        ([], [], []),
+        ([order(1), order(1, None), order(2, time=at(days=1))], [payment(1, 1), payment(4, 1)], []),
+    ]
+    job, so_far = orders.DailySummary(landing, f"{tmp_path}/job"), ([], [], [])
+    for batch in batches:
+        days = job.replay([books_of(spark, *batch)])
+        so_far = [earlier + rows for earlier, rows in zip(so_far, batch)]
+        expected = daily_summary(books_of(spark, *so_far).order_view())
+        assert_same_rows(rows_of(days), rows_of(expected))
+
+
 def test_a_late_payment_withdraws_its_alert(spark, landing, tmp_path):
     job = orders.UnpaidOrders(landing, f"{tmp_path}/job")
     failed = payment(1, 1, status="FAILED")
